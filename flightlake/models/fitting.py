@@ -1,0 +1,188 @@
+"""Fitting a batch of short series at once, inside a Spark task.
+
+With their parameters fixed, ARIMA, exponential smoothing and Theta are linear in the series. So the
+search over a grid of parameters is a few matrix products for the whole batch, not a loop per series.
+Each ``fit_`` function takes a (series, months) matrix and returns one entry per series and output.
+"""
+
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+
+# Added to a sum of squared errors so that a perfect fit has a finite score and the simplest form wins.
+_SSE_FLOOR = 1e-6
+# The 5% critical value of the KPSS test for a stationary level.
+_KPSS_CRITICAL = 0.463
+_MAX_THETA = 100
+
+
+class _Form(NamedTuple):
+    """One model form at every point of its parameter grid. Arrays have the grid as their first axis."""
+
+    settings: dict[str, np.ndarray]
+    readouts: dict[str, np.ndarray]
+    errors: np.ndarray
+    penalty: np.ndarray
+    variance_per_sse: np.ndarray
+
+
+def _aicc_penalty(parameters: int, points: int) -> float:
+    return 2 * parameters * points / (points - parameters - 1)
+
+
+def _select(y: np.ndarray, forms: list[_Form]) -> dict[str, np.ndarray]:
+    """Per series, the outputs of the form and grid point with the least AICc.
+
+    A form whose forecast leaves the observed range by over a third of its width per month has only
+    fitted the last few points, and is passed over.
+    """
+    each, scores, outputs = np.arange(len(y)), [], []
+    for form in forms:
+        sse = np.stack([np.square(y @ errors.T).sum(axis=1) for errors in form.errors], axis=1)
+        aicc = form.errors.shape[1] * np.log(sse + _SSE_FLOOR) + form.penalty
+        best = aicc.argmin(axis=1)
+        chosen = {name: values[best] for name, values in form.settings.items()}
+        chosen |= {name: np.einsum("s...n,sn->s...", weights[best], y) for name, weights in form.readouts.items()}
+        chosen["sigma"] = np.sqrt(sse[each, best, None] * form.variance_per_sse[best])
+        y_hat = chosen["y_hat"]
+        overshoot = np.maximum(y_hat.max(axis=1) - y.max(axis=1), y.min(axis=1) - y_hat.min(axis=1))
+        scores.append(np.where(overshoot <= np.ptp(y, axis=1) * y_hat.shape[1] / 3, aicc[each, best], np.inf))
+        outputs.append(chosen)
+    winner = np.argmin(scores, axis=0)
+    return {name: np.stack([chosen[name] for chosen in outputs])[winner, each] for name in outputs[0]}
+
+
+def fit_ets(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+    """Additive exponential smoothing with no, a linear or a damped trend (Hyndman et al., 2002)."""
+    months, tenths = y.shape[1], np.arange(11) / 10
+    trending = [(alpha, beta) for alpha, beta in product(tenths, tenths) if beta <= alpha]
+    grids = {
+        ("ANN", 3): [(alpha / 50, 0, 1) for alpha in range(51)],
+        ("AAN", 5): [(*pair, 1) for pair in trending],
+        ("AAdN", 6): [(*pair, phi) for pair in trending for phi in (0.8, 0.85, 0.9, 0.95, 0.98)],
+    }
+    forms = [_ets_form(spec, k, np.array(grid), months, horizon) for (spec, k), grid in grids.items() if k + 1 < months]
+    fit = _select(y - y[:, :1], forms)
+    return fit | {"y_hat": fit["y_hat"] + y[:, :1], "level0": fit["level0"] + y[:, 0]}
+
+
+def _ets_form(spec: str, parameters: int, grid: np.ndarray, months: int, horizon: int) -> _Form:
+    """Run the recursion on weights over (y, level0, trend0), then solve for the start by least squares."""
+    alpha, beta, phi = grid.T[:, :, None]
+    basis = np.tile(np.eye(months + 2), (len(grid), 1, 1))
+    level, trend, errors = basis[:, months], basis[:, months + 1] * (spec != "ANN"), []
+    for month in range(months):
+        prediction = level + phi * trend
+        errors.append(basis[:, month] - prediction)
+        level, trend = prediction + alpha * errors[-1], phi * trend + beta * errors[-1]
+    errors = np.stack(errors, axis=1)
+    start = -np.linalg.pinv(errors[:, :, months:]) @ errors[:, :, :months]
+    start[:, 1] *= spec != "ANN"
+    from_y = np.concatenate([basis[:, :months, :months], start], axis=1)
+
+    damped = np.cumsum(phi ** np.arange(1, horizon + 1), axis=1)
+    carried = np.square(alpha + beta * damped)
+    return _Form(
+        settings={"spec": np.full(len(grid), spec), "alpha": grid[:, 0], "beta": grid[:, 1], "phi": grid[:, 2]},
+        readouts={
+            "level0": start[:, 0],
+            "trend0": start[:, 1],
+            "y_hat": (level[:, None] + damped[:, :, None] * trend[:, None]) @ from_y,
+        },
+        errors=errors @ from_y,
+        penalty=np.full(len(grid), _aicc_penalty(parameters, months)),
+        variance_per_sse=(1 + np.cumsum(carried, axis=1) - carried) / (months - parameters + 1),
+    )
+
+
+def fit_arima(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+    """ARIMA with d up to 1 by the KPSS test, and p and q up to 2 by AICc (Hyndman and Khandakar, 2008)."""
+    months, shifted = y.shape[1], y - y[:, :1]
+
+    def best(d: int, constants: tuple[bool, ...]) -> dict[str, np.ndarray]:
+        orders = [(p, q, c) for p, q, c in product(range(3), range(3), constants) if p + q + c + 2 < months - d]
+        return _select(shifted, [_arima_form(p, d, q, constant, months, horizon) for p, q, constant in orders])
+
+    fit, differenced, wanders = best(0, (True,)), best(1, (False, True)), _kpss(y) > _KPSS_CRITICAL
+    fit = {name: np.where(wanders, differenced[name].T, fit[name].T).T for name in fit}
+    return fit | {"y_hat": fit["y_hat"] + y[:, :1]}
+
+
+def _kpss(y: np.ndarray) -> np.ndarray:
+    months, centred = y.shape[1], y - y.mean(axis=1, keepdims=True)
+    lags = int(3 * np.sqrt(months) / 13)
+    long_run = np.square(centred).sum(axis=1) + _SSE_FLOOR
+    for lag in range(1, lags + 1):
+        long_run += 2 * (1 - lag / (lags + 1)) * (centred[:, lag:] * centred[:, :-lag]).sum(axis=1)
+    return np.square(centred.cumsum(axis=1)).sum(axis=1) / (months * long_run)
+
+
+def _arima_form(p: int, d: int, q: int, constant: bool, months: int, horizon: int) -> _Form:
+    """The exact Gaussian likelihood and forecasts, from the Cholesky factor of the ARMA covariance."""
+    points, parameters = months - d, p + q + constant + 1
+    factor = np.linalg.cholesky(_arma_covariances(p, q, points + horizon))
+    whiten, changes = np.linalg.inv(factor[:, :points, :points]), np.diff(np.eye(months), d, axis=0)
+    ones = whiten.sum(axis=2)[:, None]
+    mean = constant * ones @ whiten @ changes / np.square(ones).sum(axis=2, keepdims=True)
+    errors = whiten @ (changes - mean)
+    y_hat, shocks = mean + factor[:, points:, :points] @ errors, factor[:, points:, points:]
+    if d:
+        y_hat, shocks = np.eye(months)[-1] + y_hat.cumsum(axis=1), shocks.cumsum(axis=1)
+    log_determinant = 2 * np.log(np.diagonal(factor, axis1=1, axis2=2)[:, :points]).sum(axis=1)
+    return _Form(
+        settings={"spec": np.full(len(factor), f"ARIMA({p},{d},{q})" + " with drift" * (d and constant))},
+        readouts={"y_hat": y_hat},
+        errors=errors,
+        penalty=log_determinant + _aicc_penalty(parameters, points),
+        variance_per_sse=np.square(shocks).sum(axis=2) / (points - parameters + 1),
+    )
+
+
+def _arma_covariances(p: int, q: int, size: int) -> np.ndarray:
+    """Covariance matrices on a grid of partial autocorrelations, which keeps every model stationary and invertible."""
+    axis = np.linspace(-0.9, 0.9, (1, 37, 13, 7, 4)[p + q])
+    partial = np.array([(*point[:p], *[0] * (2 - p), *point[p:], *[0] * (2 - q)) for point in product(axis, repeat=p + q)])
+    ar1, ar2, ma1, ma2 = partial.T
+    move = np.tile(np.eye(3, k=1), (len(partial), 1, 1))
+    move[:, 0, 0], move[:, 1, 0] = ar1 * (1 - ar2), ar2
+    shock = np.stack([np.ones(len(partial)), ma1 * (1 + ma2), ma2], axis=1)
+    steady = np.eye(9) - np.einsum("gij,gkl->gikjl", move, move).reshape(-1, 9, 9)
+    state = np.linalg.solve(steady, np.einsum("gi,gj->gij", shock, shock).reshape(-1, 9, 1)).reshape(-1, 3, 3)
+    by_lag = np.empty((len(partial), size))
+    for lag in range(size):
+        by_lag[:, lag], state = state[:, 0, 0], move @ state
+    return by_lag[:, np.abs(np.subtract.outer(range(size), range(size)))]
+
+
+def fit_theta(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+    """The optimised Theta model (Fiorucci et al., 2016).
+
+    It forecasts a share ``1 - 1/theta`` of the trend line plus the smoothed remainder. For each alpha
+    on a grid, that share and the starting level follow by least squares.
+    """
+    months, each, shifted = y.shape[1], np.arange(len(y)), y - y[:, :1]
+    alphas = np.arange(10, 100) / 100
+    smoothing = _ets_form("ANN", 3, np.array([(alpha, 0, 1) for alpha in alphas]), months, horizon)
+    time = np.arange(months + horizon) - (months - 1) / 2
+    slope = shifted @ time[:months] / np.square(time[:months]).sum()
+    line = shifted.mean(axis=1, keepdims=True) + np.outer(slope, time)
+
+    shares, sse = np.empty((2, len(y), len(alphas)))
+    for index, errors in enumerate(smoothing.errors):
+        of_series, of_line = shifted @ errors.T, line[:, :months] @ errors.T
+        share = (of_series * of_line).sum(axis=1) / (np.square(of_line).sum(axis=1) + 1e-12)
+        shares[:, index] = np.clip(share, 0, 1 - 1 / _MAX_THETA)
+        sse[:, index] = np.square(of_series - shares[:, index, None] * of_line).sum(axis=1)
+    best = sse.argmin(axis=1)
+    share, alpha = shares[each, best], alphas[best]
+    remainder = shifted - share[:, None] * line[:, :months]
+    smoothed = np.einsum("shn,sn->sh", smoothing.readouts["y_hat"][best], remainder)
+    return {
+        "spec": np.full(len(y), "OTM"),
+        "alpha": alpha,
+        "theta": 1 / (1 - share),
+        "level0": y[:, 0] + (smoothing.readouts["level0"][best] * remainder).sum(axis=1) / (1 - share),
+        "y_hat": y[:, :1] + smoothed + share[:, None] * line[:, months:],
+        "sigma": np.sqrt(sse[each, best, None] / months * (1 + np.outer(alpha**2, np.arange(horizon)))),
+    }
