@@ -16,12 +16,14 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quantifiers are possessive so that a very long field neither backtracks nor overflows the stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"({_QUOTED_TEXT})"|([^",]*+))'
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FRACTION = r"(?:\.[0-9]++)?+"
 _ZERO_FRACTION = r"(?:\.0++)?+"
 
+# Characters that Spark's parser drops or takes for the end of a line.
+_UNSAFE = r"\x00\x{FEFF}\x{FFFF}"
+
 # How many digits before the point are certain to fit each type.
 _SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "float": 38, "double": 308}
 
@@ -43,13 +45,6 @@ def split_fields(text: str) -> str:
     )
 
 
-def tidy_field(field: str) -> str:
-    """An unquoted field as CSV again: empty if it is missing, and in quotes only if it needs them."""
-    needs_quotes = f"""contains({field}, ',') OR contains({field}, '"')"""
-    quoted = f"""concat('"', replace({field}, '"', '""'), '"')"""
-    return f"CASE WHEN {is_missing(field)} THEN '' WHEN {needs_quotes} THEN {quoted} ELSE {field} END"
-
-
 def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
@@ -84,7 +79,7 @@ def is_plain_record(text: str, schema: StructType, required: Collection[str]) ->
     patterns = []
     for field in schema:
         if isinstance(field.dataType, StringType):
-            value = rf'(?!"?+(?:{token})"?+(?:,|\z))(?:[^",]++|"{_QUOTED_TEXT}")'
+            value = rf'(?!"?+(?:{token})"?+(?:,|\z))(?:[^",{_UNSAFE}]++|"[^"{_UNSAFE}]++")'
         else:
             fraction = _ZERO_FRACTION if isinstance(field.dataType, IntegralType) else _FRACTION
             value = f"-?+[0-9]{{1,{_SAFE_DIGITS[field.dataType.simpleString()]}}}+{fraction}"

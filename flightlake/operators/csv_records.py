@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from flightlake import schemas
 from flightlake.functions import csv_text
@@ -123,11 +123,16 @@ class CsvFiles:
     def cells(self) -> DataFrame:
         """Each record with its ``shape_fault`` and, unless it is ``plain`` as it stands, its ``cells``.
 
-        Cells are the fields in layout order, empty where missing and quoted only where necessary.
+        Cells are the fields in layout order, and empty where missing. A letter stands in for text,
+        so that joined by commas they make a plain record if the original is a good one.
         """
         shape_fault = """CASE WHEN positions IS NULL THEN 'bad_header'
                               WHEN NOT (plain OR size(fields) <=> header_fields) THEN 'malformed' END"""
-        cells = f"transform(positions, position -> {csv_text.tidy_field('fields[position]')})"
+        cells = f"""
+            zip_with(positions, {_array(map(_is_text, self.layout.schema))}, (position, is_text) ->
+                CASE WHEN {csv_text.is_missing("fields[position]")} THEN ''
+                     WHEN is_text OR contains(fields[position], ',') THEN 'x'
+                     ELSE fields[position] END)"""
         return (
             record_lines(self.lines, self.headers)
             .withColumn("plain", F.expr(f"in_layout_order AND {self.layout.is_plain('text')}"))
@@ -148,7 +153,12 @@ class CsvFiles:
                         WHEN unfilled IS NOT NULL THEN 'missing_value' END"""
         # Faulty records parse as empty fields. Given null, Spark 4.1's from_csv can read a stale buffer.
         checked = F.expr(f"if(fault IS NULL, text, '{',' * (len(layout.columns) - 1)}')")
-        typed = [f"cast(parsed.{f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in layout.schema]
+        typed = [
+            f"if(fault IS NULL AND cells[{index}] != '', fields[positions[{index}]], parsed.{f.name}) AS {f.name}"
+            if _is_text(f)
+            else f"cast(parsed.{f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+            for index, f in enumerate(layout.schema)
+        ]
         return (
             self.cells()
             .withColumn("text", F.expr("if(plain, text, array_join(cells, ','))"))
@@ -179,5 +189,9 @@ class CsvFiles:
         )
 
 
-def _array(words: Iterable[str]) -> str:
-    return f"array({', '.join(map(repr, words))})"
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)
+
+
+def _array(literals: Iterable[str | bool]) -> str:
+    return f"array({', '.join(map(repr, literals))})"

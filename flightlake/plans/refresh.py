@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flightlake import tables
-from flightlake.operators.audits import layer_reconciliation
 from flightlake.operators.sizing import union_all
 from flightlake.plans.bronze import load_bronze_folder, load_flights
 from flightlake.plans.gold import build_gold
@@ -71,8 +70,3 @@ def inventory(lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
         if table.layer in layers and lake.exists(table)
     )
     return union_all([small_frame(lake.spark, [], _INVENTORY), *accounts])
-
-
-def reconcile(lake: Lake) -> DataFrame:
-    """Compare the monthly flight counts of the stored layers."""
-    return layer_reconciliation(*map(lake.read, (tables.FLIGHTS, tables.DAILY, tables.MONTHLY, tables.NAMED_FLIGHTS)))

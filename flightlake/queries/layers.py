@@ -138,7 +138,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GOLD_BUILD_SQL = f"WITH {GOLD} SELECT * FROM gold"
 
-# An analyst's question to the gold table. The text is valid in both Spark and DuckDB.
+# An analyst's question to the gold table, valid in both Spark and DuckDB. The second branch gives an
+# empty table its grand total, which Spark's ROLLUP leaves out.
 DEPARTURES_BY_GEOGRAPHY = """
 SELECT CASE grouping(origin_state) + grouping(origin_city) + grouping(origin_airport)
             WHEN 0 THEN 'airport' WHEN 1 THEN 'city' WHEN 2 THEN 'state' ELSE 'all' END AS grain,
@@ -148,7 +149,10 @@ SELECT CASE grouping(origin_state) + grouping(origin_city) + grouping(origin_air
        count(*) FILTER (WHERE cancelled = 1) AS cancelled_flights,
        avg(departure_delay) AS avg_departure_delay
 FROM vuelos_analitica
-GROUP BY ROLLUP (origin_state, origin_city, origin_airport)"""
+GROUP BY ROLLUP (origin_state, origin_city, origin_airport)
+HAVING count(*) > 0
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, 0, 0, 0, NULL WHERE NOT EXISTS (SELECT 1 FROM vuelos_analitica)"""
 
 
 def origin_geography_rollup(spark: SparkSession, data_dir: str, question: str = DEPARTURES_BY_GEOGRAPHY) -> DataFrame:

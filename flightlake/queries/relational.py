@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators.constraints import FLIGHTS
 from flightlake.plans import relational
-from flightlake.queries.shared_sql import FLIGHT_FILES, LIST_FILES
+from flightlake.queries.shared_sql import CLEAN, FLIGHT_FILES, LIST_FILES
 from flightlake.sources.datasets import read_dataset, read_flights
 from flightlake.sources.deliveries import Delivery
 from flightlake.sources.jdbc import Database
@@ -49,3 +49,11 @@ def relational_query_read(spark: SparkSession, data_dir: str, database: Database
     relational.copy_unchecked(database, read_flights(spark, data_dir), read_dataset(spark, data_dir, "airlines"))
     relational.preview(database).show(truncate=40)
     return relational.flights_with_airline_names(database)
+
+
+NAMED_FLIGHTS_WITHOUT_IDS_SQL = f"""
+WITH {CLEAN}
+SELECT year::INT AS year, month::INT AS month, day::INT AS day, airlines.airline AS airline_name,
+       origin_airport, destination_airport, departure_delay::DOUBLE AS departure_delay,
+       arrival_delay::DOUBLE AS arrival_delay
+FROM clean JOIN airlines ON iata_code = clean.airline"""

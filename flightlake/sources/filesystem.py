@@ -19,6 +19,12 @@ class Location:
         store, path = self.resolve()
         return store.exists(path)
 
+    def folder_names(self) -> list[str]:
+        """The subfolders of this folder, if it exists."""
+        store, path = self.resolve()
+        entries = store.listStatus(path) if store.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def depth(self) -> int:
         """How many folders lie between the root of the storage and the entries of this one."""
         store, path = self.resolve()

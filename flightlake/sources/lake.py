@@ -2,7 +2,7 @@
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,8 +128,7 @@ class Lake:
         """
         location = self.location(table) if folder is None else Location(self.spark, str(folder)).absolute()
         name, catalog = self.name(table), self.spark.catalog
-        with self._creating_database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(table.layer)}`")
+        self._create_database(table.layer)
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise LakeError(f"{name} exists and is not an external table, so it is left alone.")
@@ -141,6 +140,22 @@ class Lake:
         if table.partition_by:
             catalog.recoverPartitions(name)
 
+    def register_layer(self, layer: str, declared: Iterable[Table]) -> None:
+        """Enter a layer's stored tables that the catalog lacks, as in a new session without a metastore.
+
+        A table that is not among ``declared`` gets the schema of its files.
+        """
+        self._create_database(layer)
+        known = {table.name: table for table in declared if table.layer == layer}
+        for name in (self.root / layer).folder_names():
+            if not self.spark.catalog.tableExists(f"`{self.database(layer)}`.`{name}`"):
+                folder = self.root / layer / name
+                self.register(known.get(name) or Table(layer, name, self.spark.read.parquet(folder.uri).schema))
+
+    def _create_database(self, layer: str) -> None:
+        with self._creating_database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+
     def sql(self, statement: str, layer: str, parameters: dict | None = None) -> DataFrame:
         """Run SQL in which unqualified table names mean the tables of ``layer``."""
         catalog = self.spark.catalog
