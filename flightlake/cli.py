@@ -59,6 +59,9 @@ _ARGUMENTS = {
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters, such as k=5"},
     "analysis": {"choices": analyses.ANALYSES, "metavar": "ANALYSIS", "help": "one of: %(choices)s"},
     "aspect": {"choices": _INSPECTIONS},
+    "--save-as": {"metavar": "NAME", "help": "store the whole result as a table of the results layer"},
+    "table": {"help": "name of the new bronze table"},
+    "csv_file": {},
     "statement": {"help": "SQL text"},
 }
 _LAKE = ("--root", "--namespace")
@@ -147,6 +150,12 @@ def _number(spark: SparkSession, args: Namespace) -> None:
         bronze.load_numbered_flights(_lake(spark, args), lines, args.row_limit)
 
 
+@_command("import", "table", "csv_file", *_LAKE)
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add another CSV file to bronze as a table with inferred types."""
+    bronze.import_table(_lake(spark, args), args.table, args.csv_file)
+
+
 @_command("inspect", "aspect", "--csv-folder")
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the faults, the unexpected nulls or the column types of flight files, loading nothing."""
@@ -193,13 +202,15 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.publish_result(lake, "_".join(["demand_forecast", *(args.by or [])]), forecasts)
 
 
-@_command("sql", "statement", *_LAKE, "--layer")
+@_command("sql", "statement", *_LAKE, "--layer", "--save-as")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the lake. Unqualified names mean the tables of the given layer."""
     lake = _lake(spark, args)
     for layer in LAYERS:
         lake.register_layer(layer, tables.ALL)
-    return lake.sql(args.statement, args.layer)
+    answer = lake.sql(args.statement, args.layer)
+    # The checkpoint lets a statement read the very table that it replaces.
+    return report.publish_result(lake, args.save_as, checkpoint(answer)) if args.save_as else answer
 
 
 @_command("counts", *_LAKE, "--layer")

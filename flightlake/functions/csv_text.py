@@ -58,6 +58,14 @@ def is_number(field: str) -> str:
     return rf"{field} RLIKE r'\A[+-]?[0-9]++{_FRACTION}\z'"
 
 
+def field_kind(field: str) -> str:
+    """What a field looks like: 'missing', 'text', 'float', or 'integer' if it has no point and fits 64 bits."""
+    return f"""CASE WHEN {field} IS NULL OR {is_missing(field)} THEN 'missing'
+                    WHEN NOT {is_number(field)} THEN 'text'
+                    WHEN contains({field}, '.') OR try_cast({field} AS bigint) IS NULL THEN 'float'
+                    ELSE 'integer' END"""
+
+
 def fits(field: str, kind: DataType) -> str:
     """Whether the field is a value of ``kind``, within its range. Integers may be written as 5.0."""
     target = kind.simpleString()

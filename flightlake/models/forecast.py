@@ -12,22 +12,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.models import fitting
 from flightlake.models.distributions import normal_critical_value
 from flightlake.models.series import Timeline
+from flightlake.models.tuning.arima import fit_arima
+from flightlake.models.tuning.forms import Fit
+from flightlake.models.tuning.seasons import fit_with_season
+from flightlake.models.tuning.smoothing import fit_ets, fit_theta
 
 MIN_TRAINING_MONTHS = 5
 
 
 class TunedModel(NamedTuple):
-    fit: Callable[[np.ndarray, int], dict[str, np.ndarray]]
+    fit: Callable[[np.ndarray, int], Fit]
     parameters: tuple[str, ...]
 
 
 TUNED_MODELS = {
-    "arima": TunedModel(fitting.fit_arima, ()),
-    "ets": TunedModel(fitting.fit_ets, ("alpha", "beta", "phi", "level0", "trend0")),
-    "theta": TunedModel(fitting.fit_theta, ("alpha", "theta", "level0")),
+    "arima": TunedModel(fit_arima, ()),
+    "ets": TunedModel(fit_ets, ("alpha", "beta", "phi", "level0", "trend0")),
+    "theta": TunedModel(fit_theta, ("alpha", "theta", "level0")),
 }
 
 
@@ -40,12 +43,20 @@ def _tuned_fit(model: TunedModel, timeline: Timeline) -> Column:
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def fit_batch(series: pd.Series) -> pd.DataFrame:
-        fitted = fit(np.stack(series), horizon)
+        y = np.stack(series)
+        fitted = fit_with_season(fit, y, horizon)
+        fitted["y_hat"] = _without_noise(fitted["y_hat"], y)
         return pd.DataFrame({name: fitted[name].tolist() for name in types})
 
     return fit_batch(timeline.training_values())
 
 
+def _without_noise(y_hat: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Drop the last bits, so that models which agree in theory, say on the mean, tie when they are ranked."""
+    grain = 2.0 ** (np.frexp(np.ptp(y, axis=1, keepdims=True))[1] - 40)
+    return y[:, :1] + np.rint((y_hat - y[:, :1]) / grain) * grain
+
+
 def _mean_fit(timeline: Timeline) -> Column:
     """ARIMA(0,0,0) needs no search: its forecast is the mean, and its error the standard deviation."""
     values, months = timeline.training_values(), timeline.train_months
@@ -83,14 +94,18 @@ def forecast(series: DataFrame, model: str, timeline: Timeline = Timeline(), lev
     return by_month(fits, timeline, level)
 
 
-def rank_models(series: DataFrame, timeline: Timeline = Timeline(), models: Sequence[str] = tuple(TUNED_MODELS)) -> DataFrame:
+def rank_models(
+    series: DataFrame, timeline: Timeline = Timeline(), models: Sequence[str] = tuple(TUNED_MODELS)
+) -> DataFrame:
     """One fit per series and ``model``, with its ``mae`` on the test months and its ``mae_rank``.
 
-    A series' models stay in one row until they are ranked, so the comparison needs no shuffle.
+    A series' models stay in one row until they are ranked, so the comparison needs no shuffle. The
+    outer inline keeps Catalyst from adding a not-empty filter, which would fit every model twice.
     """
 
     def entry(model: str) -> str:
-        misses = [f"abs(y[{timeline.train_months + step}] - {model}.y_hat[{step}])" for step in range(timeline.test_months)]
+        steps = range(timeline.test_months)
+        misses = [f"abs(y[{timeline.train_months + step}] - {model}.y_hat[{step}])" for step in steps]
         mae = f"({' + '.join(misses)}) / {len(misses)}"
         return f"struct('{model}' AS model, {model}.spec, {model}.y_hat, {model}.sigma, {mae} AS mae)"
 

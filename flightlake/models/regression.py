@@ -27,6 +27,8 @@ TERMS = ("intercept", *FEATURES)
 LAST_TRAINING_MONTH = 201509
 
 _QUALITY = {"n": BIGINT, "r2": DOUBLE, "rmse": DOUBLE}
+_COEFFICIENTS = struct(term=STRING, estimate=DOUBLE, std_error=DOUBLE, lo=DOUBLE, hi=DOUBLE, **_QUALITY)
+_CORRELATIONS = struct(variable_a=STRING, variable_b=STRING, n=BIGINT, correlation=DOUBLE)
 
 
 def observations(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +57,7 @@ def coefficient_table(spark: SparkSession, fit: LinearFit | None, level: float =
             (term, estimate, error, estimate - reach * error, estimate + reach * error, fit.n, fit.r2, fit.rmse)
             for term, estimate, error in zip(TERMS, fit.coefficients, fit.standard_errors)
         ]
-    return small_frame(spark, rows, struct(term=STRING, estimate=DOUBLE, std_error=DOUBLE, lo=DOUBLE, hi=DOUBLE, **_QUALITY))
+    return small_frame(spark, rows, _COEFFICIENTS)
 
 
 def predictions(flights: DataFrame, fit: LinearFit | None, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +101,7 @@ def feature_correlations(flights: DataFrame) -> DataFrame:
         (a, b, moments.n, moments.correlation(VARIABLES.index(a), VARIABLES.index(b))) if moments else (a, b, 0, None)
         for a, b in combinations(sorted(VARIABLES), 2)
     ]
-    return small_frame(flights.sparkSession, rows, struct(variable_a=STRING, variable_b=STRING, n=BIGINT, correlation=DOUBLE))
+    return small_frame(flights.sparkSession, rows, _CORRELATIONS)
 
 
 def holdout_metrics(flights: DataFrame, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:

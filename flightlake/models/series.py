@@ -39,7 +39,9 @@ class Timeline:
         return F.slice("y", self.train_months + 1, self.test_months)
 
 
-def pack_months(rows: DataFrame, keys: Sequence[str], start: datetime.date, months: int, amount: str = "1") -> DataFrame:
+def pack_months(
+    rows: DataFrame, keys: Sequence[str], start: datetime.date, months: int, amount: str = "1"
+) -> DataFrame:
     """Sum ``amount`` per key and month into packed series. Months without rows are 0."""
     offset = month_number() - (start.year * 12 + start.month - 1)
     sums = ", ".join(f"double(sum(if(_offset = {index}, {amount}, 0)))" for index in range(months))

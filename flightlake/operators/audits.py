@@ -22,7 +22,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
         for place, column in enumerate(rows.schema)
     )
     width = len(rows.columns)
-    counts = rows.selectExpr(f"stack({width}, {cells}) AS (place, number, text)").groupBy("place", "number", "text").count()
+    values = rows.selectExpr(f"stack({width}, {cells}) AS (place, number, text)")
+    counts = values.groupBy("place", "number", "text").count()
     every_column = rows.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS place", "0L AS count")
     profile = (
         union_all([counts, every_column])

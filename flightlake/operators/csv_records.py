@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from flightlake import schemas
 from flightlake.functions import csv_text
-from flightlake.operators.sizing import Measured, measure
+from flightlake.operators.sizing import Measured, measure, spread
 
 # A record's fault is the first of these that applies.
 FAULTS = ("bad_header", "malformed", "bad_number", "missing_value")
@@ -87,7 +87,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def record_lines(lines: DataFrame, headers: Measured) -> DataFrame:
     """The non-empty lines after each header, with that header's columns and their bare ``text``."""
     return (
-        lines.where(r"line NOT IN ('', '\r')")
+        spread(lines, "file_name", "line_no")
+        .where(r"line NOT IN ('', '\r')")
         .join(headers.join_side(), "file_name")
         .where("line_no > header_line_no")
         .withColumn("text", F.expr(csv_text.without_carriage_return("line")))
@@ -103,7 +104,11 @@ class CsvFiles:
         self.headers = measure(self._bind_headers())
 
     def _bind_headers(self) -> DataFrame:
-        """Per file, the field index of each column; ``positions`` is null unless all are named once."""
+        """Per file, whether its header is ``in_layout_order``, or else the field ``positions`` of the columns.
+
+        A header with neither fails to name each column once. Leaving out the usual positions keeps
+        the headers of hundreds of thousands of files small enough to broadcast.
+        """
         wanted = _array(self.layout.columns)
         return (
             file_headers(self.lines)
@@ -115,7 +120,7 @@ class CsvFiles:
                 "size(names) AS header_fields",
                 "size(filter(mentions, n -> n = 0)) AS missing_columns",
                 f"names = {wanted} AS in_layout_order",
-                f"""if(forall(mentions, n -> n = 1),
+                f"""if(names != {wanted} AND forall(mentions, n -> n = 1),
                        transform({wanted}, c -> int(array_position(names, c)) - 1), NULL) AS positions""",
             )
         )
@@ -126,6 +131,7 @@ class CsvFiles:
         Cells are the fields in layout order, and empty where missing. A letter stands in for text,
         so that joined by commas they make a plain record if the original is a good one.
         """
+        usual_positions = _array(range(len(self.layout.columns)))
         shape_fault = """CASE WHEN positions IS NULL THEN 'bad_header'
                               WHEN NOT (plain OR size(fields) <=> header_fields) THEN 'malformed' END"""
         cells = f"""
@@ -135,6 +141,7 @@ class CsvFiles:
                      ELSE fields[position] END)"""
         return (
             record_lines(self.lines, self.headers)
+            .withColumn("positions", F.expr(f"if(in_layout_order, {usual_positions}, positions)"))
             .withColumn("plain", F.expr(f"in_layout_order AND {self.layout.is_plain('text')}"))
             .withColumn("fields", F.expr(f"if(plain, NULL, {csv_text.split_fields('text')})"))
             .withColumn("shape_fault", F.expr(shape_fault))
@@ -193,5 +200,5 @@ def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 
 
-def _array(literals: Iterable[str | bool]) -> str:
+def _array(literals: Iterable[str | int | bool]) -> str:
     return f"array({', '.join(map(repr, literals))})"

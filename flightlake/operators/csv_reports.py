@@ -58,16 +58,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Whole numbers with gaps are ``float``, as in readers whose integer types cannot hold a null.
     """
     headers = measure(file_headers(lines).where("header IS NOT NULL"))
-    field_kind = f"""
-        CASE WHEN {csv_text.is_missing("field")} THEN 'missing'
-             WHEN NOT {csv_text.is_number("field")} THEN 'text'
-             WHEN contains(field, '.') OR try_cast(field AS bigint) IS NULL THEN 'float'
-             ELSE 'integer' END"""
     seen = (
         record_lines(lines, headers)
         .withColumn("fields", F.expr(csv_text.split_fields("text")))
         .selectExpr("file_name", "posexplode(if(size(fields) = size(header), fields, NULL)) AS (place, field)")
-        .groupBy("file_name", "place", F.expr(field_kind).alias("kind"))
+        .groupBy("file_name", "place", F.expr(csv_text.field_kind("field")).alias("kind"))
         .count()
     )
     named = headers.rows.selectExpr("file_name", "posexplode(header) AS (place, name)")

@@ -83,27 +83,45 @@ def _walk_by_joins(edges: DataFrame, airports: DataFrame, damping: float, steps:
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The fewest flights from any airport to any other that one airline's flown routes connect.
 
-    A breadth-first search from all airports at once: each step extends only the pairs found by the
-    step before, until it finds no new pair.
+    A breadth-first search from all origins at once, until a step finds nothing new. Origins travel
+    as the bits of a long, 64 to a row, so the joins handle a fraction of the pairs that they find.
     """
-    pair = ["airline", *ROUTE]
-    different_ends = "origin_airport != destination_airport"
-    routes = measure(flights.where(is_flown()).where(different_ends).select(*pair).distinct())
-    onward = routes.join_side().toDF("airline", "stop", "destination_airport")
-    levels = [routes.rows.withColumn("legs", F.lit(1))]
-    for legs in count(2):
-        extended = (
-            levels[-1]
-            .withColumnRenamed("destination_airport", "stop")
-            .join(onward, ["airline", "stop"])
-            .where(different_ends)
-            .select(*pair, F.lit(legs).alias("legs"))
+    routes = measure(flights.where(is_flown()).select("airline", *ROUTE).distinct())
+    onward = routes.join_side().toDF("airline", "airport", "next_airport")
+    number = F.row_number().over(Window.partitionBy("airline").orderBy("origin_airport")) - 1
+    origins = measure(
+        routes.rows.select("airline", "origin_airport")
+        .distinct()
+        .withColumn("number", number)
+        .selectExpr("airline", "origin_airport", "number DIV 64 AS block", "number % 64 AS bit")
+    )
+
+    # Per airport and block of origins: those that reach it, and those that first did in the last step.
+    state = origins.rows.selectExpr(
+        "airline", "block", "origin_airport AS airport", "shiftleft(1L, bit) AS seen", "shiftleft(1L, bit) AS fresh"
+    )
+    steps = []
+    for legs in count(1):
+        arriving = state.where("fresh != 0").join(onward, ["airline", "airport"])
+        merged = (
+            arriving.selectExpr("airline", "block", "next_airport AS airport", "0L AS seen", "fresh")
+            .union(state.withColumn("fresh", F.lit(0)))
+            .groupBy("airline", "block", "airport")
+            .agg(F.expr("bit_or(seen | fresh) AS seen"), F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh"))
         )
-        shortest = union_all([extended, *levels]).groupBy(*pair).agg(F.min("legs").alias("legs"))
-        found = measure(shortest.where(F.col("legs") == legs))
-        if not found.row_count:
-            return union_all(levels)
-        levels.append(found.rows)
+        step = measure(merged, counting="fresh != 0")
+        state = step.rows
+        steps.append(state.where("fresh != 0").withColumn("legs", F.lit(legs)))
+        if not step.row_count:
+            break
+
+    return (
+        union_all(steps)
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(fresh, bit) = 1")
+        .join(origins.join_side(), ["airline", "block", "bit"])
+        .selectExpr("airline", "origin_airport", "airport AS destination_airport", "legs")
+    )
 
 
 def earliest_arrivals(flights: DataFrame, hub: str = MAIN_HUB, connection_minutes: int = 30) -> DataFrame:
@@ -116,11 +134,17 @@ def earliest_arrivals(flights: DataFrame, hub: str = MAIN_HUB, connection_minute
     stop = ["flight_date", "airport"]
     usable, improvements = connections.where(F.col("origin_airport") == hub), []
     for legs in count(1):
-        reached = usable.selectExpr("flight_date", "destination_airport AS airport", "arrival_minute", f"{legs} AS legs")
-        improved = measure(_earliest(union_all([reached, *improvements]), stop).where(F.col("legs") == legs))
+        offers = usable.selectExpr("flight_date", "destination_airport AS airport", "arrival_minute AS offer")
+        improved = measure(
+            union_all([offers.withColumn("arrival_minute", F.lit(math.inf)), *improvements])
+            .groupBy(*stop)
+            .agg(F.expr("min(offer) AS offer"), F.expr("min(arrival_minute) AS best_so_far"))
+            .where("offer < best_so_far")
+            .selectExpr(*stop, "offer AS arrival_minute", f"{legs} AS legs")
+        )
         improvements.append(improved.rows)
         if not improved.row_count:
-            return _earliest(union_all(improvements), stop)
+            break
         ready = improved.join_side().select(
             "flight_date",
             F.col("airport").alias("origin_airport"),
@@ -128,6 +152,9 @@ def earliest_arrivals(flights: DataFrame, hub: str = MAIN_HUB, connection_minute
         )
         usable = connections.join(ready, ["flight_date", "origin_airport"]).where("departure_minute >= ready_minute")
 
+    last = F.expr("min(arrival_minute) AS arrival_minute"), F.expr("max(legs) AS legs")
+    return union_all(improvements).groupBy(*stop).agg(*last)
+
 
 def _timetable(flights: DataFrame) -> DataFrame:
     """The fastest usable flight per date, route and departure minute."""
@@ -138,8 +165,3 @@ def _timetable(flights: DataFrame) -> DataFrame:
         .groupBy("flight_date", *ROUTE, "departure_minute")
         .agg(F.expr("departure_minute + double(min(scheduled_time)) AS arrival_minute"))
     )
-
-
-def _earliest(arrivals: DataFrame, stop: list[str]) -> DataFrame:
-    best = arrivals.groupBy(*stop).agg(F.min(F.struct("arrival_minute", "legs")).alias("best"))
-    return best.select(*stop, "best.*")

@@ -37,7 +37,8 @@ def check(rows: DataFrame, table_name: str, rules: Iterable[Rule]) -> DataFrame:
         f"struct('{rule.name}' AS rule, '{rule.column_name}' AS column_name, bigint({rule.violations}) AS violations)"
         for rule in rules
     )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr(f"'{table_name}' AS table_name", "inline(results)")
+    totals = rows.selectExpr(f"array({results}) AS results")
+    return totals.selectExpr(f"'{table_name}' AS table_name", "inline(results)")
 
 
 def check_unique(rows: DataFrame, table_name: str, column: str) -> DataFrame:

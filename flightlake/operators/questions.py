@@ -73,7 +73,8 @@ def worst_arrivals(flights: DataFrame) -> DataFrame:
     """Each airline's longest arrival delay, with ties. Without any recorded delay, all its flights tie.
 
     Ranking in a window would sort every flight and could send a whole airline to one task. Joining
-    the per-airline maximum back needs neither.
+    the per-airline maximum back needs neither. The rebalance lets the final sort sample the few
+    matches instead of scanning the flights once more.
     """
     arrivals = flights.select("airline", "flight_number", known("arrival_delay").alias("arrival_delay"), *ROUTE)
     worst = arrivals.groupBy(F.col("airline").alias("code")).agg(F.max("arrival_delay").alias("worst"))

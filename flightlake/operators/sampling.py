@@ -1,30 +1,58 @@
-"""A uniform sample of exact size that depends on the rows and the seed, not on how they are partitioned."""
+"""Uniform samples of exact size that depend on the rows and the seed, not on how they are partitioned.
+
+Every copy of every row gets a pseudo-random ticket, and the lowest tickets win. Only 128-bit
+fingerprints are shuffled, and only the few tickets that can win are sorted.
+"""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.numbering import running_total
 from flightlake.operators.sizing import broadcast_if_small, measure
+from flightlake.scratch import checkpoint
 
 _FINGERPRINT = ["_high", "_low"]
 _COPIES_PER_BLOCK = 65_536
 
 
-def exact_sample(rows: DataFrame, size: int, seed: int = 0, row_total: int | None = None) -> DataFrame:
-    """Draw ``size`` rows without replacement, or all if there are fewer. Equal rows are drawn separately.
+def exact_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Draw ``size`` rows without replacement, or all if there are fewer. Equal rows are drawn separately."""
+    return exact_samples(rows, [size], seed)[size]
+
 
-    Every copy of every row gets a pseudo-random ticket, and the lowest tickets win. Only 128-bit
-    fingerprints are shuffled, and only the few tickets that can win are sorted. ``row_total``
-    saves a count if the caller knows it.
+def exact_samples(
+    rows: DataFrame, sizes: Sequence[int], seed: int = 0, row_total: int | None = None
+) -> dict[int, DataFrame]:
+    """An `exact_sample` per size from a single draw, each smaller one part of the larger ones.
+
+    ``row_total`` saves a count if the caller knows it.
     """
     row_total = rows.count() if row_total is None else row_total
-    if row_total <= size:
-        return rows
+    samples = dict.fromkeys(sizes, rows)
+    partial_sizes = [size for size in samples if size < row_total]
+    if not partial_sizes:
+        return samples
+
     # The hash skips nulls, so without the flags (null, 1) and (1, null) would look alike.
     content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     marked = rows.selectExpr("*", f"xxhash64(1, {content}) AS _high", f"xxhash64(2, {content}) AS _low")
+    draws = (
+        _winning_tickets(marked, max(partial_sizes), row_total, seed)
+        .groupBy(*_FINGERPRINT)
+        .agg(*(F.expr(f"count_if(_place <= {size}) AS _draws_{size}") for size in partial_sizes))
+    )
+    drawn = checkpoint(marked.join(broadcast_if_small(draws), _FINGERPRINT).distinct())
+    for size in partial_sizes:
+        repeated = drawn.where(f"_draws_{size} > 0").selectExpr("*", f"explode(sequence(1, _draws_{size})) AS _draw")
+        samples[size] = repeated.select(*rows.columns)
+    return samples
+
+
+def _winning_tickets(marked: DataFrame, size: int, row_total: int, seed: int) -> DataFrame:
+    """The fingerprints of the ``size`` lowest tickets, each with its ``_place``."""
     ticket = F.expr(f"shiftrightunsigned(xxhash64({seed:d}L, _high, _low, _copy), 11) / pow(2, 53)")
     tickets = _each_copy(marked.groupBy(*_FINGERPRINT).count()).withColumn("_ticket", ticket)
 
@@ -34,9 +62,7 @@ def exact_sample(rows: DataFrame, size: int, seed: int = 0, row_total: int | Non
         cutoff *= 2
 
     placed = running_total(hopeful.rows, ["_ticket", *_FINGERPRINT, "_copy"], F.lit(1), "_place")
-    draws = placed.where(F.col("_place") <= size).groupBy(*_FINGERPRINT).agg(F.expr("count(*) AS _draws"))
-    drawn = marked.join(broadcast_if_small(draws), _FINGERPRINT).dropDuplicates(_FINGERPRINT)
-    return drawn.withColumn("_draw", F.expr("explode(sequence(1, _draws))")).select(*rows.columns)
+    return placed.where(F.col("_place") <= size)
 
 
 def _each_copy(counts: DataFrame) -> DataFrame:

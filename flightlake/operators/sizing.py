@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from flightlake.scratch import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
+
+# By default Spark cuts no file into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Measured(NamedTuple):
@@ -21,18 +25,19 @@ class Measured(NamedTuple):
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small. Otherwise Spark plans a shuffle join."""
-        return F.broadcast(self.rows) if self.size_in_bytes <= BROADCAST_LIMIT_BYTES else self.rows
+        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT))
+        return F.broadcast(self.rows) if self.size_in_bytes <= limit else self.rows
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and size them in the same pass."""
+def measure(rows: DataFrame, counting: str = "true") -> Measured:
+    """Checkpoint ``rows``, and in the same pass size them and count those that meet ``counting``."""
     row_bytes = [str(16 * len(rows.columns))]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_bytes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif kind.startswith(("array", "map", "struct")):
             row_bytes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
-    observed = rows.observe("size", F.expr("count(*)"), F.expr(f"nvl(sum({' + '.join(row_bytes)}), 0)"))
+    observed = rows.observe("size", F.expr(f"count_if({counting})"), F.expr(f"nvl(sum({' + '.join(row_bytes)}), 0)"))
     stored = checkpoint(observed)
     # Read from the finished plan: in Spark 4.1 an Observation object leaves the session unserializable for MLlib.
     totals = observed._jdf.queryExecution().observedMetrics().apply("size")
@@ -48,10 +53,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give a scan with few splits, such as one gzip file, a partition per core before costly work."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Give an input of a few megabytes, which Spark reads in one or two tasks, a partition per core.
+
+    With ``order``, neighbouring rows stay together, so a partitioned write yields few files. Larger
+    inputs keep the cores busy as they are, and tiny ones are not worth the shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    if not _MIN_SPLIT_BYTES // 8 < input_bytes < _MIN_SPLIT_BYTES * cores // 2:
+        return rows
+    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

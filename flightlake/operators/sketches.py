@@ -12,7 +12,8 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_delay_percentiles(flights: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Median and tail arrival delays overall, per airline and per origin, to a rank error of 1/accuracy."""
     arrivals = flights.where(is_known("arrival_delay"))
-    scope = "CASE WHEN grouping(airline) = 0 THEN 'airline' WHEN grouping(origin_airport) = 0 THEN 'origin' ELSE 'all' END"
+    scope = """CASE WHEN grouping(airline) = 0 THEN 'airline'
+                    WHEN grouping(origin_airport) = 0 THEN 'origin' ELSE 'all' END"""
     sketched = arrivals.groupingSets([(), ("airline",), ("origin_airport",)], "airline", "origin_airport").agg(
         F.expr(scope).alias("scope"),
         measures.row_count().alias("n"),

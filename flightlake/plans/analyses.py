@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame
 
 from flightlake import tables
 from flightlake.models import daily, regression, risk, robust, series
-from flightlake.operators import airlines, airports, audits, constraints, network, questions, rotations, routes, sketches
+from flightlake.operators import (
+    airlines,
+    airports,
+    audits,
+    constraints,
+    network,
+    questions,
+    rotations,
+    routes,
+    sketches,
+)
 from flightlake.plans.report import QUESTIONS, publish_result
 from flightlake.sources.lake import Lake
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from flightlake import tables
+from flightlake.errors import CheckFailed
 from flightlake.operators.enrich import named_flights
 from flightlake.sources.lake import Lake
 
@@ -18,5 +19,12 @@ def publish_gold(lake: Lake, flights: DataFrame, airlines: DataFrame, airports:
 
 
 def build_gold(lake: Lake) -> None:
-    """Publish gold from the three stored bronze tables."""
-    publish_gold(lake, lake.read(tables.FLIGHTS), lake.read(tables.AIRLINES), lake.read(tables.AIRPORTS))
+    """Publish gold from the three stored bronze tables.
+
+    An empty one means that a bronze load was interrupted, so the old gold table is left in place.
+    """
+    bronze = {table.name: lake.read(table) for table in (tables.FLIGHTS, tables.AIRLINES, tables.AIRPORTS)}
+    for name, rows in bronze.items():
+        if rows.isEmpty():
+            raise CheckFailed(f"The bronze table {name} is empty.")
+    publish_gold(lake, **bronze)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake import schemas, tables
-from flightlake.functions.missing import nan_to_null
 from flightlake.operators.corrections import apply_reports
+from flightlake.plans.bronze import load_typed_flights
 from flightlake.plans.incremental import merge_backlog, refresh_reported_days
 from flightlake.plans.silver import publish_daily
 from flightlake.queries.shared_sql import CLEAN, FLIGHT_COLUMNS, FLIGHT_KEY, REPORTS, WINNERS, daily_of
@@ -17,7 +17,7 @@ from flightlake.streaming.metrics import maintain_airport_windows
 def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights, merge all reports into them batch by batch, and return the final table."""
     lake = Lake.scratch(spark)
-    lake.replace(tables.FLIGHTS, nan_to_null(read_flights(spark, data_dir)))
+    load_typed_flights(lake, read_flights(spark, data_dir))
     merge_backlog(lake, read_dataset(spark, data_dir, "flight_reports"))
     return lake.read(tables.FLIGHTS).select(*schemas.FLIGHT_COLUMNS, "report_id")
 

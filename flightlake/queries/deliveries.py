@@ -7,7 +7,7 @@ from flightlake import schemas, tables
 from flightlake.operators import csv_reports
 from flightlake.operators.csv_records import FLIGHTS_CSV, CsvFiles
 from flightlake.operators.numbering import number_in_file_order
-from flightlake.operators.sizing import spread, union_all
+from flightlake.operators.sizing import union_all
 from flightlake.plans import bronze
 from flightlake.queries.shared_sql import FLIGHT_COLUMNS, FLIGHT_FILES, LIST_FILES, NULL_TOKENS, split_lines
 from flightlake.scratch import checkpoint, work_folder
@@ -23,7 +23,7 @@ def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight file's columns, records and faults, and whether bronze accepts it."""
-    return CsvFiles(spread(_flight_lines(spark, data_dir)), FLIGHTS_CSV).audit()
+    return CsvFiles(_flight_lines(spark, data_dir), FLIGHTS_CSV).audit()
 
 
 FLIGHT_FILE_AUDIT_SQL = f"""
@@ -41,7 +41,7 @@ FROM files LEFT JOIN csv_records USING (file_name) GROUP BY ALL"""
 
 def flight_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexpected nulls per flight file and required column."""
-    return csv_reports.null_report(spread(_flight_lines(spark, data_dir)))
+    return csv_reports.null_report(_flight_lines(spark, data_dir))
 
 
 _UNFILLED = ", ".join(f"CASE WHEN text_{name} IS NULL THEN '{name}' END" for name in schemas.REQUIRED_FLIGHT_COLUMNS)
@@ -59,7 +59,7 @@ def lookup_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_GATE_REPORT_SQL = f"""
-WITH {LIST_FILES}, judged AS (
+WITH {LIST_FILES}, checked AS (
     SELECT file_name AS folder, 'airlines.csv' AS list, line_no, fault FROM airline_records
     UNION ALL SELECT file_name, 'airports.csv', line_no, fault FROM airport_records),
 expected AS (
@@ -68,7 +68,7 @@ expected AS (
 files AS (
     SELECT folder, list AS file_name, list_contains(found, list) AS present, count(line_no) AS records,
            count(*) FILTER (fault = 'missing_value') AS null_keys, count(line_no) > 0 AND count(fault) = 0 AS sound
-    FROM expected LEFT JOIN judged USING (folder, list) GROUP BY ALL)
+    FROM expected LEFT JOIN checked USING (folder, list) GROUP BY ALL)
 SELECT *, bool_and(sound) OVER (PARTITION BY folder) AS folder_passed FROM files"""
 
 
@@ -76,7 +76,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every delivered file with their inferred types, which shows drift between files."""
     lists = read_dataset(spark, data_dir, "lookup_lines")
     listed = lists.withColumn("file_name", F.concat_ws("/", "folder", "file_name")).drop("folder")
-    lines = spread(union_all([_flight_lines(spark, data_dir), listed]))
+    lines = union_all([_flight_lines(spark, data_dir), listed])
     return csv_reports.infer_column_types(lines).withColumnRenamed("file_name", "path")
 
 
@@ -115,7 +115,7 @@ WITH {FLIGHT_FILES} SELECT file_name, line_no, fault, column_name, line FROM csv
 def bronze_append_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights as bronze, append the sound files, and return the running row total per file."""
     lake = Lake.scratch(spark)
-    lake.replace(tables.FLIGHTS, read_flights(spark, data_dir))
+    bronze.load_typed_flights(lake, read_flights(spark, data_dir))
     return bronze.append_files(lake, _flight_lines(spark, data_dir))
 
 
@@ -143,9 +143,9 @@ def csv_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     with work_folder(spark) as work:
         records = bronze.check_files(_flight_lines(spark, data_dir), FLIGHTS_CSV, work).sound_records()
         first = checkpoint(number_in_file_order(records, "record_no", limit=max(EXTRACT_SIZES)))
+    extracts = first.selectExpr("record_no", *schemas.FLIGHT_COLUMNS)
     return union_all(
-        first.where(F.col("record_no") <= size).selectExpr(f"{size}L AS row_limit", "record_no", *schemas.FLIGHT_COLUMNS)
-        for size in EXTRACT_SIZES
+        extracts.where(F.col("record_no") <= size).selectExpr(f"{size}L AS row_limit", "*") for size in EXTRACT_SIZES
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.models.backtest import backtest
 from flightlake.models.daily import forecast_daily_departures
 from flightlake.models.forecast import forecast, rank_models
-from flightlake.models.series import flight_series, hierarchy_series, pack_months
+from flightlake.models.series import Timeline, flight_series, hierarchy_series, pack_months
 from flightlake.plans import studies
 from flightlake.schemas import ROUTE
 from flightlake.sources.datasets import read_flights
@@ -44,6 +44,13 @@ def airline_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.compare_forecasts(flight_series(read_flights(spark, data_dir), ["airline"]))
 
 
+def seasonal_airport_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin's departures in each month of 2016, from two full years, with its season if it has one."""
+    timeline = Timeline(datetime.date(2014, 1, 1), train_months=24, test_months=0, horizon=12)
+    series = flight_series(read_flights(spark, data_dir), ["origin_airport"], timeline)
+    return forecast(series, "ets", timeline).select("origin_airport", "ds", "spec", "y_hat", "lo", "hi")
+
+
 def forecast_mean_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route forecast by its mean, with 90% bands."""
     return forecast(_route_series(spark, data_dir), "mean").selectExpr(*ROUTE, "ds", "y AS actual", "y_hat", "lo", "hi")

@@ -9,7 +9,7 @@ from flightlake import schemas, tables
 from flightlake.concurrency import concurrently
 from flightlake.operators import metrics
 from flightlake.operators.enrich import named_flights
-from flightlake.operators.sampling import exact_sample
+from flightlake.operators.sampling import exact_samples
 from flightlake.operators.sizing import union_all
 from flightlake.plans.gold import publish_gold
 from flightlake.plans.silver import check_report, publish_daily, publish_silver
@@ -167,12 +167,8 @@ ORIGIN_GEOGRAPHY_ROLLUP_SQL = f"WITH {GOLD}, vuelos_analitica AS (FROM gold) {DE
 
 def gold_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable uniform samples of the gold rows: one of the usual size and one of a thousand rows."""
-    gold = named_flights(*read_star(spark, data_dir))
-    row_total = gold.count()
-    return union_all(
-        exact_sample(gold, size, row_total=row_total).selectExpr(f"{size}L AS sample_size", "*")
-        for size in (SAMPLE_SIZE, 1_000)
-    )
+    samples = exact_samples(named_flights(*read_star(spark, data_dir)), [SAMPLE_SIZE, 1_000])
+    return union_all(sample.selectExpr(f"{size}L AS sample_size", "*") for size, sample in samples.items())
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

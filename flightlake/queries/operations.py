@@ -66,7 +66,8 @@ def top_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ROUTES_PER_AIRLINE_SQL = """
 SELECT year, airline, (row_number() OVER (w ORDER BY count(*) DESC, origin_airport, destination_airport))::INT AS rn,
-       origin_airport, destination_airport, count(*) AS total_flights, 100 * count(*) / sum(count(*)) OVER w AS share_pct
+       origin_airport, destination_airport, count(*) AS total_flights,
+       100 * count(*) / sum(count(*)) OVER w AS share_pct
 FROM flights GROUP BY year, airline, origin_airport, destination_airport
 WINDOW w AS (PARTITION BY year, airline) QUALIFY rn <= 10"""
 

@@ -1,5 +1,7 @@
 """Flights in a relational database: the one that the caller passes or configures, or else an embedded one."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators.constraints import FLIGHTS
@@ -9,6 +11,8 @@ from flightlake.sources.datasets import read_dataset, read_flights
 from flightlake.sources.deliveries import Delivery
 from flightlake.sources.jdbc import Database
 
+log = logging.getLogger(__name__)
+
 JDBC_URL_SETTING = "spark.flightlake.jdbc.url"
 
 
@@ -47,7 +51,8 @@ def relational_query_read(spark: SparkSession, data_dir: str, database: Database
     """Copy flights and airlines into the database, let it join them, and read the whole result back."""
     database = database or _default_database(spark)
     relational.copy_unchecked(database, read_flights(spark, data_dir), read_dataset(spark, data_dir, "airlines"))
-    relational.preview(database).show(truncate=40)
+    for row in relational.preview(database).collect():
+        log.info("Preview: %s", row)
     return relational.flights_with_airline_names(database)
 
 

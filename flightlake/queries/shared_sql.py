@@ -123,12 +123,12 @@ def parsed_files(name: str, lines: str, layout: CsvLayout) -> str:
                 WHEN len(fields) IS DISTINCT FROM len(names) THEN 'malformed' END AS shape_fault
     FROM {name}_lines JOIN {name}_bound USING (file_name) WHERE place > 1),
 {name}_values AS (SELECT *, {values} FROM {name}_cells),
-{name}_judged AS (SELECT *, CASE {unfit} END AS unfit, CASE {unfilled} END AS unfilled FROM {name}_values),
+{name}_checked AS (SELECT *, CASE {unfit} END AS unfit, CASE {unfilled} END AS unfilled FROM {name}_values),
 {name}_records AS (
     SELECT *, CASE WHEN shape_fault IS NOT NULL THEN shape_fault WHEN unfit IS NOT NULL THEN 'bad_number'
                    WHEN unfilled IS NOT NULL THEN 'missing_value' END AS fault,
            CASE WHEN shape_fault IS NULL THEN coalesce(unfit, unfilled) END AS column_name
-    FROM {name}_judged),
+    FROM {name}_checked),
 {name}_sound AS (SELECT * FROM {name}_records QUALIFY count(fault) OVER (PARTITION BY file_name) = 0)"""
 
 

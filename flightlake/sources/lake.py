@@ -1,5 +1,6 @@
 """The lake: external Parquet tables under one storage root, registered in the session's catalog."""
 
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,13 @@ from flightlake.sources.literals import small_frame
 DEFAULT_NAMESPACE = "flights"
 
 
+def _require_plain_names(*names: str) -> None:
+    """Names become both folders and SQL identifiers, so they must not be able to point anywhere else."""
+    for name in names:
+        if not re.fullmatch("[a-z][a-z0-9_]*", name):
+            raise LakeError(f"{name!r} is not a name of lower-case letters, digits and underscores.")
+
+
 @dataclass(frozen=True)
 class Table:
     """The definition of a lake table. Partition columns are integers with few values, such as months."""
@@ -28,14 +36,14 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        _require_plain_names(self.layer, self.name)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this table's columns and types. A column they lack is null."""
-        present = set(rows.columns)
+        sources = {name: f"`{name}`" for name in rows.columns}
         return rows.selectExpr(
-            *(
-                f"cast({f'`{f.name}`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
-                for f in self.schema
-            )
+            *(f"cast({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
 
     def partitions_of(self, rows: DataFrame) -> Column:
@@ -48,7 +56,7 @@ def matching_values(rows: DataFrame, columns: Sequence[str]) -> Column:
     if not columns:
         return F.lit(True)
     terms = [
-        " AND ".join(f"{name} IS NULL" if value is None else f"{name} = {value:d}" for name, value in zip(columns, row))
+        " AND ".join(f"{name} IS NULL" if row[name] is None else f"{name} = {row[name]:d}" for name in columns)
         for row in rows.select(*columns).distinct().collect()
     ]
     return F.expr(" OR ".join(terms) or "false")
@@ -58,6 +66,7 @@ class Lake:
     """Tables at ``<root>/<namespace>/<layer>/<table>``, named ``<namespace>_<layer>.<table>``."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
+        _require_plain_names(namespace)
         self.spark = spark
         self.namespace = namespace
         self.root = Location(spark, str(root)).absolute() / namespace

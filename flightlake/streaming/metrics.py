@@ -63,8 +63,8 @@ def maintain_airport_windows(lake: Lake, reports: DataFrame, every: str | None =
     """Keep the table of `airport_windows` current. A batch rewrites only the months whose periods changed."""
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        month = F.expr("bigint(year(window_start) * 100 + month(window_start))")
-        lake.upsert(tables.AIRPORT_WINDOWS, changed.withColumn("window_month", month), ["origin_airport", "window_start"])
+        dated = changed.withColumn("window_month", F.expr("year(window_start) * 100 + month(window_start)"))
+        lake.upsert(tables.AIRPORT_WINDOWS, dated, ["origin_airport", "window_start"])
 
     writer = resumable(airport_windows(reports), lake, "airport_windows", every)
     return writer.outputMode("update").foreachBatch(store).start()

@@ -57,7 +57,8 @@ def test_missing_input_exits_with_an_error(fresh, tmp_path, command):
 def test_a_session_without_catalog_entries_finds_the_stored_tables(spark, run, loaded):
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"DROP DATABASE cli_{layer} CASCADE")
-    assert run("sql", "SELECT count(*), max(airline_name) FROM vuelos_analitica", *loaded) == [["90", "Añil Air, Ltd."]]
+    answer = run("sql", "SELECT count(*), max(airline_name) FROM vuelos_analitica", *loaded)
+    assert answer == [["90", "Añil Air, Ltd."]]
     counts = run("counts", "--layer", "silver", *loaded)
     assert counts == [["flights_by_airport", "1"], ["flights_daily", "12"], ["flights_monthly", "12"]]
 
@@ -71,6 +72,20 @@ def test_reports_and_studies(run, loaded):
     assert run("sql", "SELECT count(*) FROM delay_predictions", "--layer", "results", *loaded) == [["50"]]
 
 
+def test_an_imported_file_can_be_joined_and_the_result_stored(spark, run, loaded, tmp_path):
+    (tmp_path / "fleet.csv").write_text('CODE,Aircraft,MEAN_AGE\nAA,12,NA\n"B,""B",N/A,7.5\n')
+    run("import", "fleet", tmp_path / "fleet.csv", *loaded)
+    fleet = spark.table("cli_bronze.fleet")
+    assert fleet.dtypes == [("code", "string"), ("aircraft", "bigint"), ("mean_age", "double")]
+    assert fleet.collect() == [("AA", 12, None), ('B,"B', None, 7.5)]
+
+    question = "SELECT month, aircraft FROM flights JOIN fleet ON airline = code"
+    run("sql", question, "--layer", "bronze", "--save-as", "fleet_flights", *loaded)
+    assert spark.table("cli_results.fleet_flights").count() == 90
+    for name in ("flights", "../gold"):
+        assert main(["import", name, str(tmp_path / "fleet.csv"), *loaded]) == 1
+
+
 def test_other_ways_into_bronze(run, fresh, csv_folder, tmp_path):
     delivery = ["--csv-folder", csv_folder]
     assert run("inspect", "faults", *delivery)[0][-2:] == ["90", "true"]

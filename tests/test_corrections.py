@@ -7,9 +7,11 @@ from tests.samples import NAN, bag, file_states, flight, frame, report
 
 STORED = [flight(), flight(), flight(flight_number=2), flight(flight_number=2), flight(day=9), flight(month=8)]
 
+REJECTED = report(5, issued=99, cancelled=None)
+
 BATCHES = [
-    [report(1, issued=10, arrival_delay=10), report(5, issued=99, cancelled=None), report(6, month=3, arrival_delay=NAN)],
-    [report(2, issued=30, arrival_delay=20), report(5, issued=99, cancelled=None)],
+    [report(1, issued=10, arrival_delay=10), REJECTED, report(6, month=3, arrival_delay=NAN)],
+    [report(2, issued=30, arrival_delay=20), REJECTED],
     [report(3, issued=30, arrival_delay=30), report(3, issued=30, arrival_delay=30), report(4, issued=20)],
 ]
 
@@ -36,7 +38,7 @@ def test_corrected_metrics_equal_a_rebuild_and_other_months_keep_their_files(spa
     august = [lake.location(tables.FLIGHTS) / "year=2015/month=8", lake.location(tables.DAILY) / "month=8"]
     before = list(map(file_states, august))
 
-    for batch in (BATCHES[0], BATCHES[2], BATCHES[0], BATCHES[1][1:]):
+    for batch in (BATCHES[0], BATCHES[2], BATCHES[0], [REJECTED]):
         incremental.correct_lake(lake, frame(spark, batch, schemas.REPORTS))
 
     assert bag(lake.read(tables.DAILY)) == bag(daily_metrics(lake.read(tables.FLIGHTS)))

@@ -57,7 +57,7 @@ def number_by_hand(text, kind):
     return int(value) if value == int(value) and -limit <= value < limit else None
 
 
-def judge_by_hand(names, text):
+def parse_by_hand(names, text):
     nothing = [None] * len(LAYOUT.columns)
     fields = split_by_hand(text)
     if fields is None or len(fields) != len(names):
@@ -86,17 +86,19 @@ def random_line(rng, names):
     return ",".join(fields)
 
 
-def test_every_record_is_judged_and_typed_as_by_hand(spark):
+def test_every_record_is_checked_and_typed_as_by_hand(spark):
     rng = random.Random(3)
     headers = {"ordered": LAYOUT.columns, "shuffled": ["note", "real", "extra", "code", "small", "tiny"]}
-    files = {name: [",".join(names), *(random_line(rng, names) for _ in range(4000))] for name, names in headers.items()}
+    files = {
+        name: [",".join(names), *(random_line(rng, names) for _ in range(4000))] for name, names in headers.items()
+    }
 
     records = CsvFiles(lines_frame(spark, files), LAYOUT).records().collect()
 
     assert len(records) == 8000
     assert {row.fault for row in records} == {None, "malformed", "bad_number", "missing_value"}
     for row in records:
-        assert row[3:] == judge_by_hand(headers[row.file_name], row.line), row.line[:200]
+        assert row[3:] == parse_by_hand(headers[row.file_name], row.line), row.line[:200]
 
 
 def test_a_byte_order_mark_counts_only_at_the_start_of_a_file(spark):

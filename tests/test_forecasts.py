@@ -7,14 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flightlake.models import fitting
 from flightlake.models.forecast import TUNED_MODELS, forecast
 from flightlake.models.series import Timeline, flight_series, hierarchy_series, pack_long_series
+from flightlake.models.tuning.arima import fit_arima
+from flightlake.models.tuning.seasons import fit_with_season
 from flightlake.plans.studies import demand_forecast
 from flightlake.queries import forecasts as queries
 from flightlake.schemas import ROUTE
 from flightlake.sources.datasets import read_flights
-from tests.samples import bag, flight, frame
+from tests.samples import bag, flight, frame, write_datasets
 
 Z = 1.6448536
 STEPS = np.arange(9)
@@ -118,7 +119,7 @@ def test_arima_learns_simulated_processes(ar, ma):
     for month in range(1, 100):
         y[:, month] = ar * y[:, month - 1] + shocks[:, month] + ma * shocks[:, month - 1]
 
-    fit = fitting.fit_arima(50 + y[:, 39:-1], 1)
+    fit = fit_arima(50 + y[:, 39:-1], 1)
 
     misses = 50 + y[:, -1] - fit["y_hat"][:, 0]
     assert misses.std() < 1.1 * shocks[:, -1].std() < y[:, -1].std()
@@ -149,6 +150,51 @@ def test_forecasts_of_wild_series_stay_near_their_range(model):
     assert (fit["sigma"] > 0).all()
 
 
+@pytest.mark.parametrize("model", TUNED_MODELS)
+def test_a_season_seen_twice_improves_the_held_out_year(model):
+    noise = np.random.default_rng(8).normal(size=(200, 41))
+    y = 100 + 6 * np.sin(np.arange(41) * np.pi / 6) + noise
+
+    fit = fit_with_season(TUNED_MODELS[model].fit, y[:, :29], 12)
+
+    misses = y[:, 29:] - fit["y_hat"]
+    assert all(spec.endswith("+ season") for spec in fit["spec"])
+    assert misses.std() < 1.5
+    assert np.mean(np.abs(misses) < Z * fit["sigma"]) > 0.82
+    flat = fit_with_season(TUNED_MODELS[model].fit, 100 + noise[:, :29], 12)
+    assert np.mean([spec.endswith("+ season") for spec in flat["spec"]]) < 0.1
+
+
+def test_a_summer_airport_is_forecast_to_be_busy_in_summer(spark, tmp_path):
+    flights = [flight(year=year, month=month) for year in (2014, 2015) for month in (6, 7, 7, 8)]
+    found = queries.seasonal_airport_forecast(spark, write_datasets(tmp_path, {"flights": flights})).orderBy("ds")
+    np.testing.assert_allclose(found.toPandas().y_hat, [0, 0, 0, 0, 0, 1, 2, 1, 0, 0, 0, 0], atol=1e-9)
+
+
+def test_arima_orders_are_chosen_by_the_exact_likelihood():
+    def fit_by_hand(y, impulse, parameters):
+        by_lag = np.correlate(impulse, impulse, "full")[len(impulse) - 1 :]
+        covariance = by_lag[np.abs(np.subtract.outer(range(10), range(10)))]
+        precision, ahead = np.linalg.inv(covariance[:9, :9]), covariance[9, :9]
+        mean = (precision @ y).sum() / precision.sum()
+        deviance = 9 * np.log((y - mean) @ precision @ (y - mean)) - np.linalg.slogdet(precision)[1]
+        return deviance + 18 * parameters / (8 - parameters), mean + ahead @ precision @ (y - mean)
+
+    grid, lags = np.linspace(-0.9, 0.9, 37), np.arange(300)
+    rivals = [("ARIMA(0,0,0)", 0.0**lags, 2)]
+    rivals += [("ARIMA(1,0,0)", ar**lags, 3) for ar in grid]
+    rivals += [("ARIMA(0,0,1)", np.r_[1, ma, np.zeros(10)], 3) for ma in grid]
+    series = np.random.default_rng(9).normal(50, 10, (150, 9))
+
+    fit = fit_arima(series, 1)
+
+    assert set(fit["spec"]) >= {spec for spec, _, _ in rivals}
+    for y, spec, y_hat in zip(series, fit["spec"], fit["y_hat"][:, 0]):
+        if any(spec == name for name, _, _ in rivals):
+            (_, expected), best = min((fit_by_hand(y, impulse, count), name) for name, impulse, count in rivals)
+            assert (spec, y_hat) == (best, pytest.approx(expected))
+
+
 def test_models_are_ranked_by_their_test_error(spark, folder):
     series, found = series_of(spark, folder), queries.forecast_model_ranking(spark, folder).toPandas()
     assert len(found) == 3 * len(series)
@@ -157,6 +203,7 @@ def test_models_are_ranked_by_their_test_error(spark, folder):
         assert sorted(rows.model) == ["arima", "ets", "theta"]
         assert (actual == series[route][9:]).all()
         np.testing.assert_allclose(rows.mae, np.abs(actual - predicted).mean(axis=1))
+        assert rows.mae_rank[np.abs(predicted - series[route][:9].mean()).max(axis=1) < 1e-9].nunique() <= 1
         assert list(rows.mae_rank) == list(rows.mae.rank(method="min"))
     mean_error = sum(np.abs(y[9:] - y[:9].mean()).mean() for y in series.values())
     assert found.groupby(list(ROUTE)).mae.min().sum() <= 1.1 * mean_error

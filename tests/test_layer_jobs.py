@@ -7,7 +7,7 @@ import pytest
 
 from flightlake import tables
 from flightlake.errors import CheckFailed, MissingInput
-from flightlake.plans import bronze, refresh, silver
+from flightlake.plans import bronze, gold, refresh, silver
 from flightlake.sources.lake import Lake
 from tests.samples import HEADER, bag, file_states, flight, frame, lines_frame, record, write_delivery
 
@@ -104,7 +104,8 @@ def test_each_silver_rule_catches_its_fault(spark, lake):
         return bag(report.where("violations > 0"), "rule")
 
     assert failed_rules([]) == {"not_empty": 3}
-    assert failed_rules([flight(flight_number=None, cancelled=-1)]) == {"flights_positive": 3, "cancelled_not_negative": 1}
+    uncounted = [flight(flight_number=None, cancelled=-1)]
+    assert failed_rules(uncounted) == {"flights_positive": 3, "cancelled_not_negative": 1}
     assert not lake.root.exists()
     negative_weather = [flight(weather_delay=9), flight(origin_airport="JFK", weather_delay=-1)]
     assert failed_rules(negative_weather) == {"percent_in_range": 1}
@@ -140,3 +141,11 @@ def test_a_refresh_stops_at_the_layer_that_fails(lake, tmp_path):
         refresh.full_refresh(lake, folder)
     assert lake.exists(tables.FLIGHTS)
     assert not lake.exists(tables.NAMED_FLIGHTS)
+
+
+def test_gold_is_not_built_from_half_loaded_bronze(spark, lake):
+    lake.replace(tables.FLIGHTS, frame(spark, [flight()]))
+    for table in (tables.AIRLINES, tables.AIRPORTS):
+        lake.replace(table, frame(spark, [], table.schema))
+    with pytest.raises(CheckFailed, match="airlines is empty"):
+        gold.build_gold(lake)

@@ -96,7 +96,9 @@ def test_earliest_arrivals_match_trying_every_journey(spark, folder):
 
 
 def test_legs_are_those_of_the_shortest_journey_that_arrives_earliest(spark):
-    hops = [("LAX", "A", 100, 30), ("A", "B", 200, 30), ("LAX", "B", 100, 200), ("B", "C", 900, 60), ("C", "D", 1029, 5)]
-    flights = [flight(origin_airport=a, destination_airport=b, scheduled_departure=at, scheduled_time=t) for a, b, at, t in hops]
+    columns = ("origin_airport", "destination_airport", "scheduled_departure", "scheduled_time")
+    quick_to_b = [("LAX", "A", 100, 30), ("A", "B", 200, 30)]
+    direct_to_b, onward, just_missed = ("LAX", "B", 100, 200), ("B", "C", 900, 60), ("C", "D", 1029, 5)
+    flights = [flight(**dict(zip(columns, hop))) for hop in (*quick_to_b, direct_to_b, onward, just_missed)]
     arrivals = network.earliest_arrivals(frame(spark, flights))
     assert bag(arrivals, "airport", "arrival_minute", "legs") == {("A", 90, 1): 1, ("B", 150, 2): 1, ("C", 600, 2): 1}

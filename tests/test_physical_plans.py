@@ -54,6 +54,7 @@ def test_first_departures_are_limited_before_the_shuffle(spark, data_dir, explai
         (forecasts.forecast_model_ranking, 1),
         (operations.knock_on_delay_chains, 2),
         (operations.weather_spells, 2),
+        (quality.repeated_flight_keys, 2),
         (quality.flights_column_profile, 2),
         (operations.route_performance, 3),
     ],
@@ -72,9 +73,8 @@ def test_flights_are_scanned_once(spark, data_dir, explain, query, shuffles):
     ],
     ids=["worst_arrivals", "by_route_month", "file_audit"],
 )
-def test_sides_over_the_limit_are_shuffled_with_the_same_result(spark, odd_dir, explain, settings, monkeypatch, query, sql):
-    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_sides_over_the_limit_are_shuffled_with_the_same_result(spark, odd_dir, explain, settings, query, sql):
+    settings({sizing.BROADCAST_LIMIT_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = query(spark, odd_dir)
     assert "Broadcast" not in explain(result)
     assert_same_rows(result, run_duckdb(sql, odd_dir))

@@ -17,8 +17,9 @@ def _queries_with_sql() -> dict:
     }
     for entry in pkgutil.iter_modules(queries.__path__):
         members = vars(importlib.import_module(f"{queries.__name__}.{entry.name}"))
-        pairs |= {query: members[f"{name.upper()}_SQL"] for name, query in members.items()
-                  if callable(query) and f"{name.upper()}_SQL" in members}
+        for name, query in members.items():
+            if callable(query) and f"{name.upper()}_SQL" in members:
+                pairs[query] = members[f"{name.upper()}_SQL"]
     return pairs
 
 

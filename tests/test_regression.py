@@ -145,7 +145,8 @@ def test_dependent_features_leave_fitted_values_but_no_coefficients(spark):
     x, y = design(usable(flights))
     fit = regression.fit_delay_model(flights)
 
-    np.testing.assert_allclose(regression.predictions(flights, fit).toPandas().y_hat, x @ least_squares(x, y), atol=1e-6)
+    fitted = regression.predictions(flights, fit).toPandas().y_hat
+    np.testing.assert_allclose(fitted, x @ least_squares(x, y), atol=1e-6)
     assert regression.coefficient_table(spark, fit).isEmpty()
     assert regression.holdout_metrics(flights).isEmpty()
     assert bag(regression.fit_per_group(flights), "estimate", "n") == {(None, 60): 8}
@@ -202,7 +203,8 @@ def test_risk_beats_the_overall_share_on_later_flights(spark, data_dir):
 def test_later_outcomes_do_not_reach_the_risk(spark, odd_dir):
     flights = read_flights(spark, odd_dir)
     all_late = F.expr("if(int(year) * 100 + month > 201509, float(99), arrival_delay)")
-    scores = [risk.late_arrival_risk(rows).toPandas().p_late for rows in (flights, flights.withColumn("arrival_delay", all_late))]
+    changed = flights.withColumn("arrival_delay", all_late)
+    scores = [risk.late_arrival_risk(rows).toPandas().p_late for rows in (flights, changed)]
     np.testing.assert_allclose(*map(np.sort, scores))
 
 

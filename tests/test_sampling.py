@@ -2,7 +2,7 @@ import math
 from collections import Counter
 
 from flightlake.operators.enrich import named_flights
-from flightlake.operators.sampling import exact_sample
+from flightlake.operators.sampling import exact_sample, exact_samples
 from flightlake.queries.layers import gold_random_sample
 from flightlake.sources.datasets import read_star
 from tests.samples import bag
@@ -43,4 +43,12 @@ def test_rows_that_differ_only_in_the_place_of_a_null_stay_apart(spark):
 
 
 def test_an_overstated_total_only_costs_further_attempts(spark):
-    assert exact_sample(spark.range(500), 100, row_total=4000).count() == 100
+    assert exact_samples(spark.range(500), [100], row_total=4000)[100].count() == 100
+
+
+def test_samples_of_one_draw_are_nested(spark):
+    rows = spark.range(300).selectExpr("id % 40 AS value")
+    none, small, large, everything = map(bag, exact_samples(rows, [0, 30, 200, 300]).values())
+    assert [sample.total() for sample in (none, small, large, everything)] == [0, 30, 200, 300]
+    assert small <= large <= everything
+    assert small == bag(exact_sample(rows, 30))
