@@ -221,6 +221,13 @@ def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return lake.row_counts(args.layer)
 
 
+@_command("database-check", "--csv-folder")
+def _database_check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the records of a delivery that a database load would set aside."""
+    with work_folder(spark) as work:
+        return relational.dry_run(Delivery.from_folder(spark, args.csv_folder, work))
+
+
 @_command("database-load", *_DATABASE, "--csv-folder", "--row-limit")
 def _database_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a delivery into a relational database, and show the records that were set aside."""

@@ -1,11 +1,11 @@
-"""Daily departures per airport: last year's level, shaped by weekday and month.
+"""Daily departures per airport: last year's level, shaped by the weekly season.
 
-Most airports are too small to show a pattern of their own, so each one's weekday and month factors
-are pulled towards those of the whole network, the more strongly the fewer flights it has.
+Most airports are too small to show a weekly pattern of their own, so each one's weekday shares are
+pulled towards those of the whole network, the more strongly the fewer flights it has. There are no
+month effects: from a single year they cannot be told apart from growth.
 """
 
 import datetime
-from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,10 @@ from flightlake.models.distributions import normal_critical_value
 from flightlake.operators.airports import airport_days
 from flightlake.scratch import checkpoint
 
-# Fifty-two whole weeks: every weekday equally often, and every month once.
-HISTORY_DAYS = 364
+HISTORY_WEEKS = 52
 
 # How many of an airport's own flights it takes to weigh as much as the network's pattern.
-PRIOR_FLIGHTS = 500
+PRIOR_FLIGHTS = 5_000
 
 
 def forecast_daily_departures(
@@ -28,45 +27,42 @@ def forecast_daily_departures(
     days_ahead: int = 92,
     level: float = 0.9,
 ) -> DataFrame:
-    """Forecast and actual departures, with a band, of every airport seen in training on each later day."""
-    first, last = train_until - datetime.timedelta(HISTORY_DAYS - 1), train_until + datetime.timedelta(days_ahead)
-    first = max(first, train_from)
-    history = [first + datetime.timedelta(offset) for offset in range((train_until - first).days + 1)]
-    # Per cycle: the SQL for a date's place in it, its length, and the days of history at each place.
-    cycles = {
-        "weekdays": ("weekday(ds)", 7, Counter(day.weekday() for day in history)),
-        "months": ("month(ds) - 1", 12, Counter(day.month - 1 for day in history)),
-    }
+    """Actual and forecast departures on each day after training, for every airport seen in training.
+
+    The band's width comes from the airport's own errors over the weeks that the model was fitted on.
+    """
+    weeks = min(HISTORY_WEEKS, ((train_until - train_from).days + 1) // 7)
+    if weeks < 1:
+        raise ValueError("Learning the weekly season takes at least a week of training days.")
+    first, last = train_until - datetime.timedelta(7 * weeks - 1), train_until + datetime.timedelta(days_ahead)
+    date, actual = F.col("ds"), F.col("y")
+
     counts = checkpoint(
         airport_days(flights.where(F.col("year").between(train_from.year, last.year)))
         .selectExpr("origin_airport", "flight_date AS ds", "double(total_flights) AS y")
-        .where(F.col("ds").between(train_from, last))
+        .where(date.between(train_from, last))
     )
-    training = counts.where(F.col("ds") <= train_until).withColumn("recent", F.expr(f"if(ds >= DATE '{first}', y, 0)"))
-    profile = [F.expr("sum(recent) AS flights")] + [
-        F.expr(f"array({', '.join(f'sum(if({place} = {index}, recent, 0))' for index in range(length))}) AS {name}")
-        for name, (place, length, _) in cycles.items()
-    ]
-    factors = []
-    for name, (place, length, days) in cycles.items():
-        day_shares = ", ".join(f"{days[index] / len(history)!r}D" for index in range(length))
-        prior = f"{PRIOR_FLIGHTS} * try_divide(network.{name}[{place}], network.flights)"
-        flight_share = f"({name}[{place}] + {prior}) / (flights + {PRIOR_FLIGHTS})"
-        factors.append(f"coalesce(try_divide({flight_share}, array({day_shares})[{place}]), 1)")
+    training = counts.where(date <= train_until).withColumn("recent", F.when(date >= first, actual).otherwise(0))
+    per_weekday = F.array(*(F.expr(f"sum(if(weekday(ds) = {weekday}, recent, 0))") for weekday in range(7)))
+    pattern = F.struct(F.sum("recent").alias("flights"), per_weekday.alias("per_weekday"))
 
+    network_share = F.expr("nvl(try_divide(network.per_weekday[weekday(ds)], network.flights), 0)")
+    own_flights = F.col("own.flights")
+    share = (F.expr("own.per_weekday[weekday(ds)]") + PRIOR_FLIGHTS * network_share) / (own_flights + PRIOR_FLIGHTS)
     fitted = (
         training.groupBy("origin_airport")
-        .agg(*profile)
-        .withColumn("network", training.agg(F.struct(*profile)).scalar())
-        .withColumn("ds", F.expr(f"explode(sequence(DATE '{first}', DATE '{last}'))"))
-        .selectExpr("origin_airport", "ds", f"flights / {len(history)} * {' * '.join(factors)} AS y_hat")
+        .agg(pattern.alias("own"))
+        .withColumn("network", training.agg(pattern).scalar())
+        .withColumn("ds", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .select("origin_airport", "ds", (own_flights / weeks * share).alias("y_hat"))
         .join(counts, ["origin_airport", "ds"], "left")
         .fillna({"y": 0.0})
     )
-    y_hat, is_future = F.col("y_hat"), F.col("ds") > train_until
-    variance = F.avg(F.when(~is_future, F.pow(F.col("y") - y_hat, 2))).over(Window.partitionBy("origin_airport"))
+
+    past_error = F.when(date <= train_until, actual - F.col("y_hat"))
+    variance = F.avg(past_error * past_error).over(Window.partitionBy("origin_airport"))
     return (
         fitted.withColumn("reach", normal_critical_value(level) * F.sqrt(variance))
-        .where(is_future)
+        .where(date > train_until)
         .selectExpr("origin_airport", "ds", "y", "y_hat", "greatest(y_hat - reach, 0D) AS lo", "y_hat + reach AS hi")
     )

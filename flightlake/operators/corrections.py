@@ -28,11 +28,12 @@ def apply_reports(flights: DataFrame, reports: DataFrame) -> DataFrame:
     """Bronze rows after ``reports``: a winner replaces every row of its key, or adds a new flight.
 
     Rows that came from a report keep its id and time and compete again, so the order and the
-    batching of reports make no difference, and a repeated batch changes nothing.
+    batching of reports make no difference, and a repeated batch changes nothing. Only those rows
+    are shuffled; the others pass through, still grouped by the partitions they were read from.
     """
     stored = tables.FLIGHTS.conform(flights)
     incoming = tables.FLIGHTS.conform(reports.where(is_accepted()))
     reported = broadcast_if_small(incoming.select(*FLIGHT_KEY).distinct())
     untouched = stored.where("report_id IS NULL").join(reported, list(FLIGHT_KEY), "left_anti")
     winners = latest_reports(stored.where("report_id IS NOT NULL").unionByName(incoming))
-    return winners.unionByName(untouched)
+    return winners.hint("rebalance", *tables.FLIGHTS.partition_by).unionByName(untouched)

@@ -1,30 +1,36 @@
 """Rebuilding the lake from a delivery.
 
 Every step replaces its tables whole and reads only what the step before it stored. A refresh that
-was stopped at any point therefore needs no clean-up: run it again with the same arguments.
+was stopped at any point therefore needs no clean-up: run it again with the same arguments. Parsing
+the delivery, by far the costliest step, is not repeated if it had finished.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from flightlake import tables
 from flightlake.operators.sizing import union_all
-from flightlake.plans.bronze import load_bronze_folder, load_flights
+from flightlake.plans.bronze import load_bronze_folder, load_flights_folder
 from flightlake.plans.gold import build_gold
 from flightlake.plans.silver import build_silver, publish_daily
 from flightlake.schemas import BIGINT, STRING, struct
-from flightlake.scratch import work_folder
-from flightlake.sources.deliveries import read_flight_lines
-from flightlake.sources.lake import Lake
+from flightlake.sources.filesystem import Location
+from flightlake.sources.lake import Lake, Table
 from flightlake.sources.literals import small_frame
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 
 _INVENTORY = struct(
     layer=STRING, table_name=STRING, row_count=BIGINT, flights_covered=BIGINT, cancelled_flights=BIGINT
 )
 
+# The files of the delivery and of the bronze layer, as they were when a refresh last finished loading.
+_LAST_LOAD = Table("control", "last_load", struct(job=STRING, delivery=STRING, bronze=STRING))
+
 # Per table, the aggregates that give the flights and the cancellations it accounts for.
 _ACCOUNTS = (
     (tables.AIRLINES, None, None),
@@ -39,7 +45,7 @@ _ACCOUNTS = (
 
 def full_refresh(lake: Lake, csv_folder: str) -> DataFrame:
     """Rebuild bronze, silver and gold, stopping at the first layer that fails. Returns the `inventory`."""
-    load_bronze_folder(lake, csv_folder)
+    _load_unless_done(lake, csv_folder, load_bronze_folder)
     build_silver(lake)
     build_gold(lake)
     return inventory(lake)
@@ -47,11 +53,22 @@ def full_refresh(lake: Lake, csv_folder: str) -> DataFrame:
 
 def refresh_daily(lake: Lake, csv_folder: str) -> None:
     """The short refresh: only bronze flights and the daily metrics. It needs no code lists."""
-    with work_folder(lake.spark) as work:
-        load_flights(lake, read_flight_lines(lake.spark, csv_folder, work))
+    _load_unless_done(lake, csv_folder, load_flights_folder)
     publish_daily(lake, lake.read(tables.FLIGHTS))
 
 
+def _load_unless_done(lake: Lake, csv_folder: str, load: Callable[[Lake, str], object]) -> None:
+    """Skip the load if it finished before, and neither the delivery nor bronze has changed since."""
+    request = load.__name__, Location(lake.spark, str(csv_folder)).fingerprint()
+    bronze = lake.root / tables.FLIGHTS.layer
+    last = lake.read_or_empty(_LAST_LOAD).first()
+    if last is not None and last == (*request, bronze.fingerprint()):
+        log.info("Bronze already holds exactly this delivery")
+        return
+    load(lake, csv_folder)
+    lake.replace(_LAST_LOAD, small_frame(lake.spark, [(*request, bronze.fingerprint())], _LAST_LOAD.schema))
+
+
 def inventory(lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Each stored table's row count, and the flights and cancellations that it accounts for."""
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.operators.constraints import FLIGHTS
+from flightlake.operators.constraints import AIRLINES, AIRPORTS, FLIGHTS, Relation
 from flightlake.plans import relational
 from flightlake.queries.shared_sql import CLEAN, FLIGHT_FILES, LIST_FILES
 from flightlake.sources.datasets import read_dataset, read_flights
@@ -21,30 +21,56 @@ def _default_database(spark: SparkSession) -> Database:
     return Database(spark, url) if url else Database.embedded(spark)
 
 
+def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    return Delivery.from_tables(*(read_dataset(spark, data_dir, name) for name in ("flight_lines", "lookup_lines")))
+
+
 def relational_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the CSV delivery under keys and length limits, and return the database's flights table."""
     database = database or _default_database(spark)
-    lines = read_dataset(spark, data_dir, "flight_lines"), read_dataset(spark, data_dir, "lookup_lines")
-    relational.load_database(database, Delivery.from_tables(*lines))
+    relational.load_database(database, _delivery(spark, data_dir))
     return relational.read_flights(database)
 
 
+def relational_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the load would set aside, each with the first constraint that it breaks."""
+    return relational.dry_run(_delivery(spark, data_dir))
+
+
+def _first_violation(relation: Relation) -> str:
+    branches = [f"WHEN {name} IS NULL THEN 'not_null({name})'" for name in relation.not_null]
+    branches += [f"WHEN length({name}) > {n} THEN 'max_length({name})'" for name, n in relation.max_lengths.items()]
+    branches += [
+        f"""WHEN {name} NOT IN (SELECT iata_code FROM checked_{parent.name} WHERE violation IS NULL)
+            THEN 'foreign_key({name})'"""
+        for name, parent in relation.foreign_keys.items()
+    ]
+    return f"coalesce(fault, CASE {' '.join(branches)} END)"
+
+
+def _checked_list(relation: Relation, records: str) -> str:
+    return f"""checked_{relation.name} AS (
+    SELECT '{relation.name}.csv' AS file_name, line_no, iata_code,
+           coalesce(broken, CASE WHEN line_no > min(line_no) FILTER (broken IS NULL) OVER (PARTITION BY iata_code)
+                                 THEN 'unique(iata_code)' END) AS violation
+    FROM (SELECT *, {_first_violation(relation)} AS broken FROM {records} WHERE file_name = 'live'))"""
+
+
+_CHECKED = f"""{FLIGHT_FILES}, {LIST_FILES},
+{_checked_list(AIRLINES, "airline_records")}, {_checked_list(AIRPORTS, "airport_records")},
+checked_flights AS (SELECT *, {_first_violation(FLIGHTS)} AS violation FROM csv_sound)"""
+
 _WIDENED = ", ".join(f"{field.name}::{field.dataType.simpleString()} AS {field.name}" for field in FLIGHTS.schema[1:])
 
 RELATIONAL_LOAD_SQL = f"""
-WITH {FLIGHT_FILES}, {LIST_FILES},
-airline_codes AS (
-    SELECT iata_code FROM airline_records
-    WHERE file_name = 'live' AND fault IS NULL AND length(iata_code) <= 2 AND length(airline) <= 255),
-airport_codes AS (
-    SELECT iata_code FROM airport_records
-    WHERE file_name = 'live' AND fault IS NULL AND length(iata_code) <= 3 AND length(airport) <= 255
-      AND (length(state) > 2 OR length(city) > 255 OR length(country) > 255) IS NOT TRUE)
+WITH {_CHECKED}
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS flight_id, {_WIDENED}
-FROM csv_sound
-WHERE airline IN (FROM airline_codes) AND origin_airport IN (FROM airport_codes)
-  AND destination_airport IN (FROM airport_codes)
-  AND (length(tail_number) > 10 OR length(cancellation_reason) > 1) IS NOT TRUE"""
+FROM checked_flights WHERE violation IS NULL"""
+
+RELATIONAL_DRY_RUN_SQL = f"WITH {_CHECKED} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, file_name, line_no, violation FROM checked_{name} WHERE violation IS NOT NULL"
+    for name in ("airlines", "airports", "flights")
+)
 
 
 def relational_query_read(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

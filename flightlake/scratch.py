@@ -48,12 +48,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, work: Location | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+def stage(rows: DataFrame, work: Location) -> DataFrame:
+    """Write ``rows`` as Parquet into a `work_folder` and read them back.
 
     Unlike a checkpoint, the copy can be read a few columns at a time, which suits wide tables.
     """
-    spark = rows.sparkSession
-    path = (work or shared_folder(spark)) / f"stage-{uuid.uuid4().hex}"
+    path = work / f"stage-{uuid.uuid4().hex}"
     rows.write.parquet(path.uri)
-    return spark.read.schema(rows.schema).parquet(path.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path.uri)

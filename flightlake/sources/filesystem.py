@@ -25,6 +25,14 @@ class Location:
         entries = store.listStatus(path) if store.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def fingerprint(self) -> str:
+        """A digest of the names, sizes and times of all files below this location. No content is read."""
+        if not self.exists():
+            return "absent"
+        files = self.spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count}:{digest}"
+
     def depth(self) -> int:
         """How many folders lie between the root of the storage and the entries of this one."""
         store, path = self.resolve()

@@ -110,8 +110,7 @@ class Lake:
         """
         if not table.partition_by:
             raise ValueError(f"Table {table.name} has no partitions.")
-        clustered = rows.hint("rebalance", *table.partition_by)
-        self._write(table, clustered, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key, rewriting only the partitions they touch."""
@@ -119,7 +118,7 @@ class Lake:
         if fresh.row_count:
             stored = self.read_or_empty(table).where(table.partitions_of(fresh.rows))
             kept = stored.join(fresh.join_side(), list(key), "left_anti")
-            self.replace_partitions(table, kept.unionByName(fresh.rows))
+            self.replace_partitions(table, kept.unionByName(fresh.rows).hint("rebalance", *table.partition_by))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append")

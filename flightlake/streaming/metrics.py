@@ -10,7 +10,7 @@ from flightlake.operators.metrics import daily_metrics
 from flightlake.plans.incremental import merge_reports, refresh_reported_months
 from flightlake.scratch import checkpoint
 from flightlake.sources.lake import Lake
-from flightlake.streaming.runs import resumable
+from flightlake.streaming.runs import resumable, state_stores
 
 
 def maintain_daily_metrics(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -20,7 +20,8 @@ def maintain_daily_metrics(lake: Lake, flights: DataFrame, every: str | None = N
         lake.replace(tables.DAILY, checkpoint(days).hint("rebalance", "month"))
 
     writer = resumable(daily_metrics(flights), lake, "daily_metrics", every)
-    return writer.outputMode("complete").foreachBatch(publish).start()
+    with state_stores(flights.sparkSession, at_most=4):
+        return writer.outputMode("complete").foreachBatch(publish).start()
 
 
 def maintain_monthly_metrics(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -67,4 +68,5 @@ def maintain_airport_windows(lake: Lake, reports: DataFrame, every: str | None =
         lake.upsert(tables.AIRPORT_WINDOWS, dated, ["origin_airport", "window_start"])
 
     writer = resumable(airport_windows(reports), lake, "airport_windows", every)
-    return writer.outputMode("update").foreachBatch(store).start()
+    with state_stores(reports.sparkSession):
+        return writer.outputMode("update").foreachBatch(store).start()

@@ -1,11 +1,17 @@
-"""What the streaming jobs share: typed file sources, checkpoint locations and triggers."""
+"""What the streaming jobs share: typed file sources, checkpoint locations, triggers and state layout."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from flightlake.scratch import is_single_process
 from flightlake.sources.lake import Lake
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def file_source(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     reader = spark.readStream
@@ -28,3 +34,19 @@ def resumable(rows: DataFrame, lake: Lake, job: str, every: str | None) -> DataS
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = lake.root / "checkpoints" / job
     return rows.writeStream.option("checkpointLocation", progress.uri).trigger(**trigger)
+
+
+@contextmanager
+def state_stores(spark: SparkSession, at_most: int | None = None) -> Iterator[None]:
+    """Limit the state stores of a stream that is started in this block.
+
+    A stream keeps one store per shuffle partition for life, and each commits files in every batch.
+    More than ``at_most``, or than the cores of a single-machine session, would only add to that cost.
+    """
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    cores = spark.sparkContext.defaultParallelism if is_single_process(spark) else None
+    spark.conf.set(_PARTITIONS_SETTING, min(limit for limit in (int(configured), at_most, cores) if limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)

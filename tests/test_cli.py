@@ -100,6 +100,7 @@ def test_other_ways_into_bronze(run, fresh, csv_folder, tmp_path):
 def test_database_commands(spark, run, fresh, csv_folder, tmp_path):
     (tmp_path / "jdbc.json").write_text('{"batchsize": 50}')
     database = ["--url", Database.embedded(spark).url, "--jdbc-options", tmp_path / "jdbc.json"]
+    assert run("database-check", "--csv-folder", csv_folder) == []
     assert run("database-load", "--csv-folder", csv_folder, "--row-limit", 30, *database) == []
     assert len(run("database-query", 'SELECT "flight_id" FROM "flights"', "--split-by", "flight_id", *database)) == 30
     assert ["top_routes", "1", "30.0"] in run("database-report", *database, *fresh)

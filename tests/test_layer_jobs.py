@@ -135,6 +135,23 @@ def test_a_stopped_refresh_is_simply_run_again(spark, lake, tmp_path, monkeypatc
     assert bag(spark.table(lake.name(tables.NAMED_FLIGHTS)), "airline_name") == {"Añil Air, Ltd.": 2, None: 1}
 
 
+def test_a_finished_load_is_kept_until_the_delivery_or_bronze_changes(spark, lake, tmp_path):
+    def refreshed_months():
+        refresh.refresh_daily(lake, tmp_path / "csv")
+        return bag(lake.read(tables.DAILY), "month")
+
+    write_delivery(tmp_path / "csv", {"flights.csv": GOOD})
+    assert refreshed_months() == {1: 1, 2: 1}
+    loaded = file_states(lake.location(tables.FLIGHTS))
+    assert refreshed_months() == {1: 1, 2: 1}
+    assert file_states(lake.location(tables.FLIGHTS)) == loaded
+
+    lake.append(tables.FLIGHTS, frame(spark, [flight(month=9)]))
+    assert refreshed_months() == {1: 1, 2: 1}
+    write_delivery(tmp_path / "csv", {"flights.csv": GOOD[:2]})
+    assert refreshed_months() == {1: 1}
+
+
 def test_a_refresh_stops_at_the_layer_that_fails(lake, tmp_path):
     folder = write_delivery(tmp_path / "csv", {"flights.csv": [HEADER, record(arrival_delay=None)]})
     with pytest.raises(CheckFailed):
