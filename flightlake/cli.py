@@ -17,7 +17,7 @@ from flightlake.models.series import Timeline, flight_series
 from flightlake.operators import csv_reports
 from flightlake.operators.csv_records import FLIGHTS_CSV, CsvFiles
 from flightlake.plans import analyses, bronze, gold, incremental, refresh, relational, report, silver, studies
-from flightlake.scratch import checkpoint, work_folder
+from flightlake.scratch import checkpoint
 from flightlake.session import get_session
 from flightlake.sources.deliveries import Delivery, read_flight_lines
 from flightlake.sources.jdbc import Database
@@ -30,7 +30,7 @@ log = logging.getLogger("flightlake")
 LAYERS = (*refresh.LAYERS, report.RESULTS_LAYER)
 
 _INSPECTIONS = {
-    "faults": lambda lines: CsvFiles(lines, FLIGHTS_CSV).audit(),
+    "faults": lambda lines: CsvFiles.open(lines, FLIGHTS_CSV).audit(),
     "nulls": csv_reports.null_report,
     "types": csv_reports.infer_column_types,
 }
@@ -131,23 +131,20 @@ def _refresh_daily(spark: SparkSession, args: Namespace) -> None:
 @_command("append", *_LAKE, "--csv-folder")
 def _append(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the sound flight files that bronze doesn't hold yet."""
-    with work_folder(spark) as work:
-        return bronze.append_files(_lake(spark, args), read_flight_lines(spark, args.csv_folder, work))
+    return bronze.append_files(_lake(spark, args), read_flight_lines(spark, args.csv_folder))
 
 
 @_command("quarantine", *_LAKE, "--csv-folder")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze flights by all good records, and quarantine the faulty ones."""
-    with work_folder(spark) as work:
-        bronze.load_with_quarantine(_lake(spark, args), read_flight_lines(spark, args.csv_folder, work))
+    bronze.load_with_quarantine(_lake(spark, args), read_flight_lines(spark, args.csv_folder))
 
 
 @_command("number", *_LAKE, "--csv-folder", "--row-limit")
 def _number(spark: SparkSession, args: Namespace) -> None:
     """Store the flights of the sound files with gapless ids in file order."""
-    with work_folder(spark) as work:
-        lines = read_flight_lines(spark, args.csv_folder, work)
-        bronze.load_numbered_flights(_lake(spark, args), lines, args.row_limit)
+    lines = read_flight_lines(spark, args.csv_folder)
+    bronze.load_numbered_flights(_lake(spark, args), lines, args.row_limit)
 
 
 @_command("import", "table", "csv_file", *_LAKE)
@@ -159,9 +156,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 @_command("inspect", "aspect", "--csv-folder")
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the faults, the unexpected nulls or the column types of flight files, loading nothing."""
-    with work_folder(spark) as work:
-        findings = _INSPECTIONS[args.aspect](read_flight_lines(spark, args.csv_folder, work))
-        return checkpoint(findings).orderBy(findings.columns[:2])
+    findings = _INSPECTIONS[args.aspect](read_flight_lines(spark, args.csv_folder))
+    return findings.orderBy(findings.columns[:2])
 
 
 @_command("correct", *_LAKE, "--reports")
@@ -224,16 +220,14 @@ def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("database-check", "--csv-folder")
 def _database_check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the records of a delivery that a database load would set aside."""
-    with work_folder(spark) as work:
-        return relational.dry_run(Delivery.from_folder(spark, args.csv_folder, work))
+    return relational.dry_run(Delivery.from_folder(spark, args.csv_folder))
 
 
 @_command("database-load", *_DATABASE, "--csv-folder", "--row-limit")
 def _database_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a delivery into a relational database, and show the records that were set aside."""
-    with work_folder(spark) as work:
-        delivery = Delivery.from_folder(spark, args.csv_folder, work)
-        return relational.load_database(_database(spark, args), delivery, args.row_limit).set_aside
+    delivery = Delivery.from_folder(spark, args.csv_folder)
+    return relational.load_database(_database(spark, args), delivery, args.row_limit).set_aside
 
 
 @_command("database-query", "statement", *_DATABASE, "--split-by")

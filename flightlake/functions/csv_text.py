@@ -24,8 +24,9 @@ _ZERO_FRACTION = r"(?:\.0++)?+"
 # Characters that Spark's parser drops or takes for the end of a line.
 _UNSAFE = r"\x00\x{FEFF}\x{FFFF}"
 
-# How many digits before the point are certain to fit each type.
-_SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "float": 38, "double": 308}
+# How many digits before the point are certain to fit a floating-point type, and the greatest integers.
+_SAFE_DIGITS = {"float": 38, "double": 308}
+_GREATEST = {"tinyint": 127, "smallint": 32_767, "int": 2_147_483_647}
 
 
 def without_carriage_return(line: str) -> str:
@@ -83,13 +84,29 @@ def is_plain_record(text: str, schema: StructType, required: Collection[str]) ->
     One pattern for the whole line is several times cheaper than a check per field. A line that
     doesn't match may still be good, for instance if it spells a missing value as NA.
     """
-    token = "|".join(NULL_TOKENS)
-    patterns = []
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            value = rf'(?!"?+(?:{token})"?+(?:,|\z))(?:[^",{_UNSAFE}]++|"[^"{_UNSAFE}]++")'
-        else:
-            fraction = _ZERO_FRACTION if isinstance(field.dataType, IntegralType) else _FRACTION
-            value = f"-?+[0-9]{{1,{_SAFE_DIGITS[field.dataType.simpleString()]}}}+{fraction}"
-        patterns.append(value if field.name in required else f"(?:{value})?+")
+    patterns = [
+        _plain_value(field.dataType) if field.name in required else f"(?:{_plain_value(field.dataType)})?+"
+        for field in schema
+    ]
     return rf"{text} RLIKE r'\A{','.join(patterns)}\z'"
+
+
+def _plain_value(kind: DataType) -> str:
+    if isinstance(kind, StringType):
+        token = "|".join(NULL_TOKENS)
+        not_missing = rf'(?!"?+(?:{token})"?+(?:,|\z))'
+        return rf'{not_missing}(?:[^",{_UNSAFE}]++|"[^"{_UNSAFE}]++")'
+    if isinstance(kind, IntegralType):
+        return rf"-?+(?:{_digits_up_to(_GREATEST[kind.simpleString()])}){_ZERO_FRACTION}"
+    return rf"-?+\d{{1,{_SAFE_DIGITS[kind.simpleString()]}}}+{_FRACTION}"
+
+
+def _digits_up_to(limit: int) -> str:
+    """Numbers with fewer digits than ``limit``, or that share its first digits and then have a lower one."""
+    digits = str(limit)
+    lower = (
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return "|".join([rf"\d{{1,{len(digits) - 1}}}+(?!\d)", *lower, digits])

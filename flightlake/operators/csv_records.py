@@ -2,22 +2,28 @@
 
 Lines are rows of ``(file_name, line_no, line)``. Only the per-file headers are aggregated; they are
 joined back to the lines, so a huge file is parsed by as many tasks as it has splits.
+
+Most lines are *plain*: one pattern shows that they are good records which Spark's parser reads as
+they stand. Only the others are split and checked field by field, which costs several times more.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from flightlake import schemas
 from flightlake.functions import csv_text
-from flightlake.operators.sizing import Measured, measure, spread
+from flightlake.operators.sizing import Measured, measure, spread, union_all
 
 # A record's fault is the first of these that applies.
 FAULTS = ("bad_header", "malformed", "bad_number", "missing_value")
 
+_AUDIT_COLUMNS = ("file_name", "header_fields", "missing_columns", "records", *FAULTS, "good_records", "sound")
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -34,13 +40,13 @@ class CsvLayout:
     def required_positions(self) -> list[tuple[int, str]]:
         return [(index, name) for index, name in enumerate(self.columns) if name in self.required]
 
-    @property
-    def parser_schema(self) -> str:
-        """The schema with integers as doubles, because the parser would refuse 5.0 for an integer."""
-        return ", ".join(
+    def parse(self, text: str) -> Column:
+        """A plain record as a struct. Integers come as doubles, because the parser would refuse 5.0 for one."""
+        fields = (
             f"{f.name} {'double' if isinstance(f.dataType, IntegralType) else f.dataType.simpleString()}"
             for f in self.schema
         )
+        return F.from_csv(F.expr(text), ", ".join(fields), {"escape": '"'})
 
     def is_plain(self, text: str) -> str:
         return csv_text.is_plain_record(text, self.schema, self.required)
@@ -68,7 +74,7 @@ AIRPORTS_CSV = CsvLayout(schemas.AIRPORTS, ("iata_code",))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_line_no`` and the ``header`` fields, null if absent or unreadable."""
+    """Per file: its number of ``records``, ``header_line_no``, and the ``header`` fields if readable."""
     mark = csv_text.BYTE_ORDER_MARK
     is_blank = f"text = '' OR (line_no <= 1 AND text = '{mark}')"
     starts_with_mark = f"top.line_no = first_line_no AND startswith(top.text, '{mark}')"
@@ -77,60 +83,79 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.expr("min(line_no) AS first_line_no"),
+            F.expr(f"greatest(count_if(NOT ({is_blank})) - 1, 0) AS records"),
             F.expr(f"min(if({is_blank}, NULL, struct(line_no, text))) AS top"),
         )
         .withColumn("text", F.expr(f"if({starts_with_mark}, substr(top.text, 2), top.text)"))
-        .selectExpr("file_name", "top.line_no AS header_line_no", f"{csv_text.split_fields('text')} AS header")
+        .withColumn("header", F.expr(csv_text.split_fields("text")))
+        .selectExpr("file_name", "records", "top.line_no AS header_line_no", "header")
     )
 
 
-def record_lines(lines: DataFrame, headers: Measured) -> DataFrame:
+def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with that header's columns and their bare ``text``."""
     return (
         spread(lines, "file_name", "line_no")
         .where(r"line NOT IN ('', '\r')")
-        .join(headers.join_side(), "file_name")
+        .join(headers, "file_name")
         .where("line_no > header_line_no")
         .withColumn("text", F.expr(csv_text.without_carriage_return("line")))
     )
 
 
+def _bind_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file, whether its header is ``in_layout_order``, or else the field ``positions`` of the columns.
+
+    A header with neither fails to name each column once. Leaving out the usual positions keeps
+    the headers of hundreds of thousands of files small enough to broadcast.
+    """
+    wanted = _array(layout.columns)
+    return (
+        file_headers(lines)
+        .withColumn("names", F.expr(f"transform(nvl(header, array()), h -> {csv_text.ascii_lower('h')})"))
+        .withColumn("mentions", F.expr(f"transform({wanted}, c -> size(filter(names, n -> n = c)))"))
+        .selectExpr(
+            "file_name",
+            "records",
+            "header_line_no",
+            "size(names) AS header_fields",
+            "size(filter(mentions, n -> n = 0)) AS missing_columns",
+            f"names = {wanted} AS in_layout_order",
+            f"""if(names != {wanted} AND forall(mentions, n -> n = 1),
+                   transform({wanted}, c -> int(array_position(names, c)) - 1), NULL) AS positions""",
+            "false AS known_plain",
+        )
+    )
+
+
+@dataclass(frozen=True)
 class CsvFiles:
-    """A set of files read against one layout. Columns bind by header name, in any order and case."""
+    """A set of files read against one layout. Columns bind by header name, in any order and case.
 
-    def __init__(self, lines: DataFrame, layout: CsvLayout):
-        self.lines = lines
-        self.layout = layout
-        self.headers = measure(self._bind_headers())
+    ``files`` holds what is known about each file, and ``selection`` is the condition for reading it.
+    """
 
-    def _bind_headers(self) -> DataFrame:
-        """Per file, whether its header is ``in_layout_order``, or else the field ``positions`` of the columns.
+    lines: DataFrame
+    layout: CsvLayout
+    files: Measured
+    selection: str = "true"
 
-        A header with neither fails to name each column once. Leaving out the usual positions keeps
-        the headers of hundreds of thousands of files small enough to broadcast.
-        """
-        wanted = _array(self.layout.columns)
-        return (
-            file_headers(self.lines)
-            .withColumn("names", F.expr(f"transform(nvl(header, array()), h -> {csv_text.ascii_lower('h')})"))
-            .withColumn("mentions", F.expr(f"transform({wanted}, c -> size(filter(names, n -> n = c)))"))
-            .selectExpr(
-                "file_name",
-                "header_line_no",
-                "size(names) AS header_fields",
-                "size(filter(mentions, n -> n = 0)) AS missing_columns",
-                f"names = {wanted} AS in_layout_order",
-                f"""if(names != {wanted} AND forall(mentions, n -> n = 1),
-                       transform({wanted}, c -> int(array_position(names, c)) - 1), NULL) AS positions""",
-            )
-        )
+    @classmethod
+    def open(cls, lines: DataFrame, layout: CsvLayout) -> "CsvFiles":
+        """Read the headers."""
+        return cls(lines, layout, measure(_bind_headers(lines, layout)))
 
-    def cells(self) -> DataFrame:
-        """Each record with its ``shape_fault`` and, unless it is ``plain`` as it stands, its ``cells``.
+    def cells(self, skip_plain: bool = False) -> DataFrame:
+        """Each record with its ``shape_fault`` and, unless it is ``plain``, its ``cells``.
 
         Cells are the fields in layout order, and empty where missing. A letter stands in for text,
         so that joined by commas they make a plain record if the original is a good one.
         """
+        lines = record_lines(self.lines, self.files.join_side().where(self.selection))
+        plain = F.expr(f"known_plain OR in_layout_order AND {self.layout.is_plain('text')}")
+        if skip_plain:
+            lines, plain = lines.where(~plain), F.lit(False)
+
         usual_positions = _array(range(len(self.layout.columns)))
         shape_fault = """CASE WHEN positions IS NULL THEN 'bad_header'
                               WHEN NOT (plain OR size(fields) <=> header_fields) THEN 'malformed' END"""
@@ -140,15 +165,14 @@ class CsvFiles:
                      WHEN is_text OR contains(fields[position], ',') THEN 'x'
                      ELSE fields[position] END)"""
         return (
-            record_lines(self.lines, self.headers)
+            lines.withColumn("plain", plain)
             .withColumn("positions", F.expr(f"if(in_layout_order, {usual_positions}, positions)"))
-            .withColumn("plain", F.expr(f"in_layout_order AND {self.layout.is_plain('text')}"))
             .withColumn("fields", F.expr(f"if(plain, NULL, {csv_text.split_fields('text')})"))
             .withColumn("shape_fault", F.expr(shape_fault))
             .withColumn("cells", F.expr(f"if(plain OR shape_fault IS NOT NULL, NULL, {cells})"))
         )
 
-    def records(self) -> DataFrame:
+    def records(self, skip_plain: bool = False) -> DataFrame:
         """Each record's ``fault`` and the ``column_name`` at fault, or else its typed columns.
 
         Write the result out before filtering on it: Catalyst would copy the checks into the filter.
@@ -159,43 +183,84 @@ class CsvFiles:
                         WHEN unfit IS NOT NULL THEN 'bad_number'
                         WHEN unfilled IS NOT NULL THEN 'missing_value' END"""
         # Faulty records parse as empty fields. Given null, Spark 4.1's from_csv can read a stale buffer.
-        checked = F.expr(f"if(fault IS NULL, text, '{',' * (len(layout.columns) - 1)}')")
+        checked = f"if(fault IS NULL, text, '{',' * (len(layout.columns) - 1)}')"
         typed = [
             f"if(fault IS NULL AND cells[{index}] != '', fields[positions[{index}]], parsed.{f.name}) AS {f.name}"
             if _is_text(f)
-            else f"cast(parsed.{f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+            else _from_parsed(f)
             for index, f in enumerate(layout.schema)
         ]
         return (
-            self.cells()
+            self.cells(skip_plain)
             .withColumn("text", F.expr("if(plain, text, array_join(cells, ','))"))
             .selectExpr("*", f"{unfit} AS unfit", f"{layout.first_unfilled('cells')} AS unfilled")
             .selectExpr("*", f"{fault} AS fault", "coalesce(unfit, unfilled) AS column_name")
-            .withColumn("parsed", F.from_csv(checked, layout.parser_schema, {"escape": '"'}))
-            .selectExpr(*schemas.LINES.names, "fault", "column_name", *typed)
+            .withColumn("parsed", layout.parse(checked))
+            .selectExpr(*schemas.LINES.names, "plain", "fault", "column_name", *typed)
         )
 
-    def audit(self, records: DataFrame | None = None) -> DataFrame:
-        """Per file: its columns, its records by fault, and whether it is ``sound``.
+    def audit(self) -> DataFrame:
+        """Per file: its columns, its records by fault, and whether it is ``sound``: some records, no fault."""
+        return self._tally(self.records(skip_plain=True)).selectExpr(*_AUDIT_COLUMNS)
 
-        A sound file has a record and no faulty one. Pass stored ``records`` to avoid parsing again.
-        """
-        records = self.records() if records is None else records
-        counts = records.groupBy("file_name", "fault").count()
-        tallies = {"records": "true", **{f: f"fault = '{f}'" for f in FAULTS}, "good_records": "fault IS NULL"}
+    def audited(self, records: DataFrame | None = None) -> "AuditedFiles":
+        """Run the `audit` and keep its outcome. Pass stored ``records`` to avoid checking the lines again."""
+        irregular = self.records(skip_plain=True) if records is None else records.where("NOT plain")
+        return AuditedFiles(self.lines, self.layout, measure(self._tally(irregular)))
+
+    def _tally(self, irregular: DataFrame) -> DataFrame:
+        headers = self.files.rows.drop("known_plain")
         return (
-            self.headers.rows.select("file_name", "header_fields", "missing_columns")
-            .unionByName(counts, allowMissingColumns=True)
+            union_all([headers, irregular.groupBy("file_name", "fault").count()])
             .groupBy("file_name")
             .agg(
-                F.expr("max(header_fields) AS header_fields"),
-                F.expr("max(missing_columns) AS missing_columns"),
-                *(F.expr(f"nvl(sum(if({test}, count, 0)), 0) AS {name}") for name, test in tallies.items()),
+                *(F.expr(f"max({name}) AS {name}") for name in headers.columns[1:]),
+                *(F.expr(f"sum(if(fault = '{fault}', count, 0)) AS {fault}") for fault in FAULTS),
+                F.expr("sum(count) IS NULL AS known_plain"),
             )
+            .withColumn("good_records", F.expr(" - ".join(["records", *FAULTS])))
             .withColumn("sound", F.expr("records > 0 AND records = good_records"))
         )
 
 
+@dataclass(frozen=True)
+class AuditedFiles:
+    """Files whose records have all been checked. ``files`` has each one's header and audit columns."""
+
+    lines: DataFrame
+    layout: CsvLayout
+    files: Measured
+
+    @cached_property
+    def _sound_totals(self) -> Row:
+        sound = self.files.rows.where("sound")
+        return sound.selectExpr("nvl(sum(records), 0) AS records", "bool_and(known_plain) AS all_plain").first()
+
+    def sound_record_count(self) -> int:
+        return self._sound_totals.records
+
+    def sound_records(self) -> DataFrame:
+        """The typed records of the sound files. Files found to be plain throughout are not checked again."""
+        if not self._sound_totals.all_plain:
+            sound = CsvFiles(self.lines, self.layout, self.files, selection="sound")
+            return sound.records().selectExpr("file_name", "line_no", *self.layout.columns)
+        return (
+            record_lines(self.lines, self.files.join_side().where("sound"))
+            .withColumn("parsed", self.layout.parse("text"))
+            .selectExpr("file_name", "line_no", *map(_from_parsed, self.layout.schema))
+        )
+
+    def refusals(self) -> Iterator[str]:
+        """Each unsound file with the reason."""
+        for file in self.files.rows.where("NOT sound").toLocalIterator():
+            reasons = [f"{file[fault]} of {file.records} records with {fault}" for fault in FAULTS if file[fault]]
+            yield f"{file.file_name}: {'; '.join(reasons) or 'no records'}"
+
+
+def _from_parsed(field: StructField) -> str:
+    return f"cast(parsed.{field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 

@@ -24,7 +24,7 @@ def null_report(lines: DataFrame, layout: CsvLayout = FLIGHTS_CSV) -> DataFrame:
     unfilled = ", ".join(f"if(cells[{index}] = '', '{name}', NULL)" for index, name in layout.required_positions)
     names = f"if(cells IS NULL, NULL, array_compact(array({unfilled})))"
     return (
-        CsvFiles(lines, layout)
+        CsvFiles.open(lines, layout)
         .cells()
         .selectExpr("file_name", "line_no", f"explode({names}) AS column_name")
         .groupBy("file_name", "column_name")
@@ -38,7 +38,7 @@ def list_edition_report(editions: DataFrame) -> DataFrame:
 
     def verdicts(file_name: str, layout: CsvLayout) -> DataFrame:
         lines = editions.where(F.col("file_name") == file_name).selectExpr("folder AS file_name", "line_no", "line")
-        audit = CsvFiles(lines, layout).audit().withColumnRenamed("file_name", "folder")
+        audit = CsvFiles.open(lines, layout).audit().withColumnRenamed("file_name", "folder")
         return folders.join(audit, "folder", "left").selectExpr(
             "folder",
             f"'{file_name}' AS file_name",
@@ -59,7 +59,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     headers = measure(file_headers(lines).where("header IS NOT NULL"))
     seen = (
-        record_lines(lines, headers)
+        record_lines(lines, headers.join_side())
         .withColumn("fields", F.expr(csv_text.split_fields("text")))
         .selectExpr("file_name", "posexplode(if(size(fields) = size(header), fields, NULL)) AS (place, field)")
         .groupBy("file_name", "place", F.expr(csv_text.field_kind("field")).alias("kind"))

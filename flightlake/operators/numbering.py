@@ -46,7 +46,7 @@ def number_in_file_order(
 
     Files are cut into blocks of lines. A block's first number comes from the counts of the blocks
     before it, so a task sorts one block however large the file is. With ``limit`` only the first
-    records are kept, and later blocks are dropped before the shuffle.
+    records are kept, and later blocks are filtered out before they are parsed or shuffled.
     """
     block = ["file_name", "_block"]
     blocked = records.withColumn("_block", F.expr(f"line_no DIV {lines_per_block}"))
@@ -55,6 +55,9 @@ def number_in_file_order(
     starts = ends.selectExpr(*block, "_end - _size AS _before")
     if limit is not None:
         starts = starts.where(F.col("_before") < limit)
+        last_file, last_block = starts.agg(F.max(F.struct(*block))).first()[0] or (None, None)
+        in_last_file = (F.col("file_name") == last_file) & (F.col("_block") <= last_block)
+        blocked = blocked.where((F.col("file_name") < last_file) | in_last_file)
     place = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
     numbered = blocked.join(broadcast_if_small(starts), block).select(
         (F.col("_before") + place).alias(name), *records.columns

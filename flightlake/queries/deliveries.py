@@ -10,7 +10,7 @@ from flightlake.operators.numbering import number_in_file_order
 from flightlake.operators.sizing import union_all
 from flightlake.plans import bronze
 from flightlake.queries.shared_sql import FLIGHT_COLUMNS, FLIGHT_FILES, LIST_FILES, NULL_TOKENS, split_lines
-from flightlake.scratch import checkpoint, work_folder
+from flightlake.scratch import checkpoint
 from flightlake.sources.datasets import read_dataset, read_flights
 from flightlake.sources.lake import Lake
 
@@ -23,7 +23,7 @@ def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight file's columns, records and faults, and whether bronze accepts it."""
-    return CsvFiles(_flight_lines(spark, data_dir), FLIGHTS_CSV).audit()
+    return CsvFiles.open(_flight_lines(spark, data_dir), FLIGHTS_CSV).audit()
 
 
 FLIGHT_FILE_AUDIT_SQL = f"""
@@ -140,9 +140,8 @@ SELECT row_number() OVER (ORDER BY file_name, line_no) AS flight_id, file_name,
 
 def csv_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts of the first records in file order, one per size in `EXTRACT_SIZES`, marked by ``row_limit``."""
-    with work_folder(spark) as work:
-        records = bronze.check_files(_flight_lines(spark, data_dir), FLIGHTS_CSV, work).sound_records()
-        first = checkpoint(number_in_file_order(records, "record_no", limit=max(EXTRACT_SIZES)))
+    records = bronze.check_flight_files(_flight_lines(spark, data_dir)).sound_records()
+    first = checkpoint(number_in_file_order(records, "record_no", limit=max(EXTRACT_SIZES)))
     extracts = first.selectExpr("record_no", *schemas.FLIGHT_COLUMNS)
     return union_all(
         extracts.where(F.col("record_no") <= size).selectExpr(f"{size}L AS row_limit", "*") for size in EXTRACT_SIZES

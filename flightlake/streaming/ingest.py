@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlake import tables
 from flightlake.concurrency import concurrently
 from flightlake.operators.csv_records import FLIGHTS_CSV
-from flightlake.plans.bronze import append_once, check_files, not_yet_loaded
+from flightlake.plans.bronze import append_once, ledger_entries, not_yet_loaded, sort_records
 from flightlake.scratch import work_folder
 from flightlake.sources.deliveries import number_lines, scan_flight_files
 from flightlake.sources.filesystem import Location
@@ -27,14 +27,15 @@ def ingest_flight_files(
     spark, folder = lake.spark, Location(lake.spark, str(landing_folder))
 
     def ingest(scanned: DataFrame, _batch_id: int) -> None:
+        lines = not_yet_loaded(lake, number_lines(scanned, folder))
         with work_folder(spark) as work:
-            files = check_files(not_yet_loaded(lake, number_lines(scanned, folder, work)), FLIGHTS_CSV, work)
+            good, faulty, audited = sort_records(lines, FLIGHTS_CSV, work)
             concurrently(
                 spark,
-                partial(append_once, lake, tables.FLIGHTS, files.good_records(), files.audit),
-                partial(append_once, lake, tables.QUARANTINE, files.faulty_records(), files.audit),
+                partial(append_once, lake, tables.FLIGHTS, good, audited.files),
+                partial(append_once, lake, tables.QUARANTINE, faulty, audited.files),
             )
-            lake.append(tables.LOADED_FILES, files.ledger("good_records > 0"))
+        lake.append(tables.LOADED_FILES, ledger_entries(audited, "good_records > 0"))
 
     text = scan_flight_files(file_source(spark, files_per_batch), folder)
     return resumable(text, lake, "ingest_flight_files", every).foreachBatch(ingest).start()

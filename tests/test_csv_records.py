@@ -1,16 +1,17 @@
 """The CSV parser against a character-by-character one. All text here is made up, much of it broken on purpose."""
 
+import gzip
 import random
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.errors import MissingInput
 from flightlake.operators.csv_records import CsvFiles, CsvLayout
-from flightlake.scratch import work_folder
 from flightlake.sources.deliveries import Delivery, read_flight_lines, scan_text
 from tests.samples import bag, line_rows, lines_frame, write_files
 
@@ -93,7 +94,7 @@ def test_every_record_is_checked_and_typed_as_by_hand(spark):
         name: [",".join(names), *(random_line(rng, names) for _ in range(4000))] for name, names in headers.items()
     }
 
-    records = CsvFiles(lines_frame(spark, files), LAYOUT).records().collect()
+    records = CsvFiles.open(lines_frame(spark, files), LAYOUT).records().drop("plain").collect()
 
     assert len(records) == 8000
     assert {row.fault for row in records} == {None, "malformed", "bad_number", "missing_value"}
@@ -104,7 +105,7 @@ def test_every_record_is_checked_and_typed_as_by_hand(spark):
 def test_a_byte_order_mark_counts_only_at_the_start_of_a_file(spark):
     marked = "\N{BYTE ORDER MARK}" + ",".join(LAYOUT.columns)
     files = {"first": [marked, "\N{BYTE ORDER MARK}x,1,1,1,"], "second": ["", marked, "x,1,1,1,"]}
-    records = CsvFiles(lines_frame(spark, files), LAYOUT).records()
+    records = CsvFiles.open(lines_frame(spark, files), LAYOUT).records()
     expected = {("first", None, "\N{BYTE ORDER MARK}x"): 1, ("second", "bad_header", None): 1}
     assert bag(records, "file_name", "fault", "code") == expected
 
@@ -117,14 +118,28 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     folder = write_files(tmp_path / "in box", whole | pieces | {"airlines.csv": ["not a flight file"]})
 
     assert scan_text(spark.read, folder).agg(F.count_distinct("split")).first()[0] > 5
-    with work_folder(spark) as work:
-        lines = bag(read_flight_lines(spark, folder, work))
+    lines = read_flight_lines(spark, folder)
+    assert bag(lines) == {tuple(row.values()): 1 for row in line_rows(whole | {"pieces.csv": text})}
 
-    assert lines == {tuple(row.values()): 1 for row in line_rows(whole | {"pieces.csv": text})}
-    assert not work.exists()
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+    with pytest.raises(PySparkException, match="changed while they were being read"):
+        CsvFiles.open(lines, LAYOUT)
+
+
+def test_a_large_compressed_file_is_shared_out(spark, tmp_path):
+    (tmp_path / "big.csv.gz").write_bytes(gzip.compress("".join(f"{n}\n" for n in range(1, 600_001)).encode(), 1))
+    lines = read_flight_lines(spark, tmp_path)
+    assert lines.where("line_no = line AND file_name = 'big.csv.gz'").count() == 600_000
+    assert lines.rdd.getNumPartitions() > 1
+
+
+def test_the_quick_check_takes_exactly_the_integers_that_fit(spark):
+    layout = CsvLayout(schemas.struct(small=schemas.SMALLINT), required=())
+    taken = spark.range(120_000).where(layout.is_plain("string(id)"))
+    assert taken.selectExpr("count(*)", "max(id)").first() == (32_768, 32_767)
 
 
 def test_a_missing_list_is_reported_before_reading(spark, tmp_path):
     folder = write_files(tmp_path, {"airlines.csv": ["x"], "flights.csv": ["x"]})
-    with work_folder(spark) as work, pytest.raises(MissingInput, match="airports.csv"):
-        Delivery.from_folder(spark, folder, work)
+    with pytest.raises(MissingInput, match="airports.csv"):
+        Delivery.from_folder(spark, folder)
