@@ -21,8 +21,8 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FRACTION = r"(?:\.[0-9]++)?+"
 _ZERO_FRACTION = r"(?:\.0++)?+"
 
-# Characters that Spark's parser drops or takes for the end of a line.
-_UNSAFE = r"\x00\x{FEFF}\x{FFFF}"
+# Code points that Spark's parser drops or takes for the end of a line.
+_UNSAFE = (0x0000, 0xFEFF, 0xFFFF)
 
 # How many digits before the point are certain to fit a floating-point type, and the greatest integers.
 _SAFE_DIGITS = {"float": 38, "double": 308}
@@ -88,14 +88,15 @@ def is_plain_record(text: str, schema: StructType, required: Collection[str]) ->
         _plain_value(field.dataType) if field.name in required else f"(?:{_plain_value(field.dataType)})?+"
         for field in schema
     ]
-    return rf"{text} RLIKE r'\A{','.join(patterns)}\z'"
+    is_safe = " AND ".join(rf"NOT contains({text}, '\u{code:04X}')" for code in _UNSAFE)
+    return rf"({text} RLIKE r'\A{','.join(patterns)}\z' AND {is_safe})"
 
 
 def _plain_value(kind: DataType) -> str:
     if isinstance(kind, StringType):
         token = "|".join(NULL_TOKENS)
         not_missing = rf'(?!"?+(?:{token})"?+(?:,|\z))'
-        return rf'{not_missing}(?:[^",{_UNSAFE}]++|"[^"{_UNSAFE}]++")'
+        return rf'{not_missing}(?:[^",]++|"[^"]++")'
     if isinstance(kind, IntegralType):
         return rf"-?+(?:{_digits_up_to(_GREATEST[kind.simpleString()])}){_ZERO_FRACTION}"
     return rf"-?+\d{{1,{_SAFE_DIGITS[kind.simpleString()]}}}+{_FRACTION}"

@@ -56,13 +56,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *order: str) -> DataFrame:
     """Give an input of a few megabytes, which Spark reads in one or two tasks, a partition per core.
 
-    With ``order``, neighbouring rows stay together, so a partitioned write yields few files. Larger
-    inputs keep the cores busy as they are, and tiny ones are not worth the shuffle.
+    With ``order``, neighbouring rows stay together, so a partitioned write yields few files. Large
+    or many files keep the cores busy as they are, and tiny inputs are not worth the shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    if not _MIN_SPLIT_BYTES // 8 < input_bytes < _MIN_SPLIT_BYTES * cores // 2:
+    if not _MIN_SPLIT_BYTES // 8 < input_bytes < _MIN_SPLIT_BYTES * cores // 2 or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
 

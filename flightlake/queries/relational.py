@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.operators.constraints import AIRLINES, AIRPORTS, FLIGHTS, Relation
 from flightlake.plans import relational
 from flightlake.queries.shared_sql import CLEAN, FLIGHT_FILES, LIST_FILES
+from flightlake.schemas import DOUBLE
 from flightlake.sources.datasets import read_dataset, read_flights
 from flightlake.sources.deliveries import Delivery
 from flightlake.sources.jdbc import Database
@@ -60,7 +61,10 @@ _CHECKED = f"""{FLIGHT_FILES}, {LIST_FILES},
 {_checked_list(AIRLINES, "airline_records")}, {_checked_list(AIRPORTS, "airport_records")},
 checked_flights AS (SELECT *, {_first_violation(FLIGHTS)} AS violation FROM csv_sound)"""
 
-_WIDENED = ", ".join(f"{field.name}::{field.dataType.simpleString()} AS {field.name}" for field in FLIGHTS.schema[1:])
+_WIDENED = ", ".join(
+    f"{'text_' if field.dataType == DOUBLE else ''}{field.name}::{field.dataType.simpleString()} AS {field.name}"
+    for field in FLIGHTS.schema[1:]
+)
 
 RELATIONAL_LOAD_SQL = f"""
 WITH {_CHECKED}

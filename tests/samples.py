@@ -156,7 +156,7 @@ def odd_flight_files() -> dict[str, list[str]]:
             "\r",
             record(year="2015.00", month="+2", flight_number="32767", scheduled_departure="0005") + "\r",
             "",
-            record(airline='"BB"', tail_number='"N,""1"""', distance='"12.5"', taxi_in="N/A", air_time='"NULL"'),
+            record(airline='"BB"', tail_number='"N,""1"""', distance='"12.3"', taxi_in="N/A", air_time='"NULL"'),
             record(tail_number=" padded ", cancellation_reason='"NA"', day="-128", arrival_delay="-0.25"),
             record(tail_number="N1234567890", origin_airport="JFK", weather_delay="7"),
         ],

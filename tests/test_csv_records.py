@@ -121,9 +121,10 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     lines = read_flight_lines(spark, folder)
     assert bag(lines) == {tuple(row.values()): 1 for row in line_rows(whole | {"pieces.csv": text})}
 
+    opened = CsvFiles.open(lines, LAYOUT)
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
     with pytest.raises(PySparkException, match="changed while they were being read"):
-        CsvFiles.open(lines, LAYOUT)
+        opened.audit().collect()
 
 
 def test_a_large_compressed_file_is_shared_out(spark, tmp_path):
