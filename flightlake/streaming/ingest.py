@@ -22,12 +22,13 @@ def ingest_flight_files(
     """Append each landed file's good records to bronze flights, and its faulty ones to quarantine.
 
     Files must appear whole, for instance by a rename. A batch that is replayed after a failure adds
-    only the lines that are not stored yet, so every record is stored exactly once.
+    only the lines that are not stored yet, so every record is stored exactly once. With
+    ``files_per_batch`` a file in pieces stops the stream, as its pieces could fall in different batches.
     """
     spark, folder = lake.spark, Location(lake.spark, str(landing_folder))
 
     def ingest(scanned: DataFrame, _batch_id: int) -> None:
-        lines = not_yet_loaded(lake, number_lines(scanned, folder))
+        lines = not_yet_loaded(lake, number_lines(scanned, folder, allow_pieces=files_per_batch is None))
         with work_folder(spark) as work:
             good, faulty, audited = sort_records(lines, FLIGHTS_CSV, work)
             concurrently(

@@ -3,6 +3,9 @@
 import datetime
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from flightlake import schemas, tables
 from flightlake.streaming.enrich import enrich_reports
 from flightlake.streaming.ingest import ingest_flight_files
@@ -51,6 +54,18 @@ def test_each_record_is_ingested_exactly_once(lake, tmp_path):
     assert quarantined == {("a.csv", 4, "malformed"): 1, ("b.csv", 4, "malformed"): 1}
 
 
+def test_a_file_in_pieces_is_never_cut_across_batches(lake, tmp_path):
+    pieces = {"a.csv/0": [HEADER, record()], "a.csv/1": [record()], "airlines.csv/0": ["IATA_CODE,AIRLINE", "AA,Alpha"]}
+    landing = write_files(tmp_path / "landing", pieces)
+    ingest_flight_files(lake, landing).awaitTermination()
+    assert bag(lake.read(tables.FLIGHTS), "file_name", "line_no") == {("a.csv", 2): 1, ("a.csv", 3): 1}
+    assert lake.read(tables.QUARANTINE).isEmpty()
+
+    write_files(tmp_path / "landing", {"b.csv/0": [HEADER, record()], "b.csv/1": [record()]})
+    with pytest.raises(StreamingQueryException, match="Not a whole file"):
+        ingest_flight_files(lake, landing, files_per_batch=1).awaitTermination()
+
+
 def test_daily_metrics_count_late_rows_and_none_twice(spark, lake, tmp_path):
     waves = [[flight(departure_delay=10), flight(month=12)], [flight(departure_delay=20), flight(cancelled=1)]]
     run_in_waves(spark, lake, tmp_path / "landing", waves, schemas.FLIGHTS, maintain_daily_metrics)
