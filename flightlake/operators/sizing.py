@@ -29,19 +29,21 @@ class Measured(NamedTuple):
         return F.broadcast(self.rows) if self.size_in_bytes <= limit else self.rows
 
 
-def measure(rows: DataFrame, counting: str = "true") -> Measured:
-    """Checkpoint ``rows``, and in the same pass size them and count those that meet ``counting``."""
-    row_bytes = [str(16 * len(rows.columns))]
-    for name, kind in rows.dtypes:
+def size_up(stored: DataFrame, counting: str = "true") -> Measured:
+    """Size rows that are already checkpointed or staged, and count those that meet ``counting``."""
+    row_bytes = [str(16 * len(stored.columns))]
+    for name, kind in stored.dtypes:
         if kind in ("string", "binary"):
             row_bytes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif kind.startswith(("array", "map", "struct")):
             row_bytes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
-    observed = rows.observe("size", F.expr(f"count_if({counting})"), F.expr(f"nvl(sum({' + '.join(row_bytes)}), 0)"))
-    stored = checkpoint(observed)
-    # Read from the finished plan: in Spark 4.1 an Observation object leaves the session unserializable for MLlib.
-    totals = observed._jdf.queryExecution().observedMetrics().apply("size")
-    return Measured(stored, totals.getLong(0), totals.getLong(1))
+    totals = stored.selectExpr(f"count_if({counting})", f"nvl(sum({' + '.join(row_bytes)}), 0)")
+    return Measured(stored, *totals.collect()[0])
+
+
+def measure(rows: DataFrame, counting: str = "true") -> Measured:
+    """Checkpoint ``rows`` and `size_up` the stored copy."""
+    return size_up(checkpoint(rows), counting)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
