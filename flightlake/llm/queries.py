@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import language, mixing, packing, passages, quality, simhash, token_counts
+from flightlake.llm import language, mixing, packing, passages, quality, simhash, token_counts, urls
+from flightlake.llm.neighbours import NeighbourIndex
 from flightlake.sources.datasets import dataset_path
 
 SEQUENCE_TOKENS = 4096
@@ -13,6 +14,17 @@ END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
+URL_RULES = (
+    urls.UrlRule(urls.ALLOW, "org", "/"),
+    urls.UrlRule(urls.BLOCK, "example.org", "/es/"),
+    urls.UrlRule(urls.BLOCK, "example.org", "/en/1"),
+    urls.UrlRule(urls.ALLOW, "com", "/fr/"),
+    urls.UrlRule(urls.BLOCK, "com", "/de/"),
+)
+# Top-level domains whose hosts seed trust, and words in a host name that seed distrust.
+TRUSTED_DOMAINS = ("edu", "gov", "org")
+BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
@@ -36,6 +48,16 @@ def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def standard_url_verdicts(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each page's verdict by `URL_RULES`, or else by how ``links`` connect its host to the seeds named above."""
+    crawled = pages.select(urls.url_host(F.col("url")).alias("host"))
+    hosts = crawled.unionByName(links.selectExpr("target AS host")).distinct()
+    trusted = hosts.where(F.substring_index("host", ".", -1).isin(*TRUSTED_DOMAINS))
+    blocked = hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(BLOCKED_HOST_WORDS))))
+    judged = urls.judge_urls(pages, urls.host_reputation(links, trusted, blocked), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the `standard_mixture` takes from each document, beside its source's size and target."""
     report = standard_mixture(read_table(spark, data_dir)).report()
@@ -79,3 +101,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's passages that earlier documents also have, and its text without them."""
     cleaned = passages.remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "removed_words", F.size("passages").alias("n_passages"), "passages", "text")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is a multiple of 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
