@@ -86,7 +86,10 @@ def _random_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     return ranks.selectExpr("node", other, f"float({_UNSCORED}) AS score", "true AS fresh", "rank")
 
 
-def _improved(nodes: DataFrame, edges: DataFrame, members: DataFrame, degree: int, per_meeting: int | None) -> DataFrame:
+def _improved(
+    nodes: DataFrame, edges: DataFrame, members: DataFrame, degree: int, per_meeting: int | None
+) -> DataFrame:
+    """One pass: join the members of each block to their vectors, let them meet, and merge the offers in."""
     worst = edges.where(F.col("rank") == degree).selectExpr("node", "score AS worst")
     known = nodes.join(worst, "node").selectExpr("node AS guest", "unit", "worst")
     vectors = members.selectExpr("block AS wanted_by", "other AS guest").distinct().join(known, "guest")

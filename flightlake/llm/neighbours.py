@@ -56,7 +56,7 @@ def cosine(left: Column, right: Column) -> Column:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored tables: the ``members`` with their ids, a row of ``nodes`` per distinct vector, and each node's ``links``."""
+    """Stored tables: all ``members``, a row of ``nodes`` per distinct vector, and each node's ``links``."""
 
     members: DataFrame
     nodes: DataFrame
@@ -125,7 +125,7 @@ class NeighbourIndex:
         beam = None
         while beam is None or not beam.where("new").isEmpty():
             paired = candidates.join(self.nodes.select("node", "unit"), "node").join(targets, "query")
-            scored = paired.select("query", "node", _nearness("wanted", "unit").alias("score"), F.lit(True).alias("new"))
+            scored = paired.select("query", "node", _nearness("wanted", "unit").alias("score"), F.expr("true AS new"))
             if beam is not None:
                 scored = scored.unionByName(beam.withColumn("new", F.lit(False)))
             beam = stage(scored.withColumn("rank", rank).where(F.col("rank") <= beam_width).drop("rank"), work)

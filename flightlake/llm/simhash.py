@@ -104,7 +104,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_lim
     with work_folder(fingerprints.sparkSession) as work:
         distinct = stage(fingerprints.select("fingerprint").distinct(), work)
         # Each row becomes 64, so the few files of this narrow table are dealt out before that.
-        spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+        spread = distinct.repartition(int(work.spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
         segments = spread.withColumn("segment", F.explode(F.lit(_segments(max_distance)).cast("array<long>")))
         entries = _signatures(segments)
         # A signature stands for two values of its segment, so counting values finds the crowded buckets.

@@ -51,7 +51,8 @@ def _load_model(path: str) -> SentencePieceProcessor:
     pieces = (model.id_to_piece(number) for number in range(model.get_piece_size()))
     probe = "  Two   spaces,\ta tab, \u0001 \r\n\n and ﬁve\n▁marks. ".encode()
     summed = _piece_counts(model, split_pre_tokens([probe])[0].to_pylist()).sum()
-    if any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}|\n", piece) for piece in pieces) or summed != len(model.encode(probe)):
+    spans_two = re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}|\n")
+    if any(map(spans_two.search, pieces)) or summed != len(model.encode(probe)):
         raise ValueError(f"{path} merges or rewrites white space, so its counts are not sums over pre-tokens.")
     return model
 

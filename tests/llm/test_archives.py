@@ -2,6 +2,7 @@ import gzip
 import re
 import shutil
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -45,7 +46,7 @@ def test_odd_pages_come_back_from_well_formed_records(spark, tmp_path):
 def test_each_kind_of_damage_is_located(archive, tmp_path):
     index, replicas = archive
     entries = index.orderBy("file", "number").collect()
-    flipped, cut, grown, lost, *_ = ([row for row in entries if row.file == name] for name in sorted({row.file for row in entries}))
+    flipped, cut, grown, lost, *_ = (list(rows) for _, rows in groupby(entries, lambda row: row.file))
     # The damage is made up for the test.
     damaged = tmp_path / "damaged"
     shutil.copytree(replicas["first"], damaged, ignore=shutil.ignore_patterns(lost[0].file))

@@ -13,7 +13,8 @@ def documents(spark, rows: list[tuple]):
 
 def test_each_stage_works_on_what_the_one_before_kept(spark):
     shared, own = clean_prose(0, 80), clean_prose(1, 61)
-    rows = [(100, f"{clean_prose(2, 90)}\n{shared}"), (101, f"{shared}\n{own}"), (102, shared), (None, clean_prose(3, 70))]
+    rows = [(100, f"{clean_prose(2, 90)}\n{shared}"), (101, f"{shared}\n{own}")]
+    rows += [(102, shared), (None, clean_prose(3, 70))]
     rows += [(103, clean_prose(4, 9_000)), (103, clean_prose(4, 9_000)), (104, clean_prose(4, 9_000).upper())]
     docs, results = with_clashing_columns(documents(spark, odd_documents() + rows)), []
     columns = docs.dtypes

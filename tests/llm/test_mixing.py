@@ -42,7 +42,8 @@ def test_odd_rows_are_emitted_as_often_as_the_report_says(spark):
     docs = with_clashing_columns(frame(spark, rows, SCHEMA))
     mixture = mixing.draw_mixture(docs, [1], volume=1.2, max_epochs=1.5)
     report, mixed = mixture.report().collect(), mixture.documents()
-    assert Counter(row[:3] for row in report) == Counter((id_, name, len(split_words(text))) for id_, text, name in rows)
+    sizes = Counter((doc_id, source, len(split_words(text))) for doc_id, text, source in rows)
+    assert Counter(row[:3] for row in report) == sizes
     assert mixed.columns == docs.columns and mixed.subtract(docs).isEmpty()
     taken = Counter((row.doc_id, row.source) for row in mixed.collect())
     assert taken == Counter(row[:2] for row in report for _ in range(row.copies))

@@ -29,8 +29,8 @@ def test_the_first_chain_scores_as_high_as_a_quadratic_search(seed):
         earlier = (score - alignment.GAP_COST * (x - a + y - b) for (a, b), score in best.items() if a < x and b < y)
         best[x, y] = alignment.SEED_WINDOW + max([0, *earlier])
     chains = list(alignment.chain_matches(matches, max_step=1_000))
-    first = chains[0]
-    assert len(first) * alignment.SEED_WINDOW - alignment.GAP_COST * (sum(first[-1]) - sum(first[0])) == max(best.values())
+    travel = sum(chains[0][-1]) - sum(chains[0][0])
+    assert len(chains[0]) * alignment.SEED_WINDOW - alignment.GAP_COST * travel == max(best.values())
     assert sorted(match for chain in chains for match in chain) == matches
 
 
@@ -49,7 +49,8 @@ def test_an_edited_passage_is_aligned_with_its_source(spark):
     edited = [f"other{place}" if place % 25 == 12 else word for place, word in enumerate(shared) if place != 130]
     edited[250:250] = prose(1, 10).split()
     scrambled = [f"other{place}" if place % 9 > 5 else word for place, word in enumerate(shared)]
-    texts = [f"{prose(seed, 70)} {' '.join(words)} {prose(-seed - 9, 30)}" for seed, words in enumerate([shared, edited, scrambled], 2)]
+    versions = enumerate([shared, edited, scrambled], 2)
+    texts = [f"{prose(seed, 70)} {' '.join(words)} {prose(-seed - 9, 30)}" for seed, words in versions]
     source, near, far = cleaned(spark, texts)
     assert source.passages == far.passages == []
     assert near.passages == [(70, 70 + len(edited), 70, 470, edit_distance(shared, edited), 0)]

@@ -2,7 +2,15 @@ import random
 from collections import Counter
 
 from flightlake.llm import quality, queries
-from tests.llm.made_up import clean_prose, frame, odd_documents, physical_plan, prose, split_words, with_clashing_columns
+from tests.llm.made_up import (
+    clean_prose,
+    frame,
+    odd_documents,
+    physical_plan,
+    prose,
+    split_words,
+    with_clashing_columns,
+)
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -66,7 +74,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_words_are_cut_once_without_python_or_a_shuffle(spark, data_dir, capsys):
-    for rows in (queries.quality_verdicts(spark, data_dir), quality.drop_low_quality(queries.read_table(spark, data_dir))):
+    filtered = quality.drop_low_quality(queries.read_table(spark, data_dir))
+    for rows in (queries.quality_verdicts(spark, data_dir), filtered):
         plan = physical_plan(rows, capsys).partition("FileScan")[0]
         assert "Exchange" not in plan and "Python" not in plan
         assert plan.count("split(") == 1

@@ -38,7 +38,8 @@ def groups_by_hand(nodes, links) -> set[frozenset]:
 def test_links_equal_a_comparison_of_all_pairs(spark, max_distance, bucket_limit):
     chance = random.Random(max_distance)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
-    values = {chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(64), size % 5)) for size in range(300)}
+    flips = (sum(1 << bit for bit in chance.sample(range(64), size % 5)) for size in range(300))
+    values = {chance.choice(centres) ^ flipped for flipped in flips}
     # These share their upper half, and so crowd its buckets.
     values |= {centres[2] ^ chance.getrandbits(12) for _ in range(150)}
     prints = sorted(map(signed, values))
