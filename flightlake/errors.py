@@ -11,3 +11,7 @@ class MissingInput(LakeError):
 
 class CheckFailed(LakeError):
     """Data failed a quality check and was not published."""
+
+
+class NotConverged(LakeError):
+    """An iterative fit did not reach its optimum, so it has no result."""

@@ -1,20 +1,21 @@
-"""Daily departures per airport: last year's level, shaped by the weekly season.
+"""Daily departures per airport: the level of its history, shaped by the weekly season.
 
 Most airports are too small to show a weekly pattern of their own, so each one's weekday shares are
 pulled towards those of the whole network, the more strongly the fewer flights it has. There are no
-month effects: from a single year they cannot be told apart from growth.
+month effects: from under two years they cannot be told apart from growth.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.models.distributions import normal_critical_value
 from flightlake.operators.airports import airport_days
 from flightlake.scratch import checkpoint
 
-HISTORY_WEEKS = 52
+# Every training day counts, but only half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 365
 
 # How many of an airport's own flights it takes to weigh as much as the network's pattern.
 PRIOR_FLIGHTS = 5_000
@@ -29,38 +30,42 @@ def forecast_daily_departures(
 ) -> DataFrame:
     """Actual and forecast departures on each day after training, for every airport seen in training.
 
-    The band's width comes from the airport's own errors over the weeks that the model was fitted on.
+    The band's width comes from the airport's own errors on the training days, weighted alike.
     """
-    weeks = min(HISTORY_WEEKS, ((train_until - train_from).days + 1) // 7)
-    if weeks < 1:
+    ages = range((train_until - train_from).days + 1)
+    if len(ages) < 7:
         raise ValueError("Learning the weekly season takes at least a week of training days.")
-    first, last = train_until - datetime.timedelta(7 * weeks - 1), train_until + datetime.timedelta(days_ahead)
+    last = train_until + datetime.timedelta(days_ahead)
     date, actual = F.col("ds"), F.col("y")
+    weight = F.when(date <= train_until, F.pow(0.5, F.datediff(F.lit(train_until), date) / HALF_LIFE_DAYS))
+
+    def weekday_mean(weekday: int) -> Column:
+        days = sum(0.5 ** (age / HALF_LIFE_DAYS) for age in ages[(train_until.weekday() - weekday) % 7 :: 7])
+        return F.sum(F.when(F.weekday(date) == weekday, weight * actual).otherwise(0)) / days
 
     counts = checkpoint(
         airport_days(flights.where(F.col("year").between(train_from.year, last.year)))
         .selectExpr("origin_airport", "flight_date AS ds", "double(total_flights) AS y")
         .where(date.between(train_from, last))
     )
-    training = counts.where(date <= train_until).withColumn("recent", F.when(date >= first, actual).otherwise(0))
-    per_weekday = F.array(*(F.expr(f"sum(if(weekday(ds) = {weekday}, recent, 0))") for weekday in range(7)))
-    pattern = F.struct(F.sum("recent").alias("flights"), per_weekday.alias("per_weekday"))
+    training, means = counts.where(date <= train_until), [weekday_mean(weekday) for weekday in range(7)]
+    pattern = F.struct(F.sum(weight * actual).alias("flights"), sum(means).alias("week"), F.array(means).alias("days"))
 
-    network_share = F.expr("nvl(try_divide(network.per_weekday[weekday(ds)], network.flights), 0)")
+    own_share, network_share = (F.expr(f"{name}.days[weekday(ds)] / {name}.week") for name in ("own", "network"))
     own_flights = F.col("own.flights")
-    share = (F.expr("own.per_weekday[weekday(ds)]") + PRIOR_FLIGHTS * network_share) / (own_flights + PRIOR_FLIGHTS)
+    share = (own_flights * own_share + PRIOR_FLIGHTS * network_share) / (own_flights + PRIOR_FLIGHTS)
     fitted = (
         training.groupBy("origin_airport")
         .agg(pattern.alias("own"))
         .withColumn("network", training.agg(pattern).scalar())
-        .withColumn("ds", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .select("origin_airport", "ds", (own_flights / weeks * share).alias("y_hat"))
+        .withColumn("ds", F.explode(F.sequence(F.lit(train_from), F.lit(last))))
+        .select("origin_airport", "ds", (F.col("own.week") * share).alias("y_hat"))
         .join(counts, ["origin_airport", "ds"], "left")
         .fillna({"y": 0.0})
     )
 
-    past_error = F.when(date <= train_until, actual - F.col("y_hat"))
-    variance = F.avg(past_error * past_error).over(Window.partitionBy("origin_airport"))
+    airport = Window.partitionBy("origin_airport")
+    variance = F.sum(weight * F.pow(actual - F.col("y_hat"), 2)).over(airport) / F.sum(weight).over(airport)
     return (
         fitted.withColumn("reach", normal_critical_value(level) * F.sqrt(variance))
         .where(date > train_until)

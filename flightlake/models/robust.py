@@ -4,20 +4,18 @@ MLlib's Huber regression estimates its threshold along with the coefficients. He
 a fixed number of minutes, so the loss is minimised by Newton steps, each one aggregation.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.errors import NotConverged
 from flightlake.models.least_squares import linear_prediction, product_matrix, product_sums
 from flightlake.models.regression import FEATURES, TARGET, TERMS, fit_delay_model, observations
 from flightlake.schemas import BIGINT, DOUBLE, STRING, struct
 from flightlake.sources.literals import small_frame
 
-log = logging.getLogger(__name__)
-
 _LEAST_CAUTION = 1e-6
 
 
@@ -72,14 +70,16 @@ def _minimise(rows: DataFrame, start: np.ndarray, threshold: float, tolerance: f
             caution = min(caution * 10, 1)
         else:
             return best
-    log.warning("The robust fit had not converged after %d scans", max_scans)
-    return best
+    raise NotConverged(f"The robust fit has not reached its least loss after {max_scans} scans.")
 
 
 def robust_coefficients(
     flights: DataFrame, threshold: float = 15, tolerance: float = 1e-10, max_scans: int = 200
 ) -> DataFrame:
-    """The coefficients with the least Huber loss: squared up to ``threshold`` minutes, linear beyond."""
+    """The coefficients with the least Huber loss: squared up to ``threshold`` minutes, linear beyond.
+
+    Rather than return other coefficients, it raises `NotConverged` if ``max_scans`` are not enough.
+    """
     start, rows = fit_delay_model(flights), []
     if start is not None:
         best = _minimise(observations(flights), start.coefficients, float(threshold), tolerance, max_scans)

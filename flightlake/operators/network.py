@@ -3,8 +3,6 @@
 import math
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,72 +10,46 @@ from flightlake.functions.dates import clock_minutes, flight_date
 from flightlake.functions.measures import is_flown, row_count
 from flightlake.functions.missing import all_filled, is_known
 from flightlake.operators.questions import MAIN_HUB
-from flightlake.operators.sizing import measure, union_all
+from flightlake.operators.sizing import broadcast_if_small, measure, union_all
 from flightlake.schemas import ROUTE
 from flightlake.scratch import checkpoint
 
-# Up to this many edges, about ten times all the world's routes, a network is ranked within one task.
-EDGES_PER_TASK = 500_000
-
 _STEPS_PER_CHECKPOINT = 4
 
 
-def airport_hub_rank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def airport_hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each airport's PageRank in each year's network of flown routes, weighted by flights.
 
-    Scores solve ``x = 1 + damping * (x passed along the routes)`` and are then scaled to add up to 1,
-    which equals letting the walker jump from dead ends. That takes over a hundred steps. They run in
-    memory per year if the edge list is measured to be small, and as joins otherwise.
+    Scores solve ``x = 1 - damping + damping * (x passed along the routes)`` and are then scaled to add up
+    to 1, which equals letting the walker jump from dead ends. Each step is a join and a sum. Steps go on
+    until no score has moved by more than the fraction ``tolerance`` since the last checkpoint.
     """
-    edges = measure(flights.where(is_flown()).groupBy("year", *ROUTE).agg(row_count().alias("flights")))
-    ends = "stack(2, origin_airport, flights, 0L, destination_airport, 0L, flights) AS (airport, departures, arrivals)"
-    airports = (
-        edges.rows.selectExpr("year", ends)
-        .groupBy("year", "airport")
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-    )
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if edges.row_count <= edges_per_task:
-        weights = _walk_in_memory(edges.rows, damping, steps)
-    else:
-        airports = checkpoint(airports)
-        weights = _walk_by_joins(edges.rows, airports, damping, steps)
-    score = F.col("weight") / F.sum("weight").over(Window.partitionBy("year"))
-    return airports.join(weights, ["year", "airport"]).select(
-        "year", "airport", score.alias("score"), "departures", "arrivals"
-    )
-
-
-def _walk_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def walk(routes: pd.DataFrame) -> pd.DataFrame:
-        codes, airports = pd.factorize(pd.concat([routes["origin_airport"], routes["destination_airport"]]))
-        source, target = codes.reshape(2, -1)
-        flights = routes["flights"].to_numpy(float)
-        share = damping * flights / np.bincount(source, flights)[source]
-        weight = np.ones(len(airports))
-        for _ in range(steps):
-            weight = 1 + np.bincount(target, weight[source] * share, len(airports))
-        return pd.DataFrame({"year": routes["year"].iloc[0], "airport": airports, "weight": weight})
-
-    return edges.groupBy("year").applyInPandas(walk, "year smallint, airport string, weight double")
-
-
-def _walk_by_joins(edges: DataFrame, airports: DataFrame, damping: float, steps: int) -> DataFrame:
+    if not 0 <= damping < 1 or tolerance < 1e-13:
+        raise ValueError("damping must lie in [0, 1), and tolerance be at least 1e-13.")
     node = ["year", "airport"]
-    links = checkpoint(
+    edges = checkpoint(flights.where(is_flown()).groupBy("year", *ROUTE).agg(row_count().alias("flights")))
+    ends = "stack(2, origin_airport, flights, 0L, destination_airport, 0L, flights) AS (airport, departures, arrivals)"
+    traffic = F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
+    airports = checkpoint(edges.selectExpr("year", ends).groupBy(node).agg(*traffic))
+    links = broadcast_if_small(
         edges.withColumnRenamed("origin_airport", "airport")
         .join(airports, node)
         .select(*node, "destination_airport", (damping * F.col("flights") / F.col("departures")).alias("share"))
     )
-    weights = jumps = airports.select(*node, F.lit(1.0).alias("weight"))
-    for step in range(1, steps + 1):
-        passed = weights.join(links, node).selectExpr("year", "destination_airport AS airport", "weight * share")
-        weights = jumps.union(passed).groupBy(*node).agg(F.sum("weight").alias("weight"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            weights = checkpoint(weights)
-    return weights
+    weights = airports.select(*node, F.lit(1.0).alias("weight"))
+    while True:
+        weights = weights.withColumn("before", F.col("weight"))
+        jumps = weights.withColumn("weight", F.lit(1.0 - damping))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            passed = weights.join(links, node).selectExpr("year", "destination_airport", "weight * share", "0D")
+            sums = F.sum("weight").alias("weight"), F.sum("before").alias("before")
+            weights = jumps.union(passed).groupBy(node).agg(*sums)
+        weights, moving, _ = measure(weights, counting=f"abs(weight - before) > {tolerance}D * weight")
+        if not moving:
+            break
+    totals = weights.groupBy("year").agg(F.sum("weight").alias("total"))
+    ranked = airports.join(weights, node).join(totals, "year")
+    return ranked.selectExpr(*node, "weight / total AS score", "departures", "arrivals")
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:

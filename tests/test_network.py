@@ -41,9 +41,8 @@ def test_hub_rank_is_the_stationary_distribution(spark, folder):
     assert_stationary(queries.airport_hub_rank(spark, folder), flown(spark, folder), 0.85)
 
 
-def test_hub_rank_by_joins_gives_the_same_distribution(spark, odd_dir):
-    ranked = network.airport_hub_rank(read_flights(spark, odd_dir), damping=0.2, edges_per_task=0)
-    assert_stationary(ranked, flown(spark, odd_dir), 0.2)
+def test_hub_rank_follows_the_damping(spark, odd_dir):
+    assert_stationary(network.airport_hub_rank(read_flights(spark, odd_dir), damping=0.2), flown(spark, odd_dir), 0.2)
 
 
 def test_fewest_legs_matches_a_search_from_every_airport(spark, folder):

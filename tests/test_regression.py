@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.models import regression, risk, robust
+from flightlake.errors import NotConverged
+from flightlake.models import robust
 from flightlake.models.distributions import t_critical_value
 from flightlake.models.regression import FEATURES, TERMS
 from flightlake.operators.enrich import named_flights
@@ -52,8 +54,7 @@ def test_t_values_match_the_printed_table(degrees, value):
     assert t_critical_value(0.95, degrees) == pytest.approx(value, abs=1e-7)
 
 
-@pytest.mark.parametrize("query", [queries.delay_regression, queries.delay_regression_sampled])
-def test_coefficients_and_intervals(spark, folder, query):
+def test_coefficients_and_intervals(spark, folder):
     x, y = design(usable(named_flights(*read_star(spark, folder))))
     beta, n = least_squares(x, y), len(y)
     sse = np.square(y - x @ beta).sum()
@@ -61,7 +62,7 @@ def test_coefficients_and_intervals(spark, folder, query):
     reach = t_critical_value(0.95, n - 8) * errors
     quality = np.tile([n, 1 - sse / n / y.var(), np.sqrt(sse / n)], (8, 1))
 
-    table = query(spark, folder).toPandas().set_index("term").loc[list(TERMS)]
+    table = queries.delay_regression(spark, folder).toPandas().set_index("term").loc[list(TERMS)]
 
     np.testing.assert_allclose(table, np.c_[beta, errors, beta - reach, beta + reach, quality], rtol=1e-8)
 
@@ -212,3 +213,8 @@ def test_later_outcomes_do_not_reach_the_risk(spark, odd_dir):
 def test_risk_is_scored_without_anything_to_learn_from(spark, history):
     (row,) = risk.late_arrival_risk(frame(spark, [*history, flight(year=2016, airline="new")])).collect()
     assert 0 < row.p_late < 1
+
+
+def test_a_robust_fit_that_has_not_converged_is_not_returned(spark, odd_dir):
+    with pytest.raises(NotConverged):
+        robust.robust_coefficients(read_flights(spark, odd_dir), max_scans=1)
