@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from flightlake.functions.measures import cancelled_sum, row_count
 from flightlake.functions.missing import all_filled, known, nan_to_null
-from flightlake.operators.sizing import union_all
+from flightlake.operators.sizing import broadcast_if_small, union_all
 from flightlake.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 
 
@@ -42,17 +42,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def repeated_flight_keys(flights: DataFrame) -> DataFrame:
-    """Flight keys held by several rows. One version means exact copies; more mean conflicting rows."""
-    versions = nan_to_null(flights).groupBy(*FLIGHT_COLUMNS).count()
+    """Flight keys held by several rows. One version means exact copies; more mean conflicting rows.
+
+    Keys alone are counted first, so whole rows are compared only for the few that repeat.
+    """
+    repeated = flights.groupBy(*FLIGHT_KEY).count().where("count > 1")
+    keys = broadcast_if_small(repeated.select(*(F.col(name).alias(f"same_{name}") for name in FLIGHT_KEY)))
+    holders = flights.join(keys, F.expr(" AND ".join(f"{name} <=> same_{name}" for name in FLIGHT_KEY)), "left_semi")
+    versions = nan_to_null(holders).groupBy(*FLIGHT_COLUMNS).count()
     delay = F.col("arrival_delay").cast("double")
-    return (
-        versions.groupBy(*FLIGHT_KEY)
-        .agg(
-            F.sum("count").alias("row_count"),
-            row_count().alias("versions"),
-            (F.max(delay) - F.min(delay)).alias("arrival_delay_spread"),
-        )
-        .where("row_count > 1")
+    return versions.groupBy(*FLIGHT_KEY).agg(
+        F.sum("count").alias("row_count"),
+        row_count().alias("versions"),
+        (F.max(delay) - F.min(delay)).alias("arrival_delay_spread"),
     )
 
 

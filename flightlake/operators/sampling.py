@@ -1,13 +1,14 @@
 """Uniform samples of exact size that depend on the rows and the seed, not on how they are partitioned.
 
-Every copy of every row gets a pseudo-random ticket, and the lowest tickets win. Only 128-bit
-fingerprints are shuffled, and only the few tickets that can win are sorted.
+Every copy of every row gets a pseudo-random ticket, and the lowest tickets win. A row's content gives it a
+*luck*, from which the lowest ticket of its copies follows. So most rows can be ruled out as they are
+scanned, and only the rest are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.numbering import running_total
@@ -16,6 +17,7 @@ from flightlake.scratch import checkpoint
 
 _FINGERPRINT = ["_high", "_low"]
 _COPIES_PER_BLOCK = 65_536
+_EXPECTED_SIGHTINGS = 40
 
 
 def exact_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -36,42 +38,50 @@ def exact_samples(
     if not partial_sizes:
         return samples
 
+    # Six standard deviations of headroom make a second attempt all but impossible.
+    largest = max(partial_sizes)
+    cutoff = (largest + 6 * math.sqrt(largest) + 20) / row_total
+    while (hopeful := measure(_tickets_below(rows, cutoff, seed))).row_count < largest and cutoff < 1:
+        cutoff *= 2
+    placed = running_total(hopeful.rows, ["_ticket", *_FINGERPRINT, "_copy"], F.lit(1), "_place")
+    return samples | {size: placed.where(F.col("_place") <= size).select(*rows.columns) for size in partial_sizes}
+
+
+def _uniform(seed: int, copy: str) -> Column:
+    return F.expr(f"shiftrightunsigned(xxhash64({seed:d}L, _high, _low, {copy}), 11) / pow(2, 53)")
+
+
+def contenders(rows: DataFrame, cutoff: float, seed: int) -> DataFrame:
+    """All copies of the rows that may have a ticket below ``cutoff``.
+
+    With n copies that takes a luck below ``n * cutoff``. Rows with too many copies to be ruled out that way
+    are found by a thin sample, which misses one with a probability under 1e-15.
+    """
     # The hash skips nulls, so without the flags (null, 1) and (1, null) would look alike.
     content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     marked = rows.selectExpr("*", f"xxhash64(1, {content}) AS _high", f"xxhash64(2, {content}) AS _low")
-    draws = (
-        _winning_tickets(marked, max(partial_sizes), row_total, seed)
-        .groupBy(*_FINGERPRINT)
-        .agg(*(F.expr(f"count_if(_place <= {size}) AS _draws_{size}") for size in partial_sizes))
-    )
-    drawn = checkpoint(marked.join(broadcast_if_small(draws), _FINGERPRINT).distinct())
-    for size in partial_sizes:
-        repeated = drawn.where(f"_draws_{size} > 0").selectExpr("*", f"explode(sequence(1, _draws_{size})) AS _draw")
-        samples[size] = repeated.select(*rows.columns)
-    return samples
+    many = math.sqrt(_EXPECTED_SIGHTINGS / cutoff)
+    glimpse = marked.sample(min(_EXPECTED_SIGHTINGS / many, 1.0), seed).groupBy(*_FINGERPRINT).count()
+    frequent = broadcast_if_small(glimpse.where("count > 1").selectExpr(*_FINGERPRINT, "true AS _frequent"))
+    lucky = _uniform(seed, "1L") < many * cutoff
+    return marked.join(frequent, _FINGERPRINT, "left").where(lucky | F.col("_frequent")).drop("_frequent")
 
 
-def _winning_tickets(marked: DataFrame, size: int, row_total: int, seed: int) -> DataFrame:
-    """The fingerprints of the ``size`` lowest tickets, each with its ``_place``."""
-    ticket = F.expr(f"shiftrightunsigned(xxhash64({seed:d}L, _high, _low, _copy), 11) / pow(2, 53)")
-    tickets = _each_copy(marked.groupBy(*_FINGERPRINT).count()).withColumn("_ticket", ticket)
-
-    # Six standard deviations of headroom make a second attempt all but impossible.
-    cutoff = (size + 6 * math.sqrt(size) + 20) / row_total
-    while (hopeful := measure(tickets.where(F.col("_ticket") < cutoff))).row_count < size and cutoff < 1:
-        cutoff *= 2
-
-    placed = running_total(hopeful.rows, ["_ticket", *_FINGERPRINT, "_copy"], F.lit(1), "_place")
-    return placed.where(F.col("_place") <= size)
+def _tickets_below(rows: DataFrame, cutoff: float, seed: int) -> DataFrame:
+    """The first copy of a row gets the least of as many uniform numbers as it has copies, and the others lie above."""
+    counted = contenders(rows, cutoff, seed).groupBy(*_FINGERPRINT, *rows.columns).agg(F.count("*").alias("_copies"))
+    least = -F.expm1(F.log1p(-_uniform(seed, "1L")) / F.col("_copies"))
+    ticket = F.when(F.col("_copy") == 1, least).otherwise(least + (1 - least) * _uniform(seed, "_copy"))
+    return _each_copy(checkpoint(counted)).withColumn("_ticket", ticket).where(F.col("_ticket") < cutoff)
 
 
 def _each_copy(counts: DataFrame) -> DataFrame:
     """One row per fingerprint and ``_copy`` number. Rows with very many copies are spread over tasks."""
-    few = counts.where(F.col("count") <= _COPIES_PER_BLOCK).withColumn("_first", F.expr("1L"))
+    few = counts.where(F.col("_copies") <= _COPIES_PER_BLOCK).withColumn("_first", F.expr("1L"))
     many = (
-        counts.where(F.col("count") > _COPIES_PER_BLOCK)
-        .withColumn("_first", F.expr(f"explode(sequence(1L, count, {_COPIES_PER_BLOCK}L))"))
+        counts.where(F.col("_copies") > _COPIES_PER_BLOCK)
+        .withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_BLOCK}L))"))
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "_first")
     )
-    copies = f"explode(sequence(_first, least(count, _first + {_COPIES_PER_BLOCK - 1}))) AS _copy"
-    return few.union(many).selectExpr(*_FINGERPRINT, copies)
+    copies = f"explode(sequence(_first, least(_copies, _first + {_COPIES_PER_BLOCK - 1}))) AS _copy"
+    return few.union(many).selectExpr("*", copies)

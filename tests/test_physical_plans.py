@@ -42,6 +42,11 @@ def test_filters_reach_the_scan(spark, data_dir, explain):
     assert "GreaterThanOrEqual(year,2015)" in explain(forecasts.monthly_series(spark, data_dir))
 
 
+def test_only_the_rows_of_repeated_keys_are_shuffled_whole(spark, data_dir, explain):
+    tree = explain(quality.repeated_flight_keys(spark, data_dir)).partition("\n\n")[0]
+    assert " Exchange" not in tree[tree.index("BroadcastHashJoin LeftSemi") :]
+
+
 def test_first_departures_are_limited_before_the_shuffle(spark, data_dir, explain):
     assert count_nodes(explain(questions.first_departures_everywhere(spark, data_dir)), "WindowGroupLimit") == 2
 

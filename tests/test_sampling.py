@@ -2,7 +2,7 @@ import math
 from collections import Counter
 
 from flightlake.operators.enrich import named_flights
-from flightlake.operators.sampling import exact_sample, exact_samples
+from flightlake.operators.sampling import contenders, exact_sample, exact_samples
 from flightlake.queries.layers import gold_random_sample
 from flightlake.sources.datasets import read_star
 from tests.samples import bag
@@ -37,6 +37,15 @@ def test_copies_of_a_hot_row_are_drawn_separately(spark):
     assert 230 < sample[-1] < 370
 
 
+def test_most_rows_are_ruled_out_before_any_shuffle(spark, capsys):
+    rows = spark.range(400_000).selectExpr("if(id < 3000, -1, id) AS value")
+    kept = contenders(rows, cutoff=0.0001, seed=0)
+    kept.explain()
+    assert " Exchange " not in capsys.readouterr().out
+    assert kept.where("value = -1").count() == 3_000
+    assert kept.count() < 32_000
+
+
 def test_rows_that_differ_only_in_the_place_of_a_null_stay_apart(spark):
     rows = spark.range(100).selectExpr("if(id < 50, 1, NULL) AS a", "if(id < 50, NULL, 1) AS b")
     assert sorted(bag(exact_sample(rows, 99)).values()) == [49, 50]
