@@ -60,7 +60,10 @@ def mean_flown_delay(name: str) -> Column:
     return F.avg(flown_delay(name))
 
 
+def on_time_count() -> Column:
+    return F.count_if(known("arrival_delay") <= ON_TIME_MINUTES)
+
+
 def on_time_percent() -> Column:
     """The percentage of recorded arrivals that were on time; null without any."""
-    delay = known("arrival_delay")
-    return percent(F.count_if(delay <= ON_TIME_MINUTES), F.count(delay))
+    return percent(on_time_count(), F.count(known("arrival_delay")))

@@ -16,8 +16,9 @@ from flightlake.models.distributions import normal_critical_value
 from flightlake.models.series import Timeline
 from flightlake.models.tuning.arima import fit_arima
 from flightlake.models.tuning.forms import Fit
-from flightlake.models.tuning.seasons import fit_with_season
+from flightlake.models.tuning.seasons import YEAR, fit_with_season
 from flightlake.models.tuning.smoothing import fit_ets, fit_theta
+from flightlake.scratch import checkpoint
 
 MIN_TRAINING_MONTHS = 5
 
@@ -94,18 +95,53 @@ def forecast(series: DataFrame, model: str, timeline: Timeline = Timeline(), lev
     return by_month(fits, timeline, level)
 
 
+def not_negative(forecasts: DataFrame) -> DataFrame:
+    """Forecasts and bands of counts, raised to 0 where they fall below it."""
+    return forecasts.withColumns({name: F.greatest(name, F.lit(0.0)) for name in ("y_hat", "lo", "hi")})
+
+
+def _shared_season(series: DataFrame, timeline: Timeline) -> list[float]:
+    """Factors around 1 for the first twelve months: how the sum of all series departs from its growth."""
+    years = timeline.train_months // YEAR
+    if not years:
+        raise ValueError("Learning the season takes at least a year of training months.")
+    totals = series.selectExpr(*(f"nvl(sum(y[{month}]), 0)" for month in range(years * YEAR))).first()
+    by_year = np.reshape(totals, (years, YEAR))
+    first, last = by_year[0].sum(), by_year[-1].sum()
+    growth = (last / first) ** (1 / max((years - 1) * YEAR, 1)) if first and last else 1
+    season = by_year.sum(axis=0) / growth ** np.arange(YEAR)
+    return (season / (season.mean() or 1)).tolist()
+
+
+def forecast_with_shared_season(series: DataFrame, model: str, timeline: Timeline, level: float = 0.9) -> DataFrame:
+    """`forecast` for counts that follow a common yearly season, which few of them are large enough to show.
+
+    The season is learned from all series together, divided out of each, and multiplied into its forecast.
+    A series that departs from it significantly gets month effects of its own on top.
+    """
+    series = checkpoint(series)
+    season = F.lit(_shared_season(series, timeline))
+    usual = _mean_fit(timeline)["y_hat"][0]
+    adjusted = F.transform("y", lambda value, month: F.coalesce(F.try_divide(value, season[month % YEAR]), usual))
+    factor = season[F.pmod(F.month("ds") - timeline.start.month, YEAR)]
+    plain = forecast(series.withColumn("y", adjusted), model, timeline, level)
+    return not_negative(plain.withColumns({name: F.col(name) * factor for name in ("y", "y_hat", "lo", "hi")}))
+
+
 def rank_models(
-    series: DataFrame, timeline: Timeline = Timeline(), models: Sequence[str] = tuple(TUNED_MODELS)
+    series: DataFrame, timeline: Timeline = Timeline(), models: Sequence[str] = tuple(TUNED_MODELS), clip: bool = False
 ) -> DataFrame:
     """One fit per series and ``model``, with its ``mae`` on the test months and its ``mae_rank``.
 
     A series' models stay in one row until they are ranked, so the comparison needs no shuffle. The
     outer inline keeps Catalyst from adding a not-empty filter, which would fit every model twice.
+    With ``clip``, a negative forecast is scored as 0.
     """
 
     def entry(model: str) -> str:
         steps = range(timeline.test_months)
-        misses = [f"abs(y[{timeline.train_months + step}] - {model}.y_hat[{step}])" for step in steps]
+        values = (f"greatest({model}.y_hat[{step}], 0D)" if clip else f"{model}.y_hat[{step}]" for step in steps)
+        misses = [f"abs(y[{month}] - {value})" for month, value in enumerate(values, timeline.train_months)]
         mae = f"({' + '.join(misses)}) / {len(misses)}"
         return f"struct('{model}' AS model, {model}.spec, {model}.y_hat, {model}.sigma, {mae} AS mae)"
 

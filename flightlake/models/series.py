@@ -54,14 +54,19 @@ def pack_months(
     )
 
 
-def flight_series(flights: DataFrame, keys: Sequence[str] = ROUTE, timeline: Timeline = Timeline()) -> DataFrame:
-    """A packed series of flight counts for each value of ``keys`` with a flight in the training months."""
-    packed = pack_months(flights, keys, timeline.start, timeline.known_months)
+def flight_series(
+    flights: DataFrame, keys: Sequence[str] = ROUTE, timeline: Timeline = Timeline(), amount: str = "1"
+) -> DataFrame:
+    """A packed series of flight counts for each value of ``keys`` with a flight in the training months.
+
+    ``amount`` is the number of flights that a row stands for.
+    """
+    packed = pack_months(flights, keys, timeline.start, timeline.known_months, amount)
     return packed.where(F.array_max(timeline.training_values()) > 0)
 
 
 def total_series(monthly: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """The one packed series 'total', summed over the airlines of per-year monthly metrics."""
+    """The one packed series 'total', summed from rows with a year, a month and ``total_flights``."""
     packed = pack_months(monthly, [], timeline.start, timeline.known_months, "total_flights")
     return packed.selectExpr("'total' AS unique_id", "transform(y, value -> nvl(value, 0D)) AS y")
 

@@ -1,13 +1,13 @@
 """From the lines of CSV files to typed records, each with the reason it is faulty, if any.
 
-Lines are rows of ``(file_name, line_no, line)``. Only the per-file headers are aggregated; they are
-joined back to the lines, so a huge file is parsed by as many tasks as it has splits.
+Only the per-file headers are aggregated; they are joined back to the lines, so a huge file is parsed by
+as many tasks as it has splits.
 
 Most lines are *plain*: one pattern shows that they are good records which Spark's parser reads as
 they stand. Only the others are split and checked field by field, which costs several times more.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +17,10 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from flightlake import schemas
 from flightlake.functions import csv_text
-from flightlake.operators.sizing import Measured, measure, spread, union_all
+from flightlake.operators.sizing import Measured, measure, union_all
+from flightlake.scratch import stage
+from flightlake.sources.filesystem import Location
+from flightlake.sources.lines import Lines, Survey, TableLines, line_source
 
 # A record's fault is the first of these that applies.
 FAULTS = ("bad_header", "malformed", "bad_number", "missing_value")
@@ -73,37 +76,29 @@ AIRLINES_CSV = CsvLayout(schemas.AIRLINES, ("iata_code", "airline"))
 AIRPORTS_CSV = CsvLayout(schemas.AIRPORTS, ("iata_code",))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its number of ``records``, ``header_line_no``, and the ``header`` fields if readable."""
-    mark = csv_text.BYTE_ORDER_MARK
-    is_blank = f"text = '' OR (line_no <= 1 AND text = '{mark}')"
-    starts_with_mark = f"top.line_no = first_line_no AND startswith(top.text, '{mark}')"
+def file_headers(text: Survey | TableLines) -> DataFrame:
+    """Per file: its ``records`` and ``irregular`` lines, ``header_line_no``, and the ``header`` fields if readable."""
+    starts_with_mark = f"top.line_no = first_line_no AND startswith(top.text, '{csv_text.BYTE_ORDER_MARK}')"
     return (
-        lines.withColumn("text", F.expr(csv_text.without_carriage_return("line")))
-        .groupBy("file_name")
-        .agg(
-            F.expr("min(line_no) AS first_line_no"),
-            F.expr(f"greatest(count_if(NOT ({is_blank})) - 1, 0) AS records"),
-            F.expr(f"min(if({is_blank}, NULL, struct(line_no, text))) AS top"),
-        )
+        text.summary()
         .withColumn("text", F.expr(f"if({starts_with_mark}, substr(top.text, 2), top.text)"))
         .withColumn("header", F.expr(csv_text.split_fields("text")))
-        .selectExpr("file_name", "records", "top.line_no AS header_line_no", "header")
+        .selectExpr(
+            "file_name", "greatest(filled - 1, 0) AS records", "irregular", "top.line_no AS header_line_no", "header"
+        )
     )
 
 
-def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines after each header, with that header's columns and their bare ``text``."""
+def record_lines(text: Survey | TableLines, headers: Measured, selection: str = "true") -> DataFrame:
+    """The non-empty lines after each selected header, with that header's columns and their bare ``text``."""
     return (
-        spread(lines, "file_name", "line_no")
-        .where(r"line NOT IN ('', '\r')")
-        .join(headers, "file_name")
-        .where("line_no > header_line_no")
+        text.lines(headers, selection)
+        .where(r"line NOT IN ('', '\r') AND line_no > header_line_no")
         .withColumn("text", F.expr(csv_text.without_carriage_return("line")))
     )
 
 
-def _bind_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def _bind_headers(text: Survey | TableLines, layout: CsvLayout) -> DataFrame:
     """Per file, whether its header is ``in_layout_order``, or else the field ``positions`` of the columns.
 
     A header with neither fails to name each column once. Leaving out the usual positions keeps
@@ -111,7 +106,7 @@ def _bind_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     wanted = _array(layout.columns)
     return (
-        file_headers(lines)
+        file_headers(text)
         .withColumn("names", F.expr(f"transform(nvl(header, array()), h -> {csv_text.ascii_lower('h')})"))
         .withColumn("mentions", F.expr(f"transform({wanted}, c -> size(filter(names, n -> n = c)))"))
         .selectExpr(
@@ -123,7 +118,7 @@ def _bind_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             f"names = {wanted} AS in_layout_order",
             f"""if(names != {wanted} AND forall(mentions, n -> n = 1),
                    transform({wanted}, c -> int(array_position(names, c)) - 1), NULL) AS positions""",
-            "false AS known_plain",
+            f"names = {wanted} AND irregular <=> 0 AS known_plain",
         )
     )
 
@@ -132,18 +127,20 @@ def _bind_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 class CsvFiles:
     """A set of files read against one layout. Columns bind by header name, in any order and case.
 
-    ``files`` holds what is known about each file, and ``selection`` is the condition for reading it.
+    ``files`` holds what is known about each file, and counts those whose records are still unchecked.
+    ``selection`` is the condition for reading a file.
     """
 
-    lines: DataFrame
+    text: Survey | TableLines
     layout: CsvLayout
     files: Measured
     selection: str = "true"
 
     @classmethod
-    def open(cls, lines: DataFrame, layout: CsvLayout) -> "CsvFiles":
-        """Read the headers."""
-        return cls(lines, layout, measure(_bind_headers(lines, layout)))
+    def open(cls, lines: Lines, layout: CsvLayout) -> "CsvFiles":
+        """Read the headers. The same pass over stored files finds those that are plain throughout."""
+        text = line_source(lines).survey(layout.is_plain("text"))
+        return cls(text, layout, measure(_bind_headers(text, layout), counting="records > 0 AND NOT known_plain"))
 
     def cells(self, skip_plain: bool = False) -> DataFrame:
         """Each record with its ``shape_fault`` and, unless it is ``plain``, its ``cells``.
@@ -151,7 +148,7 @@ class CsvFiles:
         Cells are the fields in layout order, and empty where missing. A letter stands in for text,
         so that joined by commas they make a plain record if the original is a good one.
         """
-        lines = record_lines(self.lines, self.files.join_side().where(self.selection))
+        lines = record_lines(self.text, self.files, self.selection)
         plain = F.expr(f"known_plain OR in_layout_order AND {self.layout.is_plain('text')}")
         if skip_plain:
             lines, plain = lines.where(~plain), F.lit(False)
@@ -203,15 +200,22 @@ class CsvFiles:
         """Per file: its columns, its records by fault, and whether it is ``sound``: some records, no fault."""
         return self._tally(self.records(skip_plain=True)).selectExpr(*_AUDIT_COLUMNS)
 
-    def audited(self, records: DataFrame | None = None) -> "AuditedFiles":
-        """Run the `audit` and keep its outcome. Pass stored ``records`` to avoid checking the lines again."""
-        irregular = self.records(skip_plain=True) if records is None else records.where("NOT plain")
-        return AuditedFiles(self.lines, self.layout, measure(self._tally(irregular)))
+    def staged_records(self, work: Location) -> DataFrame:
+        """The `records`, written into ``work``. Only the faulty ones keep their line."""
+        return stage(self.records().withColumn("line", F.expr("if(fault IS NULL, NULL, line)")), work)
+
+    def audited(self, staged: DataFrame | None = None) -> "AuditedFiles":
+        """Run the `audit` and keep its outcome. Given the `staged_records`, it never reads the text again."""
+        irregular = []
+        if self.files.row_count:
+            irregular.append(self.records(skip_plain=True) if staged is None else staged.where("NOT plain"))
+        return AuditedFiles(self.text, self.layout, measure(self._tally(*irregular)), staged)
 
-    def _tally(self, irregular: DataFrame) -> DataFrame:
+    def _tally(self, *irregular: DataFrame) -> DataFrame:
         headers = self.files.rows.drop("known_plain")
+        counts = (records.groupBy("file_name", "fault").count() for records in irregular)
         return (
-            union_all([headers, irregular.groupBy("file_name", "fault").count()])
+            union_all([headers.selectExpr("*", "string(NULL) AS fault", "bigint(NULL) AS count"), *counts])
             .groupBy("file_name")
             .agg(
                 *(F.expr(f"max({name}) AS {name}") for name in headers.columns[1:]),
@@ -227,9 +231,10 @@ class CsvFiles:
 class AuditedFiles:
     """Files whose records have all been checked. ``files`` has each one's header and audit columns."""
 
-    lines: DataFrame
+    text: Survey | TableLines
     layout: CsvLayout
     files: Measured
+    staged: DataFrame | None = None
 
     @cached_property
     def _sound_totals(self) -> Row:
@@ -241,20 +246,23 @@ class AuditedFiles:
 
     def sound_records(self) -> DataFrame:
         """The typed records of the sound files. Files found to be plain throughout are not checked again."""
+        if self.staged is not None:
+            refused = self.files.join_side().where("NOT sound").select("file_name")
+            return self.staged.select("file_name", "line_no", *self.layout.columns).join(refused, "file_name", "anti")
         if not self._sound_totals.all_plain:
-            sound = CsvFiles(self.lines, self.layout, self.files, selection="sound")
+            sound = CsvFiles(self.text, self.layout, self.files, selection="sound")
             return sound.records().selectExpr("file_name", "line_no", *self.layout.columns)
         return (
-            record_lines(self.lines, self.files.join_side().where("sound"))
+            record_lines(self.text, self.files, "sound")
             .withColumn("parsed", self.layout.parse("text"))
             .selectExpr("file_name", "line_no", *map(_from_parsed, self.layout.schema))
         )
 
-    def refusals(self) -> Iterator[str]:
-        """Each unsound file with the reason."""
-        for file in self.files.rows.where("NOT sound").toLocalIterator():
-            reasons = [f"{file[fault]} of {file.records} records with {fault}" for fault in FAULTS if file[fault]]
-            yield f"{file.file_name}: {'; '.join(reasons) or 'no records'}"
+    def refusals(self) -> DataFrame:
+        """Each unsound file's ``file_name`` and ``reason``."""
+        reasons = (f"concat(nullif({fault}, 0), ' of ', records, ' records with {fault}')" for fault in FAULTS)
+        reason = f"if(records = 0, 'no records', concat_ws('; ', {', '.join(reasons)})) AS reason"
+        return self.files.rows.where("NOT sound").selectExpr("file_name", reason)
 
 
 def _from_parsed(field: StructField) -> str:

@@ -15,11 +15,12 @@ from flightlake.operators.csv_records import (
 )
 from flightlake.operators.sizing import measure, union_all
 from flightlake.sources.deliveries import AIRLINES_FILE, AIRPORTS_FILE
+from flightlake.sources.lines import Lines, line_source
 
 LIST_LAYOUTS = {AIRLINES_FILE: AIRLINES_CSV, AIRPORTS_FILE: AIRPORTS_CSV}
 
 
-def null_report(lines: DataFrame, layout: CsvLayout = FLIGHTS_CSV) -> DataFrame:
+def null_report(lines: Lines, layout: CsvLayout = FLIGHTS_CSV) -> DataFrame:
     """Per file and required column, how many well-formed records leave it null, and the first of them."""
     unfilled = ", ".join(f"if(cells[{index}] = '', '{name}', NULL)" for index, name in layout.required_positions)
     names = f"if(cells IS NULL, NULL, array_compact(array({unfilled})))"
@@ -52,14 +53,15 @@ def list_edition_report(editions: DataFrame) -> DataFrame:
     return files.withColumn("folder_passed", F.min("sound").over(Window.partitionBy("folder")))
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: Lines) -> DataFrame:
     """Each file's columns with the type that all its well-formed records fit: integer, float or text.
 
     Whole numbers with gaps are ``float``, as in readers whose integer types cannot hold a null.
     """
-    headers = measure(file_headers(lines).where("header IS NOT NULL"))
+    text = line_source(lines).survey()
+    headers = measure(file_headers(text).where("header IS NOT NULL"))
     seen = (
-        record_lines(lines, headers.join_side())
+        record_lines(text, headers)
         .withColumn("fields", F.expr(csv_text.split_fields("text")))
         .selectExpr("file_name", "posexplode(if(size(fields) = size(header), fields, NULL)) AS (place, field)")
         .groupBy("file_name", "place", F.expr(csv_text.field_kind("field")).alias("kind"))

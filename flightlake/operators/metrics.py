@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import measures
-from flightlake.functions.missing import all_filled
+from flightlake.functions.missing import all_filled, known
 from flightlake.schemas import DAY
 from flightlake.scratch import checkpoint
 
 AIRLINE_MONTH = ("month", "airline")
+SUM_KEYS = ("year", *AIRLINE_MONTH, "origin_airport")
 
 
-def _counts(total_name: str = "total_flights") -> list[Column]:
+def _counts() -> list[Column]:
     return [
-        F.count("flight_number").alias(total_name),
+        F.count("flight_number").alias("total_flights"),
         measures.delayed_count().alias("total_delayed"),
         measures.cancelled_sum().alias("total_cancelled"),
     ]
@@ -36,34 +37,76 @@ def daily_metrics(flights: DataFrame) -> DataFrame:
     )
 
 
+def _sums(flights: DataFrame, *keys: str) -> DataFrame:
+    """The parts of every mean and share, per group. Unlike those, they can be added up further."""
+    departure, arrival = known("departure_delay"), known("arrival_delay")
+    flown_late = F.when(measures.is_flown() & (departure > 0), departure)
+    return flights.groupBy(*keys).agg(
+        *_counts(),
+        F.count(departure).alias("departures"),
+        F.sum(departure).alias("departure_minutes"),
+        F.count(arrival).alias("arrivals"),
+        F.sum(arrival).alias("arrival_minutes"),
+        measures.on_time_count().alias("on_time_arrivals"),
+        F.count(flown_late).alias("flown_late"),
+        F.sum(flown_late).alias("flown_late_minutes"),
+        measures.total_minutes("weather_delay").alias("weather_minutes"),
+    )
+
+
+def month_sums(flights: DataFrame) -> DataFrame:
+    """Sums per year, month, airline and origin, null keys included."""
+    return _sums(flights, *SUM_KEYS)
+
+
+def _added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums.columns if name not in SUM_KEYS))
+
+
+def _monthly(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.where(all_filled(*keys)).select(
+        *keys,
+        "total_flights",
+        "total_delayed",
+        "total_cancelled",
+        F.expr("try_divide(arrival_minutes, arrivals) AS avg_arrival_delay"),
+        measures.percent(F.col("on_time_arrivals"), F.col("arrivals")).alias("on_time_pct"),
+    )
+
+
 def monthly_metrics(flights: DataFrame, by_year: bool = False) -> DataFrame:
     """Counts and arrival punctuality per month and airline. Years are merged unless ``by_year``."""
     keys = ("year", *AIRLINE_MONTH) if by_year else AIRLINE_MONTH
-    return (
-        flights.where(all_filled(*keys))
-        .groupBy(*keys)
-        .agg(
-            *_counts(),
-            measures.mean_delay("arrival_delay").alias("avg_arrival_delay"),
-            measures.on_time_percent().alias("on_time_pct"),
-        )
-    )
+    return _monthly(_sums(flights, *keys), *keys)
 
 
-def airport_metrics(flights: DataFrame) -> DataFrame:
-    """Counts and mean departure delay per origin, with its share of all airports' weather minutes."""
+def monthly_metrics_from_sums(sums: DataFrame) -> DataFrame:
+    """`monthly_metrics` from `month_sums`."""
+    return _monthly(_added_up(sums, *AIRLINE_MONTH), *AIRLINE_MONTH)
+
+
+def _by_airport(sums: DataFrame) -> DataFrame:
     airports = checkpoint(
-        flights.groupBy("origin_airport").agg(
-            *_counts("total_departures"),
-            measures.mean_delay("departure_delay").alias("avg_departure_delay"),
-            measures.total_minutes("weather_delay").alias("weather_minutes"),
+        sums.selectExpr(
+            "origin_airport",
+            "total_flights AS total_departures",
+            "total_delayed",
+            "total_cancelled",
+            "try_divide(departure_minutes, departures) AS avg_departure_delay",
+            "weather_minutes",
         )
     )
     # The grand total includes the minutes of rows without an origin, so those are dropped last.
     all_minutes = airports.agg(F.sum("weather_minutes")).scalar()
     share = F.when(all_minutes > 0, F.col("weather_minutes") / all_minutes * 100).otherwise(0.0)
-    return (
-        airports.withColumn("weather_delay_pct", share)
-        .where(all_filled("origin_airport"))
-        .drop("weather_minutes")
-    )
+    return airports.withColumn("weather_delay_pct", share).where(all_filled("origin_airport")).drop("weather_minutes")
+
+
+def airport_metrics(flights: DataFrame) -> DataFrame:
+    """Counts and mean departure delay per origin, with its share of all airports' weather minutes."""
+    return _by_airport(_sums(flights, "origin_airport"))
+
+
+def airport_metrics_from_sums(sums: DataFrame) -> DataFrame:
+    """`airport_metrics` from `month_sums`."""
+    return _by_airport(_added_up(sums, "origin_airport"))

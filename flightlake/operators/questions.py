@@ -58,6 +58,15 @@ def monthly_delays(flights: DataFrame, by_year: bool = False) -> DataFrame:
     )
 
 
+def monthly_delays_from_sums(sums: DataFrame) -> DataFrame:
+    """The same answer as `monthly_delays` from the silver month sums, without scanning any flight."""
+    return sums.where("flown_late > 0").groupBy("month").agg(
+        F.expr("sum(flown_late_minutes) AS sum_departure_delay"),
+        F.expr("sum(flown_late_minutes) / sum(flown_late) AS avg_departure_delay"),
+        F.expr("sum(flown_late) AS count_delay_per_month"),
+    )
+
+
 def weather_airports(flights: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` origins with the most minutes of weather delay, among those that recorded any value."""
     return (
@@ -92,9 +101,9 @@ def monthly_change(flights: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return _month_over_month(of_year.groupBy("year", "month").agg(measures.row_count().alias("total_vuelos")))
 
 
-def monthly_change_from_daily(daily: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """The same answer as `monthly_change` from the silver daily table, without scanning any flight."""
-    of_year = daily.where(F.col("year") == year)
+def monthly_change_from_totals(totals: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The same answer as `monthly_change` from silver's daily table or month sums, without scanning any flight."""
+    of_year = totals.where(F.col("year") == year)
     return _month_over_month(of_year.groupBy("year", "month").agg(F.sum("total_flights").alias("total_vuelos")))
 
 

@@ -12,9 +12,6 @@ from flightlake.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
 
-# By default Spark cuts no file into smaller splits than this.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class Measured(NamedTuple):
     """Checkpointed rows with their number and approximate size in memory."""
@@ -55,20 +52,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side()
 
 
-def spread(rows: DataFrame, *order: str) -> DataFrame:
-    """Give an input of a few megabytes, which Spark reads in one or two tasks, a partition per core.
-
-    With ``order``, neighbouring rows stay together, so a partitioned write yields few files. Large
-    or many files keep the cores busy as they are, and tiny inputs are not worth the shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    if not _MIN_SPLIT_BYTES // 8 < input_bytes < _MIN_SPLIT_BYTES * cores // 2 or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name. A column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

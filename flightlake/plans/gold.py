@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from flightlake import tables
-from flightlake.errors import CheckFailed
 from flightlake.operators.enrich import named_flights
 from flightlake.sources.lake import Lake
 
@@ -19,12 +18,11 @@ def publish_gold(lake: Lake, flights: DataFrame, airlines: DataFrame, airports:
 
 
 def build_gold(lake: Lake) -> None:
-    """Publish gold from the three stored bronze tables.
-
-    An empty one means that a bronze load was interrupted, so the old gold table is left in place.
-    """
-    bronze = {table.name: lake.read(table) for table in (tables.FLIGHTS, tables.AIRLINES, tables.AIRPORTS)}
-    for name, rows in bronze.items():
-        if rows.isEmpty():
-            raise CheckFailed(f"The bronze table {name} is empty.")
-    publish_gold(lake, **bronze)
+    """Publish gold from the three stored bronze tables. With an empty code list, flights keep null names."""
+    publish_gold(lake, *map(lake.read, (tables.FLIGHTS, tables.AIRLINES, tables.AIRPORTS)))
+
+
+def update_gold(lake: Lake, days: DataFrame, airlines: DataFrame, airports: DataFrame) -> None:
+    """Rebuild the partitions of the published gold table in which ``days`` fall, and leave the others alone."""
+    flights = lake.read(tables.FLIGHTS).where(lake.partitions_of(tables.NAMED_FLIGHTS, days))
+    lake.replace_partitions(tables.NAMED_FLIGHTS, named_flights(flights, airlines, airports))

@@ -1,5 +1,11 @@
-"""Applying reports to a loaded lake, at a cost that follows the months they touch rather than its size."""
+"""Taking new files and reports into a published lake, at a cost that follows the change rather than the lake.
 
+Bronze and gold are rewritten only in the partitions that a change touches, and silver is recomputed from
+the touched months. Every step can be repeated, so after a stop the same input is simply offered again.
+"""
+
+import logging
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -11,9 +17,14 @@ from flightlake.concurrency import concurrently
 from flightlake.operators import metrics
 from flightlake.operators.corrections import apply_reports, is_accepted
 from flightlake.operators.sizing import measure
+from flightlake.plans.bronze import append_files
+from flightlake.plans.gold import update_gold
+from flightlake.plans.silver import update_silver
 from flightlake.schemas import DAY
-from flightlake.scratch import checkpoint
-from flightlake.sources.lake import Lake, matching_values
+from flightlake.sources.lake import BY_MONTH, Lake, matching_values
+from flightlake.sources.lines import Lines
+
+log = logging.getLogger(__name__)
 
 
 def merge_reports(lake: Lake, reports: DataFrame) -> None:
@@ -26,24 +37,28 @@ def merge_reports(lake: Lake, reports: DataFrame) -> None:
 
 
 def _merge_accepted(lake: Lake, accepted: DataFrame) -> None:
-    touched = lake.read_or_empty(tables.FLIGHTS).where(tables.FLIGHTS.partitions_of(accepted))
-    lake.replace_partitions(tables.FLIGHTS, apply_reports(touched, accepted))
+    touched = lake.read_or_empty(tables.FLIGHTS).where(lake.partitions_of(tables.FLIGHTS, accepted))
+    merged = apply_reports(touched, accepted).hint("rebalance", *lake.partition_columns(tables.FLIGHTS))
+    lake.replace_partitions(tables.FLIGHTS, merged)
 
 
 def _set_aside(lake: Lake, rejected: DataFrame) -> None:
     known = lake.read_or_empty(tables.REJECTED_REPORTS).select("report_id")
-    lake.append(tables.REJECTED_REPORTS, rejected.distinct().join(known, "report_id", "left_anti"))
+    fresh = measure(rejected.distinct().join(known, "report_id", "left_anti"))
+    if fresh.row_count:
+        log.warning("Set aside %d reports that leave a required column null", fresh.row_count)
+        lake.append(tables.REJECTED_REPORTS, fresh.rows)
 
 
-def merge_backlog(lake: Lake, reports: DataFrame, batches: int = 2) -> None:
-    """Merge a backlog in equal periods of ``received_at``, oldest first, so each step rewrites less."""
+def in_batches(reports: DataFrame, batches: int = 2) -> Iterator[DataFrame]:
+    """A backlog in equal periods of ``received_at``, oldest first, so that each step rewrites less."""
     first, last = reports.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return
     starts = [first + (last - first) * index / batches for index in range(batches)]
     since = [F.expr(f"received_at >= TIMESTAMP_NTZ '{start.isoformat()}'") for start in starts]
     for has_begun, has_ended in pairwise([*since, F.lit(False)]):
-        merge_reports(lake, reports.where(has_begun & ~has_ended))
+        yield reports.where(has_begun & ~has_ended)
 
 
 def refresh_reported_days(lake: Lake, flights: DataFrame, reports: DataFrame) -> DataFrame:
@@ -52,28 +67,27 @@ def refresh_reported_days(lake: Lake, flights: DataFrame, reports: DataFrame) ->
     ``flights`` are the current flights, with the reports applied. Other days stay as they are.
     """
     days = measure(reports.where(is_accepted()).select(*DAY).distinct())
-    of_days = flights.where(tables.FLIGHTS.partitions_of(days.rows)).join(days.join_side(), list(DAY), "left_semi")
+    of_days = flights.where(matching_values(days.rows, BY_MONTH)).join(days.join_side(), list(DAY), "left_semi")
     lake.upsert(tables.DAILY, metrics.daily_metrics(of_days), DAY)
     return days.rows
 
 
-def refresh_reported_months(lake: Lake, flights: DataFrame, reports: DataFrame) -> None:
-    """Recompute the airline metrics of the months with an accepted report.
+def update_layers(lake: Lake, changed: DataFrame) -> None:
+    """Bring silver, and gold if it is published, in line with bronze, where the flights ``changed`` are stored."""
+    days = measure(changed.select(*DAY).distinct())
+    if days.row_count:
+        updates = [partial(update_silver, lake, matching_values(days.rows, BY_MONTH))]
+        if lake.exists(tables.NAMED_FLIGHTS):
+            updates.append(partial(update_gold, lake, days.rows, *map(lake.read, (tables.AIRLINES, tables.AIRPORTS))))
+        concurrently(lake.spark, *updates)
 
-    Months that the stored table lacks are computed too, which repairs an interrupted write.
-    """
-    reported = matching_values(reports.where(is_accepted()), ["month"])
-    kept = checkpoint(lake.read_or_empty(tables.MONTHLY).where(~reported))
-    fresh = metrics.monthly_metrics(flights.where(~matching_values(kept, ["month"])))
-    lake.replace(tables.MONTHLY, kept.unionByName(fresh))
+
+def append_to_lake(lake: Lake, lines: Lines) -> DataFrame:
+    """`append_files` to bronze, and bring the other layers up to date."""
+    return append_files(lake, lines, on_stored=partial(update_layers, lake))
 
 
 def correct_lake(lake: Lake, reports: DataFrame) -> None:
-    """Merge reports into bronze and bring the daily and airline-month metrics up to date."""
+    """Merge reports into bronze, and bring the other layers up to date."""
     merge_reports(lake, reports)
-    flights = lake.read(tables.FLIGHTS)
-    concurrently(
-        lake.spark,
-        partial(refresh_reported_days, lake, flights, reports),
-        partial(refresh_reported_months, lake, flights, reports),
-    )
+    update_layers(lake, reports.where(is_accepted()))

@@ -15,20 +15,24 @@ RESULTS_LAYER = "results"
 
 
 class Question(NamedTuple):
-    """``control_column`` is summed as a checksum by which a recipient can verify the table."""
+    """``control_column`` is summed as a checksum by which a recipient can verify the table.
+
+    ``from_sums`` gives the same answer from silver's month sums.
+    """
 
     answer: Callable[[DataFrame], DataFrame]
     control_column: str
+    from_sums: Callable[[DataFrame], DataFrame] | None = None
 
 
 QUESTIONS = {
     "top_routes": Question(questions.top_routes, "numero_vuelos_por_ruta"),
     "cancellation_rates": Question(questions.cancellation_rates, "avg_cancellations"),
     "cancellation_reasons": Question(questions.cancellation_reasons, "count_cancellation_number"),
-    "monthly_delays": Question(questions.monthly_delays, "sum_departure_delay"),
+    "monthly_delays": Question(questions.monthly_delays, "sum_departure_delay", questions.monthly_delays_from_sums),
     "weather_airports": Question(questions.weather_airports, "sum_weather_delay"),
     "worst_arrivals": Question(questions.worst_arrivals, "arrival_delay"),
-    "monthly_change": Question(questions.monthly_change, "total_vuelos"),
+    "monthly_change": Question(questions.monthly_change, "total_vuelos", questions.monthly_change_from_totals),
     "first_departures": Question(questions.first_departures, "scheduled_departure"),
 }
 
@@ -40,11 +44,17 @@ def publish_result(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     return lake.read(table)
 
 
-def publish_report(lake: Lake, flights: DataFrame, asked: Mapping[str, Question] = QUESTIONS) -> DataFrame:
-    """Store each answer under its question's name. Returns their row counts and control totals."""
+def publish_report(
+    lake: Lake, flights: DataFrame, sums: DataFrame | None = None, asked: Mapping[str, Question] = QUESTIONS
+) -> DataFrame:
+    """Store each answer under its question's name. Returns their row counts and control totals.
+
+    Given the flights' month ``sums``, the monthly questions are answered from those.
+    """
 
     def deliver(name: str, question: Question) -> DataFrame:
-        return publish_result(lake, name, question.answer(flights)).selectExpr(
+        answer = question.from_sums(sums) if question.from_sums and sums is not None else question.answer(flights)
+        return publish_result(lake, name, answer).selectExpr(
             f"'{name}' AS question",
             "count(*) AS row_count",
             f"nvl(sum(double({question.control_column})), 0) AS control_total",

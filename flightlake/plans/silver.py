@@ -1,12 +1,14 @@
-"""The silver job: build the three metric tables, check them, and publish those that pass."""
+"""The silver job: build the three metric tables, check them, and publish those that pass.
+
+Flights are scanned twice: for the daily table, and for the month sums from which the other two follow.
+"""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
 from flightlake import tables
 from flightlake.concurrency import concurrently
@@ -15,17 +17,11 @@ from flightlake.operators import metrics, quality
 from flightlake.operators.sizing import union_all
 from flightlake.schemas import DAY
 from flightlake.scratch import checkpoint
-from flightlake.sources.lake import Lake, Table
+from flightlake.sources.lake import BY_MONTH, Lake, Table
 
 log = logging.getLogger(__name__)
 
 
-class MetricTable(NamedTuple):
-    table: Table
-    build: Callable[[DataFrame], DataFrame]
-    rules: tuple[quality.Rule, ...]
-
-
 def _rules(keys: tuple[str, ...], total: str, own_rule: quality.Rule) -> tuple[quality.Rule, ...]:
     positive = quality.always("flights_positive", total, f"{total} > 0")
     return quality.not_empty(), quality.keys_filled(*keys), positive, own_rule
@@ -33,19 +29,13 @@ def _rules(keys: tuple[str, ...], total: str, own_rule: quality.Rule) -> tuple[q
 
 _CANCELLED_NOT_NEGATIVE = quality.always("cancelled_not_negative", "total_cancelled", "total_cancelled >= 0")
 
-METRIC_TABLES = (
-    MetricTable(tables.DAILY, metrics.daily_metrics, _rules(DAY, "total_flights", _CANCELLED_NOT_NEGATIVE)),
-    MetricTable(
-        tables.MONTHLY,
-        metrics.monthly_metrics,
-        _rules(metrics.AIRLINE_MONTH, "total_flights", quality.percent_in_range("on_time_pct")),
-    ),
-    MetricTable(
-        tables.BY_AIRPORT,
-        metrics.airport_metrics,
-        _rules(("origin_airport",), "total_departures", quality.percent_in_range("weather_delay_pct")),
+RULES = {
+    tables.DAILY.name: _rules(DAY, "total_flights", _CANCELLED_NOT_NEGATIVE),
+    tables.MONTHLY.name: _rules(metrics.AIRLINE_MONTH, "total_flights", quality.percent_in_range("on_time_pct")),
+    tables.BY_AIRPORT.name: _rules(
+        ("origin_airport",), "total_departures", quality.percent_in_range("weather_delay_pct")
     ),
-)
+}
 
 
 @dataclass(frozen=True)
@@ -62,23 +52,52 @@ class Candidate:
         return not self.failures
 
 
-def _prepare(flights: DataFrame, metric: MetricTable) -> Candidate:
-    rows = checkpoint(metric.build(flights))
-    report = quality.check(rows, metric.table.name, metric.rules)
-    return Candidate(metric.table, rows, report, report.where("violations > 0").collect())
+class TablesWithheld(CheckFailed):
+    """Some metric tables failed their checks. ``candidates`` has all three, for a look at the rows."""
+
+    def __init__(self, candidates: list[Candidate]):
+        super().__init__(_describe_failures(candidates))
+        self.candidates = candidates
+
+
+def _describe_failures(candidates: list[Candidate]) -> str:
+    failures = (failure for candidate in candidates for failure in candidate.failures)
+    return "; ".join(f"{row.table_name}: {row.violations} x {row.rule}({row.column_name})" for row in failures)
+
+
+def _checked(table: Table, built: DataFrame) -> Candidate:
+    rows = checkpoint(built)
+    report = quality.check(rows, table.name, RULES[table.name])
+    return Candidate(table, rows, report, report.where("violations > 0").collect())
+
+
+def _checked_from_sums(sums: DataFrame) -> list[Candidate]:
+    return concurrently(
+        sums.sparkSession,
+        lambda: _checked(tables.MONTHLY, metrics.monthly_metrics_from_sums(sums)),
+        lambda: _checked(tables.BY_AIRPORT, metrics.airport_metrics_from_sums(sums)),
+    )
 
 
 def publish_silver(lake: Lake, flights: DataFrame, all_or_nothing: bool = False) -> list[Candidate]:
-    """Replace each metric table that passes its checks. One that fails keeps its old rows.
+    """Replace the month sums, and each metric table that passes its checks. One that fails keeps its old rows.
 
-    With ``all_or_nothing``, any failure holds back all three, so they never mix old and new data.
+    With ``all_or_nothing``, any failure holds back everything, so the tables never mix old and new data.
     """
-    candidates = concurrently(lake.spark, *(partial(_prepare, flights, metric) for metric in METRIC_TABLES))
-    ready = [candidate for candidate in candidates if candidate.passed]
-    if all_or_nothing and len(ready) < len(candidates):
+
+    def from_sums() -> tuple[DataFrame, list[Candidate]]:
+        summed = checkpoint(metrics.month_sums(flights))
+        return summed, _checked_from_sums(summed)
+
+    daily, (sums, others) = concurrently(
+        lake.spark, lambda: _checked(tables.DAILY, metrics.daily_metrics(flights)), from_sums
+    )
+    candidates = [daily, *others]
+    ready = [(tables.MONTH_SUMS, sums), *((one.table, one.rows) for one in candidates if one.passed)]
+    if all_or_nothing and not all(candidate.passed for candidate in candidates):
         ready = []
-    concurrently(lake.spark, *(partial(lake.replace, candidate.table, candidate.rows) for candidate in ready))
-    log.info("Published metric tables: %s", ", ".join(candidate.table.name for candidate in ready) or "none")
+    concurrently(lake.spark, *(partial(lake.replace, table, rows) for table, rows in ready))
+    log.info("Published metric tables: %s", ", ".join(table.name for table, _ in ready) or "none")
     return candidates
 
 
@@ -87,14 +106,40 @@ def check_report(candidates: list[Candidate]) -> DataFrame:
     return union_all(candidate.report for candidate in candidates)
 
 
-def build_silver(lake: Lake, all_or_nothing: bool = False) -> None:
-    """Publish silver from the stored bronze flights, and raise if any check failed."""
+def build_silver(lake: Lake, all_or_nothing: bool = False) -> list[Candidate]:
+    """Publish silver from the stored bronze flights, and raise `TablesWithheld` if any check failed."""
     candidates = publish_silver(lake, lake.read(tables.FLIGHTS), all_or_nothing)
-    failures = [failure for candidate in candidates for failure in candidate.failures]
-    if failures:
-        raise CheckFailed(
-            "; ".join(f"{row.table_name}: {row.violations} x {row.rule}({row.column_name})" for row in failures)
-        )
+    if not all(candidate.passed for candidate in candidates):
+        raise TablesWithheld(candidates)
+    return candidates
+
+
+def update_silver(lake: Lake, months: Column) -> list[Candidate]:
+    """Bring all silver tables in line with bronze, reading only the flights that the filter ``months`` selects.
+
+    A table that was never built is built from all flights. Failed checks are logged but hold nothing back,
+    since bronze has already changed.
+    """
+    flights = lake.read(tables.FLIGHTS)
+
+    def recompute(table: Table, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if lake.exists(table):
+            lake.upsert(table, build(flights.where(months)), BY_MONTH)
+        else:
+            lake.replace(table, build(flights))
+        return lake.read(table)
+
+    def from_sums() -> list[Candidate]:
+        derived = _checked_from_sums(recompute(tables.MONTH_SUMS, metrics.month_sums))
+        concurrently(lake.spark, *(partial(lake.replace, candidate.table, candidate.rows) for candidate in derived))
+        return derived
+
+    daily, others = concurrently(
+        lake.spark, lambda: _checked(tables.DAILY, recompute(tables.DAILY, metrics.daily_metrics)), from_sums
+    )
+    if failures := _describe_failures([daily, *others]):
+        log.warning("Silver checks failed: %s", failures)
+    return [daily, *others]
 
 
 def publish_daily(lake: Lake, flights: DataFrame) -> None:

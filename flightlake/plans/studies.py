@@ -1,31 +1,29 @@
 """The two statistical studies as jobs. Each stores the tables that its charts are drawn from."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from flightlake import tables
 from flightlake.concurrency import concurrently
 from flightlake.models import regression
-from flightlake.models.forecast import by_month, rank_models
-from flightlake.models.series import Timeline, total_series
-from flightlake.operators.metrics import monthly_metrics
-from flightlake.operators.sampling import exact_sample
-from flightlake.plans.report import publish_result
+from flightlake.models.forecast import by_month, not_negative, rank_models
+from flightlake.models.series import Timeline, flight_series, total_series
+from flightlake.operators.metrics import SUM_KEYS, monthly_metrics
+from flightlake.operators.sizing import union_all
+from flightlake.plans.report import QUESTIONS, publish_result
 from flightlake.schemas import DAY, ROUTE
-from flightlake.scratch import checkpoint
 from flightlake.sources.lake import Lake
 
-SAMPLE_SIZE = 500_000
 
-
-def publish_delay_study(lake: Lake, gold: DataFrame, sample_size: int | None = None, seed: int = 0) -> DataFrame:
-    """Fit the delay regression on all gold rows, or on a sample of them, and return its coefficients.
+def publish_delay_study(lake: Lake, gold: DataFrame) -> DataFrame:
+    """Fit the delay regression on all gold rows, and return its coefficients.
 
     Stores the coefficients, each row's prediction and residual, their bins, and their Q-Q table.
     """
-    rows = gold if sample_size is None else checkpoint(exact_sample(gold, sample_size, seed))
-    fit = regression.fit_delay_model(rows)
-    scored = regression.predictions(rows, fit, keep=[*DAY, *ROUTE])
+    fit = regression.fit_delay_model(gold)
+    scored = regression.predictions(gold, fit, keep=[*DAY, *ROUTE])
     results = {
         "delay_coefficients": regression.coefficient_table(lake.spark, fit),
         "delay_predictions": scored,
@@ -36,17 +34,39 @@ def publish_delay_study(lake: Lake, gold: DataFrame, sample_size: int | None = N
     return results["delay_coefficients"]
 
 
-def compare_forecasts(series: DataFrame, timeline: Timeline = Timeline(), level: float = 0.9) -> DataFrame:
-    """Every tuned model's forecast of each packed series, with its test error and whether it is the best."""
+def compare_forecasts(
+    series: DataFrame, timeline: Timeline = Timeline(), level: float = 0.9, clip: bool = False
+) -> DataFrame:
+    """Every tuned model's forecast of each packed series, with its test error and whether it is the best.
+
+    ``clip`` keeps the forecasts of small or shrinking series from falling below 0.
+    """
     keys = [name for name in series.columns if name != "y"]
-    return by_month(rank_models(series, timeline), timeline, level).selectExpr(
+    compared = by_month(rank_models(series, timeline, clip=clip), timeline, level).selectExpr(
         *keys, "model", "ds", "spec", "y", "y_hat", "lo", "hi", "mae", "mae_rank = 1 AS is_best"
     )
+    return not_negative(compared) if clip else compared
 
 
 def demand_forecast(flights: DataFrame, timeline: Timeline = Timeline(), level: float = 0.9) -> DataFrame:
-    """`compare_forecasts` for total monthly flights.
-
-    The series is summed from the airline-month metrics taken per year; the stored table merges years.
-    """
+    """`compare_forecasts` for total monthly flights, where no silver layer has been published."""
     return compare_forecasts(total_series(monthly_metrics(flights, by_year=True), timeline), timeline, level)
+
+
+def lake_forecast(lake: Lake, by: Sequence[str] = (), timeline: Timeline = Timeline()) -> DataFrame:
+    """`compare_forecasts` for the total or per value of ``by``. Bronze is read only for keys that silver lacks."""
+    if not by:
+        return compare_forecasts(total_series(lake.read(tables.MONTH_SUMS), timeline), timeline)
+    table, amount = (tables.MONTH_SUMS, "total_flights") if set(by) <= set(SUM_KEYS) else (tables.FLIGHTS, "1")
+    return compare_forecasts(flight_series(lake.read(table), by, timeline, amount), timeline, clip=True)
+
+
+def publish_silver_report(lake: Lake) -> DataFrame:
+    """Store the two monthly answers and the demand forecast, from silver alone. Returns them by ``question``."""
+    sums = lake.read(tables.MONTH_SUMS)
+    answers = {name: question.from_sums(sums) for name, question in QUESTIONS.items() if question.from_sums}
+    answers["demand_forecast"] = lake_forecast(lake)
+    stored = concurrently(lake.spark, *(partial(publish_result, lake, *answer) for answer in answers.items()))
+    marked = (rows.selectExpr(f"'{name}' AS question", "*") for name, rows in zip(answers, stored, strict=True))
+    keys = "question, month, model, ds"
+    return union_all(marked).selectExpr(*keys.split(", "), f"* EXCEPT ({keys}, unique_id)")

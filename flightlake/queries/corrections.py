@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake import schemas, tables
+from flightlake.functions import measures
 from flightlake.operators.corrections import apply_reports
-from flightlake.plans.bronze import load_typed_flights
-from flightlake.plans.incremental import merge_backlog, refresh_reported_days
-from flightlake.plans.silver import publish_daily
+from flightlake.operators.sizing import union_all
+from flightlake.plans.bronze import load_typed_bronze, load_typed_flights
+from flightlake.plans.gold import build_gold
+from flightlake.plans.incremental import append_to_lake, correct_lake, in_batches, merge_reports, refresh_reported_days
+from flightlake.plans.silver import publish_daily, update_silver
+from flightlake.queries import shared_sql
 from flightlake.queries.shared_sql import CLEAN, FLIGHT_COLUMNS, FLIGHT_KEY, REPORTS, WINNERS, daily_of
-from flightlake.sources.datasets import read_dataset, read_flights, stream_dataset
+from flightlake.sources.datasets import read_dataset, read_flights, read_star, stream_dataset
 from flightlake.sources.lake import Lake
 from flightlake.streaming.metrics import maintain_airport_windows
 
@@ -18,7 +22,8 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights, merge all reports into them batch by batch, and return the final table."""
     lake = Lake.scratch(spark)
     load_typed_flights(lake, read_flights(spark, data_dir))
-    merge_backlog(lake, read_dataset(spark, data_dir, "flight_reports"))
+    for batch in in_batches(read_dataset(spark, data_dir, "flight_reports")):
+        merge_reports(lake, batch)
     return lake.read(tables.FLIGHTS).select(*schemas.FLIGHT_COLUMNS, "report_id")
 
 
@@ -48,6 +53,65 @@ FROM ({daily_of("corrected")}) daily
 LEFT JOIN (SELECT DISTINCT year, month, day, true AS reported FROM winners) USING (year, month, day)"""
 
 
+_GOLD_GROUP = ("year", "month", "airline_name", "origin_airport")
+_CAUGHT_UP_COLUMNS = (
+    "table_name",
+    *schemas.DAY,
+    "airline",
+    "airline_name",
+    "origin_airport",
+    "total_flights",
+    "total_delayed",
+    "total_cancelled",
+    "avg_departure_delay",
+    "avg_arrival_delay",
+    "on_time_pct",
+    "weather_delay_pct",
+)
+
+
+def lake_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a lake, append the sound files and merge the reports. Returns stored silver and a summary of gold."""
+    lake = Lake.scratch(spark)
+    load_typed_bronze(lake, *read_star(spark, data_dir))
+    update_silver(lake, F.lit(True))
+    build_gold(lake)
+    append_to_lake(lake, read_dataset(spark, data_dir, "flight_lines"))
+    for batch in in_batches(read_dataset(spark, data_dir, "flight_reports")):
+        correct_lake(lake, batch)
+
+    stored = {table.name: lake.read(table) for table in (tables.DAILY, tables.MONTHLY, tables.BY_AIRPORT)}
+    stored[tables.NAMED_FLIGHTS.name] = lake.read(tables.NAMED_FLIGHTS).groupBy(*_GOLD_GROUP).agg(
+        measures.row_count().alias("total_flights"),
+        measures.delayed_count().alias("total_delayed"),
+        measures.cancelled_sum().alias("total_cancelled"),
+        measures.mean_delay("departure_delay").alias("avg_departure_delay"),
+        measures.mean_delay("arrival_delay").alias("avg_arrival_delay"),
+    )
+    return union_all(
+        rows.withColumnRenamed("total_departures", "total_flights").withColumn("table_name", F.lit(name))
+        for name, rows in stored.items()
+    ).select(*_CAUGHT_UP_COLUMNS)
+
+
+LAKE_CATCH_UP_SQL = f"""
+WITH {CLEAN}, {WINNERS}, {shared_sql.FLIGHT_FILES},
+appended AS (SELECT {FLIGHT_COLUMNS} FROM clean UNION ALL SELECT {FLIGHT_COLUMNS} FROM csv_sound),
+bronze AS (
+    SELECT {FLIGHT_COLUMNS} FROM winners
+    UNION ALL SELECT {FLIGHT_COLUMNS} FROM appended ANTI JOIN winners USING ({FLIGHT_KEY}))
+SELECT {", ".join(_CAUGHT_UP_COLUMNS)} FROM (
+    SELECT 'flights_daily' AS table_name, * FROM ({daily_of("bronze")})
+    UNION ALL BY NAME SELECT 'flights_monthly' AS table_name, * FROM ({shared_sql.monthly_of("bronze")})
+    UNION ALL BY NAME SELECT 'flights_by_airport' AS table_name, *, total_departures AS total_flights
+                      FROM ({shared_sql.by_airport_of("bronze")})
+    UNION ALL BY NAME
+    SELECT 'vuelos_analitica' AS table_name, {", ".join(_GOLD_GROUP)}, count(*) AS total_flights,
+           count(*) FILTER (departure_delay > 0) AS total_delayed, sum(cancelled)::BIGINT AS total_cancelled,
+           avg(departure_delay) AS avg_departure_delay, avg(arrival_delay) AS avg_arrival_delay
+    FROM ({shared_sql.gold_of("bronze")}) GROUP BY ALL)"""
+
+
 def stream_airport_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into per-airport counts over sliding one-hour periods, and return the stored table."""
     lake = Lake.scratch(spark)

@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake import tables
 from flightlake.models import regression, risk, robust
 from flightlake.plans.gold import publish_gold
-from flightlake.plans.studies import SAMPLE_SIZE, publish_delay_study
+from flightlake.plans.studies import publish_delay_study
 from flightlake.queries.shared_sql import CLEAN
 from flightlake.schemas import FLIGHT_KEY
 from flightlake.sources.datasets import read_flights, read_star
 from flightlake.sources.lake import Lake
 
 
-def delay_regression(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, run the delay study on all its rows, and return the coefficients with their intervals."""
     lake = Lake.scratch(spark)
     publish_gold(lake, *read_star(spark, data_dir))
-    return publish_delay_study(lake, lake.read(tables.NAMED_FLIGHTS), sample_size)
-
-
-def delay_regression_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same study on a uniform sample of half a million gold rows, small enough to chart point by point."""
-    return delay_regression(spark, data_dir, SAMPLE_SIZE)
+    return publish_delay_study(lake, lake.read(tables.NAMED_FLIGHTS))
 
 
 def delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.models.backtest import backtest
 from flightlake.models.daily import forecast_daily_departures
-from flightlake.models.forecast import forecast, rank_models
+from flightlake.models.forecast import forecast, forecast_with_shared_season, rank_models
 from flightlake.models.series import Timeline, flight_series, hierarchy_series, pack_months
 from flightlake.plans import studies
 from flightlake.schemas import ROUTE
@@ -40,15 +40,16 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison of forecasts for each airline."""
-    return studies.compare_forecasts(flight_series(read_flights(spark, data_dir), ["airline"]))
+    """The same comparison of forecasts for each airline, none of them below 0."""
+    return studies.compare_forecasts(flight_series(read_flights(spark, data_dir), ["airline"]), clip=True)
 
 
 def seasonal_airport_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every origin's departures in each month of 2016, from two full years, with its season if it has one."""
+    """Every origin's departures in each month of 2016, from two full years, with the network's season and its own."""
     timeline = Timeline(datetime.date(2014, 1, 1), train_months=24, test_months=0, horizon=12)
     series = flight_series(read_flights(spark, data_dir), ["origin_airport"], timeline)
-    return forecast(series, "ets", timeline).select("origin_airport", "ds", "spec", "y_hat", "lo", "hi")
+    forecasts = forecast_with_shared_season(series, "ets", timeline)
+    return forecasts.select("origin_airport", "ds", "spec", "y_hat", "lo", "hi")
 
 
 def forecast_mean_bands(spark: SparkSession, data_dir: str) -> DataFrame:

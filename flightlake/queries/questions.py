@@ -87,7 +87,7 @@ def monthly_change_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same change, answered from the published daily table instead of the flights."""
     lake = Lake.scratch(spark)
     publish_daily(lake, read_flights(spark, data_dir))
-    return questions.monthly_change_from_daily(lake.read(tables.DAILY))
+    return questions.monthly_change_from_totals(lake.read(tables.DAILY))
 
 
 MONTHLY_CHANGE_SQL = """

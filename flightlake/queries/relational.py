@@ -1,7 +1,5 @@
 """Flights in a relational database: the one that the caller passes or configures, or else an embedded one."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators.constraints import AIRLINES, AIRPORTS, FLIGHTS, Relation
@@ -12,8 +10,6 @@ from flightlake.sources.datasets import read_dataset, read_flights
 from flightlake.sources.deliveries import Delivery
 from flightlake.sources.jdbc import Database
 
-log = logging.getLogger(__name__)
-
 JDBC_URL_SETTING = "spark.flightlake.jdbc.url"
 
 
@@ -78,12 +74,11 @@ RELATIONAL_DRY_RUN_SQL = f"WITH {_CHECKED} " + " UNION ALL ".join(
 
 
 def relational_query_read(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Copy flights and airlines into the database, let it join them, and read the whole result back."""
+    """Copy flights and airlines into the database, let it join them, show five rows and read the whole result back."""
     database = database or _default_database(spark)
     relational.copy_unchecked(database, read_flights(spark, data_dir), read_dataset(spark, data_dir, "airlines"))
-    for row in relational.preview(database).collect():
-        log.info("Preview: %s", row)
-    return relational.flights_with_airline_names(database)
+    relational.preview(database, prefix=relational.UNCHECKED).show()
+    return relational.flights_with_airline_names(database, relational.UNCHECKED)
 
 
 NAMED_FLIGHTS_WITHOUT_IDS_SQL = f"""

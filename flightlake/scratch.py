@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.errors import LakeError
 from flightlake.sources.filesystem import Location
 
+_temporary: ContextVar[Location | None] = ContextVar("temporary_scratch", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -28,13 +31,13 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """A path in the shared folder that nothing else uses."""
-    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    return (_temporary.get() or shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def work_folder(spark: SparkSession) -> Iterator[Location]:
-    """A new folder for one job's staging data, removed when the job ends."""
-    folder = new_folder(spark, "work")
+def work_folder(spark: SparkSession, inside: Location | None = None) -> Iterator[Location]:
+    """A new folder for one job's staging data, by default in the shared folder. It is removed when the job ends."""
+    folder = (inside or shared_folder(spark)) / f"work-{uuid.uuid4().hex}"
     try:
         yield folder
     finally:
@@ -42,8 +45,21 @@ def work_folder(spark: SparkSession) -> Iterator[Location]:
         store.delete(path, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Location]:
+    """A `work_folder` that also takes every `checkpoint` and `new_folder` of the block, so that none outlives it."""
+    with work_folder(spark) as work:
+        token = _temporary.set(work)
+        try:
+            yield work
+        finally:
+            _temporary.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
+    if work := _temporary.get():
+        return stage(rows, work)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

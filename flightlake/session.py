@@ -1,28 +1,42 @@
-"""The Spark session of the command line. The library itself works with any session it is given."""
+"""The Spark session of the command line, and settings that last for one job. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Used only where the cluster's own configuration says nothing.
-DEFAULTS = {
-    # Timestamps carry no zone, and UTC has no hour that a clock change skips.
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every report id they have seen, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Spark reads this one only as it starts. Without it, checkpoints stay for ever.
+_CLEAN_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session as it is, or else a new one with ``settings`` and the defaults above."""
+    """The running session as it is, or else a new one with ``settings``."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
-        if not configured.contains(name):
-            spark.conf.set(name, value)
+    spark = SparkSession.builder.appName(app_name).config(map={**_CLEAN_CHECKPOINTS, **(settings or {})}).getOrCreate()
+    # Timestamps carry no zone, and UTC has no hour that a clock change skips.
+    if not spark.sparkContext.getConf().contains(_TIME_ZONE_SETTING):
+        spark.conf.set(_TIME_ZONE_SETTING, "UTC")
     return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` within the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaulting(spark: SparkSession, settings: Mapping[str, str | int]):
+    """Like `overriding`, but only for those settings that the caller has not chosen."""
+    return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})

@@ -1,10 +1,22 @@
 """Path operations on any storage that Spark can open: local, HDFS or an object store."""
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """``name`` is the path from the folder that was listed."""
+
+    name: str
+    uri: str
+    size: int
+    modified: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A path or URI, resolved through the session's Hadoop configuration."""
@@ -25,18 +37,36 @@ class Location:
         entries = store.listStatus(path) if store.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> Iterator[StoredFile]:
+        """Every file below this folder, also those that Spark's own listing hides."""
+        store, path = self.resolve()
+        folders = [("", path)] if store.exists(path) else []
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in store.listStatus(folder):
+                uri = entry.getPath().toString()
+                name = prefix + uri.rpartition("/")[2]
+                if entry.isDirectory():
+                    folders.append((f"{name}/", entry.getPath()))
+                else:
+                    yield StoredFile(name, uri, entry.getLen(), entry.getModificationTime())
+
     def fingerprint(self) -> str:
         """A digest of the names, sizes and times of all files below this location. No content is read."""
-        if not self.exists():
-            return "absent"
-        files = self.spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
-        count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{count}:{digest}"
-
-    def depth(self) -> int:
-        """How many folders lie between the root of the storage and the entries of this one."""
-        store, path = self.resolve()
-        return store.makeQualified(path).depth()
+        return hashlib.sha256(repr(sorted(self.files())).encode()).hexdigest()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a path in the same storage that is not in use yet."""
+        (store, path), (_, new_path) = self.resolve(), target.resolve()
+        store.mkdirs(new_path.getParent())
+        if store.exists(new_path) or not store.rename(path, new_path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    def copy_to(self, target: "Location") -> None:
+        context = self.spark.sparkContext
+        tools = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil")
+        if not tools.copy(*self.resolve(), *target.resolve(), False, context._jsc.hadoopConfiguration()):
+            raise OSError(f"Could not copy {self.uri} to {target.uri}")
 
     def absolute(self) -> "Location":
         """The fully qualified form. The catalog would resolve a relative path against its warehouse."""

@@ -2,6 +2,7 @@
 
 import re
 import threading
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -13,11 +14,12 @@ from pyspark.sql.types import StructType
 from flightlake import schemas
 from flightlake.errors import LakeError, MissingInput
 from flightlake.operators.sizing import measure, union_all
-from flightlake.scratch import new_folder
+from flightlake.scratch import new_folder, work_folder
 from flightlake.sources.filesystem import Location
 from flightlake.sources.literals import small_frame
 
 DEFAULT_NAMESPACE = "flights"
+BY_MONTH = ("year", "month")
 
 
 def _require_plain_names(*names: str) -> None:
@@ -46,10 +48,6 @@ class Table:
             *(f"cast({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes this table to the partitions in which ``rows`` fall."""
-        return matching_values(rows, self.partition_by)
-
 
 def matching_values(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A literal filter for the combinations of partition values in ``rows``: one term per partition."""
@@ -63,12 +61,18 @@ def matching_values(rows: DataFrame, columns: Sequence[str]) -> Column:
 
 
 class Lake:
-    """Tables at ``<root>/<namespace>/<layer>/<table>``, named ``<namespace>_<layer>.<table>``."""
+    """Tables at ``<root>/<namespace>/<layer>/<table>``, named ``<namespace>_<layer>.<table>``.
+
+    With ``by_day``, tables that are declared `BY_MONTH` are created with a folder per day, so that a
+    correction rewrites one day. That suits a lake whose days fill files of their own. Later sessions
+    find this layout by themselves.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, by_day: bool = False):
         _require_plain_names(namespace)
         self.spark = spark
         self.namespace = namespace
+        self.by_day = by_day
         self.root = Location(spark, str(root)).absolute() / namespace
         self._creating_database = threading.Lock()
 
@@ -86,22 +90,59 @@ class Lake:
     def location(self, table: Table) -> Location:
         return self.root / table.layer / table.name
 
+    def _next_version(self, table: Table) -> Location:
+        return self.root / "incoming" / f"{table.layer}.{table.name}"
+
+    def _readable(self, table: Table) -> Location | None:
+        """The table's folder, unless a `replace` stopped when its new version was complete but not yet in place."""
+        return next((folder for folder in (self._next_version(table), self.location(table)) if folder.exists()), None)
+
     def exists(self, table: Table) -> bool:
-        return self.location(table).exists()
+        return self._readable(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows. They are read by location, so jobs in separate sessions need no metastore."""
-        if not self.exists(table):
+        if not (folder := self._readable(table)):
             raise MissingInput(f"Table {table.name} has not been loaded: {self.location(table).uri}")
-        stored = self.spark.read.schema(table.schema).parquet(self.location(table).uri)
+        stored = self.spark.read.schema(table.schema).parquet(folder.uri)
         return stored.selectExpr(*(f"`{name}`" for name in table.schema.names))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else small_frame(self.spark, [], table.schema)
 
+    def partition_columns(self, table: Table, anew: bool = False) -> tuple[str, ...]:
+        """The columns by which the stored table is partitioned, or would be if it were written ``anew``."""
+        if table.partition_by != BY_MONTH:
+            return table.partition_by
+        folder, depth = self._readable(table) or self.location(table), 0
+        while names := [name for name in folder.folder_names() if "=" in name]:
+            folder, depth = folder / names[0], depth + 1
+        return schemas.DAY if depth == len(schemas.DAY) or self.by_day and (anew or not depth) else BY_MONTH
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> Column:
+        """A filter for the table's partitions in which ``rows`` fall."""
+        return matching_values(rows, self.partition_columns(table))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. No old partition stays."""
-        self._write(table, rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows``, which may read this table, the whole table. If the write fails, the old rows stay.
+
+        The new version is written beside the table and then takes its place. The old one is kept under
+        ``<root>/<namespace>/history``, from where it can be restored, for as long as the lake's owner wants.
+        """
+        self._finish_replacement(table)
+        with work_folder(self.spark, self.root / "incoming") as draft:
+            table.conform(rows).write.partitionBy(*self.partition_columns(table, anew=True)).parquet(draft.uri)
+            draft.move_to(self._next_version(table))
+        self._finish_replacement(table)
+        self.register(table)
+
+    def _finish_replacement(self, table: Table) -> None:
+        current, following = self.location(table), self._next_version(table)
+        if following.exists():
+            if current.exists():
+                version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+                current.move_to(self.root / "history" / table.layer / table.name / version)
+            following.move_to(current)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others.
@@ -116,16 +157,17 @@ class Lake:
         """Store ``rows`` in place of those with the same key, rewriting only the partitions they touch."""
         fresh = measure(rows)
         if fresh.row_count:
-            stored = self.read_or_empty(table).where(table.partitions_of(fresh.rows))
-            kept = stored.join(fresh.join_side(), list(key), "left_anti")
-            self.replace_partitions(table, kept.unionByName(fresh.rows).hint("rebalance", *table.partition_by))
+            stored = self.read_or_empty(table).where(self.partitions_of(table, fresh.rows))
+            merged = stored.join(fresh.join_side(), list(key), "left_anti").unionByName(fresh.rows)
+            self.replace_partitions(table, merged.hint("rebalance", *self.partition_columns(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, "append")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = table.conform(rows).write.mode(mode).options(**options).partitionBy(*table.partition_by)
-        writer.parquet(self.location(table).uri)
+        writer = table.conform(rows).write.mode(mode).options(**options).partitionBy(*self.partition_columns(table))
+        writer.parquet((self._readable(table) or self.location(table)).uri)
+        self._finish_replacement(table)
         self.register(table)
 
     def register(self, table: Table, folder: str | None = None) -> None:
@@ -142,10 +184,11 @@ class Lake:
                 raise LakeError(f"{name} exists and is not an external table, so it is left alone.")
             self.spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        partitions = self.partition_columns(table) if folder is None else table.partition_by
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         path = location.uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
-        if table.partition_by:
+        if partitions:
             catalog.recoverPartitions(name)
 
     def register_layer(self, layer: str, declared: Iterable[Table]) -> None:

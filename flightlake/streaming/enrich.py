@@ -7,7 +7,7 @@ from flightlake import tables
 from flightlake.operators.corrections import is_accepted
 from flightlake.operators.enrich import named_flights
 from flightlake.sources.lake import Lake
-from flightlake.streaming.runs import resumable, state_stores
+from flightlake.streaming.runs import large_state, resumable
 
 
 def enrich_reports(
@@ -22,7 +22,7 @@ def enrich_reports(
     needed = [name for name in reports.columns if name in ("airline", *table.schema.names)]
     distinct = reports.where(is_accepted()).select(*needed).dropDuplicates(["report_id"])
     named = named_flights(distinct, airlines, airports, keep=["report_id"])
-    with state_stores(reports.sparkSession):
+    with large_state(reports.sparkSession):
         query = resumable(named, lake, "named_reports", every).start(lake.location(table).uri, format="parquet")
     lake.register(table)
     return query

@@ -1,19 +1,43 @@
 """Flight CSV files ingested into bronze as they land."""
 
+import re
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlake import tables
 from flightlake.concurrency import concurrently
 from flightlake.operators.csv_records import FLIGHTS_CSV
-from flightlake.plans.bronze import append_once, ledger_entries, not_yet_loaded, sort_records
-from flightlake.scratch import work_folder
-from flightlake.sources.deliveries import number_lines, scan_flight_files
-from flightlake.sources.filesystem import Location
+from flightlake.plans.bronze import append_once, ledger_entries, not_yet_loaded, sort_records, stored_from
+from flightlake.plans.incremental import update_layers
+from flightlake.scratch import temporary_scratch
+from flightlake.sources.deliveries import read_flight_lines
 from flightlake.sources.lake import Lake
-from flightlake.streaming.runs import file_source, resumable
+from flightlake.sources.lines import steady_splits
+from flightlake.streaming.runs import each_batch, file_source, resumable
+
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Spark's file source announces nothing at or below such a name.
+_UNANNOUNCED = re.compile(r"(^|/)[_.]")
+
+
+def _ingest(lake: Lake, landing_folder: str, announced: Collection[str]) -> None:
+    """Store the files of which a piece is ``announced``, or never would be, unless they are loaded already."""
+    landed = read_flight_lines(lake.spark, landing_folder)
+    due = [one for one in landed.pieces if one.uri in announced or one.is_hidden or _UNANNOUNCED.search(one.file_name)]
+    if not due or not (fresh := not_yet_loaded(lake, landed.named(*(one.file_name for one in due)))).pieces:
+        return
+    with steady_splits(lake.spark), temporary_scratch(lake.spark) as work:
+        good, faulty, audited = sort_records(fresh, FLIGHTS_CSV, work)
+        concurrently(
+            lake.spark,
+            partial(append_once, lake, tables.FLIGHTS, good, audited.files),
+            partial(append_once, lake, tables.QUARANTINE, faulty, audited.files),
+        )
+        if lake.exists(tables.MONTH_SUMS) or lake.exists(tables.NAMED_FLIGHTS):
+            update_layers(lake, stored_from(lake, tables.FLIGHTS, audited.files))
+        lake.append(tables.LOADED_FILES, ledger_entries(audited, "good_records > 0"))
 
 
 def ingest_flight_files(
@@ -21,22 +45,13 @@ def ingest_flight_files(
 ) -> StreamingQuery:
     """Append each landed file's good records to bronze flights, and its faulty ones to quarantine.
 
-    Files must appear whole, for instance by a rename. A batch that is replayed after a failure adds
-    only the lines that are not stored yet, so every record is stored exactly once. With
-    ``files_per_batch`` a file in pieces stops the stream, as its pieces could fall in different batches.
+    Silver and gold follow if they are published. A file, or a folder of pieces, must appear whole, for
+    instance by a rename from a name that ends in ``.tmp``. A batch that is replayed after a failure adds only
+    the lines that are not stored yet, so every record is stored exactly once. Files whose names start with
+    ``_`` or ``.`` set off no batch, and are taken at the start and with the next batch.
     """
-    spark, folder = lake.spark, Location(lake.spark, str(landing_folder))
-
-    def ingest(scanned: DataFrame, _batch_id: int) -> None:
-        lines = not_yet_loaded(lake, number_lines(scanned, folder, allow_pieces=files_per_batch is None))
-        with work_folder(spark) as work:
-            good, faulty, audited = sort_records(lines, FLIGHTS_CSV, work)
-            concurrently(
-                spark,
-                partial(append_once, lake, tables.FLIGHTS, good, audited.files),
-                partial(append_once, lake, tables.QUARANTINE, faulty, audited.files),
-            )
-        lake.append(tables.LOADED_FILES, ledger_entries(audited, "good_records > 0"))
-
-    text = scan_flight_files(file_source(spark, files_per_batch), folder)
-    return resumable(text, lake, "ingest_flight_files", every).foreachBatch(ingest).start()
+    _ingest(lake, landing_folder, announced=())
+    source = file_source(lake.spark, files_per_batch)
+    paths = source.load(str(landing_folder), "binaryFile", _LISTING, recursiveFileLookup=True).select("path")
+    writer = resumable(paths, lake, "ingest_flight_files", every)
+    return each_batch(writer, lambda batch: _ingest(lake, landing_folder, {row.path for row in batch.collect()}))

@@ -1,5 +1,7 @@
 """Silver tables kept current from streams. There is no watermark: no row is ever too late to count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,35 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlake import tables
 from flightlake.functions import measures
 from flightlake.operators.metrics import daily_metrics
-from flightlake.plans.incremental import merge_reports, refresh_reported_months
-from flightlake.scratch import checkpoint
+from flightlake.plans.incremental import correct_lake
+from flightlake.schemas import DAY
 from flightlake.sources.lake import Lake
-from flightlake.streaming.runs import resumable, state_stores
+from flightlake.streaming.runs import each_batch, large_state, resumable, small_state
 
 
 def maintain_daily_metrics(lake: Lake, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the daily table equal to the metrics of all streamed flights. The state is one row per day."""
-
-    def publish(days: DataFrame, _batch_id: int) -> None:
-        lake.replace(tables.DAILY, checkpoint(days).hint("rebalance", "month"))
+    """Keep ``streamed_daily`` equal to the daily metrics of all streamed flights. The state is one row per day.
 
-    writer = resumable(daily_metrics(flights), lake, "daily_metrics", every)
-    with state_stores(flights.sparkSession, at_most=4):
-        return writer.outputMode("complete").foreachBatch(publish).start()
+    These flights do not enter bronze, so the daily table that is built from bronze is left alone.
+    """
+    writer = resumable(daily_metrics(flights), lake, "streamed_daily", every).outputMode("update")
+    with small_state(flights.sparkSession):
+        return each_batch(writer, partial(lake.upsert, tables.STREAMED_DAILY, key=DAY))
 
 
 def maintain_monthly_metrics(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the airline-month table current while newer reports replace older ones.
+    """Keep the airline-month table, and the rest of the lake, current while newer reports replace older ones.
 
     A streaming aggregate cannot take a value back. So the winning reports are kept in bronze
     flights, and each batch recomputes the months it touched from there.
     """
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_reports(lake, batch)
-        refresh_reported_months(lake, lake.read(tables.FLIGHTS), batch)
-
-    return resumable(reports, lake, "monthly_metrics", every).foreachBatch(apply).start()
+    return each_batch(resumable(reports, lake, "monthly_metrics", every), partial(correct_lake, lake))
 
 
 def airport_windows(
@@ -63,10 +59,10 @@ def airport_windows(
 def maintain_airport_windows(lake: Lake, reports: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table of `airport_windows` current. A batch rewrites only the months whose periods changed."""
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         dated = changed.withColumn("window_month", F.expr("year(window_start) * 100 + month(window_start)"))
         lake.upsert(tables.AIRPORT_WINDOWS, dated, ["origin_airport", "window_start"])
 
     writer = resumable(airport_windows(reports), lake, "airport_windows", every)
-    with state_stores(reports.sparkSession):
-        return writer.outputMode("update").foreachBatch(store).start()
+    with large_state(reports.sparkSession):
+        return each_batch(writer.outputMode("update"), store)

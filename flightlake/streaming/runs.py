@@ -1,16 +1,21 @@
 """What the streaming jobs share: typed file sources, checkpoint locations, triggers and state layout."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flightlake.scratch import is_single_process
+from flightlake.scratch import temporary_scratch
+from flightlake.session import defaulting, overriding
 from flightlake.sources.lake import Lake
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_ROCKS_DB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_source(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -36,17 +41,21 @@ def resumable(rows: DataFrame, lake: Lake, job: str, every: str | None) -> DataS
     return rows.writeStream.option("checkpointLocation", progress.uri).trigger(**trigger)
 
 
-@contextmanager
-def state_stores(spark: SparkSession, at_most: int | None = None) -> Iterator[None]:
-    """Limit the state stores of a stream that is started in this block.
+def each_batch(writer: DataStreamWriter, process: Callable[[DataFrame], object]) -> StreamingQuery:
+    """Start a stream that hands each batch to ``process``. What that checkpoints is removed with the batch."""
 
-    A stream keeps one store per shuffle partition for life, and each commits files in every batch.
-    More than ``at_most``, or than the cores of a single-machine session, would only add to that cost.
-    """
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    cores = spark.sparkContext.defaultParallelism if is_single_process(spark) else None
-    spark.conf.set(_PARTITIONS_SETTING, min(limit for limit in (int(configured), at_most, cores) if limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            process(batch)
+
+    return writer.foreachBatch(run).start()
+
+
+def small_state(spark: SparkSession):
+    """A block in which to start a stream with a few thousand keys. Each further store would only add files."""
+    return overriding(spark, {"spark.sql.shuffle.partitions": 4})
+
+
+def large_state(spark: SparkSession):
+    """A block in which to start a stream whose state outgrows the heap: RocksDB, unless the caller chose a store."""
+    return defaulting(spark, _ROCKS_DB)

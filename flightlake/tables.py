@@ -2,7 +2,7 @@
 
 from flightlake import schemas
 from flightlake.schemas import BIGINT, DOUBLE, FLOAT, SMALLINT, STRING, TIMESTAMP, TINYINT, struct
-from flightlake.sources.lake import Table
+from flightlake.sources.lake import BY_MONTH, Table
 
 # Bronze: validated, typed copies of what was delivered.
 
@@ -14,7 +14,7 @@ FLIGHTS = Table(
     "bronze",
     "flights",
     struct(schemas.FLIGHTS, file_name=STRING, line_no=BIGINT, report_id=BIGINT, issued_at=TIMESTAMP),
-    partition_by=("year", "month"),
+    partition_by=BY_MONTH,
 )
 
 NUMBERED_FLIGHTS = Table(
@@ -23,6 +23,8 @@ NUMBERED_FLIGHTS = Table(
 
 LOADED_FILES = Table("bronze", "loaded_files", struct(file_name=STRING, rows_added=BIGINT))
 
+REFUSED_FILES = Table("bronze", "refused_files", struct(file_name=STRING, reason=STRING))
+
 QUARANTINE = Table(
     "bronze",
     "quarantine",
@@ -31,6 +33,27 @@ QUARANTINE = Table(
 
 REJECTED_REPORTS = Table("bronze", "rejected_reports", schemas.REPORTS)
 
+LIST_CHANGES = Table(
+    "bronze",
+    "list_changes",
+    struct(
+        list_name=STRING,
+        iata_code=STRING,
+        change=STRING,
+        old_listings=BIGINT,
+        new_listings=BIGINT,
+        flights_affected=BIGINT,
+        gold_rows_before=BIGINT,
+        gold_rows_after=BIGINT,
+    ),
+)
+
+REPAIRED_FLIGHTS = Table("bronze", "repaired_flights", schemas.FLIGHTS, partition_by=BY_MONTH)
+
+AIRPORT_REPAIRS = Table("bronze", "airport_repairs", struct(value=STRING, replacement=STRING))
+
+UNRESOLVED_AIRPORTS = Table("bronze", "unresolved_airports", struct(number=STRING, total_flights=BIGINT))
+
 # Silver: punctuality metrics.
 
 _COUNTS = {"total_delayed": BIGINT, "total_cancelled": BIGINT}
@@ -75,6 +98,32 @@ BY_AIRPORT = Table(
     ),
 )
 
+# Sums that can be added up further. The monthly and airport metrics, questions and forecasts follow from them.
+MONTH_SUMS = Table(
+    "silver",
+    "month_sums",
+    struct(
+        year=SMALLINT,
+        month=TINYINT,
+        airline=STRING,
+        origin_airport=STRING,
+        total_flights=BIGINT,
+        **_COUNTS,
+        departures=BIGINT,
+        departure_minutes=DOUBLE,
+        arrivals=BIGINT,
+        arrival_minutes=DOUBLE,
+        on_time_arrivals=BIGINT,
+        flown_late=BIGINT,
+        flown_late_minutes=DOUBLE,
+        weather_minutes=DOUBLE,
+    ),
+    partition_by=("year",),
+)
+
+# The daily metrics of the flights that a stream has seen, which need not be those of bronze.
+STREAMED_DAILY = Table("silver", "streamed_daily", DAILY.schema, DAILY.partition_by)
+
 AIRPORT_WINDOWS = Table(
     "silver",
     "airport_windows",
@@ -114,6 +163,7 @@ NAMED_FLIGHTS = Table(
         distance=FLOAT,
         **dict.fromkeys(schemas.DELAY_CAUSES, FLOAT),
     ),
+    partition_by=BY_MONTH,
 )
 
 NAMED_REPORTS = Table("gold", "named_reports", struct(struct(report_id=BIGINT), NAMED_FLIGHTS.schema))
@@ -124,11 +174,18 @@ ALL = (
     FLIGHTS,
     NUMBERED_FLIGHTS,
     LOADED_FILES,
+    REFUSED_FILES,
     QUARANTINE,
     REJECTED_REPORTS,
+    LIST_CHANGES,
+    REPAIRED_FLIGHTS,
+    AIRPORT_REPAIRS,
+    UNRESOLVED_AIRPORTS,
     DAILY,
     MONTHLY,
     BY_AIRPORT,
+    MONTH_SUMS,
+    STREAMED_DAILY,
     AIRPORT_WINDOWS,
     NAMED_FLIGHTS,
     NAMED_REPORTS,

@@ -1,9 +1,12 @@
 import pytest
 
 from flightlake import schemas, tables
-from flightlake.operators.metrics import daily_metrics, monthly_metrics
-from flightlake.plans import incremental, silver
-from tests.samples import NAN, bag, file_states, flight, frame, report
+from flightlake.operators.enrich import named_flights
+from flightlake.operators.metrics import airport_metrics, daily_metrics, monthly_metrics
+from flightlake.plans import bronze, gold, incremental, silver
+from flightlake.sources.lake import Lake
+from flightlake.streaming.ingest import ingest_flight_files
+from tests.samples import HEADER, NAN, bag, file_states, flight, frame, lines_frame, record, report, write_files
 
 STORED = [flight(), flight(), flight(flight_number=2), flight(flight_number=2), flight(day=9), flight(month=8)]
 
@@ -32,15 +35,33 @@ def test_the_order_of_batches_and_repeats_make_no_difference(spark, lake, order)
     assert bag(lake.read(tables.REJECTED_REPORTS), "report_id") == {5: 1}
 
 
-def test_corrected_metrics_equal_a_rebuild_and_other_months_keep_their_files(spark, lake):
-    lake.replace(tables.FLIGHTS, frame(spark, STORED))
-    silver.build_silver(lake)
-    august = [lake.location(tables.FLIGHTS) / "year=2015/month=8", lake.location(tables.DAILY) / "month=8"]
-    before = list(map(file_states, august))
+@pytest.mark.parametrize(("by_day", "untouched"), [(False, "month=8"), (True, "month=1/day=9")])
+def test_all_layers_equal_a_rebuild_and_other_partitions_keep_their_files(spark, lake, tmp_path, by_day, untouched):
+    airlines = frame(spark, [{"iata_code": "AA", "airline": "Alpha"}], schemas.AIRLINES)
+    lists = airlines, frame(spark, [], schemas.AIRPORTS)
+    creator = Lake(spark, tmp_path / "lake", lake.namespace, by_day)
+    bronze.load_typed_bronze(creator, frame(spark, STORED), *lists)
+    silver.build_silver(creator)
+    gold.build_gold(creator)
+    folders = [lake.location(table) / f"year=2015/{untouched}" for table in (tables.FLIGHTS, tables.NAMED_FLIGHTS)]
+    folders.append(lake.location(tables.DAILY) / "month=8")
+    before = list(map(file_states, folders))
+
+    def assert_layers_follow(n_flights):
+        flights = lake.read(tables.FLIGHTS)
+        assert flights.count() == n_flights
+        assert bag(lake.read(tables.DAILY)) == bag(daily_metrics(flights))
+        assert bag(lake.read(tables.MONTHLY)) == bag(monthly_metrics(flights))
+        assert bag(lake.read(tables.BY_AIRPORT)) == bag(airport_metrics(flights))
+        assert bag(lake.read(tables.NAMED_FLIGHTS)) == bag(named_flights(flights, *lists))
 
+    late = [HEADER, record(), record(month=5, origin_airport="JFK", weather_delay=4)]
+    for _ in range(2):
+        incremental.append_to_lake(lake, lines_frame(spark, {"late.csv": late}))
+    assert_layers_follow(8)
     for batch in (BATCHES[0], BATCHES[2], BATCHES[0], [REJECTED]):
         incremental.correct_lake(lake, frame(spark, batch, schemas.REPORTS))
-
-    assert bag(lake.read(tables.DAILY)) == bag(daily_metrics(lake.read(tables.FLIGHTS)))
-    assert bag(lake.read(tables.MONTHLY)) == bag(monthly_metrics(lake.read(tables.FLIGHTS)))
-    assert list(map(file_states, august)) == before
+    assert_layers_follow(7)
+    ingest_flight_files(lake, write_files(tmp_path / "landing", {"landed.csv": late[::2]})).awaitTermination()
+    assert_layers_follow(8)
+    assert list(map(file_states, folders)) == before

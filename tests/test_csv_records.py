@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.errors import MissingInput
-from flightlake.operators.csv_records import CsvFiles, CsvLayout
-from flightlake.sources.deliveries import Delivery, read_flight_lines, scan_text
-from tests.samples import bag, line_rows, lines_frame, write_files
+from flightlake.operators import sizing
+from flightlake.operators.csv_records import FLIGHTS_CSV, CsvFiles, CsvLayout
+from flightlake.sources import lines
+from flightlake.sources.deliveries import Delivery, read_flight_lines
+from tests.samples import bag, line_rows, lines_frame, odd_flight_files, write_files
 
 LAYOUT = CsvLayout(
     schemas.struct(
@@ -110,18 +113,38 @@ def test_a_byte_order_mark_counts_only_at_the_start_of_a_file(spark):
     assert bag(records, "file_name", "fault", "code") == expected
 
 
+def numbered(source: lines.StoredLines):
+    return source.survey().lines(sizing.measure(source.names()))
+
+
+def test_stored_files_read_like_rows_and_their_text_is_never_shuffled(spark, tmp_path, settings, monkeypatch, capsys):
+    mark = "\N{BYTE ORDER MARK}"
+    files = odd_flight_files() | {"marks.csv": [mark, mark, "x"], "late mark.csv": ["", mark]}
+    expected = bag(CsvFiles.open(lines_frame(spark, files), FLIGHTS_CSV).audit())
+    settings({sizing.BROADCAST_LIMIT_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lines, "SPLITS_PER_LOT", 6)
+
+    stored = CsvFiles.open(read_flight_lines(spark, write_files(tmp_path, files)), FLIGHTS_CSV)
+
+    assert [lot.splits.count() for lot in stored.text.lots] == [6, 5]
+    assert bag(stored.audit()) == expected
+    stored.records().explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any(re.search(r"\b(line|text|value)#", columns) for columns in exchanged)
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "100"})
     text = [f"line {number}\rstill the same\r" if number % 7 else "" for number in range(1500)]
     whole = {"big 100%+é.csv": text, "small.csv": text[:3], "tiny.csv": text[:2]}
-    pieces = {"pieces.csv/part-0": text[:400], "pieces.csv/part-1": text[400:]}
+    pieces = {"pieces.csv.parts/0": text[:400], "pieces.csv.parts/1": text[400:]}
     folder = write_files(tmp_path / "in box", whole | pieces | {"airlines.csv": ["not a flight file"]})
 
-    assert scan_text(spark.read, folder).agg(F.count_distinct("split")).first()[0] > 5
-    lines = read_flight_lines(spark, folder)
-    assert bag(lines) == {tuple(row.values()): 1 for row in line_rows(whole | {"pieces.csv": text})}
+    assert lines.scan_text(spark, [folder]).agg(F.count_distinct("split")).first()[0] > 5
+    source = read_flight_lines(spark, folder)
+    assert bag(numbered(source)) == {tuple(row.values()): 1 for row in line_rows(whole | {"pieces.csv": text})}
 
-    opened = CsvFiles.open(lines, LAYOUT)
+    opened = CsvFiles.open(source, LAYOUT)
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
     with pytest.raises(PySparkException, match="changed while they were being read"):
         opened.audit().collect()
@@ -129,9 +152,9 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
 
 def test_a_large_compressed_file_is_shared_out(spark, tmp_path):
     (tmp_path / "big.csv.gz").write_bytes(gzip.compress("".join(f"{n}\n" for n in range(1, 600_001)).encode(), 1))
-    lines = read_flight_lines(spark, tmp_path)
-    assert lines.where("line_no = line AND file_name = 'big.csv.gz'").count() == 600_000
-    assert lines.rdd.getNumPartitions() > 1
+    rows = numbered(read_flight_lines(spark, tmp_path))
+    assert rows.where("line_no = line AND file_name = 'big.csv.gz'").count() == 600_000
+    assert rows.rdd.getNumPartitions() > 1
 
 
 def test_the_quick_check_takes_exactly_the_integers_that_fit(spark):

@@ -7,11 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flightlake.models.daily import forecast_daily_departures
 from flightlake.models.forecast import TUNED_MODELS, forecast
 from flightlake.models.series import Timeline, flight_series, hierarchy_series, pack_long_series
 from flightlake.models.tuning.arima import fit_arima
 from flightlake.models.tuning.seasons import fit_with_season
-from flightlake.plans.studies import demand_forecast
+from flightlake.operators import questions
+from flightlake.plans.silver import publish_silver
+from flightlake.plans.studies import demand_forecast, lake_forecast, publish_silver_report
 from flightlake.queries import forecasts as queries
 from flightlake.schemas import ROUTE
 from flightlake.sources.datasets import read_flights
@@ -232,7 +235,34 @@ def test_each_airline_is_forecast_from_its_own_series(spark, odd_dir):
     assert len(found) == 27 * len(series)
     for (airline, model), rows in found.groupby(["airline", "model"]):
         alone = TUNED_MODELS[model].fit(series[airline,][None, :9], 9)
-        assert_band(rows, alone["y_hat"][0], Z * alone["sigma"][0])
+        y_hat, reach = alone["y_hat"][0], Z * alone["sigma"][0]
+        expected = np.maximum(np.c_[y_hat, y_hat - reach, y_hat + reach], 0)
+        np.testing.assert_allclose(rows[["y_hat", "lo", "hi"]], expected, rtol=1e-6, atol=1e-6)
+        np.testing.assert_allclose(rows.mae, (rows.y - rows.y_hat).abs().mean())
+
+
+def test_the_silver_report_gives_the_same_answers_without_any_flight(spark, lake, odd_dir):
+    flights = read_flights(spark, odd_dir)
+    publish_silver(lake, flights)
+    found = publish_silver_report(lake)
+    direct = {
+        "monthly_delays": questions.monthly_delays(flights),
+        "monthly_change": questions.monthly_change(flights),
+        "demand_forecast": demand_forecast(flights).drop("unique_id"),
+    }
+    for name, expected in direct.items():
+        assert bag(found.where(found.question == name), *expected.columns) == bag(expected)
+    assert bag(lake_forecast(lake, ["airline"])) == bag(queries.airline_demand_forecast(spark, odd_dir))
+
+
+def test_small_airports_get_the_season_of_the_held_out_year(spark, data_dir):
+    found = queries.seasonal_airport_forecast(spark, data_dir).toPandas()
+    actual = spark.read.parquet(f"{data_dir}/flights_2016.parquet").groupBy("month").count().orderBy("month").toPandas()
+    by_month = found.pivot(index="ds", columns="origin_airport", values="y_hat")
+    largest = by_month[by_month.sum().nlargest(20).index]
+    assert (found[["y_hat", "lo", "hi"]] >= 0).all(axis=None)
+    assert (largest.iloc[6] > largest.iloc[1]).sum() >= 18 and largest.LAX.iloc[6] > largest.LAX.iloc[1]
+    assert np.corrcoef(by_month.sum(axis=1), actual["count"])[0, 1] > 0.8
 
 
 def test_series_from_other_tools_can_be_packed(spark, odd_dir):
@@ -267,3 +297,11 @@ def test_daily_forecast_holds_up_against_weekday_means(spark, data_dir):
     assert np.sqrt(np.square(found.y - found.y_hat).mean()) <= 1.02 * baseline_error
     assert found.y.between(found.lo, found.hi).mean() >= 0.85
     assert (found.hi - found.lo).mean() <= 4 * baseline_error
+
+
+def test_the_oldest_training_day_moves_the_daily_forecast(spark):
+    def total_forecast(old_flights):
+        flights = frame(spark, [flight(month=9), *[flight(year=2014)] * old_flights])
+        return forecast_daily_departures(flights).toPandas().y_hat.sum()
+
+    assert total_forecast(5) > total_forecast(0)

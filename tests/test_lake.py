@@ -4,6 +4,7 @@ from pyspark.errors import PySparkException
 from flightlake import schemas, tables
 from flightlake.errors import LakeError, MissingInput
 from flightlake.operators.audits import month_totals
+from flightlake.sources.filesystem import Location
 from flightlake.sources.lake import Lake, Table
 from tests.samples import bag, file_states, flight, frame
 
@@ -55,6 +56,41 @@ def test_a_failed_task_leaves_replaced_partitions_as_they_were(spark, lake):
     assert bag(lake.read(BY_MONTH), "airline") == {"AA": 1}
 
 
+@pytest.mark.parametrize("table", [tables.FLIGHTS, tables.MONTHLY, tables.NAMED_FLIGHTS], ids=lambda table: table.name)
+def test_a_write_that_fails_midway_leaves_the_old_table(spark, lake, table):
+    lake.replace(table, flights_in(spark, 1, 2))
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id = 8, raise_error('made-up failure'), 3) AS month")
+    with pytest.raises(PySparkException):
+        lake.replace(table, failing)
+    assert bag(lake.read(table), "month") == bag(spark.table(lake.name(table)), "month") == {1: 1, 2: 1}
+
+
+def test_a_replacement_may_read_the_table_and_keeps_its_old_version(spark, lake):
+    lake.replace(BY_MONTH, flights_in(spark, 1, 2))
+    lake.replace(BY_MONTH, lake.read(BY_MONTH).where("month = 2"))
+    assert bag(lake.read(BY_MONTH), "month") == {2: 1}
+    history = lake.root / "history/bronze/flights"
+    (version,) = history.folder_names()
+    assert bag(spark.read.parquet((history / version).uri), "month") == {1: 1, 2: 1}
+
+
+def test_a_stop_between_the_moves_of_a_replacement_loses_nothing(spark, lake, monkeypatch):
+    lake.replace(BY_MONTH, flights_in(spark, 1))
+    move = Location.move_to
+
+    def stopping(self, target):
+        if target == lake.location(BY_MONTH):
+            raise OSError("made-up failure")
+        move(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", stopping)
+        lake.replace(BY_MONTH, flights_in(spark, 2))
+    assert bag(lake.read(BY_MONTH), "month") == {2: 1}
+    lake.append(BY_MONTH, flights_in(spark, 3))
+    assert bag(spark.table(lake.name(BY_MONTH)), "month") == {2: 1, 3: 1}
+
+
 def test_registering_a_folder_keeps_types_and_files(spark, lake, tmp_path):
     folder = tmp_path / "someone's export"
     flights_in(spark, 1, 1, 7, distance=100).write.partitionBy("month").parquet(str(folder))

@@ -4,10 +4,14 @@ import gzip
 import logging
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from flightlake import tables
+from flightlake import schemas, tables
 from flightlake.errors import CheckFailed, MissingInput
 from flightlake.plans import bronze, gold, refresh, silver
+from flightlake.sources import lines
+from flightlake.sources.deliveries import read_flight_lines
 from flightlake.sources.lake import Lake
 from tests.samples import HEADER, bag, file_states, flight, frame, lines_frame, record, write_delivery
 
@@ -30,8 +34,48 @@ def stop_before_writing(monkeypatch, method, stop_table):
     monkeypatch.setattr(Lake, method, stopping)
 
 
+def stop_while_writing(monkeypatch, stop_table):
+    write = Lake.replace
+
+    def stopping(self, table, rows):
+        if table is stop_table:
+            rows = rows.withColumn("month", F.expr("if(month = 2, raise_error('made-up stop'), month)"))
+        write(self, table, rows)
+
+    monkeypatch.setattr(Lake, "replace", stopping)
+
+
+def test_files_in_subfolders_or_with_odd_names_are_loaded_and_appended(spark, lake, tmp_path):
+    backwards = schemas.FLIGHT_COLUMNS[::-1]
+    first = dict.fromkeys(["2015/jan.csv", "_b.csv", "year=x/.c.csv", "_late/d[1]*{2}.csv"], GOOD[:2])
+    later = {"2015/feb.csv": [",".join(backwards), record(backwards, month=2)], "2015/_e.csv": GOOD[:2]}
+    markers = {"_SUCCESS": [], "2015/mar.csv.tmp": GOOD, "_temporary/0/part": GOOD}
+    bronze.load_bronze_folder(lake, write_delivery(tmp_path / "csv", first | markers))
+    assert bag(lake.read(tables.FLIGHTS), "file_name") == dict.fromkeys(first, 1)
+
+    bronze.append_files(lake, read_flight_lines(spark, write_delivery(tmp_path / "csv", later | {"_f.csv": FAULTY})))
+    assert bag(lake.read(tables.FLIGHTS), "file_name") == dict.fromkeys(first | later, 1)
+    assert bag(lake.read(tables.REFUSED_FILES)) == {("_f.csv", "1 of 2 records with missing_value"): 1}
+
+
+@pytest.mark.parametrize("others", [{}, {"faulty.csv": FAULTY}], ids=["plain", "mixed"])
+def test_flight_text_is_read_twice(spark, lake, tmp_path, monkeypatch, others):
+    files, lines_read, scan = {"good.csv": GOOD} | others, spark.sparkContext.accumulator(0), lines.scan_text
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(lines, "scan_text", lambda *args: (text := scan(*args)).mapInArrow(counting, text.schema))
+    bronze.load_flights_folder(lake, write_delivery(tmp_path / "csv", files))
+    assert lake.read(tables.FLIGHTS).count() == 3
+    assert lines_read.value == 2 * sum(map(len, files.values()))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_bronze_takes_sound_files_and_names_the_refused_ones(spark, lake, tmp_path, caplog):
-    files = {"good.csv": GOOD, "faulty.csv": FAULTY, "bare.csv": [HEADER]}
+    files = {"good.csv": GOOD, "faulty.csv": FAULTY, "bare.csv": [HEADER], "nothing.csv": []}
     folder = write_delivery(tmp_path / "csv", files)
     (tmp_path / "csv" / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(month=4)}".encode()))
 
@@ -41,6 +85,7 @@ def test_bronze_takes_sound_files_and_names_the_refused_ones(spark, lake, tmp_pa
     assert loaded == [("airlines", 2, 2), ("airports", 2, 7), ("flights", 4, 31)]
     assert "faulty.csv: 1 of 2 records with missing_value" in caplog.text
     assert "bare.csv: no records" in caplog.text
+    assert bag(lake.read(tables.REFUSED_FILES), "file_name") == {"faulty.csv": 1, "bare.csv": 1, "nothing.csv": 1}
     assert bag(spark.table(lake.name(tables.FLIGHTS)), "month") == {1: 2, 2: 1, 4: 1}
     assert bag(spark.table(lake.name(tables.AIRLINES))) == {("AA", "Añil Air, Ltd."): 1, ("BB", "Bravo"): 1}
     assert bag(spark.table(lake.name(tables.AIRPORTS)), "longitude") == {-118.4: 1, None: 1}
@@ -63,9 +108,8 @@ def test_bronze_writes_nothing_from_a_bad_delivery(lake, tmp_path, files, error,
 
 
 def test_bronze_and_quarantine_together_hold_every_record_once(spark, lake):
-    lines = lines_frame(spark, {"good.csv": GOOD, "faulty.csv": FAULTY})
     for _ in range(2):
-        bronze.load_with_quarantine(lake, lines)
+        bronze.load_with_quarantine(lake, lines_frame(spark, {"good.csv": GOOD, "faulty.csv": FAULTY}))
         assert bag(lake.read(tables.FLIGHTS), "month") == {1: 2, 2: 1, 3: 1}
         assert bag(lake.read(tables.QUARANTINE)) == {("faulty.csv", 3, "missing_value", "origin_airport", FAULTY[2]): 1}
 
@@ -106,20 +150,20 @@ def test_each_silver_rule_catches_its_fault(spark, lake):
     assert failed_rules([]) == {"not_empty": 3}
     uncounted = [flight(flight_number=None, cancelled=-1)]
     assert failed_rules(uncounted) == {"flights_positive": 3, "cancelled_not_negative": 1}
-    assert not lake.root.exists()
+    assert not any(map(lake.exists, (tables.DAILY, tables.MONTHLY, tables.BY_AIRPORT)))
     negative_weather = [flight(weather_delay=9), flight(origin_airport="JFK", weather_delay=-1)]
     assert failed_rules(negative_weather) == {"percent_in_range": 1}
 
 
-@pytest.mark.parametrize("stop_table", [tables.FLIGHTS, tables.MONTHLY], ids=lambda table: table.name)
+@pytest.mark.parametrize("stop_table", [tables.FLIGHTS, tables.MONTHLY, tables.NAMED_FLIGHTS], ids=lambda one: one.name)
 def test_a_stopped_refresh_is_simply_run_again(spark, lake, tmp_path, monkeypatch, stop_table):
     old_flights = frame(spark, [flight(month=9)])
     lake.replace(tables.FLIGHTS, old_flights)
     silver.publish_silver(lake, old_flights)
     folder = write_delivery(tmp_path / "csv", {"good.csv": GOOD, "faulty.csv": FAULTY})
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_writing(patch, "replace", stop_table)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up stop"):
+        stop_while_writing(patch, stop_table)
         refresh.full_refresh(lake, folder)
 
     assert set(refresh.full_refresh(lake, folder).collect()) == {
@@ -160,9 +204,11 @@ def test_a_refresh_stops_at_the_layer_that_fails(lake, tmp_path):
     assert not lake.exists(tables.NAMED_FLIGHTS)
 
 
-def test_gold_is_not_built_from_half_loaded_bronze(spark, lake):
+def test_gold_needs_all_of_bronze_but_takes_empty_code_lists(spark, lake):
     lake.replace(tables.FLIGHTS, frame(spark, [flight()]))
+    with pytest.raises(MissingInput, match="airlines"):
+        gold.build_gold(lake)
     for table in (tables.AIRLINES, tables.AIRPORTS):
         lake.replace(table, frame(spark, [], table.schema))
-    with pytest.raises(CheckFailed, match="airlines is empty"):
-        gold.build_gold(lake)
+    gold.build_gold(lake)
+    assert bag(lake.read(tables.NAMED_FLIGHTS), "origin_airport", "airline_name") == {("LAX", None): 1}

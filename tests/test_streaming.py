@@ -3,16 +3,17 @@
 import datetime
 from pathlib import Path
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
 from flightlake import schemas, tables
+from flightlake.plans.silver import publish_daily
+from flightlake.scratch import shared_folder
 from flightlake.streaming.enrich import enrich_reports
 from flightlake.streaming.ingest import ingest_flight_files
 from flightlake.streaming.metrics import maintain_airport_windows, maintain_daily_metrics, maintain_monthly_metrics
-from flightlake.streaming.runs import parquet_stream
+from flightlake.streaming.runs import large_state, parquet_stream
 from tests.samples import HEADER, NAN, NOON, bag, flight, frame, record, report, write_files, write_parquet
 
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 REPORT_WAVES = [
     [report(1, issued=0, arrival_delay=50), report(2, issued=45, departure_delay=8), report(9, day=None)],
     [
@@ -31,6 +32,12 @@ def forget_last_commit(lake):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def assert_state_is_in_rocks_db(lake):
+    (offsets,) = Path(lake.root.uri.removeprefix("file:")).glob("checkpoints/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert lake.spark.conf.get(STORE_SETTING, None) is None
+
+
 def run_in_waves(spark, lake, landing, waves, schema, start):
     for number, rows in enumerate(waves):
         if number:
@@ -54,22 +61,40 @@ def test_each_record_is_ingested_exactly_once(lake, tmp_path):
     assert quarantined == {("a.csv", 4, "malformed"): 1, ("b.csv", 4, "malformed"): 1}
 
 
-def test_a_file_in_pieces_is_never_cut_across_batches(lake, tmp_path):
-    pieces = {"a.csv/0": [HEADER, record()], "a.csv/1": [record()], "airlines.csv/0": ["IATA_CODE,AIRLINE", "AA,Alpha"]}
-    landing = write_files(tmp_path / "landing", pieces)
-    ingest_flight_files(lake, landing).awaitTermination()
-    assert bag(lake.read(tables.FLIGHTS), "file_name", "line_no") == {("a.csv", 2): 1, ("a.csv", 3): 1}
-    assert lake.read(tables.QUARANTINE).isEmpty()
+def test_no_file_is_lost_for_its_name_or_place_and_pieces_stay_together(lake, tmp_path):
+    backwards, one = schemas.FLIGHT_COLUMNS[::-1], [HEADER, record()]
+    landing = write_files(tmp_path / "landing", {"2015/jan.csv": one, "a.csv.parts/0": one, "a.csv.parts/1": one[1:]})
+    ingest_flight_files(lake, landing, files_per_batch=1).awaitTermination()
+    later = {"2015/feb %.csv": [",".join(backwards), record(backwards, month=2)], "_b.csv": one, "_late/c.csv": one}
+    ingest_flight_files(lake, write_files(tmp_path / "landing", later)).awaitTermination()
 
-    write_files(tmp_path / "landing", {"b.csv/0": [HEADER, record()], "b.csv/1": [record()]})
-    with pytest.raises(StreamingQueryException, match="Not a whole file"):
-        ingest_flight_files(lake, landing, files_per_batch=1).awaitTermination()
+    expected = {(name, 2): 1 for name in ("2015/jan.csv", "a.csv", *later)} | {("a.csv", 3): 1}
+    assert bag(lake.read(tables.FLIGHTS), "file_name", "line_no") == expected
+    assert lake.read(tables.QUARANTINE).isEmpty()
 
 
 def test_daily_metrics_count_late_rows_and_none_twice(spark, lake, tmp_path):
+    publish_daily(lake, frame(spark, [flight(month=7)]))
     waves = [[flight(departure_delay=10), flight(month=12)], [flight(departure_delay=20), flight(cancelled=1)]]
     run_in_waves(spark, lake, tmp_path / "landing", waves, schemas.FLIGHTS, maintain_daily_metrics)
-    assert bag(lake.read(tables.DAILY)) == {(2015, 1, 1, 3, 2, 1, 15, 0): 1, (2015, 12, 1, 1, 0, 0, 0, 0): 1}
+    streamed = bag(lake.read(tables.STREAMED_DAILY))
+    assert streamed == {(2015, 1, 1, 3, 2, 1, 15, 0): 1, (2015, 12, 1, 1, 0, 0, 0, 0): 1}
+    assert bag(lake.read(tables.DAILY), "month") == {7: 1}
+
+
+def test_batches_leave_no_checkpoints_behind(spark, lake, tmp_path):
+    for day in range(1, 11):
+        write_parquet(tmp_path / "landing" / f"{day}.parquet", [flight(day=day)], schemas.FLIGHTS)
+    before = shared_folder(spark).folder_names()
+    maintain_daily_metrics(lake, parquet_stream(spark, tmp_path / "landing", schemas.FLIGHTS, 1)).awaitTermination()
+    assert lake.read(tables.STREAMED_DAILY).count() == 10
+    assert shared_folder(spark).folder_names() == before
+
+
+def test_a_state_store_that_the_caller_chose_is_kept(spark, settings):
+    settings({STORE_SETTING: "made.up.Provider"})
+    with large_state(spark):
+        assert spark.conf.get(STORE_SETTING) == "made.up.Provider"
 
 
 def test_a_replaced_or_outdated_report_leaves_no_trace(spark, lake, tmp_path):
@@ -88,11 +113,13 @@ def test_reports_are_named_once_however_often_they_arrive(spark, lake, tmp_path)
     run_in_waves(spark, lake, tmp_path / "landing", REPORT_WAVES, schemas.REPORTS, start)
     named = bag(spark.table(lake.name(tables.NAMED_REPORTS)), "report_id", "airline_name")
     assert named == {(1, "Alpha"): 1, (2, "Alpha"): 1, (3, "Alpha"): 1, (4, None): 1}
+    assert_state_is_in_rocks_db(lake)
 
 
 def test_windows_are_updated_by_late_reports(spark, lake, tmp_path, settings):
     settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     run_in_waves(spark, lake, tmp_path / "landing", REPORT_WAVES, schemas.REPORTS, maintain_airport_windows)
+    assert_state_is_in_rocks_db(lake)
     stored = lake.read(tables.AIRPORT_WINDOWS).drop("window_month").collect()
     assert sorted((row[0], (row[1] - NOON) / datetime.timedelta(minutes=1), *row[2:]) for row in stored) == [
         ("JFK", -1470, 1, 0, 0, 0, 0),
