@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake import schemas, tables
 from flightlake.errors import LakeError
-from flightlake.models.series import Timeline, flight_series
+from flightlake.models.series import Timeline
 from flightlake.operators import csv_reports
 from flightlake.operators.csv_records import FLIGHTS_CSV, CsvFiles
-from flightlake.plans import analyses, bronze, gold, incremental, refresh, relational, report, silver, studies
-from flightlake.scratch import checkpoint
+from flightlake.plans import analyses, bronze, codes, gold, incremental, refresh, relational, report, silver, studies
 from flightlake.session import get_session
 from flightlake.sources.deliveries import Delivery, read_flight_lines
 from flightlake.sources.jdbc import Database
 from flightlake.sources.lake import DEFAULT_NAMESPACE, Lake
+from flightlake.sources.lines import steady_splits
 from flightlake.streaming import enrich, ingest, metrics
 from flightlake.streaming.runs import parquet_stream
 
@@ -38,12 +38,11 @@ _INSPECTIONS = {
 _ARGUMENTS = {
     "--root": {"required": True, "help": "storage root of the lake: any path or URI that Spark can write"},
     "--namespace": {"default": DEFAULT_NAMESPACE, "help": "prefix of the database names (default: %(default)s)"},
+    "--daily-partitions": {"action": "store_true", "help": "create bronze and gold with a folder per day, not month"},
     "--csv-folder": {"required": True, "help": "folder with airlines.csv, airports.csv and the flight files"},
     "--all-or-nothing": {"action": "store_true", "help": "publish no metric table unless all pass"},
     "--reports": {"required": True, "help": "Parquet files with late flights and corrections"},
     "--layer": {"choices": LAYERS, "default": "gold", "help": "(default: %(default)s)"},
-    "--sample-size": {"type": int, "help": "fit on a uniform sample of this many rows instead of all"},
-    "--seed": {"type": int, "default": 0, "help": "which sample to draw"},
     "--by": {"nargs": "+", "metavar": "COLUMN", "help": "one series per value of these columns, not the total"},
     "--start": {"type": datetime.date.fromisoformat, "default": Timeline.start, "help": "first training day"},
     "--train-months": {"type": int, "default": Timeline.train_months},
@@ -64,7 +63,7 @@ _ARGUMENTS = {
     "csv_file": {},
     "statement": {"help": "SQL text"},
 }
-_LAKE = ("--root", "--namespace")
+_LAKE = ("--root", "--namespace", "--daily-partitions")
 _DATABASE = ("--url", "--jdbc-options")
 _STREAM = (*_LAKE, "--landing", "--every", "--files-per-batch")
 
@@ -81,7 +80,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.root, args.namespace)
+    return Lake(spark, args.root, args.namespace, args.daily_partitions)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
@@ -130,8 +129,8 @@ def _refresh_daily(spark: SparkSession, args: Namespace) -> None:
 
 @_command("append", *_LAKE, "--csv-folder")
 def _append(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the sound flight files that bronze doesn't hold yet."""
-    return bronze.append_files(_lake(spark, args), read_flight_lines(spark, args.csv_folder))
+    """Add the sound flight files that bronze doesn't hold yet, and bring silver and gold up to date."""
+    return incremental.append_to_lake(_lake(spark, args), read_flight_lines(spark, args.csv_folder))
 
 
 @_command("quarantine", *_LAKE, "--csv-folder")
@@ -162,15 +161,36 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("correct", *_LAKE, "--reports")
 def _correct(spark: SparkSession, args: Namespace) -> None:
-    """Merge reports into bronze, and recompute the days and months that they touch."""
+    """Merge reports into bronze, and bring silver and gold up to date."""
     incremental.correct_lake(_lake(spark, args), spark.read.schema(schemas.REPORTS).parquet(args.reports))
 
 
+@_command("roll-out-lists", *_LAKE, "--csv-folder")
+def _roll_out_lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a new edition of airlines.csv and airports.csv into bronze and gold, and show the changed codes."""
+    return codes.roll_out_lists(_lake(spark, args), Delivery.from_folder(spark, args.csv_folder))
+
+
+@_command("repair-airports", *_LAKE)
+def _repair_airports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a copy of the flights with misspelt and numbered airports repaired, and show the replacements."""
+    lake = _lake(spark, args)
+    codes.repair_airports(lake, lake.read(tables.FLIGHTS))
+    return lake.read(tables.AIRPORT_REPAIRS)
+
+
+@_command("silver-report", *_LAKE)
+def _silver_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the two monthly questions and forecast demand from silver alone, and store the answers."""
+    return studies.publish_silver_report(_lake(spark, args))
+
+
 @_command("report", *_LAKE)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer the eight standard questions and store the answers."""
+    """Answer the eight standard questions and store the answers. The monthly ones come from silver, if built."""
     lake = _lake(spark, args)
-    return report.publish_report(lake, lake.read(tables.FLIGHTS))
+    sums = lake.read(tables.MONTH_SUMS) if lake.exists(tables.MONTH_SUMS) else None
+    return report.publish_report(lake, lake.read(tables.FLIGHTS), sums)
 
 
 @_command("analyze", "analysis", *_LAKE, "--set")
@@ -179,11 +199,11 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     return analyses.publish_analysis(_lake(spark, args), args.analysis, **dict(map(_parameter, args.set)))
 
 
-@_command("regression", *_LAKE, "--sample-size", "--seed")
+@_command("regression", *_LAKE)
 def _regression(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the delay regression on gold, and store its coefficients and diagnostics."""
     lake = _lake(spark, args)
-    return studies.publish_delay_study(lake, lake.read(tables.NAMED_FLIGHTS), args.sample_size, args.seed)
+    return studies.publish_delay_study(lake, lake.read(tables.NAMED_FLIGHTS))
 
 
 @_command("forecast", *_LAKE, "--by", "--start", "--train-months", "--test-months", "--horizon")
@@ -191,10 +211,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast monthly flights with three tuned models, and store the comparison."""
     lake = _lake(spark, args)
     timeline = Timeline(args.start, args.train_months, args.test_months, args.horizon)
-    if args.by:
-        forecasts = studies.compare_forecasts(flight_series(lake.read(tables.FLIGHTS), args.by, timeline), timeline)
-    else:
-        forecasts = studies.demand_forecast(lake.read(tables.FLIGHTS), timeline)
+    forecasts = studies.lake_forecast(lake, args.by or (), timeline)
     return report.publish_result(lake, "_".join(["demand_forecast", *(args.by or [])]), forecasts)
 
 
@@ -205,8 +222,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     for layer in LAYERS:
         lake.register_layer(layer, tables.ALL)
     answer = lake.sql(args.statement, args.layer)
-    # The checkpoint lets a statement read the very table that it replaces.
-    return report.publish_result(lake, args.save_as, checkpoint(answer)) if args.save_as else answer
+    return report.publish_result(lake, args.save_as, answer) if args.save_as else answer
 
 
 @_command("counts", *_LAKE, "--layer")
@@ -225,9 +241,11 @@ def _database_check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("database-load", *_DATABASE, "--csv-folder", "--row-limit")
 def _database_load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy a delivery into a relational database, and show the records that were set aside."""
-    delivery = Delivery.from_folder(spark, args.csv_folder)
-    return relational.load_database(_database(spark, args), delivery, args.row_limit).set_aside
+    """Copy a delivery into a relational database. Shows five of its flights, and the records that were set aside."""
+    database = _database(spark, args)
+    load = relational.load_database(database, Delivery.from_folder(spark, args.csv_folder), args.row_limit)
+    relational.preview(database).show()
+    return load.set_aside
 
 
 @_command("database-query", "statement", *_DATABASE, "--split-by")
@@ -239,7 +257,7 @@ def _database_query(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("database-report", *_LAKE, *_DATABASE)
 def _database_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the eight standard questions from the relational copy, and store the answers in the lake."""
-    return report.publish_report(_lake(spark, args), checkpoint(relational.read_flights(_database(spark, args))))
+    return report.publish_report(_lake(spark, args), relational.read_flights(_database(spark, args)))
 
 
 @_command("stream-ingest", *_STREAM)
@@ -295,11 +313,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = get_session(f"flightlake {args.command}")
     try:
-        result = args.run(get_session(f"flightlake {args.command}"), args)
+        with steady_splits(spark):
+            if (result := args.run(spark, args)) is not None:
+                result.show(args.show, truncate=60)
     except LakeError as refusal:
         log.error("%s failed: %s", args.command, refusal)
         return 1
-    if result is not None:
-        result.show(args.show, truncate=60)
     return 0

@@ -48,7 +48,7 @@ def run(capsys):
     return run_command
 
 
-@pytest.mark.parametrize("command", ["bronze", "refresh", "silver", "gold"])
+@pytest.mark.parametrize("command", ["bronze", "refresh", "silver", "gold", "silver-report"])
 def test_missing_input_exits_with_an_error(fresh, tmp_path, command):
     folder = ["--csv-folder", str(tmp_path / "nowhere")] if command in ("bronze", "refresh") else []
     assert main([command, *fresh, *folder]) == 1
@@ -59,17 +59,22 @@ def test_a_session_without_catalog_entries_finds_the_stored_tables(spark, run, l
         spark.sql(f"DROP DATABASE cli_{layer} CASCADE")
     answer = run("sql", "SELECT count(*), max(airline_name) FROM vuelos_analitica", *loaded)
     assert answer == [["90", "Añil Air, Ltd."]]
-    counts = run("counts", "--layer", "silver", *loaded)
-    assert counts == [["flights_by_airport", "1"], ["flights_daily", "12"], ["flights_monthly", "12"]]
+    counts = dict(run("counts", "--layer", "silver", *loaded))
+    assert counts == {"flights_by_airport": "1", "flights_daily": "12", "flights_monthly": "12", "month_sums": "12"}
 
 
 def test_reports_and_studies(run, loaded):
     assert ["top_routes", "1", "90.0"] in run("report", *loaded)
     assert len(run("analyze", "first_departures", "--set", "k=2", "date=2015-03-01", "airport=LAX", *loaded)) == 2
-    assert len(run("regression", "--sample-size", 50, *loaded)) == 8
+    assert len(run("regression", *loaded)) == 8
     assert len(run("forecast", *loaded)) == 27
+    assert len(run("silver-report", "--show", 99, *loaded)) == 12 + 12 + 27
     assert len(run("forecast", "--by", "airline", "--horizon", 4, *loaded)) == 12
-    assert run("sql", "SELECT count(*) FROM delay_predictions", "--layer", "results", *loaded) == [["50"]]
+    assert run("sql", "SELECT count(*) FROM delay_predictions", "--layer", "results", *loaded) == [["90"]]
+
+
+def test_sound_codes_need_no_change(run, loaded, csv_folder):
+    assert run("roll-out-lists", "--csv-folder", csv_folder, *loaded) == run("repair-airports", *loaded) == []
 
 
 def test_an_imported_file_can_be_joined_and_the_result_stored(spark, run, loaded, tmp_path):
@@ -101,7 +106,8 @@ def test_database_commands(spark, run, fresh, csv_folder, tmp_path):
     (tmp_path / "jdbc.json").write_text('{"batchsize": 50}')
     database = ["--url", Database.embedded(spark).url, "--jdbc-options", tmp_path / "jdbc.json"]
     assert run("database-check", "--csv-folder", csv_folder) == []
-    assert run("database-load", "--csv-folder", csv_folder, "--row-limit", 30, *database) == []
+    *preview, set_aside_header = run("database-load", "--csv-folder", csv_folder, "--row-limit", 30, *database)
+    assert [row[4] for row in preview] == ["Añil Air, Ltd."] * 5 and set_aside_header[-1] == "violation"
     assert len(run("database-query", 'SELECT "flight_id" FROM "flights"', "--split-by", "flight_id", *database)) == 30
     assert ["top_routes", "1", "30.0"] in run("database-report", *database, *fresh)
 
@@ -114,6 +120,7 @@ def test_stream_commands(run, loaded, fresh, csv_folder, tmp_path):
     run("stream-monthly", "--landing", tmp_path / "reports", *fresh)
     run("stream-windows", "--landing", tmp_path / "reports", *fresh)
     run("stream-names", "--landing", tmp_path / "reports", *loaded)
-    counts = run("counts", "--layer", "silver", *fresh)
-    assert counts == [["airport_windows", "2"], ["flights_daily", "1"], ["flights_monthly", "12"]]
+    streamed = {"airport_windows": "2", "streamed_daily": "1"}
+    derived = {"flights_by_airport": "1", "flights_daily": "13", "flights_monthly": "12", "month_sums": "12"}
+    assert dict(run("counts", "--layer", "silver", *fresh)) == streamed | derived
     assert ["named_reports", "1"] in run("counts", *loaded)
