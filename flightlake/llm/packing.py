@@ -1,9 +1,11 @@
 """Tokenizing documents and packing them into training sequences by bounded-space online best fit."""
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,32 +22,53 @@ _PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary"
 
 # A worker remembers the ids of this many words of at most this many bytes, which takes about 100 MB.
 _CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 32
+_WORDS_PER_CALL, _SEPARATOR = 1_000, b" ^ "
 
 
-class _Encoder(dict):
-    """Turns text into packed ids. As a mapping, it gives a word's ids and remembers the first words it meets."""
+class _Encoder:
+    """Turns text into packed ids."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.separator_ids = self._ids(_SEPARATOR)
+        self.known: dict[bytes, bytes] = {}
 
     def whole(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return self._ids(text).tobytes()
 
     def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        """Tokenize only the words that are not known yet, and remember them while there is room."""
+        words = text.split()
+        parts = list(map(self.known.get, words))
+        unknown = [place for place, ids in enumerate(parts) if ids is None]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[first : first + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._each([words[place] for place in places]), strict=True):
+                parts[place] = ids
+            if len(self.known) < _CACHED_WORDS:
+                self.known.update((words[at], parts[at]) for at in places if len(words[at]) <= _CACHED_WORD_BYTES)
+        return b"".join(parts)
+
+    def _each(self, words: list[bytes]) -> list[bytes]:
+        """One call for all words costs half as much as one each. It serves unless a word yields the separator too."""
+        ids = self._ids(_SEPARATOR.join(words))
+        cuts = np.flatnonzero(ids == self.separator_ids).tolist() if len(self.separator_ids) == 1 else []
+        if len(cuts) != len(words) - 1:
+            return list(map(self.whole, words))
+        packed, width = ids.tobytes(), ID_TYPE.itemsize
+        return [packed[(before + 1) * width : end * width] for before, end in pairwise([-1, *cuts, len(ids)])]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
 def _encoding(path: str, by_word: bool):
+    # A task has one core, so the tokenizer should not start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = _Encoder(path)
     probe = b" Two  spaces,\ta tab and\nthe 2nd line's end. "
     if by_word and encoder.by_word(probe) != encoder.whole(probe):
@@ -150,8 +173,8 @@ def pack_documents(
     return (
         texts.mapInArrow(partial(_cut_pieces, tokenizer_path, by_word, end_id, capacity), _PIECE_DDL)
         .withColumn("draw", F.xxhash64("doc_id", "piece", "ids"))
-        .withColumn("shard", F.pmod("draw", F.lit(shards)))
-        .repartition("shard")
+        .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        .repartitionById(min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "shard")
         .sortWithinPartitions("shard", F.pmod("draw", F.lit(runs)), F.desc("length"), "doc_id", "piece", "draw")
         .mapInArrow(partial(_place_pieces, capacity, open_bins), f"{_PIECE_DDL}, sequence_id long, offset long")
     )
