@@ -44,8 +44,8 @@ def word_hashes(text: bytes) -> np.ndarray:
 def pick_seeds(words: np.ndarray, long_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and hash of each seed, and a hash of the ``long_words`` from there, or 0 if the text ends before.
 
-    The choice depends on nearby words only (winnowing), so texts that share 20 words share a seed. A phrase
-    that is repeated back to back gives one seed per window.
+    The choice depends on nearby words only (winnowing), so texts that share 20 words share a seed. Where a
+    phrase repeats back to back, seeds that are equal in both hashes are thinned to one per window.
     """
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * np.full(len(words), _BASE, np.uint64).cumprod(), out=sums[1:])
@@ -57,11 +57,11 @@ def pick_seeds(words: np.ndarray, long_words: int) -> tuple[np.ndarray, np.ndarr
     chosen = np.zeros(len(hashes), bool)
     chosen[least.astype(np.uint32)] = True
     starts = np.flatnonzero(chosen)
-    marks = hashes[starts] + (starts // SEED_WINDOW).astype(np.uint64)
-    starts = starts[np.concatenate(([True], marks[1:] != marks[:-1]))]
     ends = np.where(starts + long_words <= len(words), starts + long_words, starts)
     contexts = (sums[ends] - sums[starts]) * scale[starts] >> 32
-    return starts.astype(np.int32), hashes[starts].view(np.int64), contexts.astype(np.int32)
+    marks = hashes[starts] + contexts + (starts // SEED_WINDOW).astype(np.uint64)
+    kept = np.concatenate(([True], marks[1:] != marks[:-1]))
+    return starts[kept].astype(np.int32), hashes[starts[kept]].view(np.int64), contexts[kept].astype(np.int32)
 
 
 class _PrefixBest:

@@ -151,7 +151,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
     counted from 0 without their end, in the document and in ``source_doc_id``. Passages may overlap.
 
     An exact repeat that is 15 words longer than ``min_words`` is always found. A shorter or edited one
-    is found unless edits, or still earlier documents that hold scraps of it, take away its seeds.
+    is found unless edits, or still earlier documents that hold scraps of it, take away its seeds. A passage
+    ends where it parts from its source, even if some other document shares a few more words.
 
     Null, empty and short texts are returned as they are, and so is what repeats only within one text. Long
     texts are searched whole. Null ids come last, and equal ids are ordered by a hash of the text. Of

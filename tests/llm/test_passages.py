@@ -76,6 +76,11 @@ def test_a_phrase_repeated_back_to_back(spark):
     assert (first.removed_words, second.text) == (0, f"{prose(0, 30)} ")
 
 
+def test_runs_of_one_word_are_matched_whatever_their_lengths(spark):
+    texts = [f"{f'a{n} ' * first}{f'b{n} ' * second}" for n in range(16) for first, second in ((90 + n, 70), (35, 35))]
+    assert [row.removed_words for row in cleaned(spark, texts)] == [0, 70] * 16
+
+
 def test_odd_rows_are_kept_and_only_repeats_lose_their_text(spark):
     rows = odd_documents()
     docs = with_clashing_columns(frame(spark, [*rows, (None, prose(1, 40_000))]))
