@@ -20,7 +20,7 @@ from flightlake.functions import csv_text
 from flightlake.operators.sizing import Measured, measure, union_all
 from flightlake.scratch import stage
 from flightlake.sources.filesystem import Location
-from flightlake.sources.lines import Lines, Survey, TableLines, line_source
+from flightlake.sources.lines import LineIndex, Lines, TableLines, line_source
 
 # A record's fault is the first of these that applies.
 FAULTS = ("bad_header", "malformed", "bad_number", "missing_value")
@@ -76,7 +76,7 @@ AIRLINES_CSV = CsvLayout(schemas.AIRLINES, ("iata_code", "airline"))
 AIRPORTS_CSV = CsvLayout(schemas.AIRPORTS, ("iata_code",))
 
 
-def file_headers(text: Survey | TableLines) -> DataFrame:
+def file_headers(text: LineIndex | TableLines) -> DataFrame:
     """Per file: its ``records`` and ``irregular`` lines, ``header_line_no``, and the ``header`` fields if readable."""
     starts_with_mark = f"top.line_no = first_line_no AND startswith(top.text, '{csv_text.BYTE_ORDER_MARK}')"
     return (
@@ -89,7 +89,7 @@ def file_headers(text: Survey | TableLines) -> DataFrame:
     )
 
 
-def record_lines(text: Survey | TableLines, headers: Measured, selection: str = "true") -> DataFrame:
+def record_lines(text: LineIndex | TableLines, headers: Measured, selection: str = "true") -> DataFrame:
     """The non-empty lines after each selected header, with that header's columns and their bare ``text``."""
     return (
         text.lines(headers, selection)
@@ -98,7 +98,7 @@ def record_lines(text: Survey | TableLines, headers: Measured, selection: str =
     )
 
 
-def _bind_headers(text: Survey | TableLines, layout: CsvLayout) -> DataFrame:
+def _bind_headers(text: LineIndex | TableLines, layout: CsvLayout) -> DataFrame:
     """Per file, whether its header is ``in_layout_order``, or else the field ``positions`` of the columns.
 
     A header with neither fails to name each column once. Leaving out the usual positions keeps
@@ -131,7 +131,7 @@ class CsvFiles:
     ``selection`` is the condition for reading a file.
     """
 
-    text: Survey | TableLines
+    text: LineIndex | TableLines
     layout: CsvLayout
     files: Measured
     selection: str = "true"
@@ -139,7 +139,7 @@ class CsvFiles:
     @classmethod
     def open(cls, lines: Lines, layout: CsvLayout) -> "CsvFiles":
         """Read the headers. The same pass over stored files finds those that are plain throughout."""
-        text = line_source(lines).survey(layout.is_plain("text"))
+        text = line_source(lines).indexed(layout.is_plain("text"))
         return cls(text, layout, measure(_bind_headers(text, layout), counting="records > 0 AND NOT known_plain"))
 
     def cells(self, skip_plain: bool = False) -> DataFrame:
@@ -231,7 +231,7 @@ class CsvFiles:
 class AuditedFiles:
     """Files whose records have all been checked. ``files`` has each one's header and audit columns."""
 
-    text: Survey | TableLines
+    text: LineIndex | TableLines
     layout: CsvLayout
     files: Measured
     staged: DataFrame | None = None

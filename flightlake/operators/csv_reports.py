@@ -58,7 +58,7 @@ def infer_column_types(lines: Lines) -> DataFrame:
 
     Whole numbers with gaps are ``float``, as in readers whose integer types cannot hold a null.
     """
-    text = line_source(lines).survey()
+    text = line_source(lines).indexed()
     headers = measure(file_headers(text).where("header IS NOT NULL"))
     seen = (
         record_lines(text, headers)

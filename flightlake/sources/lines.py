@@ -1,6 +1,6 @@
 """The numbered lines of text files, from a table that holds them or straight from storage.
 
-Both sources are read in two passes. ``survey`` condenses each file to one row. ``lines`` then gives every
+Both sources are read in two passes. ``indexed`` sums up each file in one row. ``lines`` then gives every
 line as ``file_name``, ``line_no`` and ``line``, beside whatever the caller has worked out about its file.
 """
 
@@ -48,7 +48,7 @@ class TableLines:
     def without(self, files: DataFrame) -> "TableLines":
         return TableLines(self.rows.join(files, "file_name", "left_anti"))
 
-    def survey(self, is_regular: str = "false") -> "TableLines":
+    def indexed(self, is_regular: str = "false") -> "TableLines":
         """Rows need no pass to number them, so ``is_regular`` is left untested here."""
         return self
 
@@ -101,9 +101,9 @@ class StoredLines:
         """Leave out ``files``, which are then not read at all."""
         return self.named(*self.names().join(files, "file_name", "left_anti").toArrow()["file_name"].to_pylist())
 
-    def survey(self, is_regular: str = "false") -> "Survey":
+    def indexed(self, is_regular: str = "false") -> "LineIndex":
         """Read the text once, counting each split's lines and those whose ``text`` fails ``is_regular``."""
-        return Survey(self, is_regular, [_Lot.survey(self.spark, pieces, is_regular) for pieces in self._lots()])
+        return LineIndex(self, is_regular, [_Lot.indexed(self.spark, pieces, is_regular) for pieces in self._lots()])
 
     def _lots(self) -> Iterator[list[Piece]]:
         """Compressed files get lots of their own. There is always one lot, if only an empty one."""
@@ -148,7 +148,7 @@ class _Lot(NamedTuple):
     is_compressed: bool
 
     @classmethod
-    def survey(cls, spark: SparkSession, pieces: list[Piece], is_regular: str) -> "_Lot":
+    def indexed(cls, spark: SparkSession, pieces: list[Piece], is_regular: str) -> "_Lot":
         listed = [(_readable_uri(spark, piece), piece.file_name, rank) for rank, piece in enumerate(pieces)]
         scanned = scan_text(spark, [uri for uri, _, _ in listed])
         is_mark = f"text = '{csv_text.BYTE_ORDER_MARK}'"
@@ -169,7 +169,11 @@ class _Lot(NamedTuple):
         )
         earlier = Window.partitionBy("file_name").orderBy("rank", "split").rowsBetween(Window.unboundedPreceding, -1)
         files = F.broadcast(small_frame(spark, listed, struct(uri=STRING, file_name=STRING, rank=BIGINT)))
-        splits = counted.join(files, "uri").withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        splits = (
+            counted.join(files, "uri", "left")
+            .withColumn("file_name", F.expr("coalesce(file_name, raise_error(concat('Not a listed file: ', uri)))"))
+            .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        )
         return cls(scanned, checkpoint(splits.drop("uri", "path", "rank")), _is_compressed(pieces))
 
     def lines(self, files: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ class _Lot(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Survey:
+class LineIndex:
     """Stored files whose lines have been counted. See `TableLines` for the methods."""
 
     source: StoredLines
@@ -220,7 +224,7 @@ class Survey:
         )
 
     def lines(self, files: Measured, selection: str = "true") -> DataFrame:
-        """This pass must split the files as the survey did, and fails if it does not. See `steady_splits`."""
+        """This pass must split the files as the first did, and fails if it does not. See `steady_splits`."""
         return union_all(lot.lines(files.rows.where(selection)) for lot in self.lots)
 
 

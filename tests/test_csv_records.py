@@ -114,7 +114,7 @@ def test_a_byte_order_mark_counts_only_at_the_start_of_a_file(spark):
 
 
 def numbered(source: lines.StoredLines):
-    return source.survey().lines(sizing.measure(source.names()))
+    return source.indexed().lines(sizing.measure(source.names()))
 
 
 def test_stored_files_read_like_rows_and_their_text_is_never_shuffled(spark, tmp_path, settings, monkeypatch, capsys):
