@@ -2,7 +2,7 @@
 
 Every node starts with random neighbours. In each pass, the neighbours of a node are introduced to each
 other, and every node keeps the best that it has met. Nodes are numbered from 0 without gaps, and carry
-their vector as ``unit``: float32 bytes, scaled to length 1.
+their vector as ``unit``: scaled to length 1, in half precision, which is enough to find candidates.
 """
 
 import math
@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from flightlake.scratch import stage
 from flightlake.sources.filesystem import Location
 
-# A task works on the neighbourhoods of this many nodes, and receives each vector that they need once.
-NODES_PER_BLOCK = 4096
+UNIT_TYPE = np.float16
+
+# A task holds the neighbourhoods of this many nodes at a time.
+NODES_PER_BLOCK = 2048
 _NODES_AT_ONCE = 128
 _PENDING_OFFERS = 1_000_000
 _UNSCORED = -2.0
 
 
 def unit_matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(units.to_pylist()), np.float32).reshape(len(units), -1)
+    """The vectors in single precision. Rounding has changed their lengths a little, so they are scaled again."""
+    matrix = np.frombuffer(b"".join(units.to_pylist()), UNIT_TYPE).reshape(len(units), -1).astype(np.float32)
+    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
 def _best(edges: DataFrame, degree: int) -> DataFrame:
@@ -47,18 +51,19 @@ def _best_offers(offers: list[tuple[np.ndarray, np.ndarray]], degree: int) -> tu
     return pairs[chosen], scores[chosen]
 
 
-def _introduce(members: pa.Table, vectors: pa.Table, degree: int, per_meeting: int | None) -> pa.Table:
+def _introduce(members: pa.Table, degree: int, per_meeting: int | None) -> pa.Table:
     """Score the members of each neighbourhood against each other, and offer the pairs that beat a node's worst.
 
     Two members meet only if one of them is fresh, since the others have met before.
     """
-    vectors, members = vectors.sort_by("guest"), members.sort_by([("node", "ascending"), ("other", "ascending")])
-    ids, units, worst = vectors["guest"].to_numpy(), unit_matrix(vectors["unit"]), vectors["worst"].to_numpy()
-    _, starts, sizes = np.unique(members["node"].to_numpy(), return_index=True, return_counts=True)
+    ids, firsts, numbers = np.unique(members["other"].to_numpy(), return_index=True, return_inverse=True)
+    units, worst = unit_matrix(members["unit"].take(firsts)), members["worst"].to_numpy()[firsts]
+    order = np.argsort(members["node"].to_numpy())
+    _, starts, sizes = np.unique(members["node"].to_numpy()[order], return_index=True, return_counts=True)
     seats = np.arange(sizes.max())
     present = seats < sizes[:, None]
-    rows = starts[:, None] + seats * present
-    guests, fresh = np.searchsorted(ids, members["other"].to_numpy())[rows], members["fresh"].to_numpy()[rows]
+    rows = order[starts[:, None] + seats * present]
+    guests, fresh = numbers[rows], members["fresh"].to_numpy()[rows]
 
     offers = []
     for first in range(0, len(guests), _NODES_AT_ONCE):
@@ -86,16 +91,13 @@ def _random_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     return ranks.selectExpr("node", other, f"float({_UNSCORED}) AS score", "true AS fresh", "rank")
 
 
-def _improved(
-    nodes: DataFrame, edges: DataFrame, members: DataFrame, degree: int, per_meeting: int | None
-) -> DataFrame:
-    """One pass: join the members of each block to their vectors, let them meet, and merge the offers in."""
-    worst = edges.where(F.col("rank") == degree).selectExpr("node", "score AS worst")
-    known = nodes.join(worst, "node").selectExpr("node AS guest", "unit", "worst")
-    vectors = members.selectExpr("block AS wanted_by", "other AS guest").distinct().join(known, "guest")
-    blocks = members.groupBy("block").cogroup(vectors.groupBy("wanted_by"))
+def _improved(edges: DataFrame, vectors: DataFrame, size: int, degree: int, per_meeting: int | None) -> DataFrame:
+    """One pass: join the members of each neighbourhood to their vectors, let them meet, and merge the offers in."""
+    hosts = vectors.selectExpr("other AS node", "other", "false AS fresh")
+    members = neighbourhoods(edges, degree).unionByName(hosts).join(vectors, "other")
+    blocks = members.withColumn("block", F.col("node") % math.ceil(size / NODES_PER_BLOCK)).groupBy("block")
     schema = "node long, other long, score float"
-    offers = blocks.applyInArrow(lambda left, right: _introduce(left, right, degree, per_meeting), schema)
+    offers = blocks.applyInArrow(lambda block: _introduce(block, degree, per_meeting), schema)
     both = offers.selectExpr("*", "true AS fresh").union(edges.selectExpr(*offers.columns, "false")).repartition("node")
     distinct = both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
     return _best(distinct, degree)
@@ -109,12 +111,11 @@ def descend(nodes: DataFrame, size: int, degree: int, settled: float, work: Loca
     """
     degree = min(degree, max(size - 1, 0))
     edges = stage(_random_edges(nodes, size, degree), work)
-    hosts = nodes.selectExpr("node", "node AS other", "false AS fresh")
-    block = F.col("node") % max(math.ceil(size / NODES_PER_BLOCK), 1)
     # Any pair beats a random edge, so in the first pass a member takes along only its best two of each meeting.
     per_meeting = 2
     while edges.where("fresh").count() > settled * size * degree:
-        members = stage(neighbourhoods(edges, degree).unionByName(hosts).withColumn("block", block), work)
-        edges = stage(_improved(nodes, edges, members, degree, per_meeting), work)
+        worst = edges.where(F.col("rank") == degree).selectExpr("node", "score AS worst")
+        vectors = stage(nodes.join(worst, "node").selectExpr("node AS other", "unit", "worst"), work)
+        edges = stage(_improved(edges, vectors, size, degree, per_meeting), work)
         per_meeting = None
     return edges

@@ -30,18 +30,14 @@ def _unit(vector: Column, width: int) -> Column:
         matrix = np.zeros((len(vectors), width))
         matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
         matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-        return pa.array([row.tobytes() for row in matrix.astype(np.float32)], pa.binary())
+        return pa.array([row.tobytes() for row in matrix.astype(neighbour_graph.UNIT_TYPE)], pa.binary())
 
     return scaled(F.slice(vector, 1, width))
 
 
 @F.arrow_udf(DoubleType())
 def _nearness(left: pa.Array, right: pa.Array) -> pa.Array:
-    def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", one, other, dtype=np.float64)
-
-    a, b = neighbour_graph.unit_matrix(left), neighbour_graph.unit_matrix(right)
-    return pa.array(dot(a, b) / np.sqrt(dot(b, b)))
+    return pa.array(np.einsum("ij,ij->i", *map(neighbour_graph.unit_matrix, (left, right)), dtype=np.float64))
 
 
 def cosine(left: Column, right: Column) -> Column:
