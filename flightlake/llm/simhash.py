@@ -86,7 +86,8 @@ def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     for segment in _segments(max_distance):
         inside = difference.bitwiseAND(segment)
         shared.append(F.when(inside == 0, segment & -segment).when(F.bit_count(inside) == 1, inside))
-    left = entries.selectExpr("bucket", "fingerprint AS a", "wildcard")
+    # Spark sizes the signatures like the fingerprints behind them, and would broadcast 64 times too much.
+    left = entries.selectExpr("bucket", "fingerprint AS a", "wildcard").hint("merge")
     pairs = left.join(entries.selectExpr("bucket", "fingerprint AS b"), "bucket").where("a < b")
     near = (F.bit_count(difference) <= max_distance) & (F.col("wildcard") == F.coalesce(*shared))
     return pairs.where(near).select("a", "b")
