@@ -22,7 +22,7 @@ from flightlake.scratch import checkpoint, stage, work_folder
 
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "▁"
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 _COMMON_TOKEN_BYTES = 64
 
 
