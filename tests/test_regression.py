@@ -67,10 +67,10 @@ def test_coefficients_and_intervals(spark, folder):
     np.testing.assert_allclose(table, np.c_[beta, errors, beta - reach, beta + reach, quality], rtol=1e-8)
 
 
-def test_the_study_stores_its_diagnostics_for_a_sample(spark, lake, odd_dir):
+def test_the_study_stores_its_diagnostics_for_every_usable_row(spark, lake, odd_dir):
     gold = named_flights(*read_star(spark, odd_dir))
-    (n,) = bag(publish_delay_study(lake, gold, sample_size=400), "n")
-    assert 300 < n <= 400
+    (n,) = bag(publish_delay_study(lake, gold), "n")
+    assert n == len(usable(gold))
     counts = dict(lake.row_counts("results").collect())
     assert (counts["delay_coefficients"], counts["delay_predictions"], counts["delay_residual_qq"]) == (8, n, 999)
     assert lake.sql("SELECT sum(n) FROM delay_residual_bins", "results").first()[0] == n
