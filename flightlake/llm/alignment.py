@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 SEED_WORDS = 5
 # Of any 16 neighbouring word 5-mers, the one with the smallest hash is a seed.
 SEED_WINDOW = 16
+# So a passage's first seed lies at most this many words from its start.
+LEAD = SEED_WINDOW - 1
 
 # In a chain, a match earns the words that a seed stands for, and each word passed in either text costs this.
 GAP_COST = 0.125
@@ -41,27 +43,54 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
 
 
-def pick_seeds(words: np.ndarray, long_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and hash of each seed, and a hash of the ``long_words`` from there, or 0 if the text ends before.
+class RangeHashes:
+    """Polynomial hashes of ranges of words, which do not depend on where in a text the words stand."""
 
-    The choice depends on nearby words only (winnowing), so texts that share 20 words share a seed. Where a
-    phrase repeats back to back, seeds that are equal in both hashes are thinned to one per window.
+    def __init__(self, words: np.ndarray):
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * np.full(len(words), _BASE, np.uint64).cumprod(), out=self.sums[1:])
+        self.scale = np.full(len(words), _INVERSE, np.uint64).cumprod()
+
+    def sliding(self, width: int) -> np.ndarray:
+        """One hash for every start of ``width`` words."""
+        differences = self.sums[width:] - self.sums[:-width]
+        return differences * self.scale[: len(differences)]
+
+    def around(self, places: np.ndarray, before: int, ahead: int) -> np.ndarray:
+        """For each place, 32 bits for so many words ``before`` it and from it on, as far as the text reaches."""
+        ends, starts = self.sums.take(places + ahead, mode="clip"), self.sums.take(places - before, mode="clip")
+        return ((ends - starts) * self.scale[places] >> 32).astype(np.int32)
+
+
+def pick_seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each seed's start, its hash, and hashes of its core and its surroundings.
+
+    The choice depends on nearby words only (winnowing), so every window of ``min_words`` has a seed within
+    `LEAD` words of its start, the same one in every text. A seed's core is what all such windows have in
+    common, or 0 if the text ends before. Its surroundings are what they cover together. Where a short phrase
+    repeats back to back, seeds with equal surroundings are thinned out.
     """
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * np.full(len(words), _BASE, np.uint64).cumprod(), out=sums[1:])
-    scale = np.full(len(words), _INVERSE, np.uint64).cumprod()
-    hashes = (sums[SEED_WORDS:] - sums[:-SEED_WORDS]) * scale[: 1 - SEED_WORDS]
+    ranges = RangeHashes(words)
+    hashes = ranges.sliding(SEED_WORDS)
     least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     for doubling in range(SEED_WINDOW.bit_length() - 1):
         least = np.minimum(least[: -(1 << doubling)], least[1 << doubling :])
     chosen = np.zeros(len(hashes), bool)
     chosen[least.astype(np.uint32)] = True
     starts = np.flatnonzero(chosen)
-    ends = np.where(starts + long_words <= len(words), starts + long_words, starts)
-    contexts = (sums[ends] - sums[starts]) * scale[starts] >> 32
-    marks = hashes[starts] + contexts + (starts // SEED_WINDOW).astype(np.uint64)
-    kept = np.concatenate(([True], marks[1:] != marks[:-1]))
-    return starts[kept].astype(np.int32), hashes[starts[kept]].view(np.int64), contexts[kept].astype(np.int32)
+    cores = ranges.around(starts, 0, min_words - LEAD) * (starts + min_words - LEAD <= len(words))
+    surroundings = ranges.around(starts, LEAD, min_words)
+    marks = surroundings + starts // SEED_WINDOW
+    kept = np.concatenate(([True], (marks[1:] != marks[:-1]) | (starts[1:] - starts[:-1] > SEED_WINDOW // 2)))
+    return starts[kept].astype(np.int32), hashes[starts[kept]].view(np.int64), cores[kept], surroundings[kept]
+
+
+def windows_at(words: np.ndarray, seeds: Sequence[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and hash of each window of ``min_words`` that begins at most `LEAD` words before one of ``seeds``."""
+    hashes = RangeHashes(words).sliding(min_words)
+    starts = np.unique(np.subtract.outer(seeds, np.arange(SEED_WINDOW)))
+    starts = starts[(starts >= 0) & (starts < len(hashes))]
+    return starts.astype(np.int32), hashes[starts].view(np.int64)
 
 
 class _PrefixBest:
@@ -144,13 +173,35 @@ def _extend(ours: list[int], theirs: list[int], xs: range, ys: range, edit_cost:
     return best
 
 
+def _exact_remainder(
+    ours: list[int], theirs: list[int], chain: Iterable[Match], found: list[Stretch], min_words: int
+) -> Iterator[Stretch]:
+    """Exact repeats of ``min_words`` in the surroundings of a chain's matches, unless ``found`` covers them."""
+    covered = bytearray(len(ours))
+    for start, end, *_ in found:
+        covered[start:end] = b"\1" * (end - start)
+    for x, y, length in chain:
+        low, high = max(x - LEAD, x - y, 0), min(x + min_words, x - y + len(theirs), len(ours))
+        if length == SEED_WORDS or covered.find(0, low, high) < 0:
+            continue
+        start, end, shift = x, x, y - x
+        while start > low and ours[start - 1] == theirs[start - 1 + shift]:
+            start -= 1
+        while end < high and ours[end] == theirs[end + shift]:
+            end += 1
+        if end - start >= min_words and covered.find(0, start, end) >= 0:
+            covered[start:end] = b"\1" * (end - start)
+            yield Stretch(start, end, start + shift, end + shift, 0)
+
+
 def align_chain(
-    ours: list[int], theirs: list[int], chain: Iterable[Match], min_words: int, min_similarity: float
+    ours: list[int], theirs: list[int], chain: Sequence[Match], min_words: int, min_similarity: float
 ) -> list[Stretch]:
     """The stretches along a chain that have ``min_words`` words and reach ``min_similarity``.
 
     Each match that is not yet inside a stretch is extended both ways, and joined to the stretch before if
-    the gap between them is small. Gaps are charged in full, so the true similarity is never lower.
+    the gap between them is small. Gaps are charged in full, so the true similarity is never lower. In
+    repetitive text a stretch can run past a match on another diagonal, so exact repeats are added at the end.
     """
     edit_cost = 1 / max(1 - min_similarity, 1e-12)
     stretches: list[Stretch] = []
@@ -169,4 +220,5 @@ def align_chain(
             joined = Stretch(left.start, right.end, left.source_start, right.source_end, left.edits + gap + right.edits)
             if gap <= MAX_GAP and left.start <= right.start and joined.similarity >= min_similarity:
                 stretches[-2:] = [joined]
-    return [one for one in stretches if one.end - one.start >= min_words and one.similarity >= min_similarity]
+    found = [one for one in stretches if one.end - one.start >= min_words and one.similarity >= min_similarity]
+    return [*found, *_exact_remainder(ours, theirs, chain, found, min_words)]

@@ -2,7 +2,8 @@
 
 1. Every text gives seeds: hashes of word 5-mers that all texts pick alike.
 2. A join matches each seed with its first occurrence in the corpus, so a passage in n documents costs
-   n matches per seed, not n².
+   n matches per seed, not n². Where documents share a long phrase but differ around it, the first may
+   hold only a scrap of the passage, so whole windows are matched there as well.
 3. The matches between a document and one earlier source are chained in order.
 4. Each chain is aligned against the few tiles of the source that it needs, and the passages are cut out.
 """
@@ -27,6 +28,7 @@ from flightlake.sources.filesystem import Location
 
 TILE_WORDS = 64
 _SOURCE = ["source_id", "source_digest"]
+_FROM_ELSEWHERE = "(id != source_id OR digest != source_digest)"
 
 _CHAINS = pa.list_(pa.struct({"matches": pa.binary(), "first_tile": pa.int32(), "last_tile": pa.int32()}))
 _SPAN = dict.fromkeys(alignment.Stretch._fields, pa.int32())
@@ -34,41 +36,80 @@ _PASSAGES = pa.list_(pa.struct({**_SPAN, "source_doc_id": pa.int64()}))
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": _PASSAGES})
 
 
+def _with_keys(chunk: pa.RecordBatch, found: dict[int, tuple[np.ndarray, ...]], *names: str) -> pa.RecordBatch:
+    """The arrays that were ``found`` for some rows of ``chunk``, as columns beside the keys of those rows."""
+    owners = np.repeat(list(found), [len(arrays[0]) for arrays in found.values()])
+    columns = [*chunk.select(KEY).take(owners).columns, *map(np.concatenate, zip(*found.values()))]
+    return pa.record_batch(columns, [*KEY, *names])
+
+
 def _seeds(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         hashed = enumerate(map(alignment.word_hashes, utf8(chunk["text"])))
         picked = {row: alignment.pick_seeds(words, min_words) for row, words in hashed if len(words) >= min_words // 2}
         if picked:
-            owners = np.repeat(list(picked), [len(starts) for starts, _, _ in picked.values()])
-            columns = [*chunk.select(KEY).take(owners).columns, *map(np.concatenate, zip(*picked.values()))]
-            yield pa.record_batch(columns, [*KEY, "start", "seed", "context"])
+            yield _with_keys(chunk, picked, "start", "seed", "core", "surroundings")
+
+
+def _windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        asked = zip(map(alignment.word_hashes, utf8(chunk["text"])), chunk["seeds"].to_pylist(), strict=True)
+        found = {row: alignment.windows_at(words, seeds, min_words) for row, (words, seeds) in enumerate(asked)}
+        yield _with_keys(chunk, found, "start", "phrase")
+
+
+def _firsts(hits: DataFrame, work: Location, **aggregates: str) -> DataFrame:
+    """The first occurrence of each ``phrase`` that has several, and any further ``aggregates`` over them.
+
+    Stored, the result is shuffled anew, which lets Spark split a frequent phrase's side of a join with it.
+    """
+    first = "min(struct(id AS source_id, digest AS source_digest, start AS source_start))"
+    wanted = {"first": first, "n": "count(*)", **aggregates}
+    phrases = hits.groupBy("phrase").agg(*(F.expr(value).alias(name) for name, value in wanted.items()))
+    return stage(phrases.where("n > 1").select("phrase", "first.*", *aggregates), work)
+
+
+def _contested_matches(texts: DataFrame, cores: DataFrame, min_words: int, work: Location) -> DataFrame:
+    """Matches that lead to every repeated window around ``cores``, whichever document holds it first.
+
+    A core whose surroundings an earlier document has too needs only that match, so copies cost no windows.
+    """
+    placed = cores.select(*KEY, "start", "length", F.xxhash64("phrase", "surroundings").alias("phrase"))
+    alike = stage(placed.join(_firsts(placed, work), "phrase", "left").drop("phrase"), work)
+    novel = alike.where(f"{_FROM_ELSEWHERE} IS NOT TRUE").groupBy(KEY).agg(F.collect_set("start").alias("seeds"))
+    asked = texts.join(size_up(stage(novel, work)).join_side(), KEY)
+    schema = "id long, digest long, start int, phrase long"
+    windows = stage(asked.mapInArrow(partial(_windows, min_words), schema), work)
+    whole = windows.join(_firsts(windows, work), "phrase").withColumn("length", F.lit(min_words))
+    return alike.unionByName(whole.drop("phrase"))
 
 
 def _matches(texts: DataFrame, min_words: int, work: Location) -> DataFrame:
-    """Every seed that an earlier document has too, beside its first occurrence.
+    """Every seed and every core that an earlier document has too, beside its first occurrence.
 
-    A seed is matched a second time together with the ``min_words`` that start there. Otherwise documents
-    that hold only scraps of a passage could draw all its seeds away from the one that holds it whole.
+    That occurrence stands for all earlier ones unless the core is contested: it occurs three times or more,
+    and not always in the same surroundings. See `alignment.pick_seeds` for these terms.
     """
-    schema = "id long, digest long, start int, seed long, context int"
+    schema = "id long, digest long, start int, seed long, core int, surroundings int"
     seeds = stage(texts.mapInArrow(partial(_seeds, min_words), schema), work)
     shared = size_up(stage(seeds.groupBy("seed").count().where("count > 1").select("seed"), work))
-    both = f"seed, {alignment.SEED_WORDS}, if(context = 0, NULL, xxhash64(seed, context)), {min_words}"
+    as_seed = f"seed, {alignment.SEED_WORDS}, 0"
+    as_core = f"if(core = 0, NULL, xxhash64(seed, core)), {min_words - alignment.LEAD}, surroundings"
     hits = (
         stage(seeds.join(shared.join_side(), "seed", "left_semi"), work)
-        .selectExpr(*KEY, "start", f"stack(2, {both}) AS (phrase, length)")
+        .selectExpr(*KEY, "start", f"stack(2, {as_seed}, {as_core}) AS (phrase, length, surroundings)")
         .where("phrase IS NOT NULL")
     )
-    spread = hits.groupBy("phrase").agg(F.min(F.struct(*KEY, "start")).alias("first"), F.count("*").alias("n"))
-    # Stored, the aggregate is shuffled anew, which lets Spark split a frequent phrase's side of the join.
-    firsts = stage(spread.where("n > 1").select("phrase", "first.*").toDF("phrase", *_SOURCE, "source_start"), work)
-    return hits.join(firsts, "phrase").where("id != source_id OR digest != source_digest")
+    firsts = _firsts(hits, work, contested="count(*) > 2 AND min(surroundings) != max(surroundings)")
+    contested = hits.join(size_up(firsts.where("contested").select("phrase")).join_side(), "phrase", "left_semi")
+    plain = hits.join(firsts, "phrase").drop("phrase", "surroundings", "contested")
+    return plain.unionByName(_contested_matches(texts, contested, min_words, work)).where(_FROM_ELSEWHERE)
 
 
 def _chains(matches: DataFrame, min_words: int) -> DataFrame:
     """One row per chain that is long enough to lie in a passage, with the range of source tiles around it."""
     # The outermost seeds of a passage may each lie almost a window from its ends.
-    min_span = min_words - 2 * (alignment.SEED_WINDOW - 1)
+    min_span = min_words - 2 * alignment.LEAD
 
     def long_chains(found: list[alignment.Match]) -> Iterator[tuple[bytes, int, int]]:
         for chain in alignment.chain_matches(found, 2 * min_words):
@@ -81,9 +122,9 @@ def _chains(matches: DataFrame, min_words: int) -> DataFrame:
         each = (row.values.to_numpy().reshape(-1, 3).tolist() for row in numbers)
         return pa.array([list(long_chains(found)) for found in each], _CHAINS)
 
-    # A document has at most two matches per seed of its own, which bounds these lists.
+    # A document has at most three matches per seed and one per word, however often its row is repeated.
     pairs = matches.repartition(*KEY).groupBy(*KEY, *_SOURCE).agg(
-        F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("numbers"),
+        F.flatten(F.collect_set(F.array("start", "source_start", "length"))).alias("numbers"),
         F.expr("max(start + length) - min(start) AS span"),
     )
     return pairs.where(F.col("span") >= min_span).select(*KEY, *_SOURCE, F.inline(chained("numbers")))
@@ -150,16 +191,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
     with its remaining ``text``, the number of ``removed_words``, and its ``passages``: ranges of words,
     counted from 0 without their end, in the document and in ``source_doc_id``. Passages may overlap.
 
-    An exact repeat that is 15 words longer than ``min_words`` is always found. A shorter or edited one
-    is found unless edits, or still earlier documents that hold scraps of it, take away its seeds. A passage
-    ends where it parts from its source, even if some other document shares a few more words.
+    Every run of ``min_words`` words that an earlier document has exactly is removed. An edited passage is
+    found unless its edits, or still earlier documents that hold scraps of it, take away its seeds.
 
     Null, empty and short texts are returned as they are, and so is what repeats only within one text. Long
     texts are searched whole. Null ids come last, and equal ids are ordered by a hash of the text. Of
     repeated rows, one is treated like any document and the others are repeats of it from start to end.
     Results replace columns of their name, and an empty table stays empty.
     """
-    if min_words // 2 < alignment.SEED_WORDS + alignment.SEED_WINDOW - 1 or not 0.5 <= min_similarity <= 1:
+    if min_words // 2 < alignment.SEED_WORDS + alignment.LEAD or not 0.5 <= min_similarity <= 1:
         raise ValueError("min_words must be at least 40, and min_similarity between 0.5 and 1.")
 
     @F.arrow_udf(from_arrow_type(_CUT))

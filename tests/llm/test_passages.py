@@ -71,6 +71,37 @@ def test_scraps_in_earlier_documents_do_not_hide_a_passage(spark):
     assert [row.removed_words for row in rows] == [0] * 47 + [70]
 
 
+def test_near_misses_in_earlier_documents_do_not_hide_the_shortest_passage(spark):
+    texts = []
+    for seed in range(0, 400, 10):
+        shared = prose(seed, 50).split()
+        for part, words in enumerate([shared[:-1], shared[1:], shared, shared], 1):
+            texts.append(" ".join([prose(seed + part, 20), *words, prose(seed + part + 4, 20)]))
+    assert [row.removed_words for row in cleaned(spark, texts)] == [0, 0, 0, 50] * 40
+
+
+@pytest.mark.parametrize("min_similarity", [0.8, 1.0])
+def test_overlapping_excerpts_agree_with_a_search_of_all_windows(spark, min_similarity):
+    chance = random.Random(7)
+    originals = [prose(seed, 150).split() for seed in range(25)]
+    originals += [prose(100 + period, period).split() * (150 // period) for period in range(1, 20)]
+
+    def excerpt() -> list[str]:
+        start = chance.randrange(80)
+        return chance.choice(originals)[start : start + chance.choice([30, 45, 49, 50, 51, 55, 64, 120])]
+
+    texts = [[word for _ in range(chance.randint(1, 3)) for word in excerpt()] for _ in range(600)]
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    rows = passages.remove_repeated_passages(docs, min_similarity=min_similarity).orderBy("doc_id").collect()
+    seen = set()
+    for words, row in zip(texts, rows, strict=True):
+        windows = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        repeated = {start + step for start, window in enumerate(windows) if window in seen for step in range(50)}
+        removed = {place for passage in row.passages for place in range(passage.start, passage.end)}
+        assert repeated == removed if min_similarity == 1 else repeated <= removed
+        seen.update(windows)
+
+
 def test_a_phrase_repeated_back_to_back(spark):
     first, second = cleaned(spark, ["on and " * 300, f"{prose(0, 30)} {'on and ' * 5_000}"])
     assert (first.removed_words, second.text) == (0, f"{prose(0, 30)} ")
