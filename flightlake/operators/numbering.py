@@ -13,11 +13,14 @@ from flightlake.scratch import checkpoint
 LINES_PER_BLOCK = 250_000
 
 
-def _total_before_part(parts: DataFrame, amount: Column) -> Column:
-    """For each row, the sum of ``amount`` over all lower values of ``_part``: one number per partition."""
+def _totals_before_parts(parts: DataFrame, amount: Column) -> list[int]:
+    """For each value of ``_part``, the sum of ``amount`` over all lower ones: one number per partition."""
     subtotals = dict(parts.groupBy("_part").agg(F.sum(amount)).collect())
-    starts = accumulate((subtotals.get(part) or 0 for part in range(max(subtotals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_part]")
+    return list(accumulate((subtotals.get(part) or 0 for part in range(max(subtotals, default=0))), initial=0))
+
+
+def _of_part(numbers: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[_part]")
 
 
 def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
@@ -27,7 +30,10 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: s
     """
     ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.withColumn(name, _total_before_part(ranges, amount) + F.sum(amount).over(so_far)).drop("_part")
+    before = _totals_before_parts(ranges, amount)
+    # Dealt out by hash, several ranges would meet in one task and leave other tasks idle.
+    apart = ranges.repartitionById(len(before), "_part")
+    return apart.withColumn(name, _of_part(before) + F.sum(amount).over(so_far)).drop("_part")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -35,7 +41,7 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     # The low 33 bits of the generated id count the rows of a partition. The checkpoint pins them down.
     place = F.expr("monotonically_increasing_id() & (shiftleft(1L, 33) - 1)")
     parts = checkpoint(rows.withColumns({"_part": F.spark_partition_id(), "_place": place}))
-    number = _total_before_part(parts, F.lit(1)) + F.col("_place") + 1
+    number = _of_part(_totals_before_parts(parts, F.lit(1))) + F.col("_place") + 1
     return parts.select(number.alias(name), *rows.columns)
 
 
