@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.rows import KEY, keyed, occurrence, unwrap
+from flightlake.llm.rows import KEY, keyed, unwrap, with_turns
 from flightlake.llm.text import word_count
 from flightlake.operators.numbering import running_total
 from flightlake.operators.sizing import broadcast_if_small
@@ -14,6 +14,8 @@ from flightlake.scratch import checkpoint
 
 # Expected copies are summed as whole multiples of 1 / _ONE, so the sums do not depend on partitioning.
 _ONE = 1 << 24
+# A group of equal rows is reported in blocks of this many, which go to different tasks.
+_TURNS_PER_BLOCK = 1 << 16
 
 
 def _join_by_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
@@ -59,13 +61,19 @@ class Mixture:
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target`` and ``copies``."""
-        each = self.draws.withColumn("turn", F.explode(F.sequence(F.lit(1), "rows")))
+        tasks = int(self.draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        each = (
+            self.draws.selectExpr("*", f"explode(sequence(1, rows, {_TURNS_PER_BLOCK})) AS block")
+            .repartition(tasks, *KEY, "block")
+            .selectExpr("*", f"explode(sequence(block, least(block + {_TURNS_PER_BLOCK - 1}, rows))) AS turn")
+        )
         return each.select("doc_id", "source", "size", "source_size", "target", _copies(F.col("turn")).alias("copies"))
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as it is taken."""
+        rows = with_turns(keyed(self.docs, "source", "text"), self.draws.where("rows > 1"))
         draws = self.draws.select(*KEY, "start", "expected")
-        drawn = keyed(self.docs, "source", "text").join(draws, KEY).withColumn("copies", _copies(occurrence()))
+        drawn = rows.join(draws, KEY).withColumn("copies", _copies(F.col("turn")))
         return unwrap(drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from flightlake.llm import alignment
-from flightlake.llm.rows import KEY, NULL_ID, keyed, occurrence, unwrap
+from flightlake.llm.rows import KEY, NULL_ID, keyed, unwrap, with_turns
 from flightlake.llm.text import chunks, utf8
 from flightlake.operators.sizing import size_up, union_all
 from flightlake.scratch import new_folder, stage, work_folder
@@ -76,7 +76,7 @@ def _contested_matches(texts: DataFrame, cores: DataFrame, min_words: int, work:
     """
     placed = cores.select(*KEY, "start", "length", F.xxhash64("phrase", "surroundings").alias("phrase"))
     alike = stage(placed.join(_firsts(placed, work), "phrase", "left").drop("phrase"), work)
-    novel = alike.where(f"{_FROM_ELSEWHERE} IS NOT TRUE").groupBy(KEY).agg(F.collect_set("start").alias("seeds"))
+    novel = alike.where(f"{_FROM_ELSEWHERE} IS NOT TRUE").groupBy(KEY).agg(F.collect_list("start").alias("seeds"))
     asked = texts.join(size_up(stage(novel, work)).join_side(), KEY)
     schema = "id long, digest long, start int, phrase long"
     windows = stage(asked.mapInArrow(partial(_windows, min_words), schema), work)
@@ -122,9 +122,9 @@ def _chains(matches: DataFrame, min_words: int) -> DataFrame:
         each = (row.values.to_numpy().reshape(-1, 3).tolist() for row in numbers)
         return pa.array([list(long_chains(found)) for found in each], _CHAINS)
 
-    # A document has at most three matches per seed and one per word, however often its row is repeated.
+    # A document has at most three matches per seed and one per word, which bounds these lists.
     pairs = matches.repartition(*KEY).groupBy(*KEY, *_SOURCE).agg(
-        F.flatten(F.collect_set(F.array("start", "source_start", "length"))).alias("numbers"),
+        F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("numbers"),
         F.expr("max(start + length) - min(start) AS span"),
     )
     return pairs.where(F.col("span") >= min_span).select(*KEY, *_SOURCE, F.inline(chained("numbers")))
@@ -215,8 +215,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
         return pa.array(results, _CUT)
 
     rows = keyed(docs, "text")
-    joined = rows.join(_evidence(rows.select(*KEY, "row.text"), min_words), KEY, "left")
-    marked = joined.withColumn("repeat_of", F.when(occurrence() > 1, F.col("id")))
+    turns = with_turns(rows, rows.groupBy(KEY).count().where("count > 1"))
+    evidence = _evidence(turns.where("turn = 1").select(*KEY, "row.text"), min_words)
+    marked = turns.join(evidence, KEY, "left").withColumn("repeat_of", F.when(F.col("turn") > 1, F.col("id")))
     suspect = F.when(F.isnotnull("chains") | F.isnotnull("repeat_of"), F.col("row.text"))
     return unwrap(
         marked.select("row", cut(suspect, "repeat_of", "chains", "tiles").alias("cut")),

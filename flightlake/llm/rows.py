@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.operators.numbering import running_total
+from flightlake.operators.sizing import broadcast_if_small, measure
+from flightlake.scratch import checkpoint
+
 KEY = ["id", "digest"]
 NULL_ID = 2**63 - 1
 
@@ -33,7 +37,30 @@ def keyed(docs: DataFrame, *content: str) -> DataFrame:
     return wrap(docs, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)), digest=digest)
 
 
-def occurrence() -> Column:
-    """Numbers the `keyed` rows that share a key from 1, in an order fixed by their other columns."""
-    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    return F.row_number().over(Window.partitionBy(*KEY).orderBy(others))
+def _other_columns() -> Column:
+    """A number that puts the `keyed` rows of one key in a fixed order."""
+    return F.xxhash64(F.col("row").dropFields("text").cast("string"))
+
+
+def first_of_each_key(rows: DataFrame) -> DataFrame:
+    """One of the `keyed` rows per key. Each task keeps only its own first before the shuffle."""
+    turn = F.row_number().over(Window.partitionBy(*KEY).orderBy(_other_columns()))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
+def with_turns(rows: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """Add ``turn``, which numbers the `keyed` rows of each key from 1, in an order fixed by their other columns.
+
+    ``repeated_keys`` lists every key that has several rows. Only these rows are sorted, and by ranges that
+    can end inside a key, so the repeats of one row are spread over tasks however many they are.
+    """
+    repeated = measure(repeated_keys.select(KEY))
+    if not repeated.row_count:
+        return rows.withColumn("turn", F.lit(1))
+    single = rows.join(repeated.join_side(), KEY, "left_anti").withColumn("turn", F.lit(1))
+    order = {"others": _other_columns(), "serial": F.monotonically_increasing_id()}
+    # Once stored, the serial number tells equal rows apart, whichever tasks run again.
+    repeats = checkpoint(rows.join(repeated.join_side(), KEY, "left_semi").withColumns(order))
+    lined_up = running_total(repeats, [*KEY, *order], F.lit(1), "place")
+    origins = broadcast_if_small(lined_up.groupBy(KEY).agg(F.min("place").alias("origin")))
+    return single.unionByName(lined_up.join(origins, KEY).selectExpr(*rows.columns, "place - origin + 1 AS turn"))

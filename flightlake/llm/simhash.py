@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flightlake.llm.components import connected_components
-from flightlake.llm.rows import KEY, keyed, occurrence, unwrap
+from flightlake.llm.rows import KEY, first_of_each_key, keyed, unwrap
 from flightlake.llm.text import utf8
 from flightlake.operators.sizing import size_up, union_all
 from flightlake.scratch import checkpoint, stage, work_folder
@@ -151,5 +151,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One unchanged row for each group of `find_near_duplicates`: that with the smallest id, ties by a hash."""
     groups = _grouped(docs, shingle_words, max_distance)
     keepers = groups.where("id = first.id AND digest = first.digest").select(KEY).distinct()
-    once = keyed(docs, "text").withColumn("turn", occurrence()).where("turn = 1")
-    return unwrap(once.join(keepers, KEY, "left_semi"))
+    return unwrap(first_of_each_key(keyed(docs, "text")).join(keepers, KEY, "left_semi"))

@@ -50,6 +50,12 @@ def test_odd_rows_are_emitted_as_often_as_the_report_says(spark):
     assert taken[77, "repeats"] in (61, 62) and taken[78, "wordless"] == 0
 
 
+def test_a_row_with_very_many_repeats_is_reported_once_for_each(spark):
+    docs = spark.range(150_000).selectExpr("7L AS doc_id", "'the same row' AS text", "'a' AS source")
+    by_copies = queries.standard_mixture(docs).report().groupBy("copies").count()
+    assert dict(by_copies.collect()) == {1: 75_000, 2: 75_000}
+
+
 def test_an_empty_table_gives_an_empty_mixture(spark):
     mixture = queries.standard_mixture(frame(spark, [], SCHEMA))
     assert mixture.report().collect() == mixture.documents().collect() == []
