@@ -9,9 +9,10 @@
 """
 
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -157,18 +158,24 @@ def _evidence(texts: DataFrame, min_words: int) -> DataFrame:
     return union_all(parts).repartition(*KEY).groupBy(KEY).agg(*lists)
 
 
-def _aligned(text: bytes, chains: list[dict], tiles: list[dict], min_words: int, min_similarity: float) -> list[tuple]:
+def _as_tuples(lists: pa.Array) -> Iterator[list[tuple]]:
+    """Each list of structs, a null one as empty. Whole columns convert many times faster than single rows."""
+    entries = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten()), strict=True)
+    return (list(islice(entries, size)) for size in lists.value_lengths().fill_null(0).to_pylist())
+
+
+def _aligned(text: bytes, chains: list[tuple], tiles: list[tuple], min_words: int, similarity: float) -> list[tuple]:
     ours = alignment.word_hashes(text).astype(np.uint32).tolist()
-    words_of = {(tile["source_digest"], tile["tile"]): tile["words"] for tile in tiles}
+    words_of = {(digest, number): words for digest, number, words in tiles}
     found = set()
-    for chain in chains:
-        numbers, shift = range(chain["first_tile"], chain["last_tile"] + 1), chain["first_tile"] * TILE_WORDS
-        theirs = np.frombuffer(b"".join(words_of[chain["source_digest"], number] for number in numbers), np.uint32)
-        matches = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3) - (0, shift, 0)
+    for source_id, digest, packed, first_tile, last_tile in chains:
+        theirs = memoryview(b"".join(words_of[digest, number] for number in range(first_tile, last_tile + 1))).cast("I")
+        shift = first_tile * TILE_WORDS
+        matches = [(x, y - shift, length) for x, y, length in struct.iter_unpack("3i", packed)]
         for start, end, source_start, source_end, edits in alignment.align_chain(
-            ours, theirs.tolist(), matches.tolist(), min_words, min_similarity
+            ours, theirs.tolist(), matches, min_words, similarity
         ):
-            found.add((start, end, source_start + shift, source_end + shift, edits, chain["source_id"]))
+            found.add((start, end, source_start + shift, source_end + shift, edits, source_id))
     return sorted(found)
 
 
@@ -205,12 +212,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, repeats: pa.Array, chains: pa.Array, tiles: pa.Array) -> pa.Array:
         results = []
-        for row, (text, original) in enumerate(zip(utf8(texts), repeats.to_pylist(), strict=True)):
+        columns = utf8(texts), repeats.to_pylist(), _as_tuples(chains), _as_tuples(tiles)
+        for text, original, own_chains, own_tiles in zip(*columns, strict=True):
             if original is not None:
                 size = len(text.split())
                 passages = [(0, size, 0, size, 0, original)] if size >= min_words else []
             else:
-                passages = text and _aligned(text, chains[row].as_py(), tiles[row].as_py(), min_words, min_similarity)
+                passages = text and _aligned(text, own_chains, own_tiles, min_words, min_similarity)
             results.append(_without(text, passages) if passages else (None, 0, []))
         return pa.array(results, _CUT)
 
