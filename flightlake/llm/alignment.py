@@ -8,9 +8,9 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 SEED_WORDS = 5
-# Of any 16 neighbouring word 5-mers, the one with the smallest hash is a seed.
+# Exact repeats need few seeds: of any 16 neighbouring word 5-mers, the one with the smallest hash.
 SEED_WINDOW = 16
-# So a passage's first seed lies at most this many words from its start.
+# So an exact repeat's first seed lies at most this many words from its start.
 LEAD = SEED_WINDOW - 1
 
 # In a chain, a match earns the words that a seed stands for, and each word passed in either text costs this.

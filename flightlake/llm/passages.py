@@ -1,13 +1,15 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Every text gives seeds: hashes of word 5-mers that all texts pick alike.
-2. A join matches each seed with its first occurrence in the corpus, so a passage in n documents costs
-   n matches per seed, not n². Where documents share a long phrase but differ around it, the first may
-   hold only a scrap of the passage, so whole windows are matched there as well.
+1. For exact repeats, every text gives seeds that all texts pick alike. A join matches the phrase at each seed with
+   its first occurrence in the corpus, so a passage in n documents costs n matches per seed, not n². Where documents
+   share the phrase but differ around it, the first may hold only a scrap, so whole windows are matched as well.
+2. For edited passages, every word 5-mer is a seed. Wherever texts begin to agree at one, `edited` searches all its
+   earlier occurrences for one that holds a passage.
 3. The matches between a document and one earlier source are chained in order.
 4. Each chain is aligned against the few tiles of the source that it needs, and the passages are cut out.
 """
 
+import math
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -16,11 +18,12 @@ from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flightlake.llm import alignment
+from flightlake.llm import alignment, edited
 from flightlake.llm.rows import KEY, NULL_ID, keyed, unwrap, with_turns
 from flightlake.llm.text import chunks, utf8
 from flightlake.operators.sizing import size_up, union_all
@@ -31,6 +34,13 @@ TILE_WORDS = 64
 _SOURCE = ["source_id", "source_digest"]
 _FROM_ELSEWHERE = "(id != source_id OR digest != source_digest)"
 
+# A task holds about so many 5-mers, or contexts, at a time.
+_WORDS_PER_LOT = 1_000_000
+_CONTEXTS_PER_LOT = 8_000
+# A 5-mer with more occurrences is divided into parts, and every two parts meet in some lot.
+CONTEXTS_PER_PART = 20_000
+
+_OCCURRENCE = np.dtype([("mark", "u8"), ("id", "i8"), ("digest", "i8"), ("start", "i4")])
 _CHAINS = pa.list_(pa.struct({"matches": pa.binary(), "first_tile": pa.int32(), "last_tile": pa.int32()}))
 _SPAN = dict.fromkeys(alignment.Stretch._fields, pa.int32())
 _PASSAGES = pa.list_(pa.struct({**_SPAN, "source_doc_id": pa.int64()}))
@@ -85,50 +95,134 @@ def _contested_matches(texts: DataFrame, cores: DataFrame, min_words: int, work:
     return alike.unionByName(whole.drop("phrase"))
 
 
-def _matches(texts: DataFrame, min_words: int, work: Location) -> DataFrame:
-    """Every seed and every core that an earlier document has too, beside its first occurrence.
+def _exact_matches(texts: DataFrame, seeds: DataFrame, min_words: int, work: Location) -> DataFrame:
+    """Every core that an earlier document has too, beside its first occurrence.
 
     That occurrence stands for all earlier ones unless the core is contested: it occurs three times or more,
     and not always in the same surroundings. See `alignment.pick_seeds` for these terms.
     """
-    schema = "id long, digest long, start int, seed long, core int, surroundings int"
-    seeds = stage(texts.mapInArrow(partial(_seeds, min_words), schema), work)
-    shared = size_up(stage(seeds.groupBy("seed").count().where("count > 1").select("seed"), work))
-    as_seed = f"seed, {alignment.SEED_WORDS}, 0"
-    as_core = f"if(core = 0, NULL, xxhash64(seed, core)), {min_words - alignment.LEAD}, surroundings"
-    hits = (
-        stage(seeds.join(shared.join_side(), "seed", "left_semi"), work)
-        .selectExpr(*KEY, "start", f"stack(2, {as_seed}, {as_core}) AS (phrase, length, surroundings)")
-        .where("phrase IS NOT NULL")
-    )
+    cores = seeds.where("core != 0").selectExpr(*KEY, "start", "xxhash64(seed, core) AS phrase", "surroundings")
+    shared = size_up(stage(cores.groupBy("phrase").count().where("count > 1").select("phrase"), work))
+    hits = stage(cores.join(shared.join_side(), "phrase", "left_semi"), work)
+    hits = hits.withColumn("length", F.lit(min_words - alignment.LEAD))
     firsts = _firsts(hits, work, contested="count(*) > 2 AND min(surroundings) != max(surroundings)")
     contested = hits.join(size_up(firsts.where("contested").select("phrase")).join_side(), "phrase", "left_semi")
     plain = hits.join(firsts, "phrase").drop("phrase", "surroundings", "contested")
     return plain.unionByName(_contested_matches(texts, contested, min_words, work)).where(_FROM_ELSEWHERE)
 
 
+def _occurrences(min_words: int, lots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every 5-mer, packed by lot. Its ``mark`` is half of its hash, followed by the hash of the word before it."""
+    for chunk in chunks(batches):
+        words, offsets, sizes = edited.padded_words(utf8(chunk["text"]), 1)
+        # What comes before a text differs from what comes before any other.
+        words[offsets - 1] = chunk["digest"].to_numpy().astype(np.uint32)
+        counts = np.where(sizes >= min_words // 2, sizes - alignment.SEED_WORDS + 1, 0)
+        places = edited.spread(offsets, counts)
+        hashes = alignment.RangeHashes(words).sliding(alignment.SEED_WORDS)[places]
+        records = np.empty(len(places), _OCCURRENCE)
+        records["mark"], records["start"] = hashes >> 32 << 32 | words[places - 1], places - np.repeat(offsets, counts)
+        for name in KEY:
+            records[name] = np.repeat(chunk[name].to_numpy(), counts)
+        lot = (hashes.astype(np.uint32) % lots).astype(np.min_scalar_type(lots))
+        order = np.argsort(lot, kind="stable")
+        starts, sizes = edited.groups(lot[order])
+        packed = [records.take(order[at : at + size]).tobytes() for at, size in zip(starts, sizes, strict=True)]
+        yield pa.record_batch({"lot": lot[order[starts]].astype(np.int64), "records": pa.array(packed, pa.binary())})
+
+
+def _forks(per_part: int, lot: pa.Table) -> pa.Table:
+    """The occurrences of 5-mers that several documents have, after different words. Every run starts at one."""
+    records = np.frombuffer(b"".join(lot["records"].to_pylist()), _OCCURRENCE)
+    order = np.argsort(records["mark"])
+    marks, digests = records["mark"][order], records["digest"][order]
+    starts, sizes = edited.groups(marks >> 32)
+    elsewhere = np.logical_or.reduceat(digests != np.repeat(digests[starts], sizes), starts)
+    forked = elsewhere & (marks[starts] != marks[starts + sizes - 1])
+    starts, sizes = starts[forked], sizes[forked]
+    found = records.take(order[edited.spread(starts, sizes)])
+    parts = np.repeat(np.ceil(sizes / per_part), sizes).astype(np.int32)
+    return pa.table({**{name: found[name].copy() for name in (*KEY, "start")}, "parts": parts})
+
+
+def _contexts(margin: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct context around a document's ``forks``, with all the ``starts`` at which the document has it."""
+    width = 2 * margin + alignment.SEED_WORDS
+    for chunk in chunks(batches):
+        words, offsets, _ = edited.padded_words(utf8(chunk["text"]), margin)
+        owners = np.repeat(np.arange(chunk.num_rows), chunk["forks"].value_lengths().to_numpy())
+        starts, parts = (field.to_numpy() for field in chunk["forks"].flatten().flatten())
+        ranges, places = alignment.RangeHashes(words), offsets[owners] + starts
+        seeds, surroundings = ranges.sliding(alignment.SEED_WORDS)[places], ranges.sliding(width)[places - margin]
+        order = np.lexsort((starts, surroundings, owners))
+        firsts, _ = edited.groups(owners[order], surroundings[order])
+        kept = order[firsts]
+        contexts = sliding_window_view(words, width)[places[kept] - margin]
+        columns = {
+            **{name: chunk[name].take(owners[kept]) for name in KEY},
+            "starts": pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), starts[order]),
+            "parts": parts[kept],
+            "seed": seeds[kept].view(np.int64),
+            "surroundings": surroundings[kept].view(np.int64),
+            "context": pa.array(contexts.view(f"V{contexts.itemsize * width}").ravel().tolist(), pa.binary()),
+        }
+        yield from pa.table(columns).to_batches(_CONTEXTS_PER_LOT)
+
+
+def _sourced(search: edited.Search, lot: pa.Table) -> pa.Table:
+    """The passages through a lot's contexts. A context that an earlier document has too is an exact repeat."""
+    order = np.lexsort((lot["digest"].to_numpy(), lot["id"].to_numpy()))
+    lot = lot.take(order[np.sort(np.unique(lot["surroundings"].to_numpy()[order], return_index=True)[1])])
+    contexts = np.frombuffer(b"".join(lot["context"].to_pylist()), np.uint32).reshape(lot.num_rows, -1)
+    ours, theirs, *found = search.sources(contexts, np.repeat(*edited.groups(lot["digest"].to_numpy()))).T.copy()
+    places = lot.select([*KEY, "starts"])
+    columns = [*places.take(ours).columns, *places.take(theirs).columns, *(one.astype(np.int32) for one in found)]
+    return pa.table(columns, [*KEY, "starts", *_SOURCE, "source_starts", *edited.FOUND])
+
+
+def _edited_spans(texts: DataFrame, n_words: int, search: edited.Search, work: Location) -> DataFrame:
+    """Edited passages around the runs that a document shares with earlier ones. ``n_words`` sizes the lots."""
+    lots, per_part = n_words // _WORDS_PER_LOT + 1, CONTEXTS_PER_PART
+    packed = texts.mapInArrow(partial(_occurrences, search.min_words, lots), "lot long, records binary")
+    schema = "id long, digest long, start int, parts int"
+    forks = stage(packed.groupBy("lot").applyInArrow(lambda lot: _forks(per_part, lot), schema), work)
+    lots = math.ceil((forks.agg(F.sum("parts")).first()[0] or 1) / _CONTEXTS_PER_LOT)
+    asked = texts.join(forks.groupBy(KEY).agg(F.collect_list(F.struct("start", "parts")).alias("forks")), KEY)
+    schema = "id long, digest long, starts array<int>, parts int, seed long, surroundings long, context binary"
+    meeting = f"pmod(xxhash64(seed, least(part, other), greatest(part, other)), {lots}) AS lot"
+    contexts = (
+        asked.mapInArrow(partial(_contexts, search.margin), schema)
+        .selectExpr("*", "pmod(xxhash64(surroundings), parts) AS part", "explode(sequence(0L, parts - 1)) AS other")
+        .where("part != other OR parts = 1")
+        .selectExpr(meeting, *KEY, "starts", "surroundings", "context")
+    )
+    schema = "id long, digest long, starts array<int>, source_id long, source_digest long, source_starts array<int>, "
+    schema += ", ".join(f"{name} int" for name in edited.FOUND)
+    found = contexts.groupBy("lot").applyInArrow(lambda lot: _sourced(search, lot), schema)
+    ours = (f"place + {name} AS {name}" for name in ("start", "end", "run_start", "run_end"))
+    theirs = (f"source_starts[0] + {name} AS {name}" for name in ("source_start", "source_end"))
+    return found.withColumn("place", F.explode("starts")).selectExpr(
+        *KEY, *_SOURCE, *ours, *theirs, "edits", "source_starts[0] + run_start AS source_run_start"
+    )
+
+
 def _chains(matches: DataFrame, min_words: int) -> DataFrame:
-    """One row per chain that is long enough to lie in a passage, with the range of source tiles around it."""
-    # The outermost seeds of a passage may each lie almost a window from its ends.
-    min_span = min_words - 2 * alignment.LEAD
+    """One row per chain, even of a single match, with the range of source tiles around it."""
 
-    def long_chains(found: list[alignment.Match]) -> Iterator[tuple[bytes, int, int]]:
+    def placed_chains(found: list[alignment.Match]) -> Iterator[tuple[bytes, int, int]]:
         for chain in alignment.chain_matches(found, 2 * min_words):
-            if max(x + length for x, _, length in chain) - chain[0][0] >= min_span:
-                first, last = max(chain[0][1] - min_words, 0), chain[-1][1] + chain[-1][2] + min_words
-                yield np.array(chain, np.int32).tobytes(), first // TILE_WORDS, last // TILE_WORDS
+            first, last = max(chain[0][1] - min_words, 0), chain[-1][1] + chain[-1][2] + min_words
+            yield np.array(chain, np.int32).tobytes(), first // TILE_WORDS, last // TILE_WORDS
 
     @F.arrow_udf(from_arrow_type(_CHAINS))
     def chained(numbers: pa.Array) -> pa.Array:
         each = (row.values.to_numpy().reshape(-1, 3).tolist() for row in numbers)
-        return pa.array([list(long_chains(found)) for found in each], _CHAINS)
+        return pa.array([list(placed_chains(found)) for found in each], _CHAINS)
 
-    # A document has at most three matches per seed and one per word, which bounds these lists.
-    pairs = matches.repartition(*KEY).groupBy(*KEY, *_SOURCE).agg(
-        F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("numbers"),
-        F.expr("max(start + length) - min(start) AS span"),
-    )
-    return pairs.where(F.col("span") >= min_span).select(*KEY, *_SOURCE, F.inline(chained("numbers")))
+    # A document has a few matches per word and part, which bounds these lists.
+    numbers = F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("numbers")
+    pairs = matches.repartition(*KEY).groupBy(*KEY, *_SOURCE).agg(numbers)
+    return pairs.select(*KEY, *_SOURCE, F.inline(chained("numbers")))
 
 
 @F.arrow_udf(from_arrow_type(pa.list_(pa.binary())))
@@ -140,11 +234,17 @@ def _cut_tiles(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     return pa.array(tiles, pa.list_(pa.binary()))
 
 
-def _evidence(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per document that has any: its ``chains``, and the ``tiles`` of word hashes that they need from the sources."""
+def _evidence(texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+    """Per document that has any: its ``chains``, the source ``tiles`` that they need, and its edited ``spans``."""
     kept = new_folder(texts.sparkSession, "passages")
     with work_folder(texts.sparkSession) as work:
-        chains = stage(_chains(_matches(texts, min_words, work), min_words), kept)
+        schema = "id long, digest long, start int, seed long, core int, surroundings int"
+        seeds = stage(texts.mapInArrow(partial(_seeds, min_words), schema), work)
+        n_words = seeds.count() * alignment.SEED_WINDOW // 2
+        spans = stage(_edited_spans(texts, n_words, edited.Search(min_words, min_similarity), work), kept)
+        as_match = "run_start AS start", "source_run_start AS source_start", "run_end - run_start AS length"
+        matches = _exact_matches(texts, seeds, min_words, work).unionByName(spans.selectExpr(*KEY, *_SOURCE, *as_match))
+        chains = stage(_chains(matches, min_words), kept)
         needs = chains.select(*KEY, *_SOURCE, F.explode(F.sequence("first_tile", "last_tile")).alias("tile"))
         orders = size_up(stage(needs.groupBy(*_SOURCE).agg(F.collect_set("tile").alias("tile")), work))
         sources = texts.toDF(*_SOURCE, "text").join(orders.join_side(), _SOURCE)
@@ -153,8 +253,9 @@ def _evidence(texts: DataFrame, min_words: int) -> DataFrame:
     parts = [
         chains.select(*KEY, F.struct(*_SOURCE, "matches", "first_tile", "last_tile").alias("chain")),
         needs.join(tiles, [*_SOURCE, "tile"]).select(*KEY, F.struct("source_digest", "tile", "words").alias("tile")),
+        spans.select(*KEY, F.struct(*_SPAN, "source_id").alias("span")),
     ]
-    lists = F.collect_list("chain").alias("chains"), F.collect_list("tile").alias("tiles")
+    lists = (F.collect_list(name).alias(f"{name}s") for name in ("chain", "tile", "span"))
     return union_all(parts).repartition(*KEY).groupBy(KEY).agg(*lists)
 
 
@@ -179,6 +280,19 @@ def _aligned(text: bytes, chains: list[tuple], tiles: list[tuple], min_words: in
     return sorted(found)
 
 
+def _completed(passages: list[tuple], spans: list[tuple]) -> list[tuple]:
+    """Add the spans that hold further words, longest first. Chains miss them where edits crowd or lie near an end."""
+    covered = bytearray(max((end for _, end, *_ in passages + spans), default=0))
+    for start, end, *_ in passages:
+        covered[start:end] = b"\1" * (end - start)
+    added = []
+    for start, end, *rest in sorted(spans, key=lambda span: (span[0] - span[1], span)):
+        if covered.find(0, start, end) >= 0:
+            covered[start:end] = b"\1" * (end - start)
+            added.append((start, end, *rest))
+    return sorted(passages + added)
+
+
 def _without(text: bytes, passages: list[tuple]) -> tuple[bytes, int, list[tuple]]:
     """Take out the words of ``passages``, each with the white space that follows it."""
     words = re.findall(rb"\S+\s*", text)
@@ -198,8 +312,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
     with its remaining ``text``, the number of ``removed_words``, and its ``passages``: ranges of words,
     counted from 0 without their end, in the document and in ``source_doc_id``. Passages may overlap.
 
-    Every run of ``min_words`` words that an earlier document has exactly is removed. An edited passage is
-    found unless its edits, or still earlier documents that hold scraps of it, take away its seeds.
+    Every run of ``min_words`` words that an earlier document has exactly is removed. An edited passage begins
+    and ends with a word of its source. One intact 5-mer is enough to find it, however many other documents have
+    that too, if it reaches the length and similarity within ``min_words - 5`` words to each side of the 5-mer.
 
     Null, empty and short texts are returned as they are, and so is what repeats only within one text. Long
     texts are searched whole. Null ids come last, and equal ids are ordered by a hash of the text. Of
@@ -210,25 +325,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
         raise ValueError("min_words must be at least 40, and min_similarity between 0.5 and 1.")
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, repeats: pa.Array, chains: pa.Array, tiles: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, repeats: pa.Array, chains: pa.Array, tiles: pa.Array, spans: pa.Array) -> pa.Array:
         results = []
-        columns = utf8(texts), repeats.to_pylist(), _as_tuples(chains), _as_tuples(tiles)
-        for text, original, own_chains, own_tiles in zip(*columns, strict=True):
+        columns = utf8(texts), repeats.to_pylist(), _as_tuples(chains), _as_tuples(tiles), _as_tuples(spans)
+        for text, original, own_chains, own_tiles, own_spans in zip(*columns, strict=True):
             if original is not None:
                 size = len(text.split())
                 passages = [(0, size, 0, size, 0, original)] if size >= min_words else []
             else:
-                passages = text and _aligned(text, own_chains, own_tiles, min_words, min_similarity)
+                passages = _completed(_aligned(text, own_chains, own_tiles, min_words, min_similarity), own_spans)
             results.append(_without(text, passages) if passages else (None, 0, []))
         return pa.array(results, _CUT)
 
     rows = keyed(docs, "text")
     turns = with_turns(rows, rows.groupBy(KEY).count().where("count > 1"))
-    evidence = _evidence(turns.where("turn = 1").select(*KEY, "row.text"), min_words)
+    evidence = _evidence(turns.where("turn = 1").select(*KEY, "row.text"), min_words, min_similarity)
     marked = turns.join(evidence, KEY, "left").withColumn("repeat_of", F.when(F.col("turn") > 1, F.col("id")))
     suspect = F.when(F.isnotnull("chains") | F.isnotnull("repeat_of"), F.col("row.text"))
     return unwrap(
-        marked.select("row", cut(suspect, "repeat_of", "chains", "tiles").alias("cut")),
+        marked.select("row", cut(suspect, "repeat_of", "chains", "tiles", "spans").alias("cut")),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         removed_words=F.col("cut.removed_words"),
         passages=F.col("cut.passages"),

@@ -57,6 +57,32 @@ def test_an_edited_passage_is_aligned_with_its_source(spark):
     assert (near.removed_words, near.text) == (len(edited), f"{prose(3, 70)} {prose(-12, 30)}")
 
 
+def planted_pair(seed: int, size: int, edits: int, even: bool) -> list[str]:
+    """A made-up source, and a text whose words from 30 on are ``size`` words of it after so many ``edits``."""
+    chance, copy = random.Random(seed), prose(5 * seed, size).split()
+    evenly = [size * (number + 1) // (edits + 1) for number in range(edits)]
+    source = list(copy)
+    for place in evenly if even else chance.sample(range(1, size - 1), edits):
+        source[place] = "other" if even else chance.choice(["other", "", f"other {copy[place]}"])
+    versions = zip((5 * seed + 1, 5 * seed + 3), (source, copy), strict=True)
+    return [" ".join([prose(around, 30), *words, prose(around + 1, 30)]) for around, words in versions]
+
+
+@pytest.mark.parametrize("even", [True, False])
+def test_short_edited_passages_are_found_if_one_seed_is_intact(spark, even):
+    cases = [(size, size * share // 100) for size in (50, 60, 80, 100) for share in (5, 8, 12, 15, 18, 20)] * 10
+    texts = [text for seed, case in enumerate(cases) for text in planted_pair(seed, *case, even)]
+    rows, words = cleaned(spark, texts), [text.split() for text in texts]
+    seeds = [{tuple(one[start : start + 5]) for start in range(len(one) - 4)} for one in words]
+    for number, (size, _) in zip(range(1, len(texts), 2), cases, strict=True):
+        assert rows[number - 1].passages == []
+        if seeds[number] & seeds[number - 1]:
+            assert 50 <= rows[number].removed_words <= size
+        for start, end, source_start, source_end, edits, source in rows[number].passages:
+            ours, theirs = words[number][start:end], words[source][source_start:source_end]
+            assert len(ours) >= 50 and edit_distance(ours, theirs) <= edits <= max(len(ours), len(theirs)) // 5
+
+
 def test_a_passage_in_many_documents_stays_in_the_first(spark):
     shared = prose(0, 70)
     rows = cleaned(spark, [shared, *(f"{prose(seed, 9)} {shared} between{seed} {shared}" for seed in range(1, 399))])
