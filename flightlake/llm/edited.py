@@ -5,6 +5,7 @@ is a range of words that two texts share, which cannot be made longer.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from flightlake.llm.alignment import SEED_WORDS, word_hashes
 FOUND = ("start", "end", "source_start", "source_end", "edits", "run_start", "run_end")
 
 _PAIRS_AT_ONCE = 2048
+_CANDIDATES_AT_ONCE = 1 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDING = 1e-9
 
 
@@ -74,6 +77,11 @@ class Search:
         asking = np.flatnonzero((closest >= 0) & (np.count_nonzero(contexts, axis=1) >= self.min_words))
         asking = asking[_shared_prefix(sides[asking], sides[closest[asking]]).sum(axis=1) < self.reach]
         found = self._passages(sides, asking, closest[asking])
+        unsettled = np.setdiff1d(asking, found[:, 0])
+        for ours, theirs in self._candidates(sides, seeds, docs, unsettled):
+            found = np.concatenate([found, self._passages(sides, ours, theirs)])
+            found = found[np.lexsort((found[:, 1], -found[:, -1], found[:, 0]))]
+            found = found[groups(found[:, 0])[0]]
         return found
 
     def _closest(self, contexts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +98,68 @@ class Search:
             closest[order[earlier]] = first[earlier]
         return seeds, closest
 
+    def _candidates(
+        self, sides: np.ndarray, seeds: np.ndarray, docs: np.ndarray, asking: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of pairs that hold every earlier context in which a run of a passage starts at the same 5-mer.
+
+        Contexts are indexed by their word pairs, and looked up by the `_probes`. Those with the same word before
+        the 5-mer are passed over, since they meet where their run starts.
+        """
+        if not len(asking):
+            return
+        rows = np.flatnonzero(np.isin(seeds, seeds[asking]))
+        kinds = seeds[rows] << 32 | sides[rows, 0, 0]
+        rows, kinds = rows[np.argsort(kinds)], np.sort(kinds)
+        # A side's last entry stands for the 5-mer alone.
+        entries = np.zeros((len(rows), 2, self.margin), np.uint64)
+        entries[:, :, :-1] = sides[rows, :, :-1] * _MIX + sides[rows, :, 1:]
+        entries += ((2 * seeds[rows, None] + np.arange(2)) << 32).astype(np.uint64)[:, :, None]
+        bits = entries.size.bit_length()
+        entries = (entries.ravel() * _MIX) >> bits << bits | np.arange(entries.size, dtype=np.uint64)
+        entries.sort()
+        slots = (entries & ((1 << bits) - 1)).astype(np.int32)
+        holders = slots // (2 * self.margin)
+        entries >>= bits
+        (starts, sizes), (own_starts, own_sizes) = groups(entries), groups(entries, kinds[holders])
+        outer = np.searchsorted(starts, own_starts, "right") - 1
+        own = np.empty((len(rows), 2, self.margin), np.int32)
+        own.ravel()[slots] = np.repeat(np.arange(len(own_starts), dtype=np.int32), own_sizes)
+
+        wanted = np.isin(rows, asking)
+        asking, own = rows[wanted], own[wanted]
+        counts = (sizes[outer] - own_sizes)[own]
+        counts *= self._probes(sides[asking], counts)
+        for first, size in zip(*groups(np.cumsum(counts.sum(axis=(1, 2))) // _CANDIDATES_AT_ONCE), strict=True):
+            probed = np.nonzero(counts[first : first + size])
+            inner = own[first : first + size][probed]
+            lows = np.concatenate([starts[outer[inner]], own_starts[inner] + own_sizes[inner]])
+            highs = np.concatenate([own_starts[inner], starts[outer[inner]] + sizes[outer[inner]]])
+            ours = np.repeat(np.tile(asking[first + probed[0]], 2), highs - lows)
+            theirs = rows[holders[spread(lows, highs - lows)]]
+            pairs = np.sort((ours << 32 | theirs)[(docs[theirs] < docs[ours]) & (seeds[theirs] == seeds[ours])])
+            pairs = pairs[groups(pairs)[0]]
+            yield pairs >> 32, pairs & 0xFFFFFFFF
+
+    def _probes(self, sides: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Mark each context's rarest word pairs: so many that a source which lacks them all needs too many edits.
+
+        The pairs do not overlap, so each missing one takes an edit of its own. Where they rule out too little,
+        the 5-mer alone is marked, which leads to all its occurrences.
+        """
+        probes, pending, limit = np.zeros(counts.shape, bool), np.arange(len(counts)), 0
+        pairs = slice(0, self.reach - 1, 2)
+        while len(pending) and limit <= 2 * counts[pending, 0, -1].max():
+            probes[pending, :, pairs] = counts[pending, :, pairs] <= limit
+            missing = np.zeros((len(pending), 2, self.reach), bool)
+            missing[:, :, 1::2] = probes[pending, :, pairs]
+            pending, limit = pending[self._may_hold(missing, sides[pending, :, : self.reach] != 0)], 2 * limit + 1
+        everyone = (counts * probes).sum(axis=(1, 2)) > counts[:, 0, -1]
+        everyone[pending] = True
+        probes[everyone] = False
+        probes[everyone, 0, -1] = True
+        return probes
+
     def _may_hold(self, missing: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether a passage could stop at words among ``ends`` if each ``missing`` word takes an edit."""
         # Edits count against the longer of the two ranges, and each can make the source's longer.

@@ -97,6 +97,21 @@ def test_scraps_in_earlier_documents_do_not_hide_a_passage(spark):
     assert [row.removed_words for row in rows] == [0] * 47 + [70]
 
 
+@pytest.mark.parametrize("per_part", [20_000, 16])
+def test_scraps_in_earlier_documents_do_not_hide_an_edited_passage(spark, monkeypatch, per_part):
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", per_part, raising=False)
+    texts, expected = [], []
+    # The edits are made up. Scraps of the edited copy agree with it for longer than its source does.
+    for seed, places, of_copy, n_scraps in ((0, (20, 45), False, 46), (1_000, range(4, 70, 7), True, 460)):
+        shared = prose(seed, 70).split()
+        copy = [f"other{place}" if place in places else word for place, word in enumerate(shared)]
+        for number in range(n_scraps):
+            texts.append(" ".join([prose(seed + number + 1, 20), *(copy if of_copy else shared)[number % 46 :][:25]]))
+        texts += [" ".join(shared), " ".join(copy)]
+        expected += [0] * (n_scraps + 1) + [70]
+    assert [row.removed_words for row in cleaned(spark, texts)] == expected
+
+
 def test_near_misses_in_earlier_documents_do_not_hide_the_shortest_passage(spark):
     texts = []
     for seed in range(0, 400, 10):
