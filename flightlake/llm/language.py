@@ -11,10 +11,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.frequent import most_frequent
 from flightlake.llm.rows import unwrap, wrap
 from flightlake.llm.text import CHUNK_BYTES, chunks, utf8
 from flightlake.scratch import stage, work_folder
@@ -110,11 +109,26 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                     yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
 
 
-def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
+def _pruned(counts: DataFrame, max_nodes: int) -> DataFrame:
+    """Each language's share of ``max_nodes`` entries. What a small language leaves unused goes to the others."""
+    sizes = sorted(size for _, size in counts.groupBy("lang").count().collect())
+    while sizes and sizes[0] * len(sizes) <= max_nodes:
+        max_nodes -= sizes.pop(0)
+    if not sizes:
+        return counts
+    # In this order an entry follows those of its shorter contexts, which an escape needs.
+    by_use = Window.partitionBy("lang").orderBy(F.least("order", F.lit(2)), F.desc("n"), "order", "gram")
+    ranked = counts.withColumn("rank", F.row_number().over(by_use))
+    return ranked.where((F.col("rank") <= max_nodes // len(sizes)) | (F.col("order") == 0)).drop("rank")
+
+
+def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every row that has a ``text`` and a ``lang``.
 
-    Spark sums the counts. The trees keep the ``max_nodes`` most frequent entries in all, which bounds what
-    is collected and broadcast; a symbol whose entry went is coded through an escape to a shorter context.
+    Spark sums the counts, and the trees keep them all, so the model grows with the number of distinct contexts.
+    A caller can trade exactness for size with ``max_nodes``. Each language then fills an equal share, with its
+    contexts of one byte first and then its most frequent entries, and keeps its single symbols in any case.
+    A symbol whose entry went is coded through an escape to a shorter context.
     """
     if not 0 <= order <= 6:
         raise ValueError("A context and its symbol must fit a signed 64-bit number, so order is 0 to 6.")
@@ -129,7 +143,7 @@ def train_language_model(docs: DataFrame, order: int = 4, max_nodes: int = 1_000
         .agg(F.sum("n").alias("n"))
     )
     with work_folder(docs.sparkSession) as work:
-        nodes = most_frequent(stage(counts, work), max_nodes).toArrow()
+        nodes = (counts if max_nodes is None else _pruned(stage(counts, work), max_nodes)).toArrow()
     languages = sorted(nodes["lang"].unique().to_pylist())
     return LanguageModel(order, {lang: ContextTree(nodes.filter(pc.field("lang") == lang)) for lang in languages})
 

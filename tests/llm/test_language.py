@@ -58,6 +58,24 @@ def test_every_context_gives_a_distribution_even_when_pruned(spark, max_nodes):
         assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in trees] == pytest.approx([1, 1])
 
 
+def test_a_rare_language_keeps_its_share_of_a_pruned_model(spark):
+    rare = "xyz zyx yxz"
+    docs = frame(spark, [("large", f"{prose(0, 500)} " * 50), ("rare", rare)], LABELLED)
+    model = language.train_language_model(docs, max_nodes=500)
+    assert list(model.trees) == ["large", "rare"]
+    assert sum(len(depth.grams) for tree in model.trees.values() for depth in tree.depths) == 500
+    as_large, as_rare = model.code_lengths([b"zyx xyz"])[0]
+    assert as_large > as_rare == pytest.approx(code_length_by_hand([rare], "zyx xyz", 4))
+
+
+def test_no_entry_is_dropped_from_a_large_model(spark):
+    text = prose(0, 150_000, "".join(map(chr, range(48, 123))))
+    model = language.train_language_model(frame(spark, [("large", text)], LABELLED))
+    depths = model.trees["large"].depths
+    assert sum(len(depth.grams) for depth in depths) > 1_000_000
+    assert [depth.counts.sum() for depth in depths] == [len(text)] * 5
+
+
 def test_odd_rows_get_a_language_or_none(spark):
     mostly_z = prose(5, 2_000, "abcdeé") + " " + prose(6, 500_000, "cdexyz")
     rows = [*odd_documents(), (50, "12 + 34"), (51, prose(7, 30, "abcdeé")), (52, mostly_z)]
