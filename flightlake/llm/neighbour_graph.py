@@ -2,7 +2,8 @@
 
 Every node starts with random neighbours. In each pass, the neighbours of a node are introduced to each
 other, and every node keeps the best that it has met. Nodes are numbered from 0 without gaps, and carry
-their vector as ``unit``: scaled to length 1, in half precision, which is enough to find candidates.
+their vector as ``unit``: in single precision, scaled only by a power of two, so that no digit of a float is
+lost. Scores are doubles, since the cosines of near copies differ by less than a float resolves.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from flightlake.scratch import stage
 from flightlake.sources.filesystem import Location
 
-UNIT_TYPE = np.float16
+UNIT_TYPE = np.float32
 
 # A task holds the neighbourhoods of this many nodes at a time.
 NODES_PER_BLOCK = 2048
@@ -25,8 +26,8 @@ _UNSCORED = -2.0
 
 
 def unit_matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors in single precision. Rounding has changed their lengths a little, so they are scaled again."""
-    matrix = np.frombuffer(b"".join(units.to_pylist()), UNIT_TYPE).reshape(len(units), -1).astype(np.float32)
+    """The vectors in double precision, scaled to length 1."""
+    matrix = np.frombuffer(b"".join(units.to_pylist()), UNIT_TYPE).reshape(len(units), -1).astype(np.float64)
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
@@ -88,7 +89,7 @@ def _random_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     stretch = (size - 1) // max(degree, 1)
     ranks = nodes.select("node", F.explode(F.lit(list(range(1, degree + 1))).cast("array<int>")).alias("rank"))
     other = f"(node + 1 + (rank - 1) * {stretch}L + pmod(xxhash64(node, rank), {stretch})) % {size} AS other"
-    return ranks.selectExpr("node", other, f"float({_UNSCORED}) AS score", "true AS fresh", "rank")
+    return ranks.selectExpr("node", other, f"double({_UNSCORED}) AS score", "true AS fresh", "rank")
 
 
 def _improved(edges: DataFrame, vectors: DataFrame, size: int, degree: int, per_meeting: int | None) -> DataFrame:
@@ -96,7 +97,7 @@ def _improved(edges: DataFrame, vectors: DataFrame, size: int, degree: int, per_
     hosts = vectors.selectExpr("other AS node", "other", "false AS fresh")
     members = neighbourhoods(edges, degree).unionByName(hosts).join(vectors, "other")
     blocks = members.withColumn("block", F.col("node") % math.ceil(size / NODES_PER_BLOCK)).groupBy("block")
-    schema = "node long, other long, score float"
+    schema = "node long, other long, score double"
     offers = blocks.applyInArrow(lambda block: _introduce(block, degree, per_meeting), schema)
     both = offers.selectExpr("*", "true AS fresh").union(edges.selectExpr(*offers.columns, "false")).repartition("node")
     distinct = both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))

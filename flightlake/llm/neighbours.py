@@ -24,20 +24,32 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(F.isnotnull("vec_id") & finite & pointing).distinct()
 
 
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors filled up with zeros, each scaled by the power of two that brings its largest part below 1."""
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def _unit(vector: Column, width: int) -> Column:
     @F.arrow_udf("binary")
     def scaled(vectors: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(vectors), width))
-        matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-        return pa.array([row.tobytes() for row in matrix.astype(neighbour_graph.UNIT_TYPE)], pa.binary())
+        matrix = _matrix(vectors, width).astype(neighbour_graph.UNIT_TYPE)
+        return pa.array([row.tobytes() for row in matrix], pa.binary())
 
     return scaled(F.slice(vector, 1, width))
 
 
-@F.arrow_udf(DoubleType())
-def _nearness(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", *map(neighbour_graph.unit_matrix, (left, right)), dtype=np.float64))
+def _nearness(wanted: Column, vector: Column, width: int) -> Column:
+    """The cosine of the first ``width`` components in double precision, a batch at a time."""
+
+    @F.arrow_udf(DoubleType())
+    def near(ones: pa.Array, others: pa.Array) -> pa.Array:
+        left, right = _matrix(ones, width), _matrix(others, width)
+        lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+        return pa.array(np.einsum("ij,ij->i", left, right) / np.maximum(lengths, np.finfo(float).tiny))
+
+    return near(F.slice(wanted, 1, width), vector)
 
 
 def cosine(left: Column, right: Column) -> Column:
@@ -92,7 +104,7 @@ class NeighbourIndex:
         """
         with work_folder(queries.sparkSession) as work:
             named = _usable(queries).withColumn("query", F.monotonically_increasing_id())
-            asked = stage(named.withColumn("wanted", _unit(F.col("embedding"), self.width)), work)
+            asked = stage(named, work)
             beam = self._walk(asked, max(beam_width, k + 1), work)
             # Of the copies of a vector, only the smallest ids can be among the nearest.
             turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -116,12 +128,13 @@ class NeighbourIndex:
         draws = F.array(*(F.xxhash64("vec_id", F.lit(draw)) for draw in range(_ENTRY_POINTS)))
         anywhere = asked.select("query", F.explode(F.transform(draws, lambda draw: F.pmod(draw, size))).alias("node"))
         candidates = asked.join(self.nodes, "embedding").select("query", "node").unionByName(anywhere).distinct()
-        targets = size_up(asked.select("query", "wanted")).join_side()
+        targets = size_up(asked.selectExpr("query", "embedding AS wanted")).join_side()
+        score = _nearness(F.col("wanted"), F.col("embedding"), self.width)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
         beam = None
         while beam is None or not beam.where("new").isEmpty():
-            paired = candidates.join(self.nodes.select("node", "unit"), "node").join(targets, "query")
-            scored = paired.select("query", "node", _nearness("wanted", "unit").alias("score"), F.expr("true AS new"))
+            paired = candidates.join(self.nodes.select("node", "embedding"), "node").join(targets, "query")
+            scored = paired.select("query", "node", score.alias("score"), F.expr("true AS new"))
             if beam is not None:
                 scored = scored.unionByName(beam.withColumn("new", F.lit(False)))
             beam = stage(scored.withColumn("rank", rank).where(F.col("rank") <= beam_width).drop("rank"), work)

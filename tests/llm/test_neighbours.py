@@ -33,6 +33,16 @@ def test_recall_against_brute_force(spark):
     assert np.mean([row.vec_id in best[row.query_id] for row in found]) >= 0.95
 
 
+def test_recall_in_a_large_group_of_very_near_copies(spark):
+    chance = np.random.default_rng(1)
+    vectors = (chance.normal(size=24) + 1e-5 * chance.normal(size=(1_500, 24))).astype(np.float32)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = NeighbourIndex.build(rows).search(rows.where("vec_id % 50 = 0")).collect()
+    best = np.argsort(-cosines(vectors, vectors), axis=1)[:, 1:6]
+    recall = np.mean([row.vec_id in best[row.query_id] for row in found])
+    assert len(found) == 150 and recall >= 0.95
+
+
 def test_copies_ties_and_unusable_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *((number, [1.0, 0.0]) for number in range(20, 400))]
