@@ -17,7 +17,7 @@ from flightlake.operators.sizing import Measured, union_all
 from flightlake.schemas import BIGINT, STRING, struct
 from flightlake.scratch import checkpoint, new_folder
 from flightlake.session import defaulting
-from flightlake.sources.filesystem import Location
+from flightlake.sources.copies import copy_files
 from flightlake.sources.literals import small_frame
 
 # Files are scanned in lots of at most so many pieces of 128 MB. That bounds the table of a lot's splits to a
@@ -122,12 +122,10 @@ def _is_compressed(lot: list[Piece]) -> bool:
     return bool(lot) and lot[0].file_name.endswith(_UNSPLITTABLE)
 
 
-def _readable_uri(spark: SparkSession, piece: Piece) -> str:
-    if not piece.is_hidden:
-        return piece.uri
-    copy = (new_folder(spark, "hidden") / f"copy{piece.uri.rpartition('/')[2]}").absolute()
-    Location(spark, piece.uri).copy_to(copy)
-    return copy.uri
+def _readable_uris(spark: SparkSession, pieces: list[Piece]) -> list[str]:
+    hidden = [piece.uri for piece in pieces if piece.is_hidden]
+    copies = copy_files(hidden, new_folder(spark, "hidden")) if hidden else {}
+    return [copies.get(piece.uri, piece.uri) for piece in pieces]
 
 
 def scan_text(spark: SparkSession, uris: list[str]) -> DataFrame:
@@ -149,7 +147,7 @@ class _Lot(NamedTuple):
 
     @classmethod
     def indexed(cls, spark: SparkSession, pieces: list[Piece], is_regular: str) -> "_Lot":
-        listed = [(_readable_uri(spark, piece), piece.file_name, rank) for rank, piece in enumerate(pieces)]
+        listed = [(uri, pieces[rank].file_name, rank) for rank, uri in enumerate(_readable_uris(spark, pieces))]
         scanned = scan_text(spark, [uri for uri, _, _ in listed])
         is_mark = f"text = '{csv_text.BYTE_ORDER_MARK}'"
         counted = (
