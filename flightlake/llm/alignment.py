@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 SEED_WORDS = 5
@@ -43,6 +44,22 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
 
 
+def seed_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for every word 5-mer, equal to that of `RangeHashes`."""
+    hashes = words[SEED_WORDS - 1 :].astype(np.uint64)
+    for place in reversed(range(SEED_WORDS - 1)):
+        hashes *= _BASE
+        hashes += words[place : place + len(hashes)]
+    return hashes
+
+
+def hashes_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hash of ``width`` words from each of some ``starts``, equal to that of `RangeHashes`."""
+    powers = np.array([1, *[_BASE] * (width - 1)], np.uint64).cumprod()
+    windows = sliding_window_view(words, width)
+    return np.concatenate([windows[some] @ powers for some in np.array_split(starts, len(starts) // 1024 + 1)])
+
+
 class RangeHashes:
     """Polynomial hashes of ranges of words, which do not depend on where in a text the words stand."""
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flightlake.llm.alignment import SEED_WORDS, word_hashes
+from flightlake.llm.alignment import SEED_WORDS
 
 FOUND = ("start", "end", "source_start", "source_end", "edits", "run_start", "run_end")
 
@@ -20,9 +20,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDING = 1e-9
 
 
-def padded_words(texts: list[bytes], margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def padded_words(texts: list[np.ndarray], margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The 32-bit word hashes of all texts with ``margin`` zeros around each, and each text's offset and size."""
-    hashed = [np.maximum(word_hashes(text).astype(np.uint32), 1) for text in texts]
+    hashed = [np.maximum(words, 1) for words in texts]
     sizes, gap = np.array([len(words) for words in hashed]), np.zeros(margin, np.uint32)
     joined = np.concatenate([gap, *(part for words in hashed for part in (words, gap))])
     return joined, np.cumsum(sizes + margin) - sizes, sizes

@@ -2,8 +2,10 @@
 
 import math
 import os
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache, partial
 from itertools import pairwise
 
@@ -23,6 +25,9 @@ _PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary"
 # A worker remembers the ids of this many words of at most this many bytes, which takes about 100 MB.
 _CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 32
 _WORDS_PER_CALL, _SEPARATOR = 1_000, b" ^ "
+# Workers outlive the job, so one that gets no further text for so long gives that memory back.
+IDLE_SECONDS = 3.0
+_idle_timers: list[threading.Timer] = []
 
 
 class _Encoder:
@@ -65,10 +70,17 @@ class _Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _release_memory() -> None:
+    """Hand back to the system what earlier tasks of this worker have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def _encoding(path: str, by_word: bool):
     # A task has one core, so the tokenizer should not start a thread for every core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    _release_memory()
     encoder = _Encoder(path)
     probe = b" Two  spaces,\ta tab and\nthe 2nd line's end. "
     if by_word and encoder.by_word(probe) != encoder.whole(probe):
@@ -76,18 +88,38 @@ def _encoding(path: str, by_word: bool):
     return encoder.by_word if by_word else encoder.whole
 
 
+def _forget_encoding() -> None:
+    _encoding.cache_clear()
+    _release_memory()
+
+
+@contextmanager
+def _borrowed_encoding(path: str, by_word: bool):
+    """The worker's `_encoding`, which is kept afterwards only if another task asks for it within `IDLE_SECONDS`."""
+    while _idle_timers:
+        _idle_timers.pop().cancel()
+    try:
+        yield _encoding(path, by_word)
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, _forget_encoding)
+        timer.daemon = True
+        timer.start()
+        _idle_timers.append(timer)
+
+
 def _cut_pieces(
     path: str, by_word: bool, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, end, width = _encoding(path, by_word), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    for chunk in chunks(batches):
-        pieces = []
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), utf8(chunk["text"]), strict=True):
-            ids = encode(text) + end
-            for number, start in enumerate(range(0, len(ids) // width, capacity)):
-                part = ids[start * width : (start + capacity) * width]
-                pieces.append((doc_id, number, start, len(part) // width, part))
-        yield pa.record_batch([list(column) for column in zip(*pieces, strict=True)], schema=_PIECE)
+    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    with _borrowed_encoding(path, by_word) as encode:
+        for chunk in chunks(batches):
+            pieces = []
+            for doc_id, text in zip(chunk["doc_id"].to_pylist(), utf8(chunk["text"]), strict=True):
+                ids = encode(text) + end
+                for number, start in enumerate(range(0, len(ids) // width, capacity)):
+                    part = ids[start * width : (start + capacity) * width]
+                    pieces.append((doc_id, number, start, len(part) // width, part))
+            yield pa.record_batch([list(column) for column in zip(*pieces, strict=True)], schema=_PIECE)
 
 
 def _lowest_bit(bits: int) -> int:

@@ -10,9 +10,10 @@ from xxhash import xxh64_intdigest
 
 from flightlake.llm.components import connected_components
 from flightlake.llm.rows import KEY, first_of_each_key, keyed, unwrap
-from flightlake.llm.text import utf8
+from flightlake.llm.text import SMALL_BATCHES, utf8
 from flightlake.operators.sizing import size_up, union_all
 from flightlake.scratch import checkpoint, stage, work_folder
+from flightlake.session import defaulting
 
 HASH_SEED = 42
 _HASHES_AT_ONCE = 1 << 16
@@ -124,7 +125,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's key, ``doc_id`` and ``fingerprint``, with the key and id of the ``first`` document of its group."""
     with work_folder(docs.sparkSession) as work:
         simhash = fingerprint(F.col("row.text"), shingle_words).alias("fingerprint")
-        prints = stage(keyed(docs, "text").select(*KEY, "row.doc_id", simhash), work)
+        with defaulting(docs.sparkSession, SMALL_BATCHES):
+            prints = stage(keyed(docs, "text").select(*KEY, "row.doc_id", simhash), work)
         labels = size_up(connected_components(link_fingerprints(prints, max_distance))).join_side()
         linked = prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         members = stage(linked.withColumn("component", F.coalesce("component", "fingerprint")), work)

@@ -1,10 +1,12 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -75,3 +77,15 @@ def test_the_given_documents_need_hardly_more_sequences_than_their_tokens_fill(s
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     fewest = math.ceil(sum(piece.length for piece in pieces) / queries.SEQUENCE_TOKENS)
     assert len({piece.sequence_id for piece in pieces}) <= 1.01 * fewest
+
+
+def test_a_worker_keeps_its_tokenizer_between_tasks_but_not_when_idle(monkeypatch):
+    path, batch = queries.tokenizer_file(queries.PACKING_TOKENIZER), pa.record_batch({"doc_id": [1], "text": ["a b"]})
+    packing._encoding.cache_clear()
+    monkeypatch.setattr(packing, "IDLE_SECONDS", 1.0, raising=False)
+    first, second = (list(packing._cut_pieces(path, True, 1, 8, [batch])) for _ in range(2))
+    assert first == second and packing._encoding.cache_info().hits == 1
+    deadline = time.monotonic() + 10
+    while packing._encoding.cache_info().currsize and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert packing._encoding.cache_info().currsize == 0

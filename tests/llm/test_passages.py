@@ -83,6 +83,34 @@ def test_short_edited_passages_are_found_if_one_seed_is_intact(spark, even):
             assert len(ours) >= 50 and edit_distance(ours, theirs) <= edits <= max(len(ours), len(theirs)) // 5
 
 
+def test_each_wave_shuffles_a_few_bytes_per_word_and_together_they_lose_nothing(spark, monkeypatch):
+    texts = [text for seed in range(12) for text in planted_pair(seed, 60, 9, even=True)]
+    texts += [f"{prose(seed, 1_000)} five words that many share {prose(seed + 50, 99)}" for seed in range(100, 130)]
+    at_once, n_words = cleaned(spark, texts), sum(len(text.split()) for text in texts)
+    assert [row.removed_words for row in at_once] == [0, 60] * 12 + [0] * 30
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    received, waves, stage = spark.sparkContext.accumulator(0), [], passages.stage
+
+    def weighed(step):
+        return lambda setting, lot: received.add(lot.nbytes) or step(setting, lot)
+
+    def watched(rows, folder):
+        before, stored = received.value, stage(rows, folder)
+        if received.value > before:
+            waves.append((received.value - before, spark.conf.get(cleanup)))
+        return stored
+
+    monkeypatch.setattr(passages, "MIN_WAVE_BYTES", 1, raising=False)
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", 2)
+    monkeypatch.setattr(passages, "stage", watched)
+    for name in ("_forks", "_sourced"):
+        monkeypatch.setattr(passages, name, weighed(getattr(passages, name)))
+    assert cleaned(spark, texts) == at_once
+    assert max(size for size, _ in waves) < 12 * n_words
+    assert len(waves) > 4 and {released for _, released in waves} == {"true"}
+    assert spark.conf.get(cleanup, None) is None
+
+
 def test_a_passage_in_many_documents_stays_in_the_first(spark):
     shared = prose(0, 70)
     rows = cleaned(spark, [shared, *(f"{prose(seed, 9)} {shared} between{seed} {shared}" for seed in range(1, 399))])
