@@ -1,5 +1,7 @@
 """The Spark session of the command line, and settings that last for one job. The library works with any session."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 _CLEAN_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 _TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 
+_sharers: Counter[tuple[SparkSession, str]] = Counter()
+_counting_sharers = threading.Lock()
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one with ``settings``."""
@@ -40,3 +45,22 @@ def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
 def defaulting(spark: SparkSession, settings: Mapping[str, str | int]):
     """Like `overriding`, but only for those settings that the caller has not chosen."""
     return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
+@contextmanager
+def sharing_default(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Like `defaulting`, for blocks that overlap in several threads: the setting lasts until the last one ends."""
+    key = spark, name
+    with _counting_sharers:
+        if applied := key in _sharers or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _sharers[key] += 1
+    try:
+        yield
+    finally:
+        if applied:
+            with _counting_sharers:
+                _sharers[key] -= 1
+                if not _sharers[key]:
+                    del _sharers[key]
+                    spark.conf.unset(name)

@@ -15,11 +15,14 @@ from flightlake import schemas
 from flightlake.errors import LakeError, MissingInput
 from flightlake.operators.sizing import measure, union_all
 from flightlake.scratch import new_folder, work_folder
+from flightlake.session import sharing_default
 from flightlake.sources.filesystem import Location
 from flightlake.sources.literals import small_frame
 
 DEFAULT_NAMESPACE = "flights"
 BY_MONTH = ("year", "month")
+# A task that meets more partitions than this sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 32
 
 
 def _require_plain_names(*names: str) -> None:
@@ -60,6 +63,17 @@ def matching_values(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(terms) or "false")
 
 
+def write_partitioned(
+    rows: DataFrame, folder: str, columns: Sequence[str], mode: str = "errorifexists", **options: str
+) -> None:
+    """Write Parquet with a subfolder per value of ``columns``, passing each row straight to its partition's file.
+
+    By default, a task would first sort all its rows, which takes many times their stored size in memory or spill.
+    """
+    with sharing_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+        rows.write.mode(mode).options(**options).partitionBy(*columns).parquet(folder)
+
+
 class Lake:
     """Tables at ``<root>/<namespace>/<layer>/<table>``, named ``<namespace>_<layer>.<table>``.
 
