@@ -1,11 +1,13 @@
 """Late flights and corrections: per flight key, the most recently issued report wins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake import tables
 from flightlake.functions.missing import all_filled, nan_to_null
-from flightlake.operators.sizing import broadcast_if_small
+from flightlake.operators.sizing import measure, without_keys
 from flightlake.schemas import FLIGHT_KEY, REQUIRED_FLIGHT_COLUMNS
 
 
@@ -24,15 +26,18 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return nan_to_null(ranked.where("_rank = 1").drop("_rank"))
 
 
-def apply_reports(flights: DataFrame, reports: DataFrame) -> DataFrame:
+def apply_reports(flights: DataFrame, reports: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
     """Bronze rows after ``reports``: a winner replaces every row of its key, or adds a new flight.
 
     Rows that came from a report keep its id and time and compete again, so the order and the
     batching of reports make no difference, and a repeated batch changes nothing.
+
+    The bulk of the flights, which no report names, is not shuffled. The other rows are gathered by the
+    columns ``gather_by``, so that a write partitioned by them does not scatter those over small files.
     """
     stored = tables.FLIGHTS.conform(flights)
     incoming = tables.FLIGHTS.conform(reports.where(is_accepted()))
-    reported = broadcast_if_small(incoming.select(*FLIGHT_KEY).distinct())
-    untouched = stored.where("report_id IS NULL").join(reported, list(FLIGHT_KEY), "left_anti")
-    winners = latest_reports(stored.where("report_id IS NOT NULL").unionByName(incoming))
-    return winners.unionByName(untouched)
+    reported = measure(incoming.select(*FLIGHT_KEY).distinct())
+    in_place, spared = without_keys(stored.where("report_id IS NULL"), reported)
+    moved = latest_reports(stored.where("report_id IS NOT NULL").unionByName(incoming)).unionByName(spared)
+    return (moved.hint("rebalance", *gather_by) if gather_by else moved).unionByName(in_place)

@@ -12,6 +12,13 @@ from flightlake.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.flightlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
 
+# A key filter is a table of 64-bit masks. Each key sets a few bits in one of them.
+_KEYS_PER_MASK, _BITS_PER_KEY, _MASK_ROW_BYTES = 4, 4, 32
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT))
+
 
 class Measured(NamedTuple):
     """Checkpointed rows with their number and approximate size in memory."""
@@ -22,8 +29,7 @@ class Measured(NamedTuple):
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small. Otherwise Spark plans a shuffle join."""
-        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT))
-        return F.broadcast(self.rows) if self.size_in_bytes <= limit else self.rows
+        return F.broadcast(self.rows) if self.size_in_bytes <= _broadcast_limit(self.rows) else self.rows
 
 
 def size_up(stored: DataFrame, counting: str = "true") -> Measured:
@@ -52,6 +58,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side()
 
 
+def without_keys(rows: DataFrame, keys: Measured) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that match none of ``keys``, in two parts: those that stay in their task, and those that move.
+
+    Keys that are too many to broadcast are condensed into a Bloom filter that is not. Only the rows which it
+    cannot clear are shuffled to meet the keys themselves. The key columns must have the same types on both sides.
+    """
+    names, limit = keys.rows.columns, _broadcast_limit(rows)
+    if keys.size_in_bytes <= limit:
+        return rows.join(F.broadcast(keys.rows), names, "left_anti"), rows.limit(0)
+    slots = max(min(keys.row_count // _KEYS_PER_MASK, limit // _MASK_ROW_BYTES), 1)
+    key = ", ".join(f"`{name}`" for name in names)
+    slot = F.expr(f"pmod(xxhash64({key}), {slots}) AS _slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY)))
+    masks = checkpoint(keys.rows.groupBy(slot).agg(F.bit_or(bits).alias("_mask")))
+    probed = rows.select("*", slot, bits.alias("_bits")).join(F.broadcast(masks), "_slot", "left")
+    suspect = F.expr("(nvl(_mask, 0) & _bits) = _bits")
+    cleared, suspects = (probed.where(test).drop("_slot", "_bits", "_mask") for test in (~suspect, suspect))
+    return cleared, suspects.join(keys.rows, names, "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name. A column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

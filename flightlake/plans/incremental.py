@@ -38,7 +38,7 @@ def merge_reports(lake: Lake, reports: DataFrame) -> None:
 
 def _merge_accepted(lake: Lake, accepted: DataFrame) -> None:
     touched = lake.read_or_empty(tables.FLIGHTS).where(lake.partitions_of(tables.FLIGHTS, accepted))
-    merged = apply_reports(touched, accepted).hint("rebalance", *lake.partition_columns(tables.FLIGHTS))
+    merged = apply_reports(touched, accepted, gather_by=lake.partition_columns(tables.FLIGHTS))
     lake.replace_partitions(tables.FLIGHTS, merged)
 
 

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake import schemas, tables
+from flightlake.operators import sizing
 from flightlake.operators.enrich import named_flights
 from flightlake.operators.metrics import airport_metrics, daily_metrics, monthly_metrics
 from flightlake.plans import bronze, gold, incremental, silver
@@ -35,6 +37,23 @@ def test_the_order_of_batches_and_repeats_make_no_difference(spark, lake, order)
     assert bag(lake.read(tables.REJECTED_REPORTS), "report_id") == {5: 1}
 
 
+@pytest.mark.parametrize(("limit", "least_in_place"), [(1 << 20, 400), (2_000, 380), (320, 1)])
+def test_unreported_flights_are_merged_without_a_shuffle(spark, lake, settings, limit, least_in_place):
+    settings({sizing.BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.files.minPartitionNum": "8"})
+    for day in (1, 2):
+        lake.append(tables.FLIGHTS, frame(spark, [flight(day=day, flight_number=n) for n in range(500)]).coalesce(1))
+    reports = [report(1_000 * day + n, day=day, flight_number=n) for day in (1, 2) for n in range(400, 510)]
+    incremental.merge_reports(lake, frame(spark, reports, schemas.REPORTS))
+
+    merged = lake.read(tables.FLIGHTS)
+    expected = {(day, n, 1_000 * day + n if n >= 400 else None): 1 for day in (1, 2) for n in range(510)}
+    assert bag(merged, "day", "flight_number", "report_id") == expected
+    files = merged.groupBy(F.input_file_name()).agg(F.collect_set("day"), F.count("report_id"), F.count("*"))
+    unmixed = {days[0]: size for _, days, reported, size in files.collect() if len(days) == 1 and not reported}
+    assert files.count() == 3 and set(unmixed) == {1, 2} and min(unmixed.values()) >= least_in_place
+
+
 @pytest.mark.parametrize(("by_day", "untouched"), [(False, "month=8"), (True, "month=1/day=9")])
 def test_all_layers_equal_a_rebuild_and_other_partitions_keep_their_files(spark, lake, tmp_path, by_day, untouched):
     airlines = frame(spark, [{"iata_code": "AA", "airline": "Alpha"}], schemas.AIRLINES)
