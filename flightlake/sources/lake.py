@@ -145,7 +145,7 @@ class Lake:
         """
         self._finish_replacement(table)
         with work_folder(self.spark, self.root / "incoming") as draft:
-            table.conform(rows).write.partitionBy(*self.partition_columns(table, anew=True)).parquet(draft.uri)
+            write_partitioned(table.conform(rows), draft.uri, self.partition_columns(table, anew=True))
             draft.move_to(self._next_version(table))
         self._finish_replacement(table)
         self.register(table)
@@ -179,8 +179,8 @@ class Lake:
         self._write(table, rows, "append")
 
     def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = table.conform(rows).write.mode(mode).options(**options).partitionBy(*self.partition_columns(table))
-        writer.parquet((self._readable(table) or self.location(table)).uri)
+        folder = self._readable(table) or self.location(table)
+        write_partitioned(table.conform(rows), folder.uri, self.partition_columns(table), mode, **options)
         self._finish_replacement(table)
         self.register(table)
 

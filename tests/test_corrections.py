@@ -9,6 +9,7 @@ from flightlake.plans import bronze, gold, incremental, silver
 from flightlake.sources.lake import Lake
 from flightlake.streaming.ingest import ingest_flight_files
 from tests.samples import HEADER, NAN, bag, file_states, flight, frame, lines_frame, record, report, write_files
+from tests.writes import watch_sorting
 
 STORED = [flight(), flight(), flight(flight_number=2), flight(flight_number=2), flight(day=9), flight(month=8)]
 
@@ -84,3 +85,13 @@ def test_all_layers_equal_a_rebuild_and_other_partitions_keep_their_files(spark,
     ingest_flight_files(lake, write_files(tmp_path / "landing", {"landed.csv": late[::2]})).awaitTermination()
     assert_layers_follow(8)
     assert list(map(file_states, folders)) == before
+
+
+def test_layers_are_published_and_corrected_without_sorting_their_rows(spark, lake, monkeypatch):
+    sorting = watch_sorting(spark, monkeypatch)
+    lists = frame(spark, [], schemas.AIRLINES), frame(spark, [], schemas.AIRPORTS)
+    bronze.load_typed_bronze(lake, frame(spark, STORED), *lists)
+    gold.build_gold(lake)
+    incremental.correct_lake(lake, frame(spark, BATCHES[0], schemas.REPORTS))
+    assert len(sorting) >= 4 and not any(sorting)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
