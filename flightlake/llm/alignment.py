@@ -2,9 +2,12 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
@@ -40,8 +43,16 @@ class Stretch(NamedTuple):
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start, 1)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's words. A null text has none. Each distinct word is hashed only once."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = pieces.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)
+    # White space at an end of a text leaves an empty piece.
+    empty = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy() == 0)
+    ends = np.cumsum(pieces.value_lengths().to_numpy())
+    return np.split(hashes[np.delete(coded.indices.to_numpy(), empty)], ends - np.searchsorted(empty, ends))[:-1]
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:
@@ -73,14 +84,13 @@ class RangeHashes:
         differences = self.sums[width:] - self.sums[:-width]
         return differences * self.scale[: len(differences)]
 
-    def around(self, places: np.ndarray, before: int, ahead: int) -> np.ndarray:
-        """For each place, 32 bits for so many words ``before`` it and from it on, as far as the text reaches."""
-        ends, starts = self.sums.take(places + ahead, mode="clip"), self.sums.take(places - before, mode="clip")
-        return ((ends - starts) * self.scale[places] >> 32).astype(np.int32)
+    def around(self, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each place, 32 bits for a range of words and for where the place lies in it."""
+        return ((self.sums[ends] - self.sums[starts]) * self.scale[places] >> 32).astype(np.int32)
 
 
-def pick_seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each seed's start, its hash, and hashes of its core and its surroundings.
+def pick_seeds(words: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """For joined texts of the given ``sizes``: each seed's text, start and hash, and its core's and surroundings' hash.
 
     The choice depends on nearby words only (winnowing), so every window of ``min_words`` has a seed within
     `LEAD` words of its start, the same one in every text. A seed's core is what all such windows have in
@@ -92,14 +102,19 @@ def pick_seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     for doubling in range(SEED_WINDOW.bit_length() - 1):
         least = np.minimum(least[: -(1 << doubling)], least[1 << doubling :])
-    chosen = np.zeros(len(hashes), bool)
-    chosen[least.astype(np.uint32)] = True
-    starts = np.flatnonzero(chosen)
-    cores = ranges.around(starts, 0, min_words - LEAD) * (starts + min_words - LEAD <= len(words))
-    surroundings = ranges.around(starts, LEAD, min_words)
-    marks = surroundings + starts // SEED_WINDOW
-    kept = np.concatenate(([True], (marks[1:] != marks[:-1]) | (starts[1:] - starts[:-1] > SEED_WINDOW // 2)))
-    return starts[kept].astype(np.int32), hashes[starts[kept]].view(np.int64), cores[kept], surroundings[kept]
+    chosen, ends = np.zeros(len(hashes), bool), np.cumsum(sizes)
+    across_texts = np.subtract.outer(ends[:-1], np.arange(1, LEAD + SEED_WORDS))
+    chosen[np.delete(least.astype(np.uint32), across_texts)] = True
+    places = np.flatnonzero(chosen)
+    texts = np.searchsorted(ends, places, "right")
+    first, end = (ends - sizes)[texts], ends[texts]
+    starts, core_ends = places - first, places + min_words - LEAD
+    cores = ranges.around(places, places, np.where(core_ends <= end, core_ends, places))
+    surroundings = ranges.around(places, np.maximum(places - LEAD, first), np.minimum(places + min_words, end))
+    marks, kept = surroundings + starts // SEED_WINDOW, np.ones(len(places), bool)
+    kept[1:] = (np.diff(texts) != 0) | (np.diff(marks) != 0) | (np.diff(starts) > SEED_WINDOW // 2)
+    found = texts, starts.astype(np.int32), hashes[places].view(np.int64), cores, surroundings
+    return tuple(column[kept] for column in found)
 
 
 def windows_at(words: np.ndarray, seeds: Sequence[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +157,11 @@ def chain_matches(matches: Iterable[Match], max_step: int) -> Iterator[list[Matc
     """
     lengths = {(x, -y): length for x, y, length in sorted(matches)}
     ordered = [(x, -y, length) for (x, y), length in sorted(lengths.items())]
+    steps = [(after[0] - before[0], after[1] - before[1]) for before, after in pairwise(ordered)]
+    if ordered and all(0 < x <= max_step and 0 < y <= max_step and GAP_COST * (x + y) < SEED_WINDOW for x, y in steps):
+        # Every step earns more than it costs, so no other chain can be better.
+        yield ordered
+        return
     sources = sorted(y for _, y, _ in ordered)
     tree, scores, previous = _PrefixBest(len(sources)), [], []
     for index, (x, y, _) in enumerate(ordered):
@@ -172,20 +192,25 @@ def _extend(ours: list[int], theirs: list[int], xs: range, ys: range, edit_cost:
     edits behind the best (Zhang, Schwartz, Wagner and Miller 2000).
     """
     x, y, step, x_room, y_room = xs.start, ys.start, xs.step, len(xs), len(ys)
-    front, edits, best_score, best = {0: 0}, 0, 0.0, (0, 0, 0)
+    front, edits, best_score, best, least = {0: 0}, 0, 0.0, (0, 0, 0), -2 * edit_cost
     while front:
-        following = {}
+        following, penalty = {}, edits * edit_cost
         for diagonal, i in front.items():
-            j = i - diagonal
-            while i < x_room and j < y_room and ours[x + step * i] == theirs[y + step * j]:
-                i, j = i + 1, j + 1
-            score = min(i, j) - edits * edit_cost
+            room = x_room if x_room < y_room + diagonal else y_room + diagonal
+            place, stop, shift = x + step * i, x + step * room, y - x - step * diagonal
+            while place != stop and ours[place] == theirs[place + shift]:
+                place += step
+            i = (place - x) * step
+            score = (i - diagonal if diagonal > 0 else i) - penalty
             if score > best_score:
-                best_score, best = score, (i, j, edits)
-            if i < x_room and j < y_room and score >= best_score - 2 * edit_cost:
-                for turned, reach in ((diagonal - 1, i), (diagonal, i + 1), (diagonal + 1, i + 1)):
-                    if reach > following.get(turned, -1):
-                        following[turned] = reach
+                best_score, best, least = score, (i, i - diagonal, edits), score - 2 * edit_cost
+            if score >= least and i < room:
+                if i > following.get(diagonal - 1, -1):
+                    following[diagonal - 1] = i
+                if i >= following.get(diagonal, 0):
+                    following[diagonal] = i + 1
+                if i >= following.get(diagonal + 1, 0):
+                    following[diagonal + 1] = i + 1
         front, edits = following, edits + 1
     return best
 

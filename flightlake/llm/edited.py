@@ -1,31 +1,37 @@
 """Finding, among all earlier occurrences of a word 5-mer, one that lies in the same passage but for some edits.
 
 A *context* is a row of word hashes with the 5-mer in its middle, and zeros beyond the ends of the text. A *run*
-is a range of words that two texts share, which cannot be made longer.
+is a range of words that two texts share, which cannot be made longer. A *gram* is one word or a few in a row.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from flightlake.llm.alignment import SEED_WORDS
+from flightlake.llm.alignment import SEED_WORDS, hashes_at
 
 FOUND = ("start", "end", "source_start", "source_end", "edits", "run_start", "run_end")
 
-_PAIRS_AT_ONCE = 2048
-_CANDIDATES_AT_ONCE = 1 << 20
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXTS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1024
+_CANDIDATES_AT_ONCE = 1 << 18
+# Comparing each context with so many others is about as much work as indexing it.
+_DIRECT_PAIRS = 16
+# Single words rule out more than word pairs that so many contexts have.
+_MAX_PAIR_SHARERS = 63
+_MIX, _SALT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _ROUNDING = 1e-9
 
 
-def padded_words(texts: list[np.ndarray], margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 32-bit word hashes of all texts with ``margin`` zeros around each, and each text's offset and size."""
-    hashed = [np.maximum(words, 1) for words in texts]
-    sizes, gap = np.array([len(words) for words in hashed]), np.zeros(margin, np.uint32)
-    joined = np.concatenate([gap, *(part for words in hashed for part in (words, gap))])
-    return joined, np.cumsum(sizes + margin) - sizes, sizes
+def padded_words(words: np.ndarray, sizes: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 32-bit word hashes of joined texts with ``margin`` zeros around each, and each text's offset and size."""
+    lengths = np.full(2 * len(sizes) + 1, margin)
+    lengths[1::2] = sizes
+    padded = np.zeros(lengths.sum(), np.uint32)
+    padded[(np.arange(len(lengths)) % 2 == 1).repeat(lengths)] = np.maximum(words, 1)
+    return padded, np.cumsum(sizes + margin) - sizes, sizes
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,6 +57,78 @@ def _totals(gains: np.ndarray) -> np.ndarray:
     return gains[:, 0] + np.maximum.accumulate(gains[:, 1, ::-1], axis=1)
 
 
+def _grams(sides: np.ndarray, seeds: np.ndarray, width: int, kind: type = np.uint64) -> np.ndarray:
+    """For each word beside a 5-mer, a hash of the 5-mer, the side, and the ``width`` words that lead up to there."""
+    salts = (2 * seeds[:, None] + np.arange(2)).astype(np.uint64) * _SALT
+    grams, mix = sides + salts.astype(kind)[:, :, None], _MIX.astype(kind)
+    for back in range(1, width):
+        grams *= mix
+        grams[:, :, back:] += sides[:, :, :-back]
+    grams *= mix
+    return grams
+
+
+def _twins(entries: np.ndarray, mask: int) -> np.ndarray:
+    """The places of those sorted numbers that equal another in all bits above ``mask``."""
+    equal = np.zeros(len(entries) + 1, bool)
+    equal[1:-1] = (entries[1:] ^ entries[:-1]) <= mask
+    return np.flatnonzero(equal[1:] | equal[:-1])
+
+
+def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes whose upper bits occur several times, and those bits, ordered by bits and place."""
+    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    entries = hashes & ~mask
+    entries |= np.arange(len(hashes), dtype=np.uint32)
+    entries.sort()
+    entries = entries[_twins(entries, mask)]
+    return (entries & mask).view(np.int64), entries & ~mask
+
+
+class _Sharers:
+    """For each of some hashes, the holders of another kind that have it too.
+
+    Each of the ``holders`` in turn has equally many hashes, and holders of equal ``kinds`` are numbered in a row.
+    """
+
+    def __init__(self, hashes: np.ndarray, holders: np.ndarray, kinds: np.ndarray):
+        places, shared = _repeated(hashes)
+        holders = holders[places * len(holders) // max(len(hashes), 1)]
+        distinct, repeats = groups(shared, holders)
+        self.holders, shared = holders[distinct], shared[distinct]
+        own_starts, own_sizes = groups(shared, kinds[self.holders])
+        firsts, n_kinds = groups(shared[own_starts])
+        own_ends = own_starts + own_sizes
+        starts, ends = np.repeat(own_starts[firsts], n_kinds), np.repeat(own_ends[firsts + n_kinds - 1], n_kinds)
+        # Each hash and kind has a column, with the ranges of holders before and after it. The last one is empty.
+        self.ranges = np.pad(np.stack([starts, own_ends, own_starts - starts, ends - own_ends]), ((0, 0), (0, 1)))
+        self.columns = np.full(len(hashes), -1, np.int32)
+        self.columns[places] = np.arange(len(own_starts), dtype=np.int32).repeat(own_sizes).repeat(repeats)
+        self.counts = self.ranges[2:].sum(axis=0, dtype=np.int32)[self.columns]
+
+    def of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a number in ``places`` and a holder that shares the hash at that place."""
+        starts, sizes = self.ranges[:, self.columns[places]].reshape(2, -1)
+        return np.tile(np.arange(len(places)), 2).repeat(sizes), self.holders[spread(starts, sizes)]
+
+
+def _portions(counts: np.ndarray) -> Iterator[slice]:
+    """Ranges of rows whose ``counts`` of candidates can be held at once."""
+    starts, sizes = groups(np.cumsum(counts) // _CANDIDATES_AT_ONCE)
+    return map(slice, starts, starts + sizes)
+
+
+def _gathered(batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small batches of pairs put together, as each batch costs an alignment many calls."""
+    waiting = np.empty((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, batch])
+        if waiting.size >= _CANDIDATES_AT_ONCE:
+            yield waiting
+            waiting = waiting[:, :0]
+    yield waiting
+
+
 @dataclass(frozen=True)
 class Search:
     min_words: int
@@ -66,19 +144,43 @@ class Search:
         """The words on each side of a context: the `reach`, and those that a source may have in addition."""
         return math.ceil(self.min_words / self.min_similarity) - SEED_WORDS
 
-    def sources(self, contexts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """Rows of a context's number, its source's, and `FOUND`, where places count from the 5-mer's start.
+    def sources(self, contexts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of a context's number, its source's, and `FOUND`, and which contexts may have a source elsewhere.
 
-        ``docs`` numbers the contexts' documents and must ascend. Of the sources that hold a passage, the one
-        whose run goes on furthest is taken. Runs of ``min_words`` need no alignment and are left out.
+        ``docs`` numbers the contexts' documents and must ascend. Places count from the 5-mer's start. Of the
+        sources that hold a passage, the one whose run goes on furthest is taken. Runs of ``min_words`` need no
+        alignment and are left out.
         """
-        sides = np.stack([contexts[:, self.margin - 1 :: -1], contexts[:, -self.margin :]], axis=1)
-        seeds, closest = self._closest(contexts, docs)
-        asking = np.flatnonzero((closest >= 0) & (np.count_nonzero(contexts, axis=1) >= self.min_words))
-        asking = asking[_shared_prefix(sides[asking], sides[closest[asking]]).sum(axis=1) < self.reach]
+        sides, (seeds, closest) = self._sides(contexts), self._closest(contexts, docs)
+        hopeful, unsettled = self._hopeful(sides, seeds), np.count_nonzero(contexts, axis=1) >= self.min_words
+        asking = hopeful[(closest[hopeful] >= 0) & unsettled[hopeful]]
+        unsettled[asking] = _shared_prefix(sides[asking], sides[closest[asking]]).sum(axis=1) < self.reach
+        asking = asking[unsettled[asking]]
         found = self._passages(sides, asking, closest[asking])
-        unsettled = np.setdiff1d(asking, found[:, 0])
-        for ours, theirs in self._candidates(sides, seeds, docs, unsettled):
+        found = np.concatenate([found, self._best(sides, seeds, docs, hopeful, np.setdiff1d(asking, found[:, 0]))])
+        unsettled[found[:, 0]] = False
+        return found, unsettled
+
+    def sources_of(self, asking: np.ndarray, contexts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The rows of `sources` for the contexts marked as ``asking``, among sources whose run starts at the 5-mer."""
+        sides, seeds = self._sides(contexts), np.unique(self.seeds(contexts), return_inverse=True)[1]
+        hopeful = self._hopeful(sides, seeds)
+        return self._best(sides, seeds, docs, hopeful, hopeful[asking[hopeful]])
+
+    def seeds(self, contexts: np.ndarray) -> np.ndarray:
+        """The hash of each context's 5-mer."""
+        starts = np.arange(self.margin, contexts.size, contexts.shape[1])
+        return hashes_at(contexts.ravel(), starts, SEED_WORDS).view(np.int64)
+
+    def _sides(self, contexts: np.ndarray) -> np.ndarray:
+        return np.stack([contexts[:, self.margin - 1 :: -1], contexts[:, -self.margin :]], axis=1)
+
+    def _best(
+        self, sides: np.ndarray, seeds: np.ndarray, docs: np.ndarray, rows: np.ndarray, asking: np.ndarray
+    ) -> np.ndarray:
+        """Of the passages with its `_candidates`, each asking context's first whose run goes on furthest."""
+        found = np.empty((0, 2 + len(FOUND)), np.int64)
+        for ours, theirs in _gathered(self._candidates(sides, seeds, docs, rows, asking)):
             found = np.concatenate([found, self._passages(sides, ours, theirs)])
             found = found[np.lexsort((found[:, 1], -found[:, -1], found[:, 0]))]
             found = found[groups(found[:, 0])[0]]
@@ -89,85 +191,96 @@ class Search:
         ahead = np.ascontiguousarray(contexts[:, self.margin : self.margin + self.min_words])
         order = np.argsort(ahead.view(f"S{ahead.itemsize * self.min_words}").ravel())
         shared = np.concatenate(([0], _shared_prefix(ahead[order[1:]], ahead[order[:-1]])))
-        seeds, closest, own = np.empty_like(order), np.full(len(order), -1), docs[order]
+        seeds, closest = np.empty_like(order), np.full(len(order), -1)
         seeds[order] = np.cumsum(shared < SEED_WORDS)
         for depth in np.unique(shared[shared >= SEED_WORDS]):
+            accompanied = np.maximum(shared, np.append(shared[1:], 0)) >= depth
+            order, shared = order[accompanied], shared[accompanied]
             starts = np.flatnonzero(shared < depth)
             first = np.repeat(np.minimum.reduceat(order, starts), np.diff(starts, append=len(order)))
-            earlier = docs[first] < own
+            earlier = docs[first] < docs[order]
             closest[order[earlier]] = first[earlier]
         return seeds, closest
 
+    def _spoilt(self, width: int) -> float:
+        """At most how many grams the edits of a passage spoil, per word of it.
+
+        A word that only the source has spoils one gram less than other edits, but also makes the source longer.
+        """
+        return (1 - self.min_similarity) * max(width, (width - 1) / self.min_similarity)
+
+    def _hopeful(self, sides: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The contexts that share enough triples with others of their 5-mer to hold a passage or its source."""
+        order, shared = np.argsort(seeds), np.zeros(len(seeds), np.int64)
+        for first, size in zip(*groups(np.repeat(*groups(seeds[order])) // _CONTEXTS_AT_ONCE), strict=True):
+            rows, mask = order[first : first + size], np.uint32((1 << int(size).bit_length()) - 1)
+            some = sides[rows]
+            # The lower bits of a hash make way for its context's number, which errs towards sharing.
+            entries = _grams(some, seeds[rows], 3, np.uint32) & ~mask | np.arange(size, dtype=np.uint32)[:, None, None]
+            entries = np.sort(entries[some != 0])
+            shared[rows] = np.bincount(entries[_twins(entries, mask)] & mask, minlength=size)
+        return np.flatnonzero(shared >= self.reach - self._spoilt(3) * self.min_words - _ROUNDING)
+
     def _candidates(
-        self, sides: np.ndarray, seeds: np.ndarray, docs: np.ndarray, asking: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of pairs that hold every earlier context in which a run of a passage starts at the same 5-mer.
+        self, sides: np.ndarray, seeds: np.ndarray, docs: np.ndarray, rows: np.ndarray, asking: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Batches of pairs that hold every earlier one of ``rows`` in which a run of a passage starts at the 5-mer.
 
-        Contexts are indexed by their word pairs, and looked up by the `_probes`. Those with the same word before
-        the 5-mer are passed over, since they meet where their run starts.
+        Where a 5-mer has many such pairs, its contexts are indexed by their grams, and looked up by the `_probes`:
+        word pairs if these rule out enough, else single words. Contexts of one *kind* have the same word before
+        the 5-mer. They are passed over, since they meet where their run starts.
         """
-        if not len(asking):
-            return
-        rows = np.flatnonzero(np.isin(seeds, seeds[asking]))
-        kinds = seeds[rows] << 32 | sides[rows, 0, 0]
-        rows, kinds = rows[np.argsort(kinds)], np.sort(kinds)
-        # A side's last entry stands for the 5-mer alone.
-        entries = np.zeros((len(rows), 2, self.margin), np.uint64)
-        entries[:, :, :-1] = sides[rows, :, :-1] * _MIX + sides[rows, :, 1:]
-        entries += ((2 * seeds[rows, None] + np.arange(2)) << 32).astype(np.uint64)[:, :, None]
-        bits = entries.size.bit_length()
-        entries = (entries.ravel() * _MIX) >> bits << bits | np.arange(entries.size, dtype=np.uint64)
-        entries.sort()
-        slots = (entries & ((1 << bits) - 1)).astype(np.int32)
-        holders = slots // (2 * self.margin)
-        entries >>= bits
-        (starts, sizes), (own_starts, own_sizes) = groups(entries), groups(entries, kinds[holders])
-        outer = np.searchsorted(starts, own_starts, "right") - 1
-        own = np.empty((len(rows), 2, self.margin), np.int32)
-        own.ravel()[slots] = np.repeat(np.arange(len(own_starts), dtype=np.int32), own_sizes)
-
-        wanted = np.isin(rows, asking)
-        asking, own = rows[wanted], own[wanted]
-        counts = (sizes[outer] - own_sizes)[own]
-        counts *= self._probes(sides[asking], counts)
-        for first, size in zip(*groups(np.cumsum(counts.sum(axis=(1, 2))) // _CANDIDATES_AT_ONCE), strict=True):
-            probed = np.nonzero(counts[first : first + size])
-            inner = own[first : first + size][probed]
-            lows = np.concatenate([starts[outer[inner]], own_starts[inner] + own_sizes[inner]])
-            highs = np.concatenate([own_starts[inner], starts[outer[inner]] + sizes[outer[inner]]])
-            ours = np.repeat(np.tile(asking[first + probed[0]], 2), highs - lows)
-            theirs = rows[holders[spread(lows, highs - lows)]]
-            pairs = np.sort((ours << 32 | theirs)[(docs[theirs] < docs[ours]) & (seeds[theirs] == seeds[ours])])
-            pairs = pairs[groups(pairs)[0]]
-            yield pairs >> 32, pairs & 0xFFFFFFFF
-
-    def _probes(self, sides: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Mark each context's rarest word pairs: so many that a source which lacks them all needs too many edits.
-
-        The pairs do not overlap, so each missing one takes an edit of its own. Where they rule out too little,
-        the 5-mer alone is marked, which leads to all its occurrences.
+        kinds, slots = seeds << 32 | sides[:, 0, 0], 2 * self.margin
+        rows = rows[np.argsort(kinds[rows])]
+        seeds, docs, kinds, asking = seeds[rows], docs[rows], kinds[rows], np.flatnonzero(np.isin(rows, asking))
+        everyone = _Sharers(seeds.astype(np.uint64) << 32, np.arange(len(rows)), kinds)
+        for width, most in ((2, _MAX_PAIR_SHARERS), (1, math.inf)):
+            n_pairs = np.bincount(seeds[asking], everyone.counts[asking], seeds.max(initial=0) + 1)
+            indexed = np.flatnonzero(n_pairs[seeds] > _DIRECT_PAIRS * np.bincount(seeds)[seeds])
+            own = np.flatnonzero(np.isin(indexed, asking))
+            sharers = _Sharers(_grams(sides[rows[indexed]], seeds[indexed], width).ravel(), indexed, kinds)
+            counts = sharers.counts.reshape(-1, 2, self.margin)[own, :, : self.reach]
+            probes, needed = self._probes(sides[rows[indexed[own]], :, : self.reach] != 0, counts, width, most)
+            asking, counts = np.setdiff1d(asking, indexed[own[needed > 0]]), counts * probes
+            for some in _portions(counts.sum(axis=(1, 2))):
+                ours, side, place = np.nonzero(counts[some])
+                probe, theirs = sharers.of(own[some][ours] * slots + side * self.margin + place)
+                pairs = np.sort((ours[probe] + some.start) << 32 | theirs)
+                starts, hits = groups(pairs)
+                pairs = pairs[starts[hits >= needed[pairs[starts] >> 32]]]
+                ours, theirs = indexed[own[pairs >> 32]], pairs & 0xFFFFFFFF
+                yield rows[np.stack([ours, theirs])[:, (docs[theirs] < docs[ours]) & (seeds[theirs] == seeds[ours])]]
+        for some in _portions(everyone.counts[asking]):
+            number, theirs = everyone.of(asking[some])
+            ours = asking[some][number]
+            yield rows[np.stack([ours, theirs])[:, docs[theirs] < docs[ours]]]
+
+    def _probes(self, words: np.ndarray, counts: np.ndarray, width: int, most: float) -> tuple[np.ndarray, np.ndarray]:
+        """Mark each context's rarest grams, and tell how many of them a source must have.
+
+        No gram with more than ``most`` sharers is marked. Where the others rule out nothing, none is marked.
         """
-        probes, pending, limit = np.zeros(counts.shape, bool), np.arange(len(counts)), 0
-        pairs = slice(0, self.reach - 1, 2)
-        while len(pending) and limit <= 2 * counts[pending, 0, -1].max():
-            probes[pending, :, pairs] = counts[pending, :, pairs] <= limit
-            missing = np.zeros((len(pending), 2, self.reach), bool)
-            missing[:, :, 1::2] = probes[pending, :, pairs]
-            pending, limit = pending[self._may_hold(missing, sides[pending, :, : self.reach] != 0)], 2 * limit + 1
-        everyone = (counts * probes).sum(axis=(1, 2)) > counts[:, 0, -1]
-        everyone[pending] = True
-        probes[everyone] = False
-        probes[everyone, 0, -1] = True
-        return probes
-
-    def _may_hold(self, missing: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether a passage could stop at words among ``ends`` if each ``missing`` word takes an edit."""
-        # Edits count against the longer of the two ranges, and each can make the source's longer.
-        allowance = 1 / self.min_similarity - 1
+        probes, needed = np.zeros(counts.shape, bool), np.zeros(len(counts), np.int32)
+        pending, limit = np.arange(len(counts)), 0
+        while len(pending) and limit <= most:
+            rare = (counts[pending] <= limit) & words[pending]
+            lacking = self._shortfall(rare, words[pending], width)
+            if width == 1:
+                # A passage ends on words of its source, so that needs a rare one unless it can end on the others.
+                lacking = np.maximum(lacking, self._shortfall(rare, words[pending] & ~rare, width) > 0)
+            done = lacking > 0
+            probes[pending[done]], needed[pending[done]] = rare[done], lacking[done]
+            pending, limit = pending[~done], 4 * limit + 3
+        return probes, needed
+
+    def _shortfall(self, missing: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+        """How many of the ``missing`` grams any passage that stops at words among ``ends`` must have after all."""
+        allowance = self._spoilt(width)
         gains = np.zeros((len(missing), 2, self.reach + 1))
         spare = allowance * np.arange(1, self.reach + 1) - missing.cumsum(axis=2, dtype=np.int32)
         gains[:, :, 1:] = np.where(ends, spare, -np.inf)
-        return _totals(gains).max(axis=1) + allowance * SEED_WORDS >= -_ROUNDING
+        best = _totals(gains).max(axis=1) + allowance * SEED_WORDS
+        return np.ceil(-best - _ROUNDING).clip(0, 2 * self.reach).astype(np.int32)
 
     def _passages(self, sides: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """The rows of `sources` for those pairs of contexts that hold a passage."""
@@ -189,7 +302,7 @@ class Search:
         seen = np.zeros(tables.size << 10, bool)
         seen[tables | theirs >> 22] = True
         present = seen[tables | ours >> 22] & (ours != 0)
-        return self._may_hold(~present, present)
+        return self._shortfall(~present, present, 1) == 0
 
     def _align(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
         """Whether each pair holds a passage, and `FOUND` for the one with the most edits to spare."""
@@ -216,18 +329,20 @@ class Search:
     def _distances(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per pair, side and number of our words: the least edits that end on an equal word, and the source's words."""
         ours, theirs = (np.ascontiguousarray(words.reshape(-1, self.margin).T) for words in (ours, theirs))
-        unit = self.margin + 1
-        never = 2 * unit * unit
-        kind = np.min_scalar_type(-2 * never)
-        # The table holds each distance less its column. Distance and column are packed to take one minimum of both.
-        packing = (np.arange(1, unit) * (unit + 1) - never).astype(kind)[:, None]
-        table, best = np.zeros((unit, ours.shape[1]), kind), np.zeros((self.reach + 1, ours.shape[1]), kind)
-        columns = list(table)
+        kind = np.min_scalar_type(4 * self.margin)
+        never, columns = np.iinfo(kind).max, np.arange(1, self.margin + 1, dtype=kind)[:, None]
+        # The table holds each distance plus the columns that follow, so that passing a source word adds nothing.
+        table, spare = np.full((2, self.margin + 1, ours.shape[1]), self.margin, kind)
+        edits, taken = np.zeros((2, self.reach + 1, ours.shape[1]), kind)
         for count, words in enumerate(ours[: self.reach], 1):
-            equal = (theirs == words) & (words != 0)
-            table[1:] = np.minimum(table[1:] + 1, table[:-1] - equal)
-            table[0] = count
-            for before, column in zip(columns, columns[1:]):
-                np.minimum(before, column, out=column)
-            best[count] = ((table[1:] * unit + packing) * equal).min(axis=0) + never
-        return np.divmod(np.ascontiguousarray(best.T).reshape(-1, 2, self.reach + 1), unit)
+            equal = (theirs == words).view(np.uint8).astype(kind, copy=False)
+            ending = (table[:-1] - columns[::-1]) | (equal - 1)
+            edits[count] = np.where(words != 0, ending.min(axis=0), never)
+            taken[count] = self.margin + 1 - ((ending == edits[count]).view(np.uint8) * columns[::-1]).max(axis=0)
+            np.minimum(table[1:] + 1, table[:-1] - equal, out=table[1:])
+            table[0] += 1
+            for step in 1 << np.arange(self.margin.bit_length()):
+                spare[:step] = table[:step]
+                np.minimum(table[step:], table[:-step], out=spare[step:])
+                table, spare = spare, table
+        return tuple(one.T.astype(np.int32, order="C").reshape(-1, 2, self.reach + 1) for one in (edits, taken))

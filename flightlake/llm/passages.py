@@ -4,7 +4,8 @@
    its first occurrence in the corpus, so a passage in n documents costs n matches per seed, not n². Where documents
    share the phrase but differ around it, the first may hold only a scrap, so whole windows are matched as well.
 2. For edited passages, every word 5-mer is a seed. Wherever texts begin to agree at one, `edited` searches all its
-   earlier occurrences for one that holds a passage.
+   earlier occurrences for one that holds a passage. A 5-mer with too many for one task is first searched in
+   shares, and only the occurrences that find no source in their own go on to a second search among the rest.
 3. The matches between a document and one earlier source are chained in order.
 4. Each chain is aligned against the few tiles of the source that it needs, and the passages are cut out.
 
@@ -13,16 +14,15 @@ shuffled in waves, each for a share of the 5-mers, and a wave's shuffle files ar
 """
 
 import math
-import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -41,7 +41,7 @@ _FROM_ELSEWHERE = "(id != source_id OR digest != source_digest)"
 # A task holds about so many 5-mers, or contexts, at a time.
 _WORDS_PER_LOT = 1_000_000
 _CONTEXTS_PER_LOT = 8_000
-# A 5-mer with more occurrences is divided into parts, and every two parts meet in some lot.
+# A 5-mer whose occurrences fill more than two such parts is crowded. It is searched one part at a time.
 CONTEXTS_PER_PART = 20_000
 # A wave shuffles about so many bytes per word of the corpus, before compression. A small corpus needs only one.
 _OCCURRENCE_WAVE, _CONTEXT_WAVE = 6, 10
@@ -52,13 +52,19 @@ _SETTINGS = {
     # Otherwise shuffle files stay until the JVM happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Hashes hardly repeat, so a dictionary would be built only to be given up.
+    "parquet.enable.dictionary": "false",
 }
 
+_WORD = np.dtype(np.uint32)
 # Documents that were hashed together form a block, within which a ``row`` number stands for their key.
 _OCCURRENCE = np.dtype([("mark", "u8"), ("row", "i4"), ("start", "i4")])
 _FORK = np.dtype([("row", "i4"), ("start", "i4"), ("parts", "i4")])
 _SEED = {"start": "int", "seed": "long", "core": "int", "surroundings": "int"}
 _CHAINS = pa.list_(pa.struct({"matches": pa.binary(), "first_tile": pa.int32(), "last_tile": pa.int32()}))
+_FOUND = "id long, digest long, starts array<int>, source_id long, source_digest long, source_starts array<int>, "
+_FOUND += ", ".join(f"{name} int" for name in edited.FOUND)
+_CROWD = {"seed": "long", "before": "int", "surroundings": "long", "context": "binary", "asking": "boolean"}
 _SPAN = dict.fromkeys(alignment.Stretch._fields, pa.int32())
 _PASSAGES = pa.list_(pa.struct({**_SPAN, "source_doc_id": pa.int64()}))
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": _PASSAGES})
@@ -77,11 +83,20 @@ def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(records)])
 
 
+def _joined(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All records of `_packed` ``values``, and how many each value held."""
+    values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind), np.diff(offsets) // kind.itemsize
+
+
 def _unpacked(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of `_packed` ``values``, and for each the number of the value that held it."""
-    parts = values.to_pylist()
-    sizes = [len(part) // kind.itemsize for part in parts]
-    return np.frombuffer(b"".join(parts), kind), np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+    records, sizes = _joined(values, kind)
+    return records, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
 
 def _word_arrays(words: pa.Array) -> list[np.ndarray]:
@@ -91,18 +106,19 @@ def _word_arrays(words: pa.Array) -> list[np.ndarray]:
 def _hashed(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The 32-bit word hashes and the seeds of each text that is long enough to be the source of a passage."""
     for chunk in chunks(batches):
-        hashed = enumerate(map(alignment.word_hashes, utf8(chunk["text"])))
+        hashed = enumerate(alignment.word_hashes(chunk["text"]))
         if texts := {row: words for row, words in hashed if len(words) >= min_words // 2}:
             keys, sizes = chunk.select(KEY).take(list(texts)), np.array([len(words) for words in texts.values()])
-            picked = [alignment.pick_seeds(words, min_words) for words in texts.values()]
-            seeds = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*picked)], list(_SEED))
+            words = np.concatenate(list(texts.values()))
+            owners, *picked = alignment.pick_seeds(words, sizes, min_words)
+            seeds = pa.StructArray.from_arrays(picked, list(_SEED))
             columns = {
                 **{name: keys[name] for name in KEY},
                 "block": pa.repeat(keys["digest"][0], len(texts)),
                 "row": np.arange(len(texts), dtype=np.int32),
                 "size": sizes,
-                "words": _packed(np.concatenate(list(texts.values())).astype(np.uint32), np.cumsum(sizes) - sizes),
-                "seeds": pa.ListArray.from_arrays(np.cumsum([0, *(len(one[0]) for one in picked)]), seeds),
+                "words": _packed(words.astype(np.uint32), np.cumsum(sizes) - sizes),
+                "seeds": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), seeds),
             }
             yield pa.record_batch(columns)
 
@@ -161,18 +177,20 @@ def _occurrences(lots: int, waves: int, wave: int, batches: Iterable[pa.RecordBa
     for batch in batches:
         for first, size in zip(*edited.groups(batch["block"].to_numpy()), strict=True):
             block = batch.slice(first, size)
-            words, offsets, sizes = edited.padded_words(_word_arrays(block["words"]), 1)
+            words, offsets, sizes = edited.padded_words(*_joined(block["words"], _WORD), 1)
             # What comes before a text differs from what comes before any other.
             words[offsets - 1] = block["digest"].to_numpy().astype(np.uint32)
-            counts = sizes - alignment.SEED_WORDS + 1
-            places, owners = edited.spread(offsets, counts), np.repeat(np.arange(size, dtype=np.int32), counts)
-            hashes = alignment.seed_hashes(words)[places]
-            lot = (hashes.astype(np.uint32) % (lots * waves)).astype(np.min_scalar_type(lots * waves))
-            due = np.flatnonzero(lot // lots == wave)
-            due = due[np.argsort(lot[due], kind="stable")]
-            places, owners, lot = places[due], owners[due], lot[due]
-            records = np.empty(len(due), _OCCURRENCE)
-            records["mark"] = hashes[due] >> 32 << 32 | words[places - 1]
+            hashes, kind = alignment.seed_hashes(words), np.min_scalar_type(lots * waves)
+            lot = (hashes.astype(np.uint32) % (lots * waves)).astype(kind)
+            due = lot // lots == wave
+            across_texts = np.subtract.outer(np.append(0, offsets + sizes), np.arange(alignment.SEED_WORDS))
+            due.put(across_texts, False, mode="clip")
+            places = np.flatnonzero(due)
+            owners = np.arange(size).repeat(np.diff(np.searchsorted(places, offsets), append=len(places)))
+            order = np.argsort(lot[places], kind="stable")
+            places, owners = places[order], owners[order]
+            lot, records = lot[places], np.empty(len(places), _OCCURRENCE)
+            records["mark"] = hashes[places] >> 32 << 32 | words[places - 1]
             records["row"], records["start"] = block["row"].to_numpy()[owners], places - offsets[owners]
             starts, _ = edited.groups(lot)
             columns = lot[starts].astype(np.int64), pa.repeat(block["block"][0], len(starts)), _packed(records, starts)
@@ -195,8 +213,8 @@ def _forks(per_part: int, lot: pa.Table) -> pa.Table:
     kept = np.flatnonzero(parts)
     forks = np.empty(len(kept), _FORK)
     forks["row"], forks["start"], forks["parts"] = records["row"][kept], records["start"][kept], parts[kept]
-    starts, _ = edited.groups(holders[kept])
-    block, contexts = blocks[block_numbers[holders[kept[starts]]]], np.add.reduceat(parts[kept], starts)
+    starts, contexts = edited.groups(holders[kept])
+    block = blocks[block_numbers[holders[kept[starts]]]]
     return pa.table({"block": block, "forks": _packed(forks, starts), "contexts": contexts})
 
 
@@ -211,23 +229,25 @@ def _with_forks(block: pa.Table, found: pa.Table) -> pa.Table:
 def _contexts(margin: int, waves: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct context around a document's ``forks``, with all the ``starts`` at which the document has it.
 
-    A 5-mer belongs to one wave, unless it has several parts: those meet in all waves.
+    A 5-mer belongs to one wave. A context that an earlier document of the same chunk has is an exact repeat.
     """
     width = 2 * margin + alignment.SEED_WORDS
     for chunk in chunks(batches, CHUNK_BYTES // 2, "words"):
-        words, offsets, _ = edited.padded_words(_word_arrays(chunk["words"]), margin)
+        words, offsets, _ = edited.padded_words(*_joined(chunk["words"], _WORD), margin)
         forks, owners = _unpacked(chunk["forks"], _FORK)
         places = offsets[owners] + forks["start"]
         seeds = alignment.hashes_at(words, places, alignment.SEED_WORDS).view(np.int64)
-        due = (seeds % waves == wave) | (forks["parts"] > 1)
+        due = seeds % waves == wave
         forks, owners, places, seeds = forks[due], owners[due], places[due], seeds[due]
         starts, surroundings = forks["start"], alignment.hashes_at(words, places - margin, width)
         order = np.lexsort((starts, surroundings, owners))
         firsts, _ = edited.groups(owners[order], surroundings[order])
-        kept = order[firsts]
+        places_of = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), starts[order])
+        distinct = _earliest(chunk.select(KEY).take(owners[order[firsts]]), surroundings[order[firsts]])
+        kept = order[firsts[distinct]]
         columns = {
             **{name: chunk[name].take(owners[kept]) for name in KEY},
-            "starts": pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), starts[order]),
+            "starts": places_of.take(distinct),
             "parts": forks["parts"][kept],
             "seed": seeds[kept],
             "surroundings": surroundings[kept].view(np.int64),
@@ -238,17 +258,44 @@ def _contexts(margin: int, waves: int, wave: int, batches: Iterable[pa.RecordBat
             yield pa.record_batch(columns).slice(first, len(packed)).append_column("context", packed)
 
 
-def _sourced(search: edited.Search, lot: pa.Table) -> pa.Table:
-    """The passages through a lot's contexts. A context that an earlier document has too is an exact repeat."""
-    order = np.lexsort((lot["digest"].to_numpy(), lot["id"].to_numpy()))
-    lot = lot.take(order[np.sort(np.unique(lot["surroundings"].to_numpy()[order], return_index=True)[1])])
-    contexts = np.frombuffer(b"".join(lot["context"].to_pylist()), np.uint32).reshape(lot.num_rows, -1)
-    ours, theirs, *found = search.sources(contexts, np.repeat(*edited.groups(lot["digest"].to_numpy()))).T.copy()
+def _earliest(keys: pa.Table | pa.RecordBatch, surroundings: np.ndarray) -> np.ndarray:
+    """The first row with each of the ``surroundings``, in the order of the documents."""
+    order = np.lexsort((surroundings.view(np.uint64), keys["digest"].to_numpy(), keys["id"].to_numpy()))
+    return order[np.sort(np.unique(surroundings[order], return_index=True)[1])]
+
+
+def _named(lot: pa.Table, rows: np.ndarray) -> pa.Table:
+    """What a search found, with keys and starts in place of the numbers of contexts."""
+    ours, theirs, *found = rows.T.copy()
     places = lot.select([*KEY, "starts"])
     columns = [*places.take(ours).columns, *places.take(theirs).columns, *(one.astype(np.int32) for one in found)]
     return pa.table(columns, [*KEY, "starts", *_SOURCE, "source_starts", *edited.FOUND])
 
 
+def _sourced(search: edited.Search, lot: pa.Table) -> pa.Table:
+    """The passages through a lot's contexts. A context that an earlier document has too is an exact repeat.
+
+    A lot of the second search tells which contexts are still ``asking``. In the first all are, and the passages
+    are followed by the `_CROWD`: the distinct contexts of crowded 5-mers.
+    """
+    kept = _earliest(lot, lot["surroundings"].to_numpy())
+    contexts = _joined(lot["context"], _WORD)[0].reshape(lot.num_rows, -1)[kept]
+    lot = lot.drop_columns("context").take(kept)
+    docs = np.repeat(*edited.groups(lot["digest"].to_numpy()))
+    if "asking" in lot.column_names:
+        return _named(lot, search.sources_of(lot["asking"].to_numpy(), contexts, docs))
+    (found, unsettled), crowded = search.sources(contexts, docs), np.flatnonzero(lot["crowded"].to_numpy())
+    crowd = {
+        **{name: lot[name].take(crowded) for name in (*KEY, "starts")},
+        "seed": search.seeds(contexts)[crowded],
+        "before": contexts[crowded, search.margin - 1].view(np.int32),
+        "surroundings": lot["surroundings"].take(crowded),
+        "context": _packed(contexts[crowded].ravel(), np.arange(len(crowded)) * contexts.shape[1]),
+        "asking": unsettled[crowded],
+    }
+    return pa.concat_tables([_named(lot, found), pa.table(crowd)], promote_options="default").combine_chunks()
+
+
 def _waves(n_bytes: int, per_wave: int) -> int:
     return math.ceil(n_bytes / max(per_wave, MIN_WAVE_BYTES))
 
@@ -273,26 +320,83 @@ def _forked_documents(hashed: DataFrame, n_words: int, kept: Location) -> tuple[
         return forked, forks.agg(F.sum("contexts")).first()[0] or 1
 
 
+def _context_waves(n_contexts: int, n_words: int, search: edited.Search) -> int:
+    return _waves(n_contexts * 4 * (2 * search.margin + alignment.SEED_WORDS), n_words * _CONTEXT_WAVE)
+
+
 def _edited_spans(forked: DataFrame, n_words: int, n_contexts: int, search: edited.Search, kept: Location) -> DataFrame:
     """Edited passages around the runs that a document shares with earlier ones, stored in ``kept``."""
-    waves = _waves(n_contexts * 4 * (2 * search.margin + alignment.SEED_WORDS), n_words * _CONTEXT_WAVE)
+    waves, spans = _context_waves(n_contexts, n_words, search), []
     lots = math.ceil(n_contexts / waves / _CONTEXTS_PER_LOT)
-    return union_all(stage(_spans_of_wave(forked, search, lots, waves, wave), kept) for wave in range(waves))
-
-
-def _spans_of_wave(forked: DataFrame, search: edited.Search, lots: int, waves: int, wave: int) -> DataFrame:
+    for wave in range(waves):
+        with work_folder(forked.sparkSession) as work:
+            searched = stage(_searched(forked, search, lots, waves, wave), work)
+            found = searched.where("seed IS NULL").drop(*_CROWD)
+            crowd = searched.where("seed IS NOT NULL").select(*KEY, "starts", *_CROWD)
+            if crowd.where("asking").count():
+                found = found.unionByName(_found_in_other_parts(_in_parts(crowd, work), n_words, search, work))
+            spans.append(stage(_spans(found), kept))
+    return union_all(spans)
+
+
+def _searched(forked: DataFrame, search: edited.Search, lots: int, waves: int, wave: int) -> DataFrame:
+    """Send each context of a wave to one lot: that of its 5-mer or, if that is crowded, of a share of its contexts."""
     schema = "id long, digest long, starts array<int>, parts int, seed long, surroundings long, context binary"
-    meeting = "if(parts = 1, seed, xxhash64(seed, least(part, other), greatest(part, other)))"
+    lot = f"pmod(xxhash64(seed, if(parts > 2, pmod(xxhash64(surroundings), parts), 0)), {lots}) AS lot"
     contexts = (
         forked.where("length(forks) > 0")
         .mapInArrow(partial(_contexts, search.margin, waves, wave), schema)
-        .selectExpr("*", "pmod(xxhash64(surroundings), parts) AS part", "explode(sequence(0L, parts - 1)) AS other")
-        .where(f"(part != other OR parts = 1) AND pmod({meeting}, {waves}) = {wave}")
-        .selectExpr(f"pmod(xxhash64({meeting}), {lots}) AS lot", *KEY, "starts", "surroundings", "context")
+        .selectExpr(lot, *KEY, "starts", "surroundings", "context", "parts > 2 AS crowded")
     )
-    schema = "id long, digest long, starts array<int>, source_id long, source_digest long, source_starts array<int>, "
-    schema += ", ".join(f"{name} int" for name in edited.FOUND)
-    found = contexts.groupBy("lot").applyInArrow(lambda lot: _sourced(search, lot), schema)
+    schema = ", ".join([_FOUND, *(f"{name} {kind}" for name, kind in _CROWD.items())])
+    return contexts.groupBy("lot").applyInArrow(lambda lot: _sourced(search, lot), schema)
+
+
+def _in_parts(crowd: DataFrame, work: Location) -> DataFrame:
+    """The contexts of a ``crowd`` up to each 5-mer's last that is asking, in numbered parts of neighbouring documents.
+
+    Those with the ``usual`` word before their 5-mer need not meet each other, so they get parts of their own.
+    """
+    kinds = crowd.groupBy("seed", "before").agg(F.expr("count(*) AS n"), F.expr("max(if(asking, id, NULL)) AS last"))
+    seeds = kinds.groupBy("seed").agg(F.expr("max_by(before, n) AS usual"), F.expr("max(last) AS last"))
+    needed = crowd.join(size_up(stage(seeds, work)).join_side(), "seed").where("id <= last")
+    needed = needed.selectExpr(*KEY, "starts", "seed", "surroundings", "context", "asking", "before = usual AS usual")
+    ranges = needed.repartitionByRange(math.ceil(needed.count() / CONTEXTS_PER_PART), "seed", "usual", *KEY)
+    return stage(ranges.withColumn("part", F.spark_partition_id()), work)
+
+
+def _found_in_other_parts(crowd: DataFrame, n_words: int, search: edited.Search, work: Location) -> DataFrame:
+    """The passages of those contexts of crowded 5-mers that found no source in their own lot.
+
+    Each visits the parts that have an earlier context for it. A part meets its visitors in shifts of its own size.
+    """
+    firsts = crowd.groupBy("seed", "part").agg(F.expr("min(id) AS first"), F.expr("min(if(usual, NULL, id)) AS rare"))
+    visits = crowd.where("asking").drop("part").join(size_up(stage(firsts, work)).join_side(), "seed")
+    visits = visits.where("id >= if(usual, rare, first)")
+    shifts = stage(visits.groupBy("part").agg(F.expr(f"ceil(count(*) / {CONTEXTS_PER_PART}) AS shifts")), work)
+    n_meetings, shifts = shifts.agg(F.sum("shifts")).first()[0] or 1, size_up(shifts).join_side()
+    carried = ["part", *KEY, "starts", "surroundings", "context"]
+    guests = visits.join(shifts, "part").selectExpr(*carried, "asking", "pmod(xxhash64(surroundings), shifts) AS shift")
+    hosts = crowd.join(shifts, "part")
+    hosts = hosts.selectExpr(*carried, "false AS asking", "explode(sequence(0L, shifts - 1)) AS shift")
+    # These waves are half as large, since the crowd itself takes room meanwhile.
+    waves = _context_waves(2 * n_meetings * CONTEXTS_PER_PART, n_words // 2, search)
+
+    def visited(lot: pa.Table) -> pa.Table:
+        # A context that visits its own part is there twice, and must be kept as the visitor.
+        return _sourced(search, lot.sort_by([("asking", "descending")]))
+
+    def found_in(wave: int) -> DataFrame:
+        due = guests.unionByName(hosts).where(f"(part + shift) % {waves} = {wave}")
+        return due.groupBy("part", "shift").applyInArrow(visited, _FOUND)
+
+    found = union_all(stage(found_in(wave), work) for wave in range(waves))
+    rank = F.row_number().over(Window.partitionBy(*KEY, F.col("starts")[0]).orderBy(F.desc("run_end"), *_SOURCE))
+    return found.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
+def _spans(found: DataFrame) -> DataFrame:
+    """The passages that were ``found`` through a context, at each place where the document has that context."""
     ours = (f"place + {name} AS {name}" for name in ("start", "end", "run_start", "run_end"))
     theirs = (f"source_starts[0] + {name} AS {name}" for name in ("source_start", "source_end"))
     return found.withColumn("place", F.explode("starts")).selectExpr(
@@ -364,8 +468,10 @@ def _as_tuples(lists: pa.Array) -> Iterator[list[tuple]]:
     return (list(islice(entries, size)) for size in lists.value_lengths().fill_null(0).to_pylist())
 
 
-def _aligned(text: bytes, chains: list[tuple], tiles: list[tuple], min_words: int, similarity: float) -> list[tuple]:
-    ours = alignment.word_hashes(text).astype(np.uint32).tolist()
+def _aligned(
+    hashes: np.ndarray, chains: list[tuple], tiles: list[tuple], min_words: int, similarity: float
+) -> list[tuple]:
+    ours = hashes.astype(np.uint32).tolist()
     words_of = {(digest, number): words for digest, number, words in tiles}
     found = set()
     for source_id, digest, packed, first_tile, last_tile in chains:
@@ -393,14 +499,17 @@ def _completed(passages: list[tuple], spans: list[tuple]) -> list[tuple]:
 
 
 def _without(text: bytes, passages: list[tuple]) -> tuple[bytes, int, list[tuple]]:
-    """Take out the words of ``passages``, each with the white space that follows it."""
-    words = re.findall(rb"\S+\s*", text)
-    stays = np.ones(len(words), bool)
+    """Take out the words of the sorted ``passages``, each with the white space that follows it."""
+    letters = np.frombuffer(b" " + text, np.uint8)
+    spaces = (letters == 0x20) | (letters - 0x09 <= 0x0D - 0x09)
+    offsets = np.append(np.flatnonzero(spaces[:-1] > spaces[1:]), len(text))
+    rest, done, removed = [text[: offsets[0]]], 0, 0
     for start, end, *_ in passages:
-        stays[start:end] = False
-    rest = re.match(rb"\s*", text)[0] + b"".join(compress(words, stays.tolist()))
+        if end > done:
+            rest.append(text[offsets[done] : offsets[start]])
+            done, removed = end, removed + end - max(start, done)
     named = [(*span, None if source == NULL_ID else source) for *span, source in passages]
-    return rest, len(words) - int(stays.sum()), named
+    return b"".join([*rest, text[offsets[done] :]]), removed, named
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: float = 0.8) -> DataFrame:
@@ -425,14 +534,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, repeats: pa.Array, chains: pa.Array, tiles: pa.Array, spans: pa.Array) -> pa.Array:
-        results = []
-        columns = utf8(texts), repeats.to_pylist(), _as_tuples(chains), _as_tuples(tiles), _as_tuples(spans)
-        for text, original, own_chains, own_tiles, own_spans in zip(*columns, strict=True):
+        results, batch = [], pa.record_batch({"text": texts})
+        hashes = (words for chunk in chunks([batch]) for words in alignment.word_hashes(chunk["text"]))
+        columns = utf8(texts), hashes, repeats.to_pylist(), _as_tuples(chains), _as_tuples(tiles), _as_tuples(spans)
+        for text, words, original, own_chains, own_tiles, own_spans in zip(*columns, strict=True):
             if original is not None:
                 size = len(text.split())
                 passages = [(0, size, 0, size, 0, original)] if size >= min_words else []
             else:
-                passages = _completed(_aligned(text, own_chains, own_tiles, min_words, min_similarity), own_spans)
+                passages = _completed(_aligned(words, own_chains, own_tiles, min_words, min_similarity), own_spans)
             results.append(_without(text, passages) if passages else (None, 0, []))
         return pa.array(results, _CUT)
 

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flightlake.llm import alignment, passages, queries
+from flightlake.llm.edited import Search
 from tests.llm.made_up import frame, odd_documents, prose, split_words, with_clashing_columns
 
 
@@ -140,6 +142,68 @@ def test_scraps_in_earlier_documents_do_not_hide_an_edited_passage(spark, monkey
     assert [row.removed_words for row in cleaned(spark, texts)] == expected
 
 
+def test_settled_contexts_of_a_crowded_seed_are_not_sent_to_its_other_parts(spark, monkeypatch):
+    texts = [f"{prose(seed, 20)} {'on and ' * 70}{prose(seed + 500, 20)}" for seed in range(1, 41)]
+    at_once, n_occurrences = cleaned(spark, texts), len(texts) * 136
+    received, sourced = spark.sparkContext.accumulator(0), passages._sourced
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", 200)
+    monkeypatch.setattr(passages, "_sourced", lambda search, lot: received.add(lot.num_rows) or sourced(search, lot))
+    assert [row.text for row in cleaned(spark, texts)] == [row.text for row in at_once]
+    assert [row.removed_words for row in at_once] == [0] + [140] * 39
+    assert 0 < received.value < 2 * n_occurrences
+
+
+def test_a_passage_whose_only_seed_is_crowded_is_found_in_another_part(spark, monkeypatch):
+    texts = [f"{prose(seed, 40)} five words that many share {prose(seed + 500, 40)}" for seed in range(1, 121)]
+    # The edits are made up: every fifth word is replaced, but for one in the shared phrase.
+    places = {*range(24, 40, 5), *range(45, 66, 5)}
+    for number, words in enumerate(map(str.split, texts[:120:6])):
+        texts.append(" ".join(f"other{number}" if place in places else words[place] for place in range(20, 70)))
+    monkeypatch.setattr(passages, "CONTEXTS_PER_PART", 16)
+    monkeypatch.setattr(passages, "_CONTEXTS_PER_LOT", 2)
+    rows = cleaned(spark, texts)
+    assert [row.passages for row in rows] == [[]] * 120 + [[(0, 50, 20, 70, 9, one)] for one in range(0, 120, 6)]
+
+
+def test_a_long_shared_line_does_not_make_all_its_documents_meet(monkeypatch):
+    # The word hashes are made up. All contexts have the same 35 words from their 5-mer on.
+    contexts = np.random.default_rng(0).integers(1, 1 << 32, (400, 121), np.uint32)
+    contexts[:, 58:93] = contexts[0, 58:93]
+    compared, share_words = [], Search._share_words
+
+    def counted(search, ours, theirs):
+        compared.append(len(ours))
+        return share_words(search, ours, theirs)
+
+    monkeypatch.setattr(Search, "_share_words", counted)
+    Search(50, 0.8).sources(contexts, np.arange(len(contexts)))
+    assert sum(compared) < 2 * len(contexts)
+
+
+@pytest.mark.parametrize(("min_words", "min_similarity"), [(50, 0.8), (40, 0.9), (50, 1.0), (44, 0.55)])
+def test_the_filters_lose_no_pair_that_aligning_all_pairs_finds(min_words, min_similarity):
+    search, chance = Search(min_words, min_similarity), random.Random(min_words)
+
+    def side(original: list[int], rate: float) -> list[int]:
+        """Made-up word hashes: the original with words replaced, dropped or added, and perhaps cut short."""
+        words = []
+        for word in original:
+            other = chance.randrange(1, 1 << 32)
+            words += chance.choice([[other], [], [other, word]]) if chance.random() < rate else [word]
+        return (words[: chance.choice([12, 30, 200])] + [0] * search.margin)[: search.margin]
+
+    originals = [[[chance.randrange(1, 1 << 32) for _ in range(99)] for _ in range(2)] for _ in range(50)]
+    versions = [(*chance.choice(originals), chance.uniform(-0.1, 1.2 - min_similarity)) for _ in range(160)]
+    rows = [[*side(left, rate)[::-1], 1, 2, 3, 4, 5, *side(right, rate)] for left, right, rate in versions]
+    contexts, docs = np.array(rows, np.uint32), np.arange(len(rows))
+    contexts[:, search.margin - 1] = docs + 6
+    sides, (ours, theirs) = search._sides(contexts), np.tril_indices(len(rows), -1)
+    holds, *found = search._align(sides[ours], sides[theirs])
+    every = np.column_stack([ours, theirs, *found])[holds].tolist()
+    best = {row[0]: row for row in sorted(every, key=lambda row: (row[-1], -row[1]))}
+    assert best and search.sources_of(docs >= 0, contexts, docs).tolist() == sorted(best.values())
+
+
 def test_near_misses_in_earlier_documents_do_not_hide_the_shortest_passage(spark):
     texts = []
     for seed in range(0, 400, 10):
