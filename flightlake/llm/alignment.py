@@ -22,12 +22,16 @@ GAP_COST = 0.125
 # Two aligned stretches of a chain become one passage across a gap of at most so many edits.
 MAX_GAP = 16
 
+_WORDS_AT_ONCE = 12
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 Match = Sequence[int]
 """A start in the document, a start in the source, and a number of words that are equal from there."""
 
+Words = Sequence[int]
+"""The word hashes of a text."""
+
 
 class Stretch(NamedTuple):
     """Words ``start`` up to ``end`` of a document, and the edits that turn a range of the source into them."""
@@ -66,6 +70,8 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
 
 def hashes_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The hash of ``width`` words from each of some ``starts``, equal to that of `RangeHashes`."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
     powers = np.array([1, *[_BASE] * (width - 1)], np.uint64).cumprod()
     windows = sliding_window_view(words, width)
     return np.concatenate([windows[some] @ powers for some in np.array_split(starts, len(starts) // 1024 + 1)])
@@ -117,12 +123,19 @@ def pick_seeds(words: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np
     return tuple(column[kept] for column in found)
 
 
-def windows_at(words: np.ndarray, seeds: Sequence[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and hash of each window of ``min_words`` that begins at most `LEAD` words before one of ``seeds``."""
-    hashes = RangeHashes(words).sliding(min_words)
-    starts = np.unique(np.subtract.outer(seeds, np.arange(SEED_WINDOW)))
-    starts = starts[(starts >= 0) & (starts < len(hashes))]
-    return starts.astype(np.int32), hashes[starts].view(np.int64)
+def windows_at(
+    words: np.ndarray, sizes: np.ndarray, texts: np.ndarray, seeds: np.ndarray, min_words: int
+) -> tuple[np.ndarray, ...]:
+    """The text, start and hash of each window of ``min_words`` that begins at most `LEAD` words before a seed.
+
+    The ``words`` are joined texts of the given ``sizes``, and the ``seeds`` are starts in the numbered ``texts``.
+    """
+    offsets, starts = np.cumsum(sizes) - sizes, np.subtract.outer(seeds, np.arange(SEED_WINDOW))
+    wanted = np.zeros(len(words), bool)
+    wanted[(starts + offsets[texts, None])[(starts >= 0) & (starts + min_words <= sizes[texts, None])]] = True
+    places = np.flatnonzero(wanted)
+    texts, hashes = np.searchsorted(offsets, places, "right") - 1, hashes_at(words, places, min_words)
+    return texts, (places - offsets[texts]).astype(np.int32), hashes.view(np.int64)
 
 
 class _PrefixBest:
@@ -155,7 +168,11 @@ def chain_matches(matches: Iterable[Match], max_step: int) -> Iterator[list[Matc
     ``score + GAP_COST * (x + y)`` among the matches that lie before it in the source. A chain is cut
     where it passes more than ``max_step`` words at once.
     """
-    lengths = {(x, -y): length for x, y, length in sorted(matches)}
+    matches = sorted(matches)
+    if len(matches) == 1:
+        yield [tuple(matches[0])]
+        return
+    lengths = {(x, -y): length for x, y, length in matches}
     ordered = [(x, -y, length) for (x, y), length in sorted(lengths.items())]
     steps = [(after[0] - before[0], after[1] - before[1]) for before, after in pairwise(ordered)]
     if ordered and all(0 < x <= max_step and 0 < y <= max_step and GAP_COST * (x + y) < SEED_WINDOW for x, y in steps):
@@ -185,14 +202,32 @@ def chain_matches(matches: Iterable[Match], max_step: int) -> Iterator[list[Matc
             yield chain[::-1]
 
 
-def _extend(ours: list[int], theirs: list[int], xs: range, ys: range, edit_cost: float) -> tuple[int, int, int]:
+def _run(ours: Words, theirs: Words, x: int, y: int, step: int, room: int) -> int:
+    """How many words are equal from ``x`` and ``y`` on in the direction of ``step``, up to ``room``."""
+    size, spare = 0, room - _WORDS_AT_ONCE
+    low, shift = x if step > 0 else x + 1 - _WORDS_AT_ONCE, y - x
+    while size <= spare and ours[low : low + _WORDS_AT_ONCE] == theirs[low + shift : low + shift + _WORDS_AT_ONCE]:
+        size, low = size + _WORDS_AT_ONCE, low + step * _WORDS_AT_ONCE
+    for place in range(x + step * size, x + step * room, step):
+        if ours[place] != theirs[place + shift]:
+            return (place - x) * step
+    return room
+
+
+def _extend(ours: Words, theirs: Words, xs: range, ys: range, edit_cost: float) -> tuple[int, int, int]:
     """Align along two ranges for as long as it pays: the words gained in each, and the edits.
 
     For each number of edits, the furthest point on each diagonal is followed until it falls more than two
     edits behind the best (Zhang, Schwartz, Wagner and Miller 2000).
     """
     x, y, step, x_room, y_room = xs.start, ys.start, xs.step, len(xs), len(ys)
-    front, edits, best_score, best, least = {0: 0}, 0, 0.0, (0, 0, 0), -2 * edit_cost
+    run = _run(ours, theirs, x, y, step, min(x_room, y_room))
+    # Unless the texts share one of the next few words, every diagonal falls behind among them.
+    sight = int(2 * edit_cost / (edit_cost - 1) + 1e-6) + 2
+    low = run if step > 0 else 1 - run - sight
+    if set(ours[max(x + low, 0) : x + low + sight]).isdisjoint(theirs[max(y + low, 0) : y + low + sight]):
+        return run, run, 0
+    front, edits, best_score, best, least = {0: run}, 0, 0.0, (0, 0, 0), -2 * edit_cost
     while front:
         following, penalty = {}, edits * edit_cost
         for diagonal, i in front.items():
@@ -216,28 +251,25 @@ def _extend(ours: list[int], theirs: list[int], xs: range, ys: range, edit_cost:
 
 
 def _exact_remainder(
-    ours: list[int], theirs: list[int], chain: Iterable[Match], found: list[Stretch], min_words: int
+    ours: Words, theirs: Words, chain: Iterable[Match], found: list[Stretch], min_words: int
 ) -> Iterator[Stretch]:
     """Exact repeats of ``min_words`` in the surroundings of a chain's matches, unless ``found`` covers them."""
     covered = bytearray(len(ours))
     for start, end, *_ in found:
         covered[start:end] = b"\1" * (end - start)
     for x, y, length in chain:
-        low, high = max(x - LEAD, x - y, 0), min(x + min_words, x - y + len(theirs), len(ours))
-        if length == SEED_WORDS or covered.find(0, low, high) < 0:
+        lead, shift = LEAD if x > LEAD else x, y - x
+        if length == SEED_WORDS or covered.find(0, x - lead, x + min_words) < 0:
             continue
-        start, end, shift = x, x, y - x
-        while start > low and ours[start - 1] == theirs[start - 1 + shift]:
-            start -= 1
-        while end < high and ours[end] == theirs[end + shift]:
-            end += 1
+        start = x - _run(ours, theirs, x - 1, y - 1, -1, min(lead, y))
+        end = x + _run(ours, theirs, x, y, 1, min(min_words, len(ours) - x, len(theirs) - y))
         if end - start >= min_words and covered.find(0, start, end) >= 0:
             covered[start:end] = b"\1" * (end - start)
             yield Stretch(start, end, start + shift, end + shift, 0)
 
 
 def align_chain(
-    ours: list[int], theirs: list[int], chain: Sequence[Match], min_words: int, min_similarity: float
+    ours: Words, theirs: Words, chain: Sequence[Match], min_words: int, min_similarity: float
 ) -> list[Stretch]:
     """The stretches along a chain that have ``min_words`` words and reach ``min_similarity``.
 
@@ -263,4 +295,6 @@ def align_chain(
             if gap <= MAX_GAP and left.start <= right.start and joined.similarity >= min_similarity:
                 stretches[-2:] = [joined]
     found = [one for one in stretches if one.end - one.start >= min_words and one.similarity >= min_similarity]
+    if found and len(chain) == 1:
+        return found
     return [*found, *_exact_remainder(ours, theirs, chain, found, min_words)]

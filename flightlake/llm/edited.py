@@ -75,7 +75,7 @@ def _twins(entries: np.ndarray, mask: int) -> np.ndarray:
     return np.flatnonzero(equal[1:] | equal[:-1])
 
 
-def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the hashes whose upper bits occur several times, and those bits, ordered by bits and place."""
     mask = np.uint64((1 << len(hashes).bit_length()) - 1)
     entries = hashes & ~mask
@@ -92,7 +92,7 @@ class _Sharers:
     """
 
     def __init__(self, hashes: np.ndarray, holders: np.ndarray, kinds: np.ndarray):
-        places, shared = _repeated(hashes)
+        places, shared = repeated(hashes)
         holders = holders[places * len(holders) // max(len(hashes), 1)]
         distinct, repeats = groups(shared, holders)
         self.holders, shared = holders[distinct], shared[distinct]
@@ -327,22 +327,29 @@ class Search:
         )
 
     def _distances(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per pair, side and number of our words: the least edits that end on an equal word, and the source's words."""
+        """Per pair, side and number of our words: the least edits that end on an equal word, and the source's words.
+
+        Only the band of diagonals that a passage can touch is filled, so more edits than it may have can be overrated.
+        """
+        band = int((1 - self.min_similarity) * (2 * self.margin + SEED_WORDS) + _ROUNDING)
         ours, theirs = (np.ascontiguousarray(words.reshape(-1, self.margin).T) for words in (ours, theirs))
         kind = np.min_scalar_type(4 * self.margin)
-        never, columns = np.iinfo(kind).max, np.arange(1, self.margin + 1, dtype=kind)[:, None]
+        never, remaining = np.iinfo(kind).max, np.arange(self.margin, 0, -1, dtype=kind)[:, None]
+        remaining = remaining.repeat(ours.shape[1], axis=1)
         # The table holds each distance plus the columns that follow, so that passing a source word adds nothing.
         table, spare = np.full((2, self.margin + 1, ours.shape[1]), self.margin, kind)
         edits, taken = np.zeros((2, self.reach + 1, ours.shape[1]), kind)
         for count, words in enumerate(ours[: self.reach], 1):
-            equal = (theirs == words).view(np.uint8).astype(kind, copy=False)
-            ending = (table[:-1] - columns[::-1]) | (equal - 1)
+            low, high = max(count - 1 - band, 0), count + band
+            cells, others, columns = table[low : high + 1], spare[low : high + 1], remaining[low:high]
+            equal = (theirs[low:high] == words).view(np.uint8).astype(kind, copy=False)
+            ending = (cells[:-1] - columns) | (equal - 1)
             edits[count] = np.where(words != 0, ending.min(axis=0), never)
-            taken[count] = self.margin + 1 - ((ending == edits[count]).view(np.uint8) * columns[::-1]).max(axis=0)
-            np.minimum(table[1:] + 1, table[:-1] - equal, out=table[1:])
-            table[0] += 1
-            for step in 1 << np.arange(self.margin.bit_length()):
-                spare[:step] = table[:step]
-                np.minimum(table[step:], table[:-step], out=spare[step:])
-                table, spare = spare, table
+            taken[count] = self.margin + 1 - ((ending == edits[count]).view(np.uint8) * columns).max(axis=0)
+            np.minimum(cells[1:] + 1, cells[:-1] - equal, out=cells[1:])
+            cells[0] += 1
+            for step in (1 << doubling for doubling in range(band.bit_length())):
+                others[:step] = cells[:step]
+                np.minimum(cells[step:], cells[:-step], out=others[step:])
+                table, spare, cells, others = spare, table, others, cells
         return tuple(one.T.astype(np.int32, order="C").reshape(-1, 2, self.reach + 1) for one in (edits, taken))

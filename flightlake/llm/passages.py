@@ -1,6 +1,6 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. For exact repeats, every text gives seeds that all texts pick alike. A join matches the phrase at each seed with
+1. For exact repeats, every text gives seeds that all texts pick alike. A shuffle brings the phrase at each seed to
    its first occurrence in the corpus, so a passage in n documents costs n matches per seed, not n². Where documents
    share the phrase but differ around it, the first may hold only a scrap, so whole windows are matched as well.
 2. For edited passages, every word 5-mer is a seed. Wherever texts begin to agree at one, `edited` searches all its
@@ -13,10 +13,12 @@ Words are hashed once and stored. The 5-mers and their contexts are many times l
 shuffled in waves, each for a share of the 5-mers, and a wave's shuffle files are released before the next begins.
 """
 
+import gc
 import math
 import struct
-from collections.abc import Iterable, Iterator
-from functools import partial
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import islice
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from flightlake.llm import alignment, edited
 from flightlake.llm.rows import KEY, NULL_ID, keyed, unwrap, with_turns
 from flightlake.llm.text import CHUNK_BYTES, SMALL_BATCHES, chunks, utf8
-from flightlake.operators.sizing import size_up, union_all
+from flightlake.operators.sizing import broadcast_if_small, size_up, union_all
 from flightlake.scratch import new_folder, stage, work_folder
 from flightlake.session import defaulting
 from flightlake.sources.filesystem import Location
@@ -38,8 +40,9 @@ TILE_WORDS = 64
 _SOURCE = ["source_id", "source_digest"]
 _FROM_ELSEWHERE = "(id != source_id OR digest != source_digest)"
 
-# A task holds about so many 5-mers, or contexts, at a time.
+# A task holds about so many 5-mers, hits or contexts at a time.
 _WORDS_PER_LOT = 1_000_000
+_HITS_PER_LOT = 250_000
 _CONTEXTS_PER_LOT = 8_000
 # A 5-mer whose occurrences fill more than two such parts is crowded. It is searched one part at a time.
 CONTEXTS_PER_PART = 20_000
@@ -60,7 +63,10 @@ _WORD = np.dtype(np.uint32)
 # Documents that were hashed together form a block, within which a ``row`` number stands for their key.
 _OCCURRENCE = np.dtype([("mark", "u8"), ("row", "i4"), ("start", "i4")])
 _FORK = np.dtype([("row", "i4"), ("start", "i4"), ("parts", "i4")])
-_SEED = {"start": "int", "seed": "long", "core": "int", "surroundings": "int"}
+_CORE = np.dtype([("phrase", "u8"), ("start", "i4"), ("surroundings", "i4")])
+# A hit is one occurrence of a core, or of a window, which has no surroundings.
+_HIT = np.dtype([*_CORE.descr, ("id", "i8"), ("digest", "i8")])
+_MATCH = "3i"
 _CHAINS = pa.list_(pa.struct({"matches": pa.binary(), "first_tile": pa.int32(), "last_tile": pa.int32()}))
 _FOUND = "id long, digest long, starts array<int>, source_id long, source_digest long, source_starts array<int>, "
 _FOUND += ", ".join(f"{name} int" for name in edited.FOUND)
@@ -70,13 +76,6 @@ _PASSAGES = pa.list_(pa.struct({**_SPAN, "source_doc_id": pa.int64()}))
 _CUT = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "passages": _PASSAGES})
 
 
-def _with_keys(chunk: pa.RecordBatch, found: dict[int, tuple[np.ndarray, ...]], *names: str) -> pa.RecordBatch:
-    """The arrays that were ``found`` for some rows of ``chunk``, as columns beside the keys of those rows."""
-    owners = np.repeat(list(found), [len(arrays[0]) for arrays in found.values()])
-    columns = [*chunk.select(KEY).take(owners).columns, *map(np.concatenate, zip(*found.values()))]
-    return pa.record_batch(columns, [*KEY, *names])
-
-
 def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The bytes of ``records``, as one value from each of ``starts`` up to the next."""
     offsets = pa.array(np.append(starts, len(records)) * records.itemsize, pa.int32())
@@ -103,73 +102,125 @@ def _word_arrays(words: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(one, np.uint32) for one in words.to_pylist()]
 
 
+@cache
+def _settle_worker() -> None:
+    """Keep the loaded libraries out of this worker's garbage collections, of which one follows every short task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _hashed(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The 32-bit word hashes and the seeds of each text that is long enough to be the source of a passage."""
+    """The 32-bit word hashes and the cores of each text that is long enough to be the source of a passage."""
     for chunk in chunks(batches):
         hashed = enumerate(alignment.word_hashes(chunk["text"]))
         if texts := {row: words for row, words in hashed if len(words) >= min_words // 2}:
             keys, sizes = chunk.select(KEY).take(list(texts)), np.array([len(words) for words in texts.values()])
             words = np.concatenate(list(texts.values()))
-            owners, *picked = alignment.pick_seeds(words, sizes, min_words)
-            seeds = pa.StructArray.from_arrays(picked, list(_SEED))
+            owners, starts, seeds, cores, surroundings = alignment.pick_seeds(words, sizes, min_words)
+            phrases, whole = seeds ^ cores.astype(np.int64) << 32, np.flatnonzero(cores)
+            records = np.rec.fromarrays([phrases, starts, surroundings], _CORE).take(whole)
             columns = {
                 **{name: keys[name] for name in KEY},
                 "block": pa.repeat(keys["digest"][0], len(texts)),
                 "row": np.arange(len(texts), dtype=np.int32),
                 "size": sizes,
                 "words": _packed(words.astype(np.uint32), np.cumsum(sizes) - sizes),
-                "seeds": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), seeds),
+                "cores": _packed(records, np.searchsorted(owners[whole], np.arange(len(texts)))),
             }
             yield pa.record_batch(columns)
+    _settle_worker()
+
+
+def _lot_numbers(hashes: np.ndarray, lots: int) -> np.ndarray:
+    """The lower half of each hash modulo ``lots``. Numpy divides several times faster than it takes remainders."""
+    halves = hashes.astype(np.uint32)
+    return (halves - halves // lots * lots).astype(np.min_scalar_type(lots))
+
+
+def _dealt(records: np.ndarray, lot: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``lot``, with its `_packed` ``records``."""
+    order = np.argsort(lot, kind="stable")
+    starts, _ = edited.groups(lot.take(order))
+    packed = _packed(records.take(order), starts)
+    return pa.record_batch({"lot": lot[order[starts]].astype(np.int64), "records": packed})
+
 
+def _hits(chunk: pa.RecordBatch, owners: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([*columns, *(chunk[name].to_numpy().take(owners) for name in KEY)], _HIT)
 
-def _windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _cores(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches, column="cores"):
+        cores, owners = _unpacked(chunk["cores"], _CORE)
+        yield _hits(chunk, owners, *(cores[name] for name in _CORE.names))
+
+
+def _windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for chunk in chunks(batches, column="words"):
-        asked = zip(_word_arrays(chunk["words"]), chunk["seeds"].to_pylist(), strict=True)
-        found = {row: alignment.windows_at(words, seeds, min_words) for row, (words, seeds) in enumerate(asked)}
-        yield _with_keys(chunk, found, "start", "phrase")
+        texts, seeds = chunk["seeds"].value_parent_indices().to_numpy(), chunk["seeds"].flatten().to_numpy()
+        owners, starts, phrases = alignment.windows_at(*_joined(chunk["words"], _WORD), texts, seeds, min_words)
+        yield _hits(chunk, owners, phrases, starts, np.zeros_like(starts))
 
 
-def _firsts(hits: DataFrame, work: Location, **aggregates: str) -> DataFrame:
-    """The first occurrence of each ``phrase`` that has several, and any further ``aggregates`` over them.
+def _varied(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For groups of the given ``sizes``, one after another, whether their ``values`` differ."""
+    starts = np.cumsum(sizes) - sizes
+    return np.logical_or.reduceat(values != np.repeat(values[starts], sizes), starts)
 
-    Stored, the result is shuffled anew, which lets Spark split a frequent phrase's side of a join with it.
-    """
-    first = "min(struct(id AS source_id, digest AS source_digest, start AS source_start))"
-    wanted = {"first": first, "n": "count(*)", **aggregates}
-    phrases = hits.groupBy("phrase").agg(*(F.expr(value).alias(name) for name, value in wanted.items()))
-    return stage(phrases.where("n > 1").select("phrase", "first.*", *aggregates), work)
+
+def _firsts(hits: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each of the grouped ``hits``, the number of that one in its group which comes first in the corpus."""
+    first = np.ones(len(hits), bool)
+    for name in (*KEY, "start"):
+        values = np.where(first, hits[name], np.iinfo(_HIT[name]).max)
+        first &= values == np.minimum.reduceat(values, starts).repeat(sizes)
+    return np.flatnonzero(first).repeat(sizes)
 
 
-def _contested_matches(words: DataFrame, cores: DataFrame, min_words: int, work: Location) -> DataFrame:
-    """Matches that lead to every repeated window around ``cores``, whichever document holds it first.
+def _matched(lot: pa.Table) -> pa.Table:
+    """Every hit whose phrase an earlier document has too, beside its first occurrence.
 
-    A core whose surroundings an earlier document has too needs only that match, so copies cost no windows.
+    That occurrence stands for all earlier ones unless the phrase is contested: it occurs three times or more, and
+    not always in the same surroundings. Then each hit also meets the first with its surroundings, perhaps itself.
     """
-    placed = cores.select(*KEY, "start", "length", F.xxhash64("phrase", "surroundings").alias("phrase"))
-    alike = stage(placed.join(_firsts(placed, work), "phrase", "left").drop("phrase"), work)
-    novel = alike.where(f"{_FROM_ELSEWHERE} IS NOT TRUE").groupBy(KEY).agg(F.collect_list("start").alias("seeds"))
-    asked = words.join(size_up(stage(novel, work)).join_side(), KEY)
-    schema = "id long, digest long, start int, phrase long"
-    windows = stage(asked.mapInArrow(partial(_windows, min_words), schema), work)
-    whole = windows.join(_firsts(windows, work), "phrase").withColumn("length", F.lit(min_words))
-    return alike.unionByName(whole.drop("phrase"))
+    hits, _ = _joined(lot["records"], _HIT)
+    hits = hits.take(edited.repeated(hits["phrase"])[0])
+    hits = hits.take(np.lexsort((hits["surroundings"], hits["phrase"])))
+    starts, sizes = edited.groups(hits["phrase"])
+    first, alike = _firsts(hits, starts, sizes), _firsts(hits, *edited.groups(hits["phrase"], hits["surroundings"]))
+    plain = np.logical_or(*(hits[name][first] != hits[name] for name in KEY))
+    contested = np.repeat((sizes > 2) & _varied(hits["surroundings"], sizes), sizes) & ~(plain & (alike == first))
+    ours = np.append(np.flatnonzero(plain), np.flatnonzero(contested))
+    theirs = np.append(first[plain], alike[contested])
+    columns = [hits[name][side] for side in (ours, theirs) for name in (*KEY, "start")]
+    return pa.table(columns, [*KEY, "start", *_SOURCE, "source_start"])
+
+
+def _matches(rows: DataFrame, hits_of: Callable, n_hits: int, length: int, work: Location) -> DataFrame:
+    """About ``n_hits`` hits of ``length`` words, shuffled to the lots of their phrases and `_matched` there."""
+    lots = n_hits // _HITS_PER_LOT + 1
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(hits, _lot_numbers(hits["phrase"], lots)) for hits in hits_of(batches))
+
+    schema = "id long, digest long, start int, source_id long, source_digest long, source_start int"
+    matched = rows.mapInArrow(dealt, "lot long, records binary").groupBy("lot").applyInArrow(_matched, schema)
+    return stage(matched, work).withColumn("length", F.lit(length))
 
 
-def _exact_matches(words: DataFrame, seeds: DataFrame, min_words: int, work: Location) -> DataFrame:
-    """Every core that an earlier document has too, beside its first occurrence.
+def _exact_matches(hashed: DataFrame, n_words: int, min_words: int, work: Location) -> DataFrame:
+    """Matches that lead to every repeated window, whichever document holds it first.
 
-    That occurrence stands for all earlier ones unless the core is contested: it occurs three times or more,
-    and not always in the same surroundings. See `alignment.pick_seeds` for these terms.
+    Only contested cores need their windows matched, and only in surroundings that no earlier document has, so
+    copies cost no windows. See `alignment.pick_seeds` for these terms.
     """
-    cores = seeds.where("core != 0").selectExpr(*KEY, "start", "xxhash64(seed, core) AS phrase", "surroundings")
-    shared = size_up(stage(cores.groupBy("phrase").count().where("count > 1").select("phrase"), work))
-    hits = stage(cores.join(shared.join_side(), "phrase", "left_semi"), work)
-    hits = hits.withColumn("length", F.lit(min_words - alignment.LEAD))
-    firsts = _firsts(hits, work, contested="count(*) > 2 AND min(surroundings) != max(surroundings)")
-    contested = hits.join(size_up(firsts.where("contested").select("phrase")).join_side(), "phrase", "left_semi")
-    plain = hits.join(firsts, "phrase").drop("phrase", "surroundings", "contested")
-    return plain.unionByName(_contested_matches(words, contested, min_words, work)).where(_FROM_ELSEWHERE)
+    n_cores = 2 * n_words // (alignment.SEED_WINDOW + 1)
+    cores = _matches(hashed.select(*KEY, "cores"), _cores, n_cores, min_words - alignment.LEAD, work)
+    novel = stage(cores.where(f"NOT {_FROM_ELSEWHERE}").groupBy(KEY).agg(F.collect_list("start").alias("seeds")), work)
+    n_windows = (novel.agg(F.sum(F.size("seeds"))).first()[0] or 0) * alignment.SEED_WINDOW
+    asked = hashed.select(*KEY, "words").join(size_up(novel).join_side(), KEY)
+    windows = _matches(asked, partial(_windows, min_words), n_windows, min_words, work)
+    return cores.where(_FROM_ELSEWHERE).unionByName(windows)
 
 
 def _occurrences(lots: int, waves: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,37 +231,32 @@ def _occurrences(lots: int, waves: int, wave: int, batches: Iterable[pa.RecordBa
             words, offsets, sizes = edited.padded_words(*_joined(block["words"], _WORD), 1)
             # What comes before a text differs from what comes before any other.
             words[offsets - 1] = block["digest"].to_numpy().astype(np.uint32)
-            hashes, kind = alignment.seed_hashes(words), np.min_scalar_type(lots * waves)
-            lot = (hashes.astype(np.uint32) % (lots * waves)).astype(kind)
+            hashes = alignment.seed_hashes(words)
+            lot = _lot_numbers(hashes, lots * waves)
             due = lot // lots == wave
             across_texts = np.subtract.outer(np.append(0, offsets + sizes), np.arange(alignment.SEED_WORDS))
             due.put(across_texts, False, mode="clip")
             places = np.flatnonzero(due)
             owners = np.arange(size).repeat(np.diff(np.searchsorted(places, offsets), append=len(places)))
-            order = np.argsort(lot[places], kind="stable")
-            places, owners = places[order], owners[order]
             lot, records = lot[places], np.empty(len(places), _OCCURRENCE)
             records["mark"] = hashes[places] >> 32 << 32 | words[places - 1]
             records["row"], records["start"] = block["row"].to_numpy()[owners], places - offsets[owners]
-            starts, _ = edited.groups(lot)
-            columns = lot[starts].astype(np.int64), pa.repeat(block["block"][0], len(starts)), _packed(records, starts)
-            yield pa.record_batch(list(columns), ["lot", "block", "records"])
+            dealt = _dealt(records, lot)
+            yield dealt.add_column(1, "block", pa.repeat(block["block"][0], dealt.num_rows))
 
 
 def _forks(per_part: int, lot: pa.Table) -> pa.Table:
     """The occurrences of 5-mers that several documents have, after different words. Every run starts at one."""
     records, holders = _unpacked(lot["records"], _OCCURRENCE)
     blocks, block_numbers = np.unique(lot["block"].to_numpy(), return_inverse=True)
-    order = np.argsort(records["mark"])
-    marks = records["mark"][order]
-    starts, sizes = edited.groups(marks >> 32)
-    forked = marks[starts] != marks[starts + sizes - 1]
+    order, seeds = edited.repeated(records["mark"] >> 32 << 32)
+    starts, sizes = edited.groups(seeds)
+    forked = _varied(records["mark"][order], sizes)
     order, sizes = order[edited.spread(starts[forked], sizes[forked])], sizes[forked]
-    starts, docs = np.cumsum(sizes) - sizes, block_numbers[holders[order]] << 32 | records["row"][order]
-    elsewhere = np.logical_or.reduceat(docs != np.repeat(docs[starts], sizes), starts)
-    parts = np.zeros(len(records), np.int64)
+    elsewhere = _varied(block_numbers[holders[order]] << 32 | records["row"][order], sizes)
+    parts = np.zeros(len(records), np.int32)
     parts[order] = np.repeat(np.ceil(sizes / per_part) * elsewhere, sizes)
-    kept = np.flatnonzero(parts)
+    kept = np.flatnonzero(parts > 0)
     forks = np.empty(len(kept), _FORK)
     forks["row"], forks["start"], forks["parts"] = records["row"][kept], records["start"][kept], parts[kept]
     starts, contexts = edited.groups(holders[kept])
@@ -221,7 +267,7 @@ def _forks(per_part: int, lot: pa.Table) -> pa.Table:
 def _with_forks(block: pa.Table, found: pa.Table) -> pa.Table:
     """The documents of a block, each with the forks that were ``found`` in it."""
     forks, _ = _unpacked(found["forks"], _FORK)
-    forks, block = forks[np.lexsort((forks["start"], forks["row"]))], block.sort_by("row")
+    forks, block = forks.take(np.argsort(forks["row"].astype(np.int64) << 32 | forks["start"])), block.sort_by("row")
     starts = np.searchsorted(forks["row"], block["row"].to_numpy())
     return block.select([*KEY, "words"]).append_column("forks", _packed(forks, starts))
 
@@ -237,8 +283,8 @@ def _contexts(margin: int, waves: int, wave: int, batches: Iterable[pa.RecordBat
         forks, owners = _unpacked(chunk["forks"], _FORK)
         places = offsets[owners] + forks["start"]
         seeds = alignment.hashes_at(words, places, alignment.SEED_WORDS).view(np.int64)
-        due = seeds % waves == wave
-        forks, owners, places, seeds = forks[due], owners[due], places[due], seeds[due]
+        due = np.flatnonzero(seeds % waves == wave)
+        forks, owners, places, seeds = (column.take(due) for column in (forks, owners, places, seeds))
         starts, surroundings = forks["start"], alignment.hashes_at(words, places - margin, width)
         order = np.lexsort((starts, surroundings, owners))
         firsts, _ = edited.groups(owners[order], surroundings[order])
@@ -410,11 +456,12 @@ def _chains(matches: DataFrame, min_words: int) -> DataFrame:
     def placed_chains(found: list[alignment.Match]) -> Iterator[tuple[bytes, int, int]]:
         for chain in alignment.chain_matches(found, 2 * min_words):
             first, last = max(chain[0][1] - min_words, 0), chain[-1][1] + chain[-1][2] + min_words
-            yield np.array(chain, np.int32).tobytes(), first // TILE_WORDS, last // TILE_WORDS
+            yield b"".join([struct.pack(_MATCH, *match) for match in chain]), first // TILE_WORDS, last // TILE_WORDS
 
     @F.arrow_udf(from_arrow_type(_CHAINS))
     def chained(numbers: pa.Array) -> pa.Array:
-        each = (row.values.to_numpy().reshape(-1, 3).tolist() for row in numbers)
+        triples = struct.iter_unpack(_MATCH, numbers.flatten().to_numpy())
+        each = (list(islice(triples, size // 3)) for size in numbers.value_lengths().to_numpy().tolist())
         return pa.array([list(placed_chains(found)) for found in each], _CHAINS)
 
     # A document has a few matches per word and part, which bounds these lists.
@@ -433,22 +480,22 @@ def _cut_tiles(hashes: pa.Array, wanted: pa.Array) -> pa.Array:
 
 def _evidence(texts: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     """Per document that has any: its ``chains``, the source ``tiles`` that they need, and its edited ``spans``."""
-    spark, seed = texts.sparkSession, ", ".join(f"{name} {kind}" for name, kind in _SEED.items())
-    schema = f"id long, digest long, block long, row int, size long, words binary, seeds array<struct<{seed}>>"
+    spark = texts.sparkSession
+    schema = "id long, digest long, block long, row int, size long, words binary, cores binary"
     kept = new_folder(spark, "passages")
     with defaulting(spark, _SETTINGS), work_folder(spark) as work:
         with work_folder(spark) as seeding:
             hashed = stage(texts.mapInArrow(partial(_hashed, min_words), schema), seeding)
-            words, seeds = hashed.select(*KEY, "words"), hashed.select(*KEY, F.inline("seeds"))
-            with work_folder(spark) as matching:
-                exact = stage(_exact_matches(words, seeds, min_words, matching), work)
             n_words = hashed.agg(F.sum("size")).first()[0] or 1
+            exact = _exact_matches(hashed, n_words, min_words, work)
             forked, n_contexts = _forked_documents(hashed, n_words, work)
         spans = _edited_spans(forked, n_words, n_contexts, edited.Search(min_words, min_similarity), kept)
         as_match = "run_start AS start", "source_run_start AS source_start", "run_end - run_start AS length"
         matches = exact.unionByName(spans.selectExpr(*KEY, *_SOURCE, *as_match))
         chains = stage(_chains(matches, min_words), kept)
         needs = chains.select(*KEY, *_SOURCE, F.explode(F.sequence("first_tile", "last_tile")).alias("tile"))
+        # Where a document repeats itself, many of its chains need the same tiles.
+        needs = stage(needs.distinct(), kept)
         orders = size_up(stage(needs.groupBy(*_SOURCE).agg(F.collect_set("tile").alias("tile")), work))
         sources = forked.drop("forks").toDF(*_SOURCE, "words").join(orders.join_side(), _SOURCE)
         cut = sources.withColumn("words", _cut_tiles("words", "tile"))
@@ -471,15 +518,15 @@ def _as_tuples(lists: pa.Array) -> Iterator[list[tuple]]:
 def _aligned(
     hashes: np.ndarray, chains: list[tuple], tiles: list[tuple], min_words: int, similarity: float
 ) -> list[tuple]:
-    ours = hashes.astype(np.uint32).tolist()
+    ours = array("I", hashes.astype(np.uint32).tobytes())
     words_of = {(digest, number): words for digest, number, words in tiles}
     found = set()
     for source_id, digest, packed, first_tile, last_tile in chains:
-        theirs = memoryview(b"".join(words_of[digest, number] for number in range(first_tile, last_tile + 1))).cast("I")
+        theirs = array("I", b"".join([words_of[digest, number] for number in range(first_tile, last_tile + 1)]))
         shift = first_tile * TILE_WORDS
-        matches = [(x, y - shift, length) for x, y, length in struct.iter_unpack("3i", packed)]
+        matches = [(x, y - shift, length) for x, y, length in struct.iter_unpack(_MATCH, packed)]
         for start, end, source_start, source_end, edits in alignment.align_chain(
-            ours, theirs.tolist(), matches, min_words, similarity
+            ours, theirs, matches, min_words, similarity
         ):
             found.add((start, end, source_start + shift, source_end + shift, edits, source_id))
     return sorted(found)
@@ -547,7 +594,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_similarit
         return pa.array(results, _CUT)
 
     rows = keyed(docs, "text")
-    turns = with_turns(rows, rows.groupBy(KEY).count().where("count > 1"))
+    # Rows that share a key share an id, so where all ids differ no text is read for this.
+    shared_ids = broadcast_if_small(rows.groupBy("id").count().where("count > 1").select("id"))
+    turns = with_turns(rows, rows.join(shared_ids, "id", "left_semi").groupBy(KEY).count().where("count > 1"))
     evidence = _evidence(turns.where("turn = 1").select(*KEY, "row.text"), min_words, min_similarity)
     marked = turns.join(evidence, KEY, "left").withColumn("repeat_of", F.when(F.col("turn") > 1, F.col("id")))
     suspect = F.when(F.isnotnull("chains") | F.isnotnull("repeat_of"), F.col("row.text"))

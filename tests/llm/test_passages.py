@@ -6,6 +6,7 @@ import pytest
 
 from flightlake.llm import alignment, passages, queries
 from flightlake.llm.edited import Search
+from flightlake.llm.rows import KEY, keyed
 from tests.llm.made_up import frame, odd_documents, prose, split_words, with_clashing_columns
 
 
@@ -240,6 +241,64 @@ def test_a_phrase_repeated_back_to_back(spark):
     assert (first.removed_words, second.text) == (0, f"{prose(0, 30)} ")
 
 
+def test_a_document_receives_each_tile_once_however_many_chains_need_it(spark):
+    shared = prose(0, 100)
+    texts = [shared, " ".join(f"{shared} {prose(seed, 9)}" for seed in range(1, 21))]
+    docs = keyed(frame(spark, enumerate(texts)), "text").select(*KEY, "row.text")
+    (evidence,) = passages._evidence(docs, 50, 0.8).collect()
+    assert len(evidence.chains) >= 20
+    assert sorted(tile.tile for tile in evidence.tiles) == [0, 1, 2]
+
+
+def test_exact_repeats_do_not_depend_on_the_lots_that_their_phrases_fall_in(spark, monkeypatch):
+    shared = prose(0, 50).split()
+    versions = enumerate([shared[:-1], shared[1:], shared, shared, shared], 1)
+    texts = [" ".join([prose(seed, 20), *words, prose(seed + 9, 20)]) for seed, words in versions]
+    monkeypatch.setattr(passages, "_HITS_PER_LOT", 2, raising=False)
+    assert [row.passages for row in cleaned(spark, texts)] == [[]] * 3 + [[(20, 70, 20, 70, 0, 2)]] * 2
+
+
+def test_texts_too_short_for_a_core_or_a_window_stay(spark):
+    texts = [prose(0, 30)] * 3 + [f"{prose(1, 47)} end{number}" for number in range(4)]
+    assert [row.text for row in cleaned(spark, texts)] == texts
+
+
+def test_an_exact_repeat_is_not_compared_word_by_word():
+    reads = []
+
+    class Watched(list):
+        def __getitem__(self, place):
+            reads.append(place)
+            return super().__getitem__(place)
+
+    # The word hashes are made up: 1,000 shared ones between unrelated ones.
+    ours, theirs = ([*range(own, own + 30), *range(1_000), *range(own + 30, own + 60)] for own in (2_000, 3_000))
+    assert alignment.align_chain(Watched(ours), theirs, [(500, 500, 35)], 50, 0.8) == [(30, 1_030, 30, 1_030, 0)]
+    assert len(reads) < 200
+
+
+@pytest.mark.parametrize(("min_similarity", "most"), [(0.5, 5), (0.6, 4), (0.75, 3), (0.8, 3), (0.9, 3)])
+def test_an_alignment_passes_a_few_replaced_words_in_a_row_both_ways(min_similarity, most):
+    for replaced in (most, most + 1):
+        # The word hashes are made up: three shared runs, with replaced words between them.
+        theirs = list(range(180 + 2 * replaced))
+        ours = [word if word % (60 + replaced) < 60 else -1 for word in theirs]
+        start, end, edits = (0, len(ours), 2 * most) if replaced == most else (60 + replaced, 120 + replaced, 0)
+        found = alignment.align_chain(ours, theirs, [(90, 90, 5)], 50, min_similarity)
+        assert found == [(start, end, start, end, edits)]
+
+
+@pytest.mark.parametrize(("added", "dropped"), [(19, 0), (0, 13)])
+def test_the_search_follows_a_passage_far_from_its_first_diagonal(added, dropped):
+    search = Search(50, 0.8)
+    # The word hashes are made up. The left side is intact, and all edits of the right side stand together.
+    left = range(1, 1 + search.margin)
+    right = [*range(500, 500 + added), *range(100 + dropped, 200)][: search.margin]
+    ours, theirs = (np.array([[left, side]], np.uint32) for side in (right, range(100, 100 + search.margin)))
+    edits, taken = search._distances(ours, theirs)
+    assert (edits[0, 1, -1], taken[0, 1, -1]) == (added + dropped, search.reach - added + dropped)
+
+
 def test_runs_of_one_word_are_matched_whatever_their_lengths(spark):
     texts = [f"{f'a{n} ' * first}{f'b{n} ' * second}" for n in range(16) for first, second in ((90 + n, 70), (35, 35))]
     assert [row.removed_words for row in cleaned(spark, texts)] == [0, 70] * 16
