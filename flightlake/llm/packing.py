@@ -11,19 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightlake.llm.text import chunks, utf8
+from flightlake.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
 _PIECE_FIELDS = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
 _PIECE = pa.schema([*_PIECE_FIELDS, ("ids", pa.binary())])
 _PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary"
 
-# A worker remembers the ids of this many words of at most this many bytes, which takes about 100 MB.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 32
+# A worker remembers the ids of this many words, which takes about 100 MB.
+_CACHED_WORDS = 1_700_000
 _WORDS_PER_CALL, _SEPARATOR = 1_000, b" ^ "
 # Workers outlive the job, so one that gets no further text for so long gives that memory back.
 IDLE_SECONDS = 3.0
@@ -31,37 +33,36 @@ _idle_timers: list[threading.Timer] = []
 
 
 class _Encoder:
-    """Turns text into packed ids."""
+    """Turns texts into packed ids."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separator_ids = self._ids(_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
-
-    def whole(self, text: bytes) -> bytes:
-        return self._ids(text).tobytes()
-
-    def by_word(self, text: bytes) -> bytes:
-        """Tokenize only the words that are not known yet, and remember them while there is room."""
-        words = text.split()
-        parts = list(map(self.known.get, words))
-        unknown = [place for place, ids in enumerate(parts) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._each([words[place] for place in places]), strict=True):
-                parts[place] = ids
-            if len(self.known) < _CACHED_WORDS:
-                self.known.update((words[at], parts[at]) for at in places if len(words[at]) <= _CACHED_WORD_BYTES)
-        return b"".join(parts)
+        self.known = WordCache(_CACHED_WORDS)
+
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in utf8(texts)]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        """Look up each distinct word of ``texts`` once, and tokenize only those that are not known yet."""
+        # Unlike a cast, a view lets bytes pass that are not valid UTF-8.
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).fill_null(b"").view(pa.large_string()))
+        coded = words.values.view(pa.large_binary()).dictionary_encode()
+        ids = self.known.get(coded.dictionary, self._in_calls).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    def _in_calls(self, words: list[bytes]) -> list[bytes]:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        return [ids for first in starts for ids in self._each(words[first : first + _WORDS_PER_CALL])]
 
     def _each(self, words: list[bytes]) -> list[bytes]:
         """One call for all words costs half as much as one each. It serves unless a word yields the separator too."""
         ids = self._ids(_SEPARATOR.join(words))
         cuts = np.flatnonzero(ids == self.separator_ids).tolist() if len(self.separator_ids) == 1 else []
         if len(cuts) != len(words) - 1:
-            return list(map(self.whole, words))
+            return [self._ids(word).tobytes() for word in words]
         packed, width = ids.tobytes(), ID_TYPE.itemsize
         return [packed[(before + 1) * width : end * width] for before, end in pairwise([-1, *cuts, len(ids)])]
 
@@ -82,7 +83,7 @@ def _encoding(path: str, by_word: bool):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     _release_memory()
     encoder = _Encoder(path)
-    probe = b" Two  spaces,\ta tab and\nthe 2nd line's end. "
+    probe = pa.array([" Two  spaces,\ta tab and\nthe 2nd line's end. "])
     if by_word and encoder.by_word(probe) != encoder.whole(probe):
         raise ValueError(f"{path} does not drop white space, so it cannot be applied word by word.")
     return encoder.by_word if by_word else encoder.whole
@@ -114,8 +115,8 @@ def _cut_pieces(
     with _borrowed_encoding(path, by_word) as encode:
         for chunk in chunks(batches):
             pieces = []
-            for doc_id, text in zip(chunk["doc_id"].to_pylist(), utf8(chunk["text"]), strict=True):
-                ids = encode(text) + end
+            for doc_id, text_ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]), strict=True):
+                ids = text_ids + end
                 for number, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
                     pieces.append((doc_id, number, start, len(part) // width, part))

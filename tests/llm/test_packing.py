@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from flightlake.llm import packing, queries
-from tests.llm.made_up import frame, odd_documents, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, frame, odd_documents, prose, with_clashing_columns
 
 
 def free_spaces_by_hand(lengths: list[int], capacity: int, limit: int) -> list[int]:
@@ -89,3 +89,40 @@ def test_a_worker_keeps_its_tokenizer_between_tasks_but_not_when_idle(monkeypatc
     while packing._encoding.cache_info().currsize and time.monotonic() < deadline:
         time.sleep(0.1)
     assert packing._encoding.cache_info().currsize == 0
+
+
+@pytest.fixture
+def tokenized(monkeypatch):
+    """Counts how often a fresh worker sends each word to its tokenizer."""
+    words, each = Counter(), packing._Encoder._each
+    monkeypatch.setattr(packing._Encoder, "_each", lambda self, some: words.update(some) or each(self, some))
+    packing._encoding.cache_clear()
+    yield words
+    packing._encoding.cache_clear()
+
+
+def packed_ids(texts: pa.Array, rows_per_batch: int, by_word: bool = True) -> list[bytes]:
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(rows_per_batch)
+    pieces = packing._cut_pieces(queries.tokenizer_file(queries.PACKING_TOKENIZER), by_word, 1, 4096, batches)
+    return [ids for batch in pieces for ids in batch["ids"].to_pylist()]
+
+
+def test_a_new_word_is_tokenized_once_however_often_a_text_has_it(tokenized):
+    packed_ids(pa.array(["again " * 500]), 1)
+    assert tokenized[b"again"] == 1
+
+
+def test_a_full_word_cache_still_learns_the_words_of_later_texts(tokenized, monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 100)
+    packed_ids(pa.array([prose(1, 300), *["latecomer"] * 20]), 1)
+    assert tokenized[b"latecomer"] == 1
+
+
+@pytest.mark.parametrize("cached_words", [1, 40, 10_000])
+def test_ids_stay_exact_when_cached_words_collide_or_are_forgotten(tokenized, monkeypatch, cached_words):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", cached_words)
+    texts = [*ODD_TEXTS, "! ^ " + "long" * 20, *(prose(seed, 8, "ab") for seed in range(200))]
+    # Made up for the test: bytes that are not valid UTF-8.
+    broken = [b"cut \xe6\xbc", b"\xa2 \xff\x85 stray\xa0"]
+    column = pa.array([*texts, *broken] * 2, pa.binary()).view(pa.string())
+    assert packed_ids(column, 3) == packed_ids(column, 1) == packed_ids(column, 1_000, by_word=False)
